@@ -20,18 +20,33 @@ def post_text() -> Column:
     return F.concat_ws("\n", "title", "selftext", "body")
 
 
+def _is_ascii(text: Column) -> Column:
+    """Most texts are, and for them far cheaper character classes give the same result."""
+    return F.length(text) == F.octet_length(text)
+
+
+def _strip(text: Column, unwanted: str, space: str) -> Column:
+    # A lone plain space needs no rewriting, and it is by far the commonest run.
+    untidy_run = f"{space}(?:{space}+|(?<! ))"
+    return F.trim(F.regexp_replace(F.regexp_replace(text, f"[{unwanted}]", ""), untidy_run, " "))
+
+
 def normalise(text: Column) -> Column:
     """Reduce links to their labels, drop URLs, markdown marks and emoji, and squeeze spaces."""
-    text = F.regexp_replace(text, _MARKDOWN_LINK, "$1")
-    text = F.regexp_replace(text, _URL, "")
-    text = F.regexp_replace(text, f"[{_MARKDOWN_MARKS}{_EMOJI}]+", "")
-    return F.trim(F.regexp_replace(text, f"[{WHITE_SPACE}]+", " "))
+    without_links = F.regexp_replace(F.regexp_replace(text, _MARKDOWN_LINK, "$1"), _URL, "")
+    plain = F.when(text.contains("](") | text.contains("://"), without_links).otherwise(text)
+    return F.when(_is_ascii(text), _strip(plain, _MARKDOWN_MARKS, r"\s")).otherwise(
+        _strip(plain, _MARKDOWN_MARKS + _EMOJI, WHITE_SPACE)
+    )
 
 
 def tokens(text: Column | str) -> Column:
     """The runs of Unicode letters and digits, lower-cased. A null text has none."""
-    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), 0)
-    return F.transform(runs, lambda run: F.lower(run))
+    text = F.coalesce(text, F.lit(""))
+    # Beyond ASCII, lower-casing can move the ends of a run, so there it has to come second.
+    return F.when(
+        _is_ascii(text), F.regexp_extract_all(F.lower(text), F.lit(r"\p{Alnum}+"), 0)
+    ).otherwise(F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), lambda run: F.lower(run)))
 
 
 def sentences(text: Column | str) -> Column:

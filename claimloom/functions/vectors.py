@@ -1,5 +1,7 @@
 """Rules for the vectors that outside models deliver."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,10 +15,9 @@ SIMILARITY_STEPS = 10**SIMILARITY_PLACES
 
 def is_usable(name: str, dimensions: int) -> Column:
     """Whether the vector has ``dimensions`` finite values, not all zero; never null."""
-    # NaN ranks above infinity, and array_contains is null when a miss could hide behind a null.
-    largest = F.greatest(F.array_max(name), -F.array_min(name))
-    no_gaps = F.array_contains(name, F.lit(float("nan")).cast("float")).isNotNull()
-    usable = (F.size(name) == dimensions) & (largest > 0) & (largest < float("inf")) & no_gaps
+    # NaN ranks above infinity.
+    is_finite = F.forall(name, lambda value: F.abs(value) < F.lit(math.inf).cast("float"))
+    usable = (F.size(name) == dimensions) & is_finite & F.exists(name, lambda value: value != 0)
     return F.coalesce(usable, F.lit(False))
 
 

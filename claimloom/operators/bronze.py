@@ -63,7 +63,8 @@ def current_posts(bronze: DataFrame) -> DataFrame:
     """
     precedence = dict.fromkeys(["ingest_ts", "score", *bronze.columns])
     order = [F.desc(name) for name in precedence if name not in POST_KEY]
-    return top_k(bronze.where(is_identifiable()), POST_KEY, order, 1)
+    # With the id first, the sort settles nearly every comparison on its first eight bytes.
+    return top_k(bronze.where(is_identifiable()), ["id", "subreddit"], order, 1)
 
 
 def with_created_date(bronze: DataFrame) -> DataFrame:

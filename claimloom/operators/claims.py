@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.basics import first_rule, sorted_set
-from claimloom.operators.frames import count_by, look_up
+from claimloom.operators.frames import count_by, join_summary
 from claimloom.operators.ranking import percentiles, top_k
 from claimloom.schemas import BY_COMMUNITY, TRIPLE_KEY
 
@@ -92,7 +92,8 @@ def aggregate_claims(
         },
         otherwise="UNCLASSIFIED",
     )
-    return look_up(triples, cutoffs, BY_COMMUNITY).select(*triples.columns, status.alias("status"))
+    judged = join_summary(triples, cutoffs, BY_COMMUNITY, "left")
+    return judged.select(*triples.columns, status.alias("status"))
 
 
 def entity_use(claims: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -134,7 +135,7 @@ def with_entity_names(triples: DataFrame, entities: DataFrame) -> DataFrame:
     """Add ``head_name`` and ``tail_name``; null for an id that is not a known entity."""
     names = entities.select("entity_id", "entity_name")
     for end in ("head", "tail"):
-        triples = look_up(triples, names.toDF(f"{end}_entity_id", f"{end}_name"), f"{end}_entity_id")
+        triples = triples.join(names.toDF(f"{end}_entity_id", f"{end}_name"), f"{end}_entity_id", "left")
     return triples
 
 

@@ -6,6 +6,7 @@ copies ever turns into a quadratic number of rows.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -14,9 +15,15 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.vectors import fingerprint, is_usable
 from claimloom.operators.components import connected_components, spanning_links, unite
-from claimloom.operators.frames import count_by, look_up
-from claimloom.operators.similarity import close_pairs_in
-from claimloom.operators.tiles import MAX_BLOCK_ROWS, Columns, Tile, map_self_tiles
+from claimloom.operators.frames import count_by, join_summary, look_up
+from claimloom.operators.similarity import (
+    BUCKET_KEY,
+    BUCKET_ROWS,
+    close_pairs_in,
+    hash_into_buckets,
+    hashing_plan,
+)
+from claimloom.operators.tiles import MAX_BLOCK_ROWS, Columns, SelfTiles, Tile
 from claimloom.schemas import BY_COMMUNITY
 from claimloom.sources.scratch import materialise
 
@@ -29,16 +36,23 @@ def _collapse(items: DataFrame, same: Sequence[str]) -> tuple[DataFrame, DataFra
     """One row per distinct ``same`` (least ``id``, number of ``copies``), and the items with the
     id of their ``representative``."""
     distinct = items.groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = materialise(distinct, "distinct-items")
     representatives = distinct.select(*same, F.col("id").alias("representative"))
-    return distinct, look_up(items, representatives, same, "inner")
+    return distinct, items.join(representatives, list(same))
 
 
-def _distinct_vectors(points: DataFrame, dimensions: int) -> tuple[DataFrame, DataFrame]:
+def _distinct_vectors(
+    points: DataFrame, dimensions: int, max_block_rows: int
+) -> tuple[SelfTiles, DataFrame, DataFrame]:
+    """Tiles for the distinct usable vectors, those vectors, and each point's representative."""
     usable = points.where(is_usable("vector", dimensions))
     digests = usable.select("subreddit", "id", fingerprint("vector").alias("digest"))
     distinct, members = _collapse(materialise(digests, "digests"), ["subreddit", "digest"])
-    vectors = points.select("id", "vector").join(distinct.drop("digest"), "id")
-    return vectors, members.select("id", "representative")
+    return (
+        SelfTiles(distinct, BY_COMMUNITY, max_block_rows),
+        points.select("id", "vector").join(distinct.drop("digest"), "id"),
+        members.select("id", "representative"),
+    )
 
 
 def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
@@ -51,20 +65,37 @@ def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def vector_groups(
-    points: DataFrame, dimensions: int, threshold: float, max_block_rows: int = MAX_BLOCK_ROWS
+    points: DataFrame,
+    dimensions: int,
+    threshold: float,
+    recall: float = 1.0,
+    max_block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
-    """``(id, group_id)`` per usable vector: the least id that a chain of similar vectors of its
-    community connects it to."""
+    """``(id, group_id)``: the least id of the community that a chain of similar vectors leads to.
+
+    A point that is the least of its group, or in none, has no row. Finding every link takes
+    arithmetic that grows with the square of a community. With ``recall`` below 1, communities too
+    large for one tile are searched by hashing, which finds each link with at least that chance.
+    """
 
     def forest(tile: Tile) -> Iterator[Columns]:
         roots = np.arange(len(tile))
-        for a, b, _ in close_pairs_in(tile, threshold):
+        for a, b, _ in close_pairs_in(tile, threshold, roots):
             unite(roots, a, b)
         yield spanning_links(tile["id"].to_numpy(), roots)
 
-    distinct, members = _distinct_vectors(points, dimensions)
-    links = map_self_tiles(distinct, BY_COMMUNITY, forest, _LINKS, max_block_rows=max_block_rows)
-    return _with_groups(members, links)
+    tiles = SelfTiles(points, BY_COMMUNITY, max_block_rows)
+    if tiles.hold_whole_groups:
+        links = tiles.map(points.where(is_usable("vector", dimensions)), forest, _LINKS)
+        return links.select("right_id", "left_id").toDF("id", "group_id")
+
+    tiles, vectors, members = _distinct_vectors(points, dimensions, max_block_rows)
+    if recall < 1:
+        largest = count_by(points, BY_COMMUNITY, "size").agg(F.max("size")).first()[0]
+        plan = hashing_plan(largest, threshold, recall, min(BUCKET_ROWS, max_block_rows))
+        vectors = hash_into_buckets(vectors, dimensions, *plan).drop("buckets")
+        tiles = SelfTiles(vectors, [*BY_COMMUNITY, *BUCKET_KEY], max_block_rows)
+    return _with_groups(members, tiles.map(vectors, forest, _LINKS)).where("group_id < id")
 
 
 def _neighbourhoods(tile: Tile, threshold: float, min_points: int) -> Iterator[Columns]:
@@ -107,26 +138,26 @@ def density_clusters(
     the least cluster among its core neighbours, which makes the result independent of row order.
     Every pair of vectors is compared once.
     """
-    distinct, members = _distinct_vectors(points, dimensions)
-    found = map_self_tiles(
-        distinct,
-        BY_COMMUNITY,
-        lambda tile: _neighbourhoods(tile, threshold, min_points),
-        f"{_LINKS}, n_neighbours long",
-        max_block_rows=max_block_rows,
-    )
-    found = materialise(found, "neighbourhoods")
+    tiles = SelfTiles(points, BY_COMMUNITY, max_block_rows)
+    if tiles.hold_whole_groups:
+        vectors = points.where(is_usable("vector", dimensions)).withColumn("copies", F.lit(1))
+        members = points.select("id", F.col("id").alias("representative"))
+    else:
+        tiles, vectors, members = _distinct_vectors(points, dimensions, max_block_rows)
+    kernel = partial(_neighbourhoods, threshold=threshold, min_points=min_points)
+    found = materialise(tiles.map(vectors, kernel, f"{_LINKS}, n_neighbours long"), "neighbours")
     is_count = F.col("left_id") == F.col("right_id")
     counts = (
         found.where(is_count)
         .groupBy(F.col("left_id").alias("representative"))
         .agg(F.sum("n_neighbours").alias("n_neighbours"))
     )
+    counts = materialise(counts, "neighbour-counts")
     cores = counts.where(F.col("n_neighbours") >= min_points).select("representative")
     links = found.where(~is_count)
     core_links = links
     for end in ("left_id", "right_id"):
-        core_links = look_up(core_links, cores.toDF(end), end, "left_semi")
+        core_links = core_links.join(cores.toDF(end), end, "left_semi")
     clusters = _with_groups(cores.withColumn("core", F.col("representative")), core_links)
 
     # A core reaches its own cluster through its count, which is stored as a link to itself.
@@ -170,7 +201,7 @@ def hamming_groups(
     items: DataFrame,
     scope: Sequence[str],
     max_bits: int,
-    bucket_rows: int = 2_048,
+    bucket_rows: int = BUCKET_ROWS,
     max_block_rows: int = MAX_BLOCK_ROWS,
 ) -> DataFrame:
     """Add ``group_id``: the least ``id`` of the ``scope`` that a chain of hashes (``bits``), each
@@ -183,13 +214,20 @@ def hamming_groups(
         def equal_bits(rows: slice, columns: slice) -> np.ndarray:
             return np.bitwise_count(~bits[rows, None] ^ bits[None, columns])
 
-        for a, b, _ in tile.pairs(equal_bits, _HASH_BITS - max_bits):
+        for a, b, _ in tile.pairs(equal_bits, _HASH_BITS - max_bits, roots):
             unite(roots, a, b)
         yield spanning_links(tile["id"].to_numpy(), roots)
 
+    tiles = SelfTiles(items, scope, max_block_rows)
+    if tiles.hold_whole_groups:
+        groups = tiles.map(items.select(*scope, "id", "bits"), forest, _LINKS).toDF("group_id", "id")
+        return items.join(groups, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
+
     distinct, members = _collapse(items, [*scope, "bits"])
-    sizes = count_by(distinct, scope, "size")
-    sized = look_up(distinct, sizes, scope) if scope else distinct.withColumn("size", sizes.scalar())
+    if scope:
+        sized = join_summary(distinct, count_by(distinct, scope, "size"), scope)
+    else:
+        sized = distinct.withColumn("size", F.lit(distinct.count()))
     size = F.col("size")
     key = F.xxhash64(F.col("bits").bitwiseAND(F.col("mask")))
     bucketed = (
@@ -197,6 +235,5 @@ def hamming_groups(
         .withColumn("bucket", F.pmod(key, F.ceil(size / bucket_rows)))
         .select(*scope, "mask", "bucket", "id", "bits")
     )
-    buckets = [*scope, "mask", "bucket"]
-    links = map_self_tiles(bucketed, buckets, forest, _LINKS, max_block_rows=max_block_rows)
-    return _with_groups(members, links)
+    tiles = SelfTiles(bucketed, [*scope, "mask", "bucket"], max_block_rows)
+    return _with_groups(members, tiles.map(bucketed, forest, _LINKS))

@@ -28,9 +28,11 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 def spanning_links(ids: np.ndarray, roots: np.ndarray) -> dict[str, np.ndarray]:
-    """At most one link per id, connecting the same sets as ``roots``."""
-    attached = roots != np.arange(len(roots))
-    return {"left_id": ids[roots[attached]], "right_id": ids[attached]}
+    """A link from the least id of each set in ``roots`` to every other id of that set."""
+    least = ids.copy()
+    np.minimum.at(least, roots, ids)
+    attached = least[roots] != ids
+    return {"left_id": least[roots[attached]], "right_id": ids[attached]}
 
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,9 +62,9 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("left", "right"):
-        links = look_up(links, leaders.toDF(f"{end}_id", end), f"{end}_id", "inner")
-    ordered = F.least("left", "right").alias("left_id"), F.greatest("left", "right").alias("right_id")
-    return links.where(F.col("left") != F.col("right")).select(*ordered).distinct()
+        links = links.join(leaders.toDF(f"{end}_id", end), f"{end}_id")
+    ordered = links.select(F.least("left", "right"), F.greatest("left", "right"))
+    return ordered.toDF("left_id", "right_id").where("left_id < right_id").distinct()
 
 
 def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) -> DataFrame:
@@ -83,6 +85,7 @@ def connected_components(links: DataFrame, finish_links: int = FINISH_LINKS) ->
         return labels
     for leaders in reversed(steps):
         expanded = look_up(leaders, labels.toDF("leader", "label"), "leader")
-        labels = materialise(expanded.select("id", F.coalesce("label", "leader").alias("label")), "labels")
+        labels = expanded.select("id", F.coalesce("label", "leader").alias("label"))
+        labels = materialise(labels, "labels")
     least = labels.groupBy("label").agg(F.min("id").alias("component"))
     return look_up(labels, least, "label", "inner").select("id", "component")

@@ -13,7 +13,7 @@ from claimloom.operators.clustering import density_clusters, vector_groups
 from claimloom.operators.frames import combine_counts, count_by, look_up
 from claimloom.operators.similarity import close_pairs_in
 from claimloom.operators.thresholds import counts_at_thresholds
-from claimloom.operators.tiles import Columns, Tile, map_self_tiles
+from claimloom.operators.tiles import Columns, SelfTiles, Tile
 from claimloom.schemas import BY_COMMUNITY, TEXT_DIMENSIONS
 from claimloom.sources.scratch import materialise
 
@@ -23,33 +23,39 @@ ALIAS_SIMILARITY = 0.75
 
 def entity_points(entities: DataFrame, vector: str = "embedding") -> DataFrame:
     """Entities in the ``(subreddit, id, vector)`` shape that the similarity operators take."""
-    return entities.select("subreddit", F.col("entity_id").alias("id"), F.col(vector).alias("vector"))
+    return entities.select("subreddit", "entity_id", vector).toDF("subreddit", "id", "vector")
 
 
-def with_canonical_id(entities: DataFrame, threshold: float = ALIAS_SIMILARITY) -> DataFrame:
-    """Add ``canonical_id``: the least id in the entity's alias group, which may be just itself."""
-    groups = vector_groups(entity_points(entities), TEXT_DIMENSIONS, threshold)
-    joined = entities.join(groups.withColumnRenamed("id", "entity_id"), "entity_id", "left")
-    return joined.select(*entities.columns, F.coalesce("group_id", "entity_id").alias("canonical_id"))
+def with_canonical_id(
+    entities: DataFrame, threshold: float = ALIAS_SIMILARITY, recall: float = 1.0
+) -> DataFrame:
+    """Add ``canonical_id``: the least id in the entity's alias group, which may be just itself.
+
+    The vectors are compared at once, so the result is cheap to use several times. A ``recall``
+    below 1 lets very large communities miss a few links in return for subquadratic work.
+    """
+    groups = vector_groups(entity_points(entities), TEXT_DIMENSIONS, threshold, recall)
+    groups = materialise(groups.withColumnRenamed("id", "entity_id"), "alias-groups")
+    return entities.join(groups, "entity_id", "left").select(
+        *entities.columns, F.coalesce("group_id", "entity_id").alias("canonical_id")
+    )
 
 
 def canonicalise(
-    entities: DataFrame, claims: DataFrame, threshold: float = ALIAS_SIMILARITY
+    entities: DataFrame, claims: DataFrame, threshold: float = ALIAS_SIMILARITY, recall: float = 1.0
 ) -> DataFrame:
     """Each entity with its group, and the name and type of the member that claims use most."""
-    members = (
-        with_canonical_id(entities, threshold)
-        .select("entity_id", "subreddit", "canonical_id", "entity_name", "entity_type")
-        .join(entity_use(claims), "entity_id", "left")
-    )
-    members = materialise(members, "alias-groups")
-    naming = F.struct(
-        (-F.coalesce("n_claims", F.lit(0))).alias("disuse"), "entity_id", "entity_name", "entity_type"
-    )
-    groups = members.groupBy("canonical_id").agg(
-        F.count("*").alias("group_size"), F.min(naming).alias("namer")
+    members = with_canonical_id(entities, threshold, recall)
+    disuse = (-F.coalesce("n_claims", F.lit(0))).alias("disuse")
+    groups = (
+        members.join(entity_use(claims), "entity_id", "left")
+        .groupBy("canonical_id")
+        .agg(
+            F.count("*").alias("group_size"),
+            F.min(F.struct(disuse, "entity_id", "entity_name", "entity_type")).alias("namer"),
+        )
     )
-    canonical = look_up(members, groups, "canonical_id", "inner").select(
+    return look_up(members, groups, "canonical_id", "inner").select(
         "entity_id",
         "subreddit",
         "canonical_id",
@@ -58,7 +64,6 @@ def canonicalise(
         F.col("namer.entity_name").alias("canonical_name"),
         F.col("namer.entity_type").alias("canonical_type"),
     )
-    return materialise(canonical, "canonical-entities")
 
 
 def cluster_by_density(
@@ -77,7 +82,7 @@ def cluster_by_density(
 
 
 def group_purity(grouped: DataFrame) -> DataFrame:
-    """Per community, how well ``canonical_id`` groups agree with the reviewers' labels."""
+    """Per community, how well ``canonical_id`` groups agree with the labels given by hand."""
     reviewed = grouped.where(F.isnotnull("review_label"))
     cells = count_by(reviewed, ["subreddit", "canonical_id", "review_label"], "n")
     cells = materialise(cells, "group-labels")
@@ -105,8 +110,10 @@ def group_purity(grouped: DataFrame) -> DataFrame:
     )
 
 
-def tune_alias_threshold(entities: DataFrame, percents: Sequence[int] = range(30, 95, 5)) -> DataFrame:
-    """Pairwise precision, recall and F1 of each cosine threshold against the reviewers' labels.
+def tune_alias_threshold(
+    entities: DataFrame, percents: Sequence[int] = range(30, 95, 5)
+) -> DataFrame:
+    """Pairwise precision, recall and F1 of each cosine threshold against the labels given by hand.
 
     Tiles return histograms, and true pairs are counted from label sizes, so no pair becomes a row.
     """
@@ -121,13 +128,15 @@ def tune_alias_threshold(entities: DataFrame, percents: Sequence[int] = range(30
         (seen,) = np.nonzero(predicted)
         yield {"similarity": seen / 100, "n_predicted": predicted[seen], "n_both": both[seen]}
 
-    reviewed = entities.where(F.isnotnull("review_label")).select(
-        "subreddit", F.col("entity_id").alias("id"), F.col("embedding").alias("vector"), "review_label"
+    reviewed = (
+        entities.where(F.isnotnull("review_label"))
+        .withColumnsRenamed({"entity_id": "id", "embedding": "vector"})
+        .select("subreddit", "id", "vector", "review_label")
     )
-    usable = is_usable("vector", TEXT_DIMENSIONS)
+    usable = reviewed.where(is_usable("vector", TEXT_DIMENSIONS))
     schema = "similarity double, n_predicted long, n_both long"
-    bins = map_self_tiles(reviewed, BY_COMMUNITY, histogram, schema, usable)
-    label_sizes = count_by(reviewed.where(usable), ["subreddit", "review_label"], "n")
+    bins = SelfTiles(reviewed, BY_COMMUNITY).map(usable, histogram, schema)
+    label_sizes = count_by(usable, ["subreddit", "review_label"], "n")
     true_pairs = label_sizes.agg(F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0)))
 
     n_true, n_predicted, n_both = F.col("n_true"), F.col("n_predicted"), F.col("n_both")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from claimloom.functions.basics import all_of
 from claimloom.schemas import check_columns
+from claimloom.sources.scratch import materialise
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -26,7 +27,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def look_up(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a table with one row, or a few, per key.
+    """Join rows whose keys may be hot to a computed table with one row, or a few, per key.
 
     Adaptive execution broadcasts ``table`` if its measured size is small, and otherwise splits
     the hot partitions of ``rows``. It can do neither while an aggregate sits between the table's
@@ -35,6 +36,18 @@ def look_up(
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a summary, such as one row per community, to a large table without shuffling that.
+
+    The optimiser cannot tell how small an aggregate will be, and by the time it has measured one
+    it has also shuffled the other side. So the summary is written first. It is broadcast if the
+    size of its files allows; otherwise this is an ordinary join whose hot partitions are split.
+    """
+    return rows.join(materialise(summary, "summary"), list(on), how)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give a scan with fewer splits than cores a partition per core; leave larger ones alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -59,7 +59,7 @@ def with_canonical_ends(claims: DataFrame, canonical: DataFrame, how: str = "inn
     rows = claims
     for end in ("head", "tail"):
         on = ["subreddit", f"{end}_entity_id"]
-        rows = look_up(rows, ids.toDF(*on, f"{end}_canonical_id"), on, how)
+        rows = rows.join(ids.toDF(*on, f"{end}_canonical_id"), on, how)
     return rows.select(*claims.columns, "head_canonical_id", "tail_canonical_id")
 
 
@@ -90,7 +90,7 @@ def build_mention_edges(
     )
     ids = canonical.select("subreddit", "entity_id", "canonical_id")
     edges = (
-        look_up(claimed, ids, ["subreddit", "entity_id"], "inner")
+        claimed.join(ids, ["subreddit", "entity_id"])
         .groupBy("canonical_id", "post_id", "subreddit")
         .agg(
             F.count_distinct(claim_key).alias("n_claims"),
@@ -129,7 +129,7 @@ def claim_problems(
     }
     homes = entities.select("entity_id", "subreddit")
     for end in ("head", "tail"):
-        rows = look_up(rows, homes.toDF(f"{end}_entity_id", f"{end}_home"), f"{end}_entity_id")
+        rows = rows.join(homes.toDF(f"{end}_entity_id", f"{end}_home"), f"{end}_entity_id", "left")
         rules[f"missing_{end}"] = F.isnull(f"{end}_home")
         rules[f"foreign_{end}"] = F.col(f"{end}_home") != F.col("subreddit")
     return rows.select(

@@ -219,7 +219,7 @@ def match_entities(
     pictures = picture_points(fetches.join(first_per_url, "fetch_id", "left_semi"))
     matches = _best_pictures(entity_points(entities, "clip_embedding"), pictures, k, threshold)
     matches = matches.withColumnsRenamed({"left_id": "entity_id", "right_id": "fetch_id"})
-    return look_up(matches, fetches.select("fetch_id", "url"), "fetch_id", "inner").select(
+    return matches.join(fetches.select("fetch_id", "url"), "fetch_id").select(
         "entity_id", "image_rank", "subreddit", "fetch_id", "url", "similarity"
     )
 
@@ -242,7 +242,7 @@ def depictions(
     matches = _best_pictures(names, pictures, k, threshold).withColumnsRenamed(
         {"left_id": "canonical_id", "right_id": "image_id", "similarity": "clip_similarity"}
     )
-    return look_up(matches, images.select("image_id", "phash"), "image_id", "inner").select(
+    return matches.join(images.select("image_id", "phash"), "image_id").select(
         "canonical_id", "image_id", "subreddit", "image_rank", "phash", "clip_similarity"
     )
 
@@ -257,7 +257,7 @@ def tune_match_threshold(
         F.col("entity_id").alias("review_entity_id"), F.col("clip_embedding").alias("name_vector")
     )
     reviewed = fetches.where(F.isnotnull("review_correct") & usable)
-    reviews = look_up(reviewed, names, "review_entity_id", "inner").select(
+    reviews = reviewed.join(names, "review_entity_id").select(
         "review_correct", cosine("clip_embedding", "name_vector").alias("similarity")
     )
     reviews = materialise(reviews, "link-reviews")

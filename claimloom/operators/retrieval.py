@@ -100,6 +100,6 @@ def assemble_context(
     )
     ranked = top_k(reached, QUESTION_KEY, ["route", *by_strength], size, "context_rank")
     details = edges.drop("n_claims")
-    return look_up(ranked, details, TRIPLE_KEY, "inner").select(
+    return ranked.join(details, TRIPLE_KEY).select(
         *QUESTION_KEY, "context_rank", "route.*", *details.columns[1:]
     )

@@ -20,24 +20,26 @@ from claimloom.functions.vectors import (
     unit_rows,
 )
 from claimloom.operators.ranking import top_k
-from claimloom.operators.tiles import (
-    MAX_BLOCK_ROWS,
-    Columns,
-    Tile,
-    map_self_tiles,
-    map_two_sided_tiles,
-)
+from claimloom.operators.tiles import MAX_BLOCK_ROWS, Columns, SelfTiles, Tile, map_two_sided_tiles
+from claimloom.schemas import BY_COMMUNITY
 from claimloom.sources.scratch import materialise
 
+BUCKET_KEY = ["table", "bucket"]
+BUCKET_ROWS = 2_048
+
 _HYPERPLANE_SEED = 20_250_301
 
 
 def close_pairs_in(
-    tile: Tile, threshold: float
+    tile: Tile, threshold: float, sets: np.ndarray | None = None
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Positions and cosines of a tile's pairs whose rounded cosine is at least ``threshold``."""
     vectors = unit_rows(tile["vector"])
-    return tile.pairs(lambda rows, columns: vectors[rows] @ vectors[columns].T, lowest_cosine(threshold))
+
+    def cosines(rows: slice, columns: slice) -> np.ndarray:
+        return vectors[rows] @ vectors[columns].T
+
+    return tile.pairs(cosines, lowest_cosine(threshold), sets)
 
 
 def _pair_columns(ids: np.ndarray, a: np.ndarray, b: np.ndarray, cosines: np.ndarray) -> Columns:
@@ -58,18 +60,17 @@ def similar_pairs(
         for a, b, cosines in close_pairs_in(tile, threshold):
             yield {**_pair_columns(ids, a, b, cosines), "subreddit": communities.take(a)}
 
-    return map_self_tiles(
-        points.select("subreddit", "id", "vector"),
-        ["subreddit"],
+    return SelfTiles(points, BY_COMMUNITY, max_block_rows).map(
+        points.select("subreddit", "id", "vector").where(is_usable("vector", dimensions)),
         list_pairs,
         "left_id long, right_id long, subreddit string, similarity double",
-        is_usable("vector", dimensions),
-        max_block_rows,
     )
 
 
-def hashing_plan(n_points: int, threshold: float, recall: float, bucket_rows: int) -> tuple[int, int]:
-    """Bits per table and number of tables that find a pair at the threshold with chance ``recall``.
+def hashing_plan(
+    n_points: int, threshold: float, recall: float, bucket_rows: int
+) -> tuple[int, int]:
+    """Bits per table and tables that find a pair at the threshold with the chance ``recall``.
 
     A random hyperplane leaves two vectors on one side with probability 1 - angle / pi (Charikar,
     2002). Bits grow with the data so that buckets stay near ``bucket_rows``.
@@ -79,12 +80,26 @@ def hashing_plan(n_points: int, threshold: float, recall: float, bucket_rows: in
     return bits, math.ceil(math.log1p(-recall) / math.log1p(-meet_in_a_table))
 
 
+def hash_into_buckets(usable: DataFrame, dimensions: int, bits: int, n_tables: int) -> DataFrame:
+    """Each usable vector once per hash ``table``, with its ``bucket`` there and all ``buckets``."""
+
+    def hash_vectors(vectors: pa.Array) -> pa.Array:
+        planes = np.random.default_rng(_HYPERPLANE_SEED).normal(size=(dimensions, n_tables * bits))
+        sides = (unit_rows(vectors) @ planes > 0).reshape(-1, bits)
+        buckets = pa.array(sides @ (1 << np.arange(bits)))
+        return pa.FixedSizeListArray.from_arrays(buckets, n_tables).cast(pa.list_(pa.int64()))
+
+    hashed = usable.withColumn("buckets", F.arrow_udf(hash_vectors, "array<bigint>")("vector"))
+    placed = F.posexplode("buckets").alias(*BUCKET_KEY)
+    return materialise(hashed, "hashed-vectors").select("*", placed)
+
+
 def similar_pairs_by_hashing(
     points: DataFrame,
     dimensions: int,
     threshold: float,
     recall: float = 0.97,
-    bucket_rows: int = 1_024,
+    bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
     """Nearly every pair with at least this similarity, over all communities, in subquadratic time.
 
@@ -93,31 +108,37 @@ def similar_pairs_by_hashing(
     """
     bits, n_tables = hashing_plan(points.count(), threshold, recall, bucket_rows)
 
-    def hash_vectors(vectors: pa.Array) -> pa.Array:
-        planes = np.random.default_rng(_HYPERPLANE_SEED).normal(size=(dimensions, n_tables * bits))
-        sides = (unit_rows(vectors) @ planes > 0).reshape(-1, bits)
-        buckets = pa.array(sides @ (1 << np.arange(bits)))
-        return pa.FixedSizeListArray.from_arrays(buckets, n_tables).cast(pa.list_(pa.int64()))
-
     def list_new_pairs(tile: Tile) -> Iterator[Columns]:
         ids = tile["id"].to_numpy()
         community = tile["subreddit"].dictionary_encode().indices.to_numpy()
         buckets = tile["buckets"].flatten().to_numpy().reshape(-1, n_tables)
-        for a, b, cosines in close_pairs_in(tile, threshold):
-            for earlier in buckets.T[: tile["table"][0].as_py()]:
+        earlier_tables = buckets.T[: tile["table"][0].as_py()]
+        for a, b, cosines in close_pairs_in(tile, threshold, next(iter(earlier_tables), None)):
+            for earlier in earlier_tables:
                 unmet = earlier[a] != earlier[b]
                 a, b, cosines = a[unmet], b[unmet], cosines[unmet]
-            yield {**_pair_columns(ids, a, b, cosines), "same_community": community[a] == community[b]}
-
-    buckets = F.arrow_udf(hash_vectors, "array<bigint>")("vector").alias("buckets")
-    usable = points.where(is_usable("vector", dimensions))
-    hashed = materialise(usable.select("subreddit", "id", "vector", buckets), "hashed-vectors")
-    return map_self_tiles(
-        hashed.select("*", F.posexplode("buckets").alias("table", "bucket")),
-        ["table", "bucket"],
-        list_new_pairs,
-        "left_id long, right_id long, same_community boolean, similarity double",
-    )
+            same_community = community[a] == community[b]
+            yield {**_pair_columns(ids, a, b, cosines), "same_community": same_community}
+
+    usable = points.select("subreddit", "id", "vector").where(is_usable("vector", dimensions))
+    bucketed = hash_into_buckets(usable, dimensions, bits, n_tables)
+    schema = "left_id long, right_id long, same_community boolean, similarity double"
+    return SelfTiles(bucketed, BUCKET_KEY).map(bucketed, list_new_pairs, schema)
+
+
+def _best_of_each_row(
+    cosines: np.ndarray, k: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, column and rounded value of each row's ``k`` highest cosines; ties go to the left."""
+    kth = cosines.shape[1] - min(k, cosines.shape[1])
+    # Rounding can lift a cosine to the level of one that is up to a step higher.
+    floor = np.maximum(np.partition(cosines, kth, axis=1)[:, kth], threshold) - 2 / SIMILARITY_STEPS
+    row, column = np.unravel_index(np.flatnonzero(cosines >= floor[:, None]), cosines.shape)
+    steps = similarity_steps(cosines[row, column])
+    ranked = np.lexsort((-steps, row))
+    best = ranked[np.arange(len(row)) - np.searchsorted(row, row) < k]
+    best = best[steps[best] >= round(threshold * SIMILARITY_STEPS)]
+    return row[best], column[best], steps[best] / SIMILARITY_STEPS
 
 
 def nearest(
@@ -134,27 +155,21 @@ def nearest(
     The columns are the scope, ``left_id`` (the query), ``right_id`` (the item) and ``similarity``.
     Pass them to :func:`best_matches`. ``dimensions=None`` says that all vectors are usable.
     """
-    least_steps = round(threshold * SIMILARITY_STEPS)
 
     def best_in_tile(tile: Tile) -> Iterator[Columns]:
         n_items = len(tile) - tile.n_left
         if not tile.n_left or not n_items:
             return
-        vectors, query_ids, item_ids = unit_rows(tile["vector"]), tile["left_id"], tile["right_id"]
-        # Items by falling id, so that one integer per pair orders by similarity and then by id.
-        order = pc.array_sort_indices(item_ids, order="descending").to_numpy()[:n_items]
-        item_vectors = vectors[order].T
-        keep = min(k, n_items)
+        vectors, item_ids = unit_rows(tile["vector"]), tile["right_id"]
+        of_query = {name: tile[name] for name in (*scope, "left_id")}
+        by_id = pc.array_sort_indices(item_ids).to_numpy()[:n_items]
+        item_vectors = vectors[by_id].T
         for rows, _ in tile.strips():
-            merit = similarity_steps(vectors[rows] @ item_vectors) * n_items + np.arange(n_items)
-            steps, item = np.divmod(np.partition(merit, -keep, axis=1)[:, -keep:].ravel(), n_items)
-            query = np.repeat(np.arange(rows.start, rows.stop), keep)
-            close = steps >= least_steps
+            query, item, similarity = _best_of_each_row(vectors[rows] @ item_vectors, k, threshold)
             yield {
-                **{name: tile[name].take(query[close]) for name in scope},
-                "left_id": query_ids.take(query[close]),
-                "right_id": item_ids.take(order[item[close]]),
-                "similarity": steps[close] / SIMILARITY_STEPS,
+                **{name: values.take(query + rows.start) for name, values in of_query.items()},
+                "right_id": item_ids.take(by_id[item]),
+                "similarity": similarity,
             }
 
     left = queries.select(*scope, F.col("id").alias("left_id"), "vector")
@@ -167,4 +182,4 @@ def nearest(
 
 def best_matches(candidates: DataFrame, scope: Sequence[str], k: int, rank: str) -> DataFrame:
     """Each query's ``k`` best candidates, by similarity and then id, numbered in ``rank``."""
-    return top_k(candidates, [*scope, "left_id"], [F.desc("similarity"), "right_id"], k, rank)
+    return top_k(candidates, ["left_id", *scope], [F.desc("similarity"), "right_id"], k, rank)

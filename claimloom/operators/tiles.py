@@ -6,26 +6,33 @@ group is a single tile and is shuffled once; a hot group spreads over the whole
 missed, and none is ever a row in a shuffle unless it is part of the result.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from claimloom.operators.frames import count_by, look_up, union_all
+from claimloom.functions.basics import any_of
+from claimloom.operators.frames import combine_counts, count_by, union_all
+from claimloom.sources.scratch import materialise_counted
 
 MAX_BLOCK_ROWS = 16_384
 
 # Between the two bounds, blocks grow with the square root of the group. Small blocks give more
 # parallel tiles; large ones copy each row to fewer tiles.
-_MIN_BLOCK_ROWS = 2_048
-_BLOCK_GROWTH = 24
+_MIN_BLOCK_ROWS = 4_096
+_BLOCK_GROWTH = 32
 # A kernel looks at this many rows against a whole block at a time.
 _STRIP_ROWS = 256
+_ROWS_PER_TASK = 2 * MAX_BLOCK_ROWS
+_MAX_TASKS_PER_CORE = 64
 _LEFT, _BOTH, _RIGHT = -1, 0, 1
 
 Columns = dict[str, np.ndarray | pa.Array]
+# Takes a range of rows and a range of columns, and returns the matrix of their scores.
+Score = Callable[[slice, slice], np.ndarray]
 
 
 class Tile:
@@ -50,24 +57,29 @@ class Tile:
             yield rows, slice(start if self.is_diagonal else self.n_left, len(self))
 
     def pairs(
-        self, score: Callable[[slice, slice], np.ndarray], at_least: float
+        self, score: Score, at_least: float, sets: np.ndarray | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Positions and scores of the pairs that score ``at_least``, each pair once, by strips."""
+        """Positions and scores of the pairs that score ``at_least``, each pair once, by strips.
+
+        Pairs with equal entries in ``sets``, which the caller may update on the way, are skipped.
+        """
         for rows, columns in self.strips():
             scores = score(rows, columns)
             passes = scores >= at_least
-            down, across = np.nonzero(np.triu(passes, 1) if self.is_diagonal else passes)
+            if sets is not None and np.count_nonzero(passes) > len(self):
+                passes &= sets[rows, None] != sets[None, columns]
+            down, across = np.unravel_index(np.flatnonzero(passes), passes.shape)
+            if self.is_diagonal:
+                down, across = down[down < across], across[down < across]
             yield down + rows.start, across + columns.start, scores[down, across]
 
 
 Kernel = Callable[[Tile], Iterator[Columns]]
 
 
-def _block_counts(rows: DataFrame, scope: Sequence[str], name: str, max_rows: int) -> DataFrame:
-    size = F.col(name)
+def _blocks_for(size: str, max_rows: int) -> Column:
     grown = F.greatest(F.sqrt(size) * _BLOCK_GROWTH, F.lit(_MIN_BLOCK_ROWS))
-    blocks = F.ceil(size / F.least(grown, F.lit(max_rows))).cast("int")
-    return count_by(rows, scope, name).withColumn(name, blocks)
+    return F.greatest(F.ceil(F.col(size) / F.least(grown, F.lit(max_rows))), F.lit(1)).cast("int")
 
 
 def _own_block(key: str, blocks: str) -> Column:
@@ -78,43 +90,69 @@ def _every_block(blocks: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
 
 
-def _run(tiled: DataFrame, scope: Sequence[str], kernel: Kernel, schema: str) -> DataFrame:
-    def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in kernel(Tile(pa.Table.from_batches(batches))):
-            batch = pa.record_batch(columns)
-            if batch.num_rows:
-                yield batch
+class _Layout:
+    """The block counts of the groups that need splitting, and the tasks that all tiles need."""
 
-    return tiled.groupBy(*scope, "_row", "_column").applyInArrow(run_tile, schema)
+    def __init__(self, sizes: DataFrame, scope: Sequence[str], blocks: list[str], work: Column):
+        self._scope, self._blocks = list(scope), blocks
+        total = Observation()
+        sizes = sizes.observe(total, F.coalesce(F.sum(work), F.lit(0)).alias("rows"))
+        split = sizes.where(any_of(F.col(name) > 1 for name in blocks)).select(*scope, *blocks)
+        self._split, self.n_split_groups = materialise_counted(split, "split-groups")
+        cores = sizes.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(total.get["rows"] / _ROWS_PER_TASK / cores)
+        self._n_tasks = cores * min(max(waves, 1), _MAX_TASKS_PER_CORE)
 
+    def with_block_counts(self, rows: DataFrame) -> DataFrame:
+        if not self.n_split_groups:
+            return rows.withColumns(dict.fromkeys(self._blocks, F.lit(1)))
+        return rows.join(self._split, self._scope, "left").fillna(1, self._blocks)
 
-def map_self_tiles(
-    points: DataFrame,
-    scope: Sequence[str],
-    kernel: Kernel,
-    schema: str,
-    keep: Column | None = None,
-    max_block_rows: int = MAX_BLOCK_ROWS,
-) -> DataFrame:
-    """Run ``kernel`` so that it sees every pair of ``points`` of one ``scope`` exactly once.
+    def run(self, tiled: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for columns in kernel(Tile(pa.Table.from_batches(batches))):
+                batch = pa.record_batch(columns)
+                if batch.num_rows:
+                    yield batch
 
-    ``points`` has a unique ``id`` per scope. The filter ``keep`` applies after the groups are
-    sized, so that sizing them does not read the columns it needs.
+        # Tiles cost far more than their bytes suggest, so their tasks must not be coalesced.
+        tile = [*self._scope, "_row", "_column"]
+        return tiled.repartition(self._n_tasks, *tile).groupBy(tile).applyInArrow(run_tile, schema)
+
+
+class SelfTiles:
+    """Tiles in which every two rows of one ``scope`` meet exactly once.
+
+    The groups are sized from the scope columns of ``population`` alone, so that a costly filter
+    on wide columns can wait for :meth:`map`.
     """
-    sizes = _block_counts(points, scope, "_blocks", max_block_rows)
-    kept = points if keep is None else points.where(keep)
-    own, other = _own_block("id", "_blocks"), F.col("_other")
-    tiled = (
-        look_up(kept, sizes, scope, "inner")
-        .withColumn("_other", _every_block("_blocks"))
-        .select(
-            *points.columns,
-            F.least(own, other).alias("_row"),
-            F.greatest(own, other).alias("_column"),
-            F.signum(own - other).cast("byte").alias("_side"),
+
+    def __init__(
+        self, population: DataFrame, scope: Sequence[str], max_block_rows: int = MAX_BLOCK_ROWS
+    ) -> None:
+        sizes = count_by(population, scope, "_size")
+        sizes = sizes.withColumn("_blocks", _blocks_for("_size", max_block_rows))
+        self._layout = _Layout(sizes, scope, ["_blocks"], F.col("_size") * F.col("_blocks"))
+
+    @property
+    def hold_whole_groups(self) -> bool:
+        """Whether every group is small enough to be a single tile."""
+        return not self._layout.n_split_groups
+
+    def map(self, points: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+        """Run ``kernel`` on some or all rows of the population, which have a unique ``id``."""
+        own, other = _own_block("id", "_blocks"), F.col("_other")
+        tiled = (
+            self._layout.with_block_counts(points)
+            .withColumn("_other", _every_block("_blocks"))
+            .select(
+                *points.columns,
+                F.least(own, other).alias("_row"),
+                F.greatest(own, other).alias("_column"),
+                F.signum(own - other).cast("byte").alias("_side"),
+            )
         )
-    )
-    return _run(tiled, scope, kernel, schema)
+        return self._layout.run(tiled, kernel, schema)
 
 
 def map_two_sided_tiles(
@@ -128,25 +166,32 @@ def map_two_sided_tiles(
 ) -> DataFrame:
     """Run ``kernel`` so that every left row meets every right row of its ``scope`` exactly once.
 
-    The sides are identified by ``left_id`` and ``right_id``; ``keep`` filters both.
+    The sides are identified by ``left_id`` and ``right_id``. The filter ``keep`` applies to both
+    after the groups are sized, so that sizing them does not read the columns it needs.
     """
-    sizes = _block_counts(left, scope, "_rows", max_block_rows).join(
-        _block_counts(right, scope, "_columns", max_block_rows), list(scope)
+    sizes = combine_counts(
+        scope,
+        left.select(*scope, F.lit(1).alias("_n_left")),
+        right.select(*scope, F.lit(1).alias("_n_right")),
+    ).withColumns(
+        {
+            "_rows": _blocks_for("_n_left", max_block_rows),
+            "_columns": _blocks_for("_n_right", max_block_rows),
+        }
     )
+    work = F.col("_n_left") * F.col("_columns") + F.col("_n_right") * F.col("_rows")
+    layout = _Layout(sizes, scope, ["_rows", "_columns"], work)
 
     def place(rows: DataFrame, row: Column, column: Column, side: int) -> DataFrame:
-        kept = rows if keep is None else rows.where(keep)
-        return look_up(kept, sizes, scope, "inner").select(
+        return layout.with_block_counts(rows if keep is None else rows.where(keep)).select(
             *rows.columns,
             row.alias("_row"),
             column.alias("_column"),
             F.lit(side).cast("byte").alias("_side"),
         )
 
-    tiled = union_all(
-        [
-            place(left, _own_block("left_id", "_rows"), _every_block("_columns"), _LEFT),
-            place(right, _every_block("_rows"), _own_block("right_id", "_columns"), _RIGHT),
-        ]
-    )
-    return _run(tiled, scope, kernel, schema)
+    sides = [
+        place(left, _own_block("left_id", "_rows"), _every_block("_columns"), _LEFT),
+        place(right, _every_block("_rows"), _own_block("right_id", "_columns"), _RIGHT),
+    ]
+    return layout.run(union_all(sides), kernel, schema)

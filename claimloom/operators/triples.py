@@ -68,7 +68,8 @@ def judge_triples(raw_triples: DataFrame, schemas: DataFrame) -> DataFrame:
         otherwise=ACCEPTED,
     )
     found = raw_triples.where(any_of(F.isnotnull(name) for name in TRIPLE_PARTS))
-    return look_up(found, declared, DOCUMENT_KEY).select(*found.columns, verdict.alias("verdict"))
+    judged = found.join(declared, DOCUMENT_KEY, "left")
+    return judged.select(*found.columns, verdict.alias("verdict"))
 
 
 def merge_triples(raw_triples: DataFrame, trust: Trust = Trust()) -> DataFrame:
@@ -123,7 +124,7 @@ def reify_claims(merged: DataFrame, silver: DataFrame, entities: DataFrame, salt
     that names no known entity gets a null id.
     """
     posts = silver.select("subreddit", F.col("id").alias("post_id"), "author_hash", "score")
-    claims = merged.join(posts, ["subreddit", "post_id"])
+    claims = look_up(merged, posts, ["subreddit", "post_id"], "inner")
     known = _known_names(entities)
     for end in ("head", "tail"):
         on = ["subreddit", f"{end}_type", f"{end}_key"]

@@ -43,7 +43,9 @@ def graph_quality(
 ) -> DataFrame:
     """Seven measures of the whole graph, each against its acceptance target if it has one."""
     canonical, savings = concurrently(
-        entities.sparkSession, lambda: canonicalise(entities, claims), lambda: repost_savings(fetches)
+        entities.sparkSession,
+        lambda: materialise(canonicalise(entities, claims), "canonical-entities"),
+        lambda: repost_savings(fetches),
     )
     labelled = canonical.join(entities.select("entity_id", "review_label"), "entity_id")
     return ratio_report(

@@ -31,7 +31,8 @@ def entity_dbscan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entity with the id, size, name and type of its alias group."""
-    return Inputs(spark, data_dir).canonical()
+    inputs = Inputs(spark, data_dir)
+    return aliases.canonicalise(inputs["entities"], inputs["claims"])
 
 
 def alias_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,15 +44,13 @@ class Inputs(Tables):
         return silver_posts(self["bronze_posts"], self.lexicon, RULES)
 
     def stored_silver(self, *columns: str) -> DataFrame:
-        """The silver posts, or their key and these columns, for a query that reads them often."""
-        silver = self.silver()
-        return materialise(silver.select("subreddit", "id", *columns) if columns else silver, "silver")
+        """The key and these columns of the silver posts, for a query that reads them often."""
+        return materialise(self.silver().select("subreddit", "id", *columns), "silver")
 
     def canonical(self) -> DataFrame:
         """Each entity with its alias group and the group's name."""
-        return canonicalise(self["entities"], self["claims"])
+        return materialise(canonicalise(self["entities"], self["claims"]), "canonical-entities")
 
     def canonical_ids(self) -> DataFrame:
         """``(subreddit, entity_id, canonical_id)``, for a query that needs no names."""
-        grouped = with_canonical_id(self["entities"])
-        return materialise(grouped.select("subreddit", "entity_id", "canonical_id"), "canonical-ids")
+        return with_canonical_id(self["entities"]).select("subreddit", "entity_id", "canonical_id")

@@ -1,6 +1,6 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
-A result that is used several times, or that ends a round of an iteration, is written as Parquet
+A result that is used several times, or that ends a step of an iteration, is written as Parquet
 and read back. That cuts the lineage, survives the loss of any executor, and gives the optimiser
 the true size and column pruning for everything downstream.
 """
@@ -13,7 +13,7 @@ from functools import cache
 from typing import Any
 
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.sources.files import Folder
@@ -48,11 +48,16 @@ def materialise(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialise_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
-    """:func:`materialise`, with the number of rows taken from the same pass."""
+def materialise_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
+    """:func:`materialise`, with the value of an aggregate taken from the same pass."""
     observation = Observation()
-    stored = materialise(rows.observe(observation, F.count("*").alias("rows")), label)
-    return stored, observation.get["rows"]
+    stored = materialise(rows.observe(observation, measure.alias("value")), label)
+    return stored, observation.get["value"]
+
+
+def materialise_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """:func:`materialise`, with the number of rows."""
+    return materialise_measured(rows, label, F.count("*"))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
