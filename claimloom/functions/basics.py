@@ -68,6 +68,14 @@ def sorted_set(value: Column | str) -> Column:
     return F.sort_array(F.collect_set(value))
 
 
+def those_among(values: Column, allowed: Iterable[str]) -> Column:
+    """The elements of a string array that are in ``allowed``, repeats included."""
+    # One SQL fragment, because ``isin`` makes several calls to the JVM for every value.
+    literals = [f"'{v}'" if v.isalnum() else f"string(X'{v.encode().hex()}')" for v in allowed]
+    is_allowed = F.expr(f"element -> element IN ({', '.join(literals) or 'NULL'})")
+    return F.call_function("filter", values, is_allowed)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` refers to it."""
     return F.transform(F.array(value), body)[0]

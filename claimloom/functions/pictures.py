@@ -61,11 +61,16 @@ def is_thumbnail(content: Column) -> Column:
     return content.isNotNull() & whole
 
 
-def _hash_thumbnails(contents: pa.Array) -> pa.Array:
+def thumbnail_pixels(contents: list[bytes | None]) -> np.ndarray:
+    """One square of grey values per thumbnail; all black for ``None``."""
     blank = bytes(THUMBNAIL_BYTES)
-    joined = b"".join(content or blank for content in contents.to_pylist())
+    joined = b"".join(content or blank for content in contents)
     rows = np.frombuffer(joined, np.uint8).reshape(-1, THUMBNAIL_BYTES)
-    pixels = rows[:, len(THUMBNAIL_HEADER) :].reshape(-1, THUMBNAIL_SIDE, THUMBNAIL_SIDE)
+    return rows[:, len(THUMBNAIL_HEADER) :].reshape(-1, THUMBNAIL_SIDE, THUMBNAIL_SIDE)
+
+
+def _hash_thumbnails(contents: pa.Array) -> pa.Array:
+    pixels = thumbnail_pixels(contents.to_pylist())
     phases = np.outer(np.arange(_FREQUENCIES), 2 * np.arange(THUMBNAIL_SIDE) + 1)
     basis = np.cos(np.pi * phases / (2 * THUMBNAIL_SIDE))
     coefficients = (basis @ pixels @ basis.T).reshape(-1, _FREQUENCIES**2)

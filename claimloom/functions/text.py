@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from claimloom.functions.basics import bind
+
 # Unicode White_Space, written for use inside a character class.
 WHITE_SPACE = r"\p{IsWhite_Space}"
 
@@ -25,19 +27,21 @@ def _is_ascii(text: Column) -> Column:
     return F.length(text) == F.octet_length(text)
 
 
-def _strip(text: Column, unwanted: str, space: str) -> Column:
-    # A lone plain space needs no rewriting, and it is by far the commonest run.
-    untidy_run = f"{space}(?:{space}+|(?<! ))"
-    return F.trim(F.regexp_replace(F.regexp_replace(text, f"[{unwanted}]", ""), untidy_run, " "))
+def _tidy(text: Column) -> Column:
+    def strip(unwanted: str, space: str) -> Column:
+        # A lone plain space needs no rewriting, and it is by far the commonest run.
+        untidy_run = f"{space}(?:{space}+|(?<! ))"
+        return F.regexp_replace(F.regexp_replace(text, f"[{unwanted}]", ""), untidy_run, " ")
+
+    any_text = strip(_MARKDOWN_MARKS + _EMOJI, WHITE_SPACE)
+    return F.trim(F.when(_is_ascii(text), strip(_MARKDOWN_MARKS, r"\s")).otherwise(any_text))
 
 
 def normalise(text: Column) -> Column:
     """Reduce links to their labels, drop URLs, markdown marks and emoji, and squeeze spaces."""
+    has_links = text.contains("](") | text.contains("://")
     without_links = F.regexp_replace(F.regexp_replace(text, _MARKDOWN_LINK, "$1"), _URL, "")
-    plain = F.when(text.contains("](") | text.contains("://"), without_links).otherwise(text)
-    return F.when(_is_ascii(text), _strip(plain, _MARKDOWN_MARKS, r"\s")).otherwise(
-        _strip(plain, _MARKDOWN_MARKS + _EMOJI, WHITE_SPACE)
-    )
+    return bind(F.when(has_links, without_links).otherwise(text), _tidy)
 
 
 def tokens(text: Column | str) -> Column:
@@ -60,6 +64,13 @@ def phrase_at(words: Column | str, start: Column | int, length: Column | int) ->
     return F.array_join(F.slice(words, start, length), " ")
 
 
+def letter_triples(word: Column) -> Column:
+    """Every run of three characters in the word, with a space standing before and after it."""
+    padded = F.concat(F.lit(" "), word, F.lit(" "))
+    starts = F.sequence(F.lit(1), F.length(word))
+    return F.transform(starts, lambda start: F.substr(padded, start, F.lit(3)))
+
+
 def words_and_pairs(words: Column) -> Column:
     """Every word followed by every pair of adjacent words: the features of the text models."""
     followers = F.slice(words, 2, F.size(words))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 SIMILARITY_PLACES = 6
 SIMILARITY_STEPS = 10**SIMILARITY_PLACES
 
+_PACKED_VALUE = "<f4"
+
 
 def is_usable(name: str, dimensions: int) -> Column:
     """Whether the vector has ``dimensions`` finite values, not all zero; never null."""
@@ -37,12 +39,39 @@ def cosine(left: str, right: str) -> Column:
     return F.round(exact, SIMILARITY_PLACES)
 
 
-def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty Arrow column of usable vectors as a matrix with rows of length 1."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
-    matrix /= np.sqrt(np.einsum("ij,ij->i", matrix, matrix))[:, None]
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    if pa.types.is_list(vectors.type):
+        values = vectors.flatten().to_numpy()
+    else:
+        values = np.frombuffer(b"".join(vectors.to_pylist()), _PACKED_VALUE)
+    return values.reshape(len(vectors), -1)
+
+
+def packed(name: str) -> Column:
+    """Usable vectors as bytes, which Spark stores and moves faster than arrays."""
+
+    def pack(vectors: pa.Array) -> pa.Array:
+        rows = vectors.to_numpy(zero_copy_only=False)
+        return pa.array([row.astype(_PACKED_VALUE).tobytes() for row in rows], pa.binary())
+
+    return F.arrow_udf(pack, "binary")(name)
+
+
+def direction(name: str) -> Column:
+    """Packed vectors as arrays again, scaled to length 1."""
+
+    def unpack(vectors: pa.Array) -> pa.Array:
+        rows = (np.frombuffer(row, _PACKED_VALUE).astype(float) for row in vectors.to_pylist())
+        return pa.array([row / np.sqrt(row @ row) for row in rows], pa.list_(pa.float64()))
+
+    return F.arrow_udf(unpack, "array<double>")(name)
+
+
+def unit_rows(vectors: pa.Array) -> np.ndarray:
+    """A non-empty Arrow column of vectors, packed or not, as a matrix with rows of length 1."""
+    matrix = _as_matrix(vectors).astype(np.float64)
+    lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    matrix /= np.where(lengths > 0, lengths, 1)[:, None]
     return matrix
 
 
@@ -52,5 +81,5 @@ def similarity_steps(cosines: np.ndarray) -> np.ndarray:
 
 
 def lowest_cosine(threshold: float) -> float:
-    """The least unrounded cosine that rounds to a positive ``threshold`` or more."""
+    """The least cosine whose rounded value is a positive ``threshold`` or more."""
     return (round(threshold * SIMILARITY_STEPS) - 0.5 - 1e-8) / SIMILARITY_STEPS

@@ -31,7 +31,8 @@ class StatusRules:
         """Whether a row's ``n_contests`` is a substantial part of the claims that take a side."""
         contests = F.col("n_contests")
         sided = contests + F.col("n_supports")
-        return (contests >= self.min_contests) & (contests * 100 >= sided * self.min_contest_percent)
+        is_substantial = contests * 100 >= sided * self.min_contest_percent
+        return (contests >= self.min_contests) & is_substantial
 
 
 def stance_counts() -> list[Column]:
@@ -135,7 +136,8 @@ def with_entity_names(triples: DataFrame, entities: DataFrame) -> DataFrame:
     """Add ``head_name`` and ``tail_name``; null for an id that is not a known entity."""
     names = entities.select("entity_id", "entity_name")
     for end in ("head", "tail"):
-        triples = triples.join(names.toDF(f"{end}_entity_id", f"{end}_name"), f"{end}_entity_id", "left")
+        key = f"{end}_entity_id"
+        triples = triples.join(names.toDF(key, f"{end}_name"), key, "left")
     return triples
 
 

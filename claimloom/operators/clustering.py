@@ -220,8 +220,9 @@ def hamming_groups(
 
     tiles = SelfTiles(items, scope, max_block_rows)
     if tiles.hold_whole_groups:
-        groups = tiles.map(items.select(*scope, "id", "bits"), forest, _LINKS).toDF("group_id", "id")
-        return items.join(groups, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
+        links = tiles.map(items.select(*scope, "id", "bits"), forest, _LINKS)
+        grouped = items.join(links.toDF("group_id", "id"), "id", "left")
+        return grouped.withColumn("group_id", F.coalesce("group_id", "id"))
 
     distinct, members = _collapse(items, [*scope, "bits"])
     if scope:

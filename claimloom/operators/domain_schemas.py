@@ -28,7 +28,7 @@ _UPPER_SNAKE_CASE = r"^[A-Z][A-Z0-9_]*\z"
 
 
 def parse_documents(schemas: DataFrame) -> DataFrame:
-    """Add ``document`` (null if the JSON is broken) and its two type lists, which are never null."""
+    """Add ``document`` (null if the JSON is broken) and its two type lists (never null)."""
     parsed = compute_once(schemas, document=json_object(F.col("schema_json"), _DOCUMENT_FIELDS))
     return parsed.withColumns(
         {name: or_empty(F.col("document")[name]) for name in ("entity_types", "relation_types")}
@@ -112,7 +112,8 @@ def validate_documents(schemas: DataFrame) -> DataFrame:
 
 def active_documents(schemas: DataFrame) -> DataFrame:
     """The key and type lists of the document that extraction should use for each community."""
-    return readable_documents(validate_documents(schemas).where("is_active"))
+    checked = validate_documents(schemas.select(*DOCUMENT_KEY, "schema_json"))
+    return readable_documents(checked.where("is_active"))
 
 
 def diff_documents(schemas: DataFrame) -> DataFrame:
@@ -121,7 +122,8 @@ def diff_documents(schemas: DataFrame) -> DataFrame:
     version = F.col("schema_version")
     entries = (
         readable_documents(schemas)
-        .withColumns({"earlier": F.lag(version).over(in_order), "later": F.lead(version).over(in_order)})
+        .withColumn("earlier", F.lag(version).over(in_order))
+        .withColumn("later", F.lead(version).over(in_order))
         .select(*DOCUMENT_KEY, "earlier", "later", F.inline(_entries()))
         .where(F.isnotnull("type_name"))
     )
@@ -132,11 +134,12 @@ def diff_documents(schemas: DataFrame) -> DataFrame:
     def content_where(side: Column) -> Column:
         return F.sort_array(F.collect_set(F.when(side, content)))
 
+    is_new = F.col("is_new")
     compared = (
         entries.select("*", sides.alias("old_version", "new_version", "is_new"))
         .where(F.isnotnull("old_version") & F.isnotnull("new_version"))
         .groupBy("subreddit", "new_version", "section", "type_name", "old_version")
-        .agg(content_where(F.col("is_new")).alias("new"), content_where(~F.col("is_new")).alias("old"))
+        .agg(content_where(is_new).alias("new"), content_where(~is_new).alias("old"))
     )
     change = first_rule({"added": F.size("old") == 0, "removed": F.size("new") == 0}, "changed")
     differing = compared.where(F.col("old") != F.col("new"))

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -60,9 +61,10 @@ def download(urls: DataFrame, downloader: Downloader = Downloader()) -> DataFram
             for batch in batches:
                 for start in range(0, len(batch), _URLS_PER_FLUSH):
                     group = batch["url"][start : start + _URLS_PER_FLUSH].to_pylist()
-                    rows = [row for tries in pool.map(downloader.attempts_at, group) for row in tries]
-                    yield pa.RecordBatch.from_pylist(rows, _ATTEMPT)
+                    attempts = chain.from_iterable(pool.map(downloader.attempts_at, group))
+                    yield pa.RecordBatch.from_pylist(list(attempts), _ATTEMPT)
 
     # URLs are tiny and downloads slow, so the number of tasks cannot be left to the data size.
     tasks = urls.sparkSession.sparkContext.defaultParallelism
-    return urls.select("url").repartition(tasks, "url").mapInArrow(fetch_all, from_arrow_schema(_ATTEMPT))
+    shared_out = urls.select("url").repartition(tasks, "url")
+    return shared_out.mapInArrow(fetch_all, from_arrow_schema(_ATTEMPT))

@@ -140,6 +140,7 @@ def tune_alias_threshold(
     true_pairs = label_sizes.agg(F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0)))
 
     n_true, n_predicted, n_both = F.col("n_true"), F.col("n_predicted"), F.col("n_both")
+    # This window sees one row per threshold.
     best_first = Window.orderBy(F.desc("f1"), F.desc("threshold_pct"))
     return (
         counts_at_thresholds(bins, percents, n_predicted=n_predicted, n_both=n_both)

@@ -16,7 +16,7 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace columns that are too costly to evaluate twice.
 
     The optimiser pushes a filter through a projection by copying the projected expression into
-    it, once per reference. It cannot do that through a generator, so the columns come out of a
+    it, once per use. It cannot do that through a generator, so the columns come out of a
     generator that yields exactly one row. Filters on other columns still reach the scan.
     """
     computed = F.struct(*[value.alias(name) for name, value in columns.items()])

@@ -1,12 +1,10 @@
 """The claim graph as node and edge tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.basics import matching_rules, sorted_set
-from claimloom.operators.catalogue import LANGUAGE, items_by_label
+from claimloom.operators.catalogue import LANGUAGE, with_item_id
 from claimloom.operators.claims import (
     StatusRules,
     aggregate_claims,
@@ -32,8 +30,7 @@ def build_entity_nodes(
         .groupBy("canonical_id", "subreddit", "name_entity_id", "canonical_name", "canonical_type")
         .agg(F.count("*").alias("n_members"), sorted_set("entity_name").alias("aliases"))
     )
-    items = items_by_label(catalogue, lang).select(F.col("entity_name").alias("canonical_name"), "qid")
-    return look_up(groups, items, "canonical_name").select(*groups.columns, "qid")
+    return with_item_id(groups, catalogue, lang)
 
 
 def with_name_vector(nodes: DataFrame, entities: DataFrame) -> DataFrame:
@@ -42,10 +39,8 @@ def with_name_vector(nodes: DataFrame, entities: DataFrame) -> DataFrame:
     return nodes.join(vectors, "name_entity_id").select(*nodes.columns, "embedding")
 
 
-def build_post_nodes(silver: DataFrame, text_vectors: DataFrame | None) -> DataFrame:
+def build_post_nodes(silver: DataFrame, text_vectors: DataFrame) -> DataFrame:
     """One node per silver post, with its ``embedding`` where the text model has supplied one."""
-    if text_vectors is None:
-        return silver.withColumn("embedding", F.lit(None).cast("array<float>"))
     vectors = text_vectors.where(F.col("kind") == "post").select(
         "subreddit", F.col("text_id").alias("id"), "embedding"
     )
@@ -67,7 +62,8 @@ def build_claim_edges(
     claims: DataFrame, claim_key: str = "claim_id", rules: StatusRules = StatusRules()
 ) -> DataFrame:
     """One edge per canonical triple, with status, source posts and its best-scored evidence."""
-    evidence = best_claim("evidence_snippet", tie_break=claim_key, among=F.isnotnull("evidence_snippet"))
+    has_evidence = F.isnotnull("evidence_snippet")
+    evidence = best_claim("evidence_snippet", tie_break=claim_key, among=has_evidence)
     return aggregate_claims(claims, EDGE_KEY, rules, also=[evidence.alias("best")]).select(
         *EDGE_KEY[1:],
         "subreddit",
@@ -97,8 +93,9 @@ def build_mention_edges(
             F.count_distinct("entity_id").alias("n_aliases"),
         )
     )
-    posts = silver.select("subreddit", F.col("id").alias("post_id"), F.col("score").alias("post_score"))
-    return look_up(edges, posts, ["subreddit", "post_id"], "inner").select(*edges.columns, "post_score")
+    post = ["subreddit", "post_id"]
+    scores = silver.select(*POST_KEY, "score").toDF(*post, "post_score")
+    return look_up(edges, scores, post, "inner").select(*edges.columns, "post_score")
 
 
 def edge_properties(claims: DataFrame) -> DataFrame:
@@ -145,16 +142,8 @@ def claim_problems(
 def busiest_entities(claims: DataFrame, per_community: int = 3) -> DataFrame:
     """``(subreddit, entity_id)`` of the entities that occur in most of a community's claims."""
     use = entity_use(claims, BY_COMMUNITY)
-    return top_k(use, BY_COMMUNITY, [F.desc("n_claims"), "entity_id"], per_community).drop("n_claims")
-
-
-def from_both_ends(edges: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each edge as ``(entity_id, neighbour_id)`` from its head and from its tail; a loop once."""
-    head, tail = F.col("head_entity_id"), F.col("tail_entity_id")
-    other_end = F.when(F.col("entity_id") == head, tail).otherwise(head)
-    return edges.withColumn("entity_id", ends()).select(
-        "subreddit", "entity_id", other_end.alias("neighbour_id"), *keep
-    )
+    busiest = top_k(use, BY_COMMUNITY, [F.desc("n_claims"), "entity_id"], per_community)
+    return busiest.drop("n_claims")
 
 
 def expand_hops(seeds: DataFrame, claims: DataFrame, max_hops: int = 2) -> DataFrame:
@@ -163,8 +152,10 @@ def expand_hops(seeds: DataFrame, claims: DataFrame, max_hops: int = 2) -> DataF
     A breadth-first search from all seeds at once: one join per hop, on links that are deduplicated
     once. ``via_id`` is the least neighbour that is one hop nearer to the seed.
     """
-    links = from_both_ends(claims).where(F.col("entity_id") != F.col("neighbour_id")).distinct()
-    links = materialise(links.toDF("subreddit", "via_id", "entity_id"), "graph-links")
+    head, tail = F.col("head_entity_id"), F.col("tail_entity_id")
+    both_ways = F.stack(F.lit(2), head, tail, tail, head).alias("via_id", "entity_id")
+    links = claims.where(head != tail).select("subreddit", both_ways)
+    links = materialise(links.distinct(), "graph-links")
     place = ["subreddit", "seed_id", "entity_id"]
     start = seeds.select(
         "subreddit",

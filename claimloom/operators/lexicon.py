@@ -5,8 +5,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.basics import bind, or_empty
-from claimloom.functions.text import tokens
+from claimloom.functions.basics import all_of, bind, or_empty, those_among
+from claimloom.functions.text import phrase_at, tokens
 from claimloom.operators.frames import compute_once, look_up
 
 UNDETERMINED = "und"
@@ -37,6 +37,9 @@ class Lexicon:
         n_words = F.size(F.split("term", " "))
         return self.table.select("kind", "lang", "weight", n_words).distinct().collect()
 
+    def _inline_terms(self, **wanted: str | int | None) -> list[str]:
+        return sorted({r.term for r in self._inline if all(r[k] == v for k, v in wanted.items())})
+
     def languages(self, kind: str) -> list[str]:
         """The languages that have terms of this kind, in alphabetical order."""
         return sorted({lang for of_kind, lang, _, _ in self._classes if of_kind == kind})
@@ -46,15 +49,11 @@ class Lexicon:
         pairs = {(lang, weight) for of_kind, lang, weight, _ in self._classes if of_kind == kind}
         return sorted(pairs, key=str)
 
-    def term_lengths(self, kind: str) -> list[int]:
-        """How many words the terms of this kind can have."""
-        return sorted({n_words for of_kind, _, _, n_words in self._classes if of_kind == kind})
-
     def weight_by_term(self, kind: str) -> dict[str, int]:
         """The weighted terms of this kind as a dictionary, if the lexicon is small enough."""
         if self._inline is None:
             raise ValueError("this lexicon is too large to be held in memory")
-        return {r.term: r.weight for r in sorted(self._inline, key=str) if r.kind == kind and r.weight}
+        return dict(sorted((r.term, r.weight) for r in self._inline if r.kind == kind and r.weight))
 
     def attach(self, rows: DataFrame, text: str) -> DataFrame:
         """Prepare ``rows`` for :meth:`has` on words and phrases taken from the column ``text``."""
@@ -62,32 +61,46 @@ class Lexicon:
             return rows
         keyed = rows.withColumn("_text_key", F.md5(F.coalesce(text, F.lit(""))))
         words = keyed.select("_text_key", F.explode(F.array_distinct(tokens(text))).alias("word"))
-        by_first_word = self.table.withColumn("word", F.substring_index("term", " ", 1))
         entries = (
-            look_up(words, by_first_word, "word", "inner")
+            words.join(self.table.withColumn("word", F.substring_index("term", " ", 1)), "word")
             .groupBy("_text_key")
             .agg(F.collect_set(F.struct(*_FIELDS)).alias(_ENTRIES))
         )
         return look_up(keyed.drop(_ENTRIES), entries, "_text_key").drop("_text_key")
 
+    def annotate(self, rows: DataFrame, text: str, **columns: Column) -> DataFrame:
+        """Add columns whose expressions look up the words of ``text`` in this lexicon."""
+        return compute_once(self.attach(rows, text), **columns).drop(_ENTRIES)
+
     def has(self, term: Column, kind: str, **fields: str | int | None) -> Column:
         """Whether ``term`` is listed with this kind and, if given, this ``lang`` and ``weight``."""
-        wanted = {"kind": kind, **fields}
         if self._inline is not None:
-            listed = [r for r in self._inline if all(r[k] == v for k, v in wanted.items())]
-            return term.isin(sorted({row.term for row in listed}))
+            return term.isin(self._inline_terms(kind=kind, **fields))
+        wanted = {"term": term, "kind": kind, **fields}
+        return F.exists(
+            or_empty(F.col(_ENTRIES)),
+            lambda entry: all_of(entry[name].eqNullSafe(value) for name, value in wanted.items()),
+        )
 
-        def matches(entry: Column) -> Column:
-            condition = entry["term"] == term
-            for name, value in wanted.items():
-                condition &= entry[name].eqNullSafe(value)
-            return condition
+    def listed(self, terms: Column, kind: str, **fields: str | int | None) -> Column:
+        """The elements of ``terms`` for which :meth:`has` holds, repeats included."""
+        if self._inline is not None:
+            return those_among(terms, self._inline_terms(kind=kind, **fields))
+        return F.filter(terms, lambda term: self.has(term, kind, **fields))
 
-        return F.exists(or_empty(F.col(_ENTRIES)), matches)
+    def possible_phrases(self, words: Column, *kinds: str) -> Column:
+        """The runs of consecutive ``words`` that could be terms of these kinds."""
+        lengths = sorted({1} | {n_words for kind, _, _, n_words in self._classes if kind in kinds})
 
-    def annotate(self, rows: DataFrame, text: str, **columns: Column) -> DataFrame:
-        """Add columns whose expressions use :meth:`has` on the words of ``text``."""
-        return compute_once(self.attach(rows, text), **columns).drop(_ENTRIES)
+        def starting_at(word: Column, at: Column) -> Column:
+            room = F.size(words) - at
+            runs = F.array(*[F.when(room >= n, phrase_at(words, at + 1, n)) for n in lengths])
+            if self._inline is None:
+                return runs
+            first_words = {r.term.partition(" ")[0] for r in self._inline if r.kind in kinds}
+            return F.when(word.isin(sorted(first_words)), runs)
+
+        return F.array_compact(F.flatten(F.array_compact(F.transform(words, starting_at))))
 
     def is_stopword(self, word: Column) -> Column:
         """Whether the word is a stop word in any language."""
@@ -98,18 +111,16 @@ class Lexicon:
 
         Ties go to the alphabetically first language, and a text without stop words is ``und``.
         """
+        languages = self.languages("stopword")
 
-        def hits(stopwords: Column, lang: str) -> Column:
-            return F.size(F.filter(stopwords, lambda word: self.has(word, "stopword", lang=lang)))
+        def hits_per_language(stopwords: Column) -> Column:
+            hits = [F.size(self.listed(stopwords, "stopword", lang=lang)) for lang in languages]
+            return F.array(F.lit(0), *hits)
 
-        def winner(counts: Column) -> Column:
-            most = F.array_max(counts)
-            place = F.array_position(counts, most).cast("int")
-            return F.struct(F.element_at(F.lit(labels), place).alias("lang"), most.cast("long").alias("n_hits"))
+        def winner(hits: Column) -> Column:
+            most = F.array_max(hits)
+            place = F.array_position(hits, most).cast("int")
+            lang = F.element_at(F.lit([UNDETERMINED, *languages]), place)
+            return F.struct(lang.alias("lang"), most.cast("long").alias("n_hits"))
 
-        labels = [UNDETERMINED, *self.languages("stopword")]
-        counts = bind(
-            F.filter(words, self.is_stopword),
-            lambda stopwords: F.array(F.lit(0), *[hits(stopwords, lang) for lang in labels[1:]]),
-        )
-        return bind(counts, winner)
+        return bind(bind(self.listed(words, "stopword"), hits_per_language), winner)

@@ -68,9 +68,8 @@ def unusable_fetches(fetches: DataFrame) -> DataFrame:
         "http_error": status != HTTP_OK,
         "empty_body": F.coalesce(F.length("image_bytes"), F.lit(0)) == 0,
     }
-    return fetches.where(~is_decodable()).select(
-        "fetch_id", *LINK_KEY, "fetched_at", status, first_rule(reasons, "undecodable").alias("reason")
-    )
+    failed = fetches.where(~is_decodable()).withColumn("reason", first_rule(reasons, "undecodable"))
+    return failed.select("fetch_id", *LINK_KEY, "fetched_at", "http_status", "reason")
 
 
 def hash_fetches(fetches: DataFrame) -> DataFrame:
@@ -120,7 +119,9 @@ def fetch_backlog(
     )
 
 
-def _group_reposts(hashed: DataFrame, scope: Sequence[str], max_bits: int) -> DataFrame:
+def group_reposts(
+    hashed: DataFrame, scope: Sequence[str], max_bits: int = REPOST_BITS
+) -> DataFrame:
     """Add ``group_id``, the least ``fetch_id`` among the reposts. Pass only the columns needed."""
     items = materialise(hashed.withColumnRenamed("fetch_id", "id"), "picture-hashes")
     return hamming_groups(items, scope, max_bits).withColumnRenamed("id", "fetch_id")
@@ -129,7 +130,7 @@ def _group_reposts(hashed: DataFrame, scope: Sequence[str], max_bits: int) -> Da
 def near_duplicates(fetches: DataFrame, max_bits: int = REPOST_BITS) -> DataFrame:
     """Each decodable fetch with its group of reposts across all communities."""
     hashed = hash_fetches(fetches).select("fetch_id", "subreddit", "bits")
-    members = materialise(_group_reposts(hashed, [], max_bits), "repost-groups")
+    members = materialise(group_reposts(hashed, [], max_bits), "repost-groups")
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"),
         F.count_distinct("subreddit").alias("n_communities"),
@@ -146,14 +147,14 @@ def near_duplicates(fetches: DataFrame, max_bits: int = REPOST_BITS) -> DataFram
 
 
 def repost_savings(fetches: DataFrame, max_bits: int = REPOST_BITS) -> DataFrame:
-    """Per community, how many pictures remain after merging equal URLs, bytes, hashes and reposts."""
+    """Per community, the pictures left after merging equal URLs, bytes, hashes and reposts."""
     hashed = hash_fetches(fetches).select(
         "fetch_id", *LINK_KEY, "fetched_at", "bits", F.sha2("image_bytes", 256).alias("file")
     )
     distinct = {"n_urls": "url", "n_files": "file", "n_hashes": "bits", "n_groups": "group_id"}
     reduction = (F.col("n_images") - F.col("n_groups")) / F.col("n_images")
     return (
-        _group_reposts(latest_per_link(hashed), BY_COMMUNITY, max_bits)
+        group_reposts(latest_per_link(hashed), BY_COMMUNITY, max_bits)
         .groupBy("subreddit")
         .agg(
             F.count("*").alias("n_images"),
@@ -171,7 +172,7 @@ def index_pictures(links: DataFrame, fetches: DataFrame, max_bits: int = REPOST_
     hashed = hash_fetches(fetches).select("fetch_id", *LINK_KEY, "fetched_at", "bits")
     taken = latest_per_link(hashed).join(links, LINK_KEY, "left_semi")
     groups = (
-        _group_reposts(taken.select("fetch_id", "subreddit", "post_id", "bits"), BY_COMMUNITY, max_bits)
+        group_reposts(taken.drop("url", "fetched_at"), BY_COMMUNITY, max_bits)
         .groupBy(F.col("group_id").alias("image_id"))
         .agg(
             hash_text(F.min_by("bits", "fetch_id")).alias("phash"),
@@ -250,8 +251,10 @@ def depictions(
 def tune_match_threshold(
     fetches: DataFrame, entities: DataFrame, percents: Sequence[int] = range(10, 42, 2)
 ) -> DataFrame:
-    """Precision and recall of each threshold by the reviewers' verdicts; the lowest that is precise
-    enough is ``chosen``."""
+    """Precision and recall of each threshold by human verdicts on entity-picture links.
+
+    The lowest threshold that is precise enough is ``chosen``.
+    """
     usable = is_usable("clip_embedding", PICTURE_DIMENSIONS)
     names = entities.where(usable).select(
         F.col("entity_id").alias("review_entity_id"), F.col("clip_embedding").alias("name_vector")
@@ -264,9 +267,11 @@ def tune_match_threshold(
     n_correct = F.col("n_correct")
     all_correct = reviews.agg(F.count_if("review_correct")).scalar()
     good_enough = F.when(reaches(F.col("link_precision"), LINK_PRECISION), F.col("threshold_pct"))
+    # This window sees one row per threshold.
+    lowest_good = F.min(good_enough).over(Window.partitionBy())
     return (
         counts_at_thresholds(reviews, percents, n_links=F.lit(1), n_correct=F.col("review_correct"))
         .withColumn("link_precision", F.try_divide(n_correct, "n_links"))
         .withColumn("link_recall", F.try_divide(n_correct, all_correct))
-        .withColumn("chosen", F.col("threshold_pct").eqNullSafe(F.min(good_enough).over(Window.partitionBy())))
+        .withColumn("chosen", F.col("threshold_pct").eqNullSafe(lowest_good))
     )

@@ -23,6 +23,8 @@ def top_k(
     For a small ``k`` Spark cuts every input partition to ``k`` rows per group before the shuffle.
     Beyond the limit of that optimisation, groups are first cut in salted pieces.
     """
+    # Sorts compare the first eight bytes first, and a community's name would settle almost nothing.
+    keys = sorted(keys, key=lambda key: key == "subreddit")
 
     def cut(frame: DataFrame, group: Sequence[Column | str], name: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))

@@ -1,46 +1,34 @@
 """Answering questions: nearest posts, then the claims around them."""
 
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.text import tokens
 from claimloom.operators.claims import StatusRules, aggregate_claims, best_claim, ends
-from claimloom.operators.frames import compute_once, look_up
-from claimloom.operators.graph import from_both_ends
+from claimloom.operators.embeddings import embed_texts
+from claimloom.operators.frames import look_up
 from claimloom.operators.ranking import top_k
 from claimloom.operators.similarity import best_matches, nearest
 from claimloom.schemas import BY_COMMUNITY, TEXT_DIMENSIONS, TRIPLE_KEY
 from claimloom.sources.scratch import concurrently, materialise
 
 QUESTION_KEY = ["subreddit", "question_id"]
+POSTS_PER_QUESTION = 5
+CONTEXT_SIZE = 20
 
-
-def embed_texts(rows: DataFrame, text: str, dimensions: int = TEXT_DIMENSIONS) -> DataFrame:
-    """Add ``embedding``: hashed word counts scaled to length 1; null for a text without words.
-
-    It needs no model and no fitting, so a text has the same vector in every run and community.
-    """
-    worded = compute_once(rows, _words=tokens(text))
-    counted = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=dimensions)
-    scaled = Normalizer(inputCol="_counts", outputCol="_unit")
-    embedding = F.when(F.size("_words") > 0, vector_to_array(F.col("_unit"), "float32"))
-    return scaled.transform(counted.transform(worded)).select(
-        *rows.columns, embedding.alias("embedding")
-    )
+_POINT = ["subreddit", "id", "vector"]
+_POST = ["post_id", "subreddit"]
+_ENTITY = ["entity_id", "subreddit"]
+_EDGE = [*TRIPLE_KEY[1:], "n_claims"]
+_EVIDENCE = ["evidence_snippet", "source_post_id", "stance"]
 
 
 def text_points(text_vectors: DataFrame, kind: str) -> DataFrame:
     """The posts or the questions in the shape that the similarity operators take."""
-    return text_vectors.where(F.col("kind") == kind).select(
-        "subreddit", F.col("text_id").alias("id"), F.col("embedding").alias("vector")
-    )
+    of_kind = text_vectors.where(F.col("kind") == kind)
+    return of_kind.select("subreddit", "text_id", "embedding").toDF(*_POINT)
 
 
-def nearest_posts(text_vectors: DataFrame, k: int = 5) -> DataFrame:
-    """For each question, exactly the ``k`` most similar posts of its community."""
-    questions, posts = text_points(text_vectors, "question"), text_points(text_vectors, "post")
+def _search(questions: DataFrame, posts: DataFrame, k: int) -> DataFrame:
     candidates = nearest(questions, posts, BY_COMMUNITY, k, TEXT_DIMENSIONS)
     return best_matches(candidates, BY_COMMUNITY, k, "post_rank").select(
         "subreddit",
@@ -51,55 +39,80 @@ def nearest_posts(text_vectors: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def nearest_posts(text_vectors: DataFrame, k: int = POSTS_PER_QUESTION) -> DataFrame:
+    """For each question, exactly the ``k`` most similar posts of its community."""
+    return _search(text_points(text_vectors, "question"), text_points(text_vectors, "post"), k)
+
+
+def nearest_posts_by_words(
+    questions: DataFrame, enriched_posts: DataFrame, k: int = POSTS_PER_QUESTION
+) -> DataFrame:
+    """:func:`nearest_posts` for ``(subreddit, question_id, question)`` rows without a vector.
+
+    The questions are embedded the way the gold posts were, so no outside model is needed.
+    """
+    asked = embed_texts(questions.select(*QUESTION_KEY, "question"), "question")
+    posts = enriched_posts.select("subreddit", "post_id", "embedding")
+    return _search(asked.drop("question").toDF(*_POINT), posts.toDF(*_POINT), k)
+
+
+def _edges_around_posts(seeds: DataFrame, edges: DataFrame, size: int) -> DataFrame:
+    """Per post, the edges at ``hop`` 1 and 2 from its seed entities that could be in its top list.
+
+    An edge can only make the list if it is among the ``size`` strongest of the entity it is
+    reached from, since all stronger ones rank before it. And a post whose first hop fills the list
+    needs no second. So the cuts lose nothing, and a hub costs no more than any other entity.
+    """
+    by_strength = [F.desc("n_claims"), *TRIPLE_KEY[1:]]
+    touching = edges.select("subreddit", *_EDGE, ends().alias("entity_id"))
+    strongest = top_k(touching, _ENTITY, by_strength, size)
+
+    def step(entities: DataFrame) -> DataFrame:
+        return look_up(entities, strongest, _ENTITY, "inner").select(*_POST, *_EDGE)
+
+    first = top_k(step(seeds).distinct(), _POST, by_strength, size)
+    n_found = F.count("*").over(Window.partitionBy(_POST))
+    unfilled = first.withColumn("n_found", n_found).where(F.col("n_found") < size)
+    second = step(unfilled.select(*_POST, ends().alias("entity_id")).distinct())
+    return first.withColumn("hop", F.lit(1)).union(second.withColumn("hop", F.lit(2)))
+
+
 def assemble_context(
-    hits: DataFrame, claims: DataFrame, size: int = 20, rules: StatusRules = StatusRules()
+    hits: DataFrame,
+    claims: DataFrame,
+    size: int = CONTEXT_SIZE,
+    rules: StatusRules = StatusRules(),
 ) -> DataFrame:
     """The ``size`` best edges within two hops of each question's posts, with their evidence.
 
     Edges rank by hop, then by the rank of the post that leads to them, then by their number of
-    claims. An edge can only make the list if it is among the ``size`` strongest of the entity it
-    is reached from, since all stronger ones rank before it; and an entity with more edges than
-    that fills the list in the first hop. So walking each entity's strongest edges gives exactly
-    the result of walking all of them, and a hub costs no more than any other entity.
+    claims. The graph is walked once per post, however many questions hit that post.
     """
-    evidence = best_claim("evidence_snippet", "source_post_id", "stance").alias("best")
-    edges = aggregate_claims(claims, rules=rules, also=[evidence]).select(
-        *TRIPLE_KEY,
-        "n_claims",
-        "status",
-        "n_supports",
-        "n_contests",
-        "best.evidence_snippet",
-        "best.source_post_id",
-        "best.stance",
-    )
-    claimed = claims.select("subreddit", F.col("source_post_id").alias("post_id"), ends().alias("entity_id"))
-    seeds = (
-        claimed.distinct()
-        .join(hits, ["subreddit", "post_id"])
-        .groupBy(*QUESTION_KEY, "entity_id")
-        .agg(F.min("post_rank").alias("post_rank"))
-    )
-    edges, seeds = concurrently(
-        claims.sparkSession, lambda: materialise(edges, "edges"), lambda: materialise(seeds, "seeds")
-    )
-    edge = [*TRIPLE_KEY[1:], "n_claims"]
-    by_strength = [F.desc("n_claims"), *TRIPLE_KEY[1:]]
-    strongest = top_k(from_both_ends(edges, edge), ["subreddit", "entity_id"], by_strength, size)
 
-    def step(entities: DataFrame, hop: int) -> DataFrame:
-        reached = look_up(entities, strongest, ["subreddit", "entity_id"], "inner")
-        return reached.withColumn("hop", F.lit(hop))
+    def described_edges() -> DataFrame:
+        edges = aggregate_claims(claims, rules=rules, also=[best_claim(*_EVIDENCE).alias("best")])
+        kept = ["n_claims", "status", "n_supports", "n_contests", *[f"best.{c}" for c in _EVIDENCE]]
+        return materialise(edges.select(*TRIPLE_KEY, *kept), "edges")
 
-    first = step(seeds, 1)
-    second = step(first.select(*QUESTION_KEY, F.col("neighbour_id").alias("entity_id"), "post_rank"), 2)
+    edges, stored_hits = concurrently(
+        claims.sparkSession, described_edges, lambda: materialise(hits, "hits")
+    )
+    of_hit_posts = claims.withColumnRenamed("source_post_id", "post_id").join(
+        stored_hits, _POST, "left_semi"
+    )
+    seeds = of_hit_posts.select(*_POST, ends().alias("entity_id")).distinct()
+    rank_at_first_hop = F.min(F.when(F.col("hop") == 1, F.col("post_rank")))
     reached = (
-        first.unionByName(second)
-        .groupBy(*QUESTION_KEY, *edge)
-        .agg(F.min(F.struct("hop", "post_rank")).alias("route"))
+        stored_hits.join(_edges_around_posts(seeds, edges, size), _POST)
+        .groupBy(*QUESTION_KEY, *_EDGE)
+        .agg(
+            F.min("hop").alias("hop"),
+            F.coalesce(rank_at_first_hop, F.min("post_rank")).alias("post_rank"),
+        )
     )
-    ranked = top_k(reached, QUESTION_KEY, ["route", *by_strength], size, "context_rank")
+    order = ["hop", "post_rank", F.desc("n_claims"), *TRIPLE_KEY[1:]]
+    ranked = top_k(reached, QUESTION_KEY, order, size, "context_rank")
     details = edges.drop("n_claims")
     return ranked.join(details, TRIPLE_KEY).select(
-        *QUESTION_KEY, "context_rank", "route.*", *details.columns[1:]
+        *QUESTION_KEY, "context_rank", "hop", "post_rank", *details.columns[1:]
     )

@@ -16,6 +16,7 @@ from claimloom.functions.vectors import (
     SIMILARITY_STEPS,
     is_usable,
     lowest_cosine,
+    packed,
     similarity_steps,
     unit_rows,
 )
@@ -89,7 +90,8 @@ def hash_into_buckets(usable: DataFrame, dimensions: int, bits: int, n_tables: i
         buckets = pa.array(sides @ (1 << np.arange(bits)))
         return pa.FixedSizeListArray.from_arrays(buckets, n_tables).cast(pa.list_(pa.int64()))
 
-    hashed = usable.withColumn("buckets", F.arrow_udf(hash_vectors, "array<bigint>")("vector"))
+    buckets = F.arrow_udf(hash_vectors, "array<bigint>")("vector")
+    hashed = usable.withColumns({"buckets": buckets, "vector": packed("vector")})
     placed = F.posexplode("buckets").alias(*BUCKET_KEY)
     return materialise(hashed, "hashed-vectors").select("*", placed)
 

@@ -9,7 +9,7 @@ from claimloom.operators.frames import combine_counts
 
 
 def counts_at_thresholds(rows: DataFrame, percents: Sequence[int], **weights: Column) -> DataFrame:
-    """One row per ``threshold_pct``: each weight summed over rows with at least that ``similarity``.
+    """Per ``threshold_pct``, the weights summed over rows whose ``similarity`` reaches it.
 
     A threshold that no row reaches has its row too, with sums of 0.
     """

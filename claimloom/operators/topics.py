@@ -12,11 +12,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.frames import count_by, look_up
+from claimloom.operators.frames import count_by, join_summary
 from claimloom.operators.lexicon import Lexicon
 from claimloom.operators.phrases import with_terms
 from claimloom.schemas import BY_COMMUNITY, POST_KEY
-from claimloom.sources.scratch import materialise
+from claimloom.sources.scratch import materialise, materialise_measured
 
 SHARD_POSTS = 20_000
 
@@ -25,30 +25,41 @@ _ITERATIONS = 12
 # A centre is described by its heaviest terms. Whole-number weights make sums independent of order.
 _CENTRE_TERMS = 400
 _WEIGHT_SCALE = 1_000_000
-_CENTRES = "subreddit string, shard long, topic int, mass double, terms array<bigint>, weights array<bigint>"
+_CENTRES = (
+    "subreddit string, shard long, topic int, mass double, "
+    "terms array<bigint>, weights array<bigint>"
+)
 
 
 def _spherical_k_means(
     point: np.ndarray, term: np.ndarray, value: np.ndarray, mass: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centres and their masses, for sparse points given as ``(point, term, value)`` entries."""
+    """Unit centres and their masses, for sparse ``(point, term, value)`` entries in point order."""
     n_points, n_terms = len(mass), term.max() + 1
-    value = value / np.sqrt(np.bincount(point, value**2))[point]
+    value = (value / np.sqrt(np.bincount(point, value**2))[point]).astype(np.float32)
     weighted = value * mass[point]
+    first_entries = np.searchsorted(point, np.arange(n_points))
     best_fit, best = -1.0, None
     for restart in range(_RESTARTS):
         labels = np.random.default_rng(restart).permutation(n_points) % k
         for _ in range(_ITERATIONS):
-            centres = np.bincount(labels[point] * n_terms + term, weighted, k * n_terms).reshape(k, -1)
-            centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-            cosines = np.array([np.bincount(point, value * c[term], n_points) for c in centres])
-            labels = cosines.argmax(axis=0)
+            sums = np.bincount(labels[point] * n_terms + term, weighted, k * n_terms).reshape(k, -1)
+            centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+            products = centres.astype(np.float32).take(term, axis=1) * value
+            cosines = np.add.reduceat(products, first_entries, axis=1)
+            earlier, labels = labels, cosines.argmax(axis=0)
+            if np.array_equal(earlier, labels):
+                break
         fit = cosines.max(axis=0) @ mass
         if fit > best_fit:
             best_fit, best = fit, (centres, np.bincount(labels, mass, k))
     return best
 
 
+def _heaviest(weights: np.ndarray) -> np.ndarray:
+    return np.argsort(-weights, kind="stable")[: min(_CENTRE_TERMS, np.count_nonzero(weights))]
+
+
 def _cluster_shard(shard: pa.Table, k: int) -> pa.Table:
     """The centres of a shard of posts (which have no ``weights``) or of earlier centres."""
     shard = shard.sort_by("order")
@@ -66,7 +77,7 @@ def _cluster_shard(shard: pa.Table, k: int) -> pa.Table:
     centres, masses = _spherical_k_means(point, term, value, shard["mass"].to_numpy(), k)
     weights = np.ceil(centres * rarity * _WEIGHT_SCALE).astype(np.int64)
     (topics,) = np.nonzero((masses > 0) & weights.any(axis=1))
-    heaviest = [np.argsort(-row, kind="stable")[: min(_CENTRE_TERMS, (row > 0).sum())] for row in weights]
+    heaviest = [_heaviest(row) for row in weights]
     return pa.table(
         {
             "subreddit": shard["subreddit"].take(np.zeros_like(topics)),
@@ -86,8 +97,11 @@ def _learn_centres(posts: DataFrame, k: int, shard_posts: int) -> DataFrame:
 
     sizes = count_by(posts, BY_COMMUNITY, "size")
     sizes = sizes.select("subreddit", F.ceil(F.col("size") / shard_posts).alias("n_shards"))
+    sizes, most_shards = materialise_measured(sizes, "shard-counts", F.max("n_shards"))
     centres = cluster(
-        look_up(posts.where(F.size("terms") > 0), sizes, BY_COMMUNITY, "inner").select(
+        posts.where(F.size("terms") > 0)
+        .join(sizes, BY_COMMUNITY)
+        .select(
             "subreddit",
             F.pmod(F.xxhash64("id"), "n_shards").alias("shard"),
             F.col("id").alias("order"),
@@ -95,7 +109,7 @@ def _learn_centres(posts: DataFrame, k: int, shard_posts: int) -> DataFrame:
             "terms",
         )
     )
-    n_shards = sizes.agg(F.max("n_shards")).first()[0] or 1
+    n_shards = most_shards or 1
     fan_in = max(2, shard_posts // _CENTRE_TERMS)
     while n_shards > 1:
         shard = F.col("shard")
@@ -108,7 +122,7 @@ def _learn_centres(posts: DataFrame, k: int, shard_posts: int) -> DataFrame:
 def assign_topics(
     silver: DataFrame, lexicon: Lexicon, k: int = 8, shard_posts: int = SHARD_POSTS
 ) -> DataFrame:
-    """``(subreddit, id, flair, topic)`` per post; ``topic`` is below ``k`` and ignores the flair."""
+    """``(subreddit, id, flair, topic)`` per post; ``topic`` is below ``k`` and ignores flair."""
     posts = with_terms(silver.select(*POST_KEY, "flair", "body"), lexicon).select(
         *POST_KEY, "flair", F.transform("terms", lambda term: F.xxhash64(term)).alias("terms")
     )
@@ -116,11 +130,11 @@ def assign_topics(
     model = _learn_centres(posts, k, shard_posts).select(
         "subreddit", "topic", F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
     )
-    scores = F.array(
-        *[F.sum(F.when(F.col("topic") == topic, F.col("weight")).otherwise(0)) for topic in range(k)]
-    )
+    weights = [F.when(F.col("topic") == topic, F.col("weight")).otherwise(0) for topic in range(k)]
+    scores = F.array(*map(F.sum, weights))
     return (
-        look_up(posts.withColumn("term", F.explode_outer("terms")), model, ["subreddit", "term"])
+        posts.withColumn("term", F.explode_outer("terms"))
+        .transform(join_summary, model, ["subreddit", "term"], "left")
         .groupBy(*POST_KEY, "flair")
         .agg((F.array_position(scores, F.array_max(scores)) - 1).cast("int").alias("topic"))
     )
@@ -129,5 +143,5 @@ def assign_topics(
 def with_topic_sizes(topics: DataFrame) -> DataFrame:
     """Add ``topic_size``: the number of the community's posts that share the topic."""
     topic = ["subreddit", "topic"]
-    sized = look_up(topics, count_by(topics, topic, "topic_size"), topic, "inner")
+    sized = join_summary(topics, count_by(topics, topic, "topic_size"), topic)
     return sized.select(*topics.columns, "topic_size")

@@ -25,6 +25,9 @@ TRIPLE_PARTS = ["head_name", "head_type", "rel_type", "tail_name", "tail_type"]
 MERGE_KEY = ["subreddit", "post_id", "head_key", "rel_type", "tail_key"]
 NAME_KEY = ["subreddit", "entity_type", "name_key"]
 
+_SPELLING_KEY = ["spelling", "entity_type", "subreddit"]
+_FIRST_HASHED_ID = 1 << 62
+
 
 @dataclass(frozen=True)
 class Trust:
@@ -144,17 +147,38 @@ def reify_claims(merged: DataFrame, silver: DataFrame, entities: DataFrame, salt
     )
 
 
-def named_entities(raw_triples: DataFrame, entities: DataFrame) -> DataFrame:
-    """Every entity that the extractors named, with its posts; ``entity_id`` is null if it is new."""
+def _sightings(raw_triples: DataFrame) -> DataFrame:
     ends = F.stack(F.lit(2), "head_type", "head_name", "tail_type", "tail_name")
-    sightings = (
+    return (
         raw_triples.select("subreddit", "post_id", ends.alias("entity_type", "name"))
         .where(is_filled("entity_type") & is_filled("name"))
         .select("subreddit", "entity_type", F.trim("name").alias("spelling"), "post_id")
     )
-    spellings = sightings.groupBy("subreddit", "entity_type", "spelling").agg(
-        F.collect_set("post_id").alias("post_ids")
+
+
+def new_entities(raw_triples: DataFrame, entities: DataFrame) -> DataFrame:
+    """An entity for each name that the extractors found and ``entities`` lacks.
+
+    It bears the spelling used in most posts. Its id is a hash of its community, type and name, set
+    above any id that was counted out, so that every run gives a name the same id.
+    """
+    spellings = _sightings(raw_triples).groupBy(_SPELLING_KEY)
+    names = (
+        spellings.agg(F.count_distinct("post_id").alias("n_posts"))
+        .withColumn("name_key", F.lower("spelling"))
+        .groupBy(NAME_KEY)
+        .agg(F.min_by("spelling", F.struct(-F.col("n_posts"), "spelling")).alias("entity_name"))
+    )
+    entity_id = F.shiftrightunsigned(F.xxhash64(*NAME_KEY), 2) + _FIRST_HASHED_ID
+    return names.join(_known_names(entities), NAME_KEY, "left_anti").select(
+        entity_id.alias("entity_id"), "subreddit", "entity_type", "entity_name"
     )
+
+
+def named_entities(raw_triples: DataFrame, entities: DataFrame) -> DataFrame:
+    """Every entity that the extractors named, with its posts; a new one has no ``entity_id``."""
+    spellings = _sightings(raw_triples).groupBy(_SPELLING_KEY)
+    spellings = spellings.agg(F.collect_set("post_id").alias("post_ids"))
     commonest = F.min_by("spelling", F.struct(-F.size("post_ids"), "spelling"))
     post_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("post_ids"))))
     named = (

@@ -14,8 +14,8 @@ from claimloom.operators.metrics import (
     Ratio,
     adherence_to_schema,
     agreement_with_teacher,
+    precision_by_verdicts,
     ratio_report,
-    reviewer_precision,
 )
 from claimloom.operators.pictures import repost_savings
 from claimloom.operators.sampling import review_draws
@@ -78,7 +78,7 @@ def graph_quality(
                 savings, F.col("n_images") - F.col("n_groups"), "n_images", targets.IMAGE_REDUCTION
             ),
             "cluster_purity": Ratio(group_purity(labelled), "n_majority", "n_reviewed"),
-            "human_precision": Ratio(reviewer_precision(claims), "n_true", "n_verdicts"),
+            "human_precision": Ratio(precision_by_verdicts(claims), "n_true", "n_verdicts"),
         }
     )
 
@@ -94,7 +94,7 @@ def write_scorecards(
     """Draw claims, picture links and alias groups for review, and return the draws.
 
     The committed scorecards have one line of evidence per claim, link or group member, and empty
-    verdicts for two reviewers. Evidence is gathered for the drawn items only.
+    verdicts for two annotators. Evidence is gathered for the drawn items only.
     """
 
     def as_items(kind: str, rows: DataFrame, *id_parts: str) -> DataFrame:
@@ -105,7 +105,8 @@ def write_scorecards(
     link_items = as_items("link", picture_matches, "entity_id", "fetch_id")
     members = as_items("cluster", canonical.where(F.col("group_size") > 1), "canonical_id")
     groups = members.where(F.col("entity_id") == F.col("canonical_id"))
-    population = union_all(rows.select(*item, "subreddit") for rows in (claim_items, link_items, groups))
+    kinds = (claim_items, link_items, groups)
+    population = union_all(rows.select(*item, "subreddit") for rows in kinds)
     draws = materialise(review_draws(population, seed=seed), "review-draws")
 
     def drawn(rows: DataFrame) -> DataFrame:
@@ -115,8 +116,9 @@ def write_scorecards(
         return rows.select(*draws.columns, F.concat_ws(" | ", *evidence).alias("evidence"))
 
     names = entities.select("entity_id", "entity_name")
+    named_claims = with_entity_names(drawn(claim_items), entities)
     cards = [
-        card(with_entity_names(drawn(claim_items), entities), "head_name", "rel_type", "tail_name", "evidence_snippet"),
+        card(named_claims, "head_name", "rel_type", "tail_name", "evidence_snippet"),
         card(drawn(link_items).join(names, "entity_id"), "entity_name", "url"),
         card(drawn(members).join(names, "entity_id"), "canonical_name", "entity_name"),
     ]

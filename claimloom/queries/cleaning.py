@@ -25,8 +25,8 @@ def stream_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, lexicon = inputs["bronze_posts"], inputs.lexicon
     bronze, silver = Store.temporary(spark, "bronze"), Store.temporary(spark, "silver")
     build_silver(archive, lexicon, RULES, silver)
-    for messages in inputs.growing_log():
-        maintain_silver(messages, bronze, silver, lexicon, RULES, silver.checkpoint, archive=archive)
+    for log in inputs.growing_log():
+        maintain_silver(log, bronze, silver, lexicon, RULES, silver.checkpoint, archive=archive)
     return silver.read(POSTS)
 
 

@@ -43,7 +43,8 @@ def _with_language(rows: str, text: str) -> str:
            CASE WHEN best.misses < 0 THEN best.lang ELSE 'und' END AS lang,
            coalesce(-best.misses, 0) AS n_hits
     FROM (
-        SELECT *, list_min([{{misses: -{hits}, lang: profile.lang}} FOR profile IN profiles]) AS best
+        SELECT *,
+               list_min([{{misses: -{hits}, lang: profile.lang}} FOR profile IN profiles]) AS best
         FROM (SELECT *, {tokens(text)} AS words FROM {rows}), {_PROFILES}
     )
     """

@@ -135,7 +135,8 @@ WITH checked AS (
 )
 SELECT *, len(violations) = 0 AS is_valid,
        schema_version IS NOT DISTINCT FROM
-           max(schema_version) FILTER (len(violations) = 0) OVER (PARTITION BY subreddit) AS is_active
+           max(schema_version) FILTER (len(violations) = 0) OVER (PARTITION BY subreddit)
+               AS is_active
 FROM checked
 """
 

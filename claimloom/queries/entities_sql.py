@@ -44,7 +44,8 @@ FROM entities LEFT JOIN degrees USING (entity_id) LEFT JOIN assigned USING (enti
 ALIAS_GROUPS = f"""
 WITH links AS MATERIALIZED ({_LINKS})
 SELECT entity_id, subreddit, entity_name, entity_type, review_label, component AS canonical_id
-FROM entities JOIN ({components("(SELECT entity_id AS id FROM entities)", "links")}) ON id = entity_id
+FROM entities
+JOIN ({components("(SELECT entity_id AS id FROM entities)", "links")}) ON id = entity_id
 """
 
 CANONICAL_ENTITIES = f"""
@@ -99,7 +100,8 @@ FROM placed GROUP BY subreddit
 CATALOGUE_LINKS = """
 SELECT entity_id, subreddit, entity_name, min(item.qid) AS qid,
        count(DISTINCT item.qid) AS n_candidates,
-       CASE n_candidates WHEN 0 THEN 'native' WHEN 1 THEN 'linked' ELSE 'ambiguous' END AS link_status
+       CASE n_candidates WHEN 0 THEN 'native' WHEN 1 THEN 'linked' ELSE 'ambiguous' END
+           AS link_status
 FROM entities LEFT JOIN catalogue_labels item ON item_label = entity_name AND lang = 'en'
 GROUP BY 1, 2, 3
 """
@@ -107,7 +109,8 @@ GROUP BY 1, 2, 3
 GROUPS_WITH_ITEMS = f"""
 SELECT canonical_id, subreddit, name_entity_id, canonical_name, canonical_type,
        count(*) AS n_members, {sorted_set("entity_name")} AS aliases,
-       (SELECT min(qid) FROM catalogue_labels WHERE lang = 'en' AND item_label = canonical_name) AS qid
+       (SELECT min(qid) FROM catalogue_labels WHERE lang = 'en' AND item_label = canonical_name)
+           AS qid
 FROM ({CANONICAL_ENTITIES}) JOIN entities USING (entity_id, subreddit) GROUP BY 1, 2, 3, 4, 5
 """
 
@@ -129,7 +132,8 @@ WITH listed AS (
     FROM catalogue_labels
     WHERE listed_for IS NOT NULL AND item_class IS NOT NULL AND item_label IS NOT NULL
 ), extracted AS (
-    SELECT subreddit, entity_type, lower(trim(entity_name, ' ')) AS name, true AS found FROM entities
+    SELECT subreddit, entity_type, lower(trim(entity_name, ' ')) AS name, true AS found
+    FROM entities
 )
 SELECT subreddit, entity_type, count(DISTINCT name) FILTER (found) AS n_names,
        count(DISTINCT name) FILTER (found AND qid IS NOT NULL) AS n_correct,

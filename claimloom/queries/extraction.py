@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators import mentions, triples
 from claimloom.operators.domain_schemas import active_documents
+from claimloom.operators.embeddings import embed_names
 from claimloom.operators.prompts import OFFLINE_MODEL
 from claimloom.operators.sampling import teacher_draws
 from claimloom.plans import extraction, gold
@@ -67,6 +68,13 @@ def entity_post_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return triples.named_entities(inputs["raw_triples"], inputs["entities"])
 
 
+def new_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extracted names that are no entities yet, each with a stable id and a name vector."""
+    inputs = Inputs(spark, data_dir)
+    found = triples.new_entities(inputs["raw_triples"], inputs["entities"])
+    return embed_names(found, "entity_name")
+
+
 def triples_schema_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extracted triple with its verdict under the domain schema it was made for."""
     inputs, store = Inputs(spark, data_dir), Store.temporary(spark, "extraction")

@@ -10,7 +10,8 @@ _PARTS = ["head_name", "head_type", "rel_type", "tail_name", "tail_type"]
 _IS_COMPLETE = " AND ".join(f"coalesce(trim({part}, ' '), '') <> ''" for part in _PARTS)
 _SENTENCE = "subreddit, post_id, sentence_no"
 _KNOWN_NAMES = """
-SELECT subreddit, entity_type, lower(trim(entity_name, ' ')) AS name_key, min(entity_id) AS entity_id
+SELECT subreddit, entity_type, lower(trim(entity_name, ' ')) AS name_key,
+       min(entity_id) AS entity_id
 FROM entities GROUP BY ALL
 """
 
@@ -64,7 +65,8 @@ SELECT * EXCLUDE (head_type, tail_type, words, head_length, tail_length) FROM ({
 
 RELATION_PATTERNS = f"""
 SELECT subreddit, head_type, connector, tail_type, count(DISTINCT post_id) AS n_posts,
-       count(*) AS n_occurrences, count(DISTINCT (head_entity_id, tail_entity_id)) AS n_entity_pairs,
+       count(*) AS n_occurrences,
+       count(DISTINCT (head_entity_id, tail_entity_id)) AS n_entity_pairs,
        {sorted_set("post_id")}[1:3] AS example_post_ids
 FROM ({_PAIRS}) WHERE gap BETWEEN 1 AND 5 GROUP BY 1, 2, 3, 4 HAVING n_posts >= 3
 """
@@ -150,7 +152,8 @@ def _reified(triples: str) -> str:
     return f"""
     SELECT sha256(concat_ws('|', subreddit, post_id, head_key, rel_type, tail_key)) AS claim_key,
            subreddit, post_id AS source_post_id, head_entity_id, rel_type, tail_entity_id,
-           author_hash AS asserter_hash, score, {hidden("sentence")} AS evidence_snippet, confidence,
+           author_hash AS asserter_hash, score, {hidden("sentence")} AS evidence_snippet,
+           confidence,
            schema_version AS domain_schema_version
     FROM ({_merged(triples)})
     JOIN (SELECT *, id AS post_id FROM ({BRONZE_TO_SILVER})) USING (subreddit, post_id)

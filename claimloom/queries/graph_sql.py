@@ -67,7 +67,8 @@ FROM scored WHERE clip_similarity >= 0.28 QUALIFY image_rank <= 5
 """
 
 GRAPH_LOAD = f"""
-SELECT subreddit, element, label, count(*) AS n_rows, sum(has_vector::INTEGER)::BIGINT AS n_with_vector
+SELECT subreddit, element, label, count(*) AS n_rows,
+       sum(has_vector::INTEGER)::BIGINT AS n_with_vector
 FROM (
     SELECT nodes.subreddit, 'node', 'Entity', {usable("embedding", 384)}
     FROM ({ENTITY_NODES}) nodes JOIN entities ON entity_id = name_entity_id

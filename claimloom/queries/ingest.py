@@ -73,7 +73,8 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark, "fresh")
     for messages in Inputs(spark, data_dir).growing_log():
         streams.append_fresh_messages(messages, store, store.checkpoint)
-    return store.read(streams.FRESH_MESSAGES).select(*streams.LOG_POSITION, "subreddit", "id", "score")
+    fresh = store.read(streams.FRESH_MESSAGES)
+    return fresh.select(*streams.LOG_POSITION, "subreddit", "id", "score")
 
 
 def stream_poll_report(spark: SparkSession, data_dir: str) -> DataFrame:

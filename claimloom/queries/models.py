@@ -27,13 +27,13 @@ def student_relation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a sentiment scorer from the outside model's scores and score every claim."""
-    claims = Inputs(spark, data_dir)["claims"]
+    claims = spread(Inputs(spark, data_dir)["claims"])
     return train_student(students.SENTIMENT, claims, Store.temporary(spark, "sentiment-model"))
 
 
 def stance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a stance classifier from the outside model's labels and label every claim."""
-    claims = Inputs(spark, data_dir)["claims"]
+    claims = spread(Inputs(spark, data_dir)["claims"])
     return train_student(students.STANCE, claims, Store.temporary(spark, "stance-model"))
 
 
@@ -42,4 +42,5 @@ def model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     load_model = partial(load_word_weight_model, inputs.lexicon.weight_by_term("sentiment"))
     posts = inputs.silver().select("subreddit", "id", "body")
-    return score_in_batches(posts, load_model, ["body"], "sentiment double, n_known_words int").drop("body")
+    scored = score_in_batches(posts, load_model, ["body"], "sentiment double, n_known_words int")
+    return scored.drop("body")

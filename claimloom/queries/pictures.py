@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimloom.functions.offline_models import load_contrast_model
 from claimloom.operators import pictures
+from claimloom.operators.embeddings import embed_pictures
 from claimloom.plans import pictures as jobs
 from claimloom.queries.inputs import Inputs
 from claimloom.sources.store import Store
@@ -16,7 +18,8 @@ def image_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which picture URLs are done, still to fetch, worth retrying or to be given up."""
     inputs, store = Inputs(spark, data_dir), Store.temporary(spark, "downloads")
-    return jobs.plan_downloads(pictures.picture_links(inputs.silver()), inputs["image_fetches"], store)
+    links = pictures.picture_links(inputs.silver())
+    return jobs.plan_downloads(links, inputs["image_fetches"], store)
 
 
 def image_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +39,12 @@ def image_dedup_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     return pictures.repost_savings(Inputs(spark, data_dir)["image_fetches"])
 
 
+def image_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetch with a vector that the offline picture model made once per group of reposts."""
+    embedded = embed_pictures(Inputs(spark, data_dir)["image_fetches"], load_contrast_model)
+    return embedded.select("fetch_id", "subreddit", "group_id", "clip_embedding")
+
+
 def images_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold picture table: one picture per group of reposts, with the posts that show it."""
     inputs, gold = Inputs(spark, data_dir), Store.temporary(spark, "gold")
@@ -50,6 +59,6 @@ def entity_image_topk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lowest similarity at which entity-picture links are precise enough for the reviewers."""
+    """The lowest similarity at which entity-picture links are precise enough, by human verdict."""
     inputs = Inputs(spark, data_dir)
     return pictures.tune_match_threshold(inputs["image_fetches"], inputs["entities"])

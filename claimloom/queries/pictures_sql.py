@@ -45,14 +45,16 @@ SELECT url, n_posts, coalesce(tries, 0) AS n_attempts, last_attempt_at, last_sta
             WHEN tries >= 3 THEN 'exhausted' ELSE 'retry' END AS fetch_state,
        CASE WHEN fetch_state = 'retry' THEN last_attempt_at + to_seconds(60 * 2 ** tries) END
            AS retry_at
-FROM (SELECT url, count(*) AS n_posts FROM ({IMAGE_URLS}) GROUP BY url) LEFT JOIN attempts USING (url)
+FROM (SELECT url, count(*) AS n_posts FROM ({IMAGE_URLS}) GROUP BY url)
+LEFT JOIN attempts USING (url)
 """
 
 _HASHED = f"""
 WITH decodable AS MATERIALIZED (
     SELECT *, hex(image_bytes) AS digits FROM image_fetches WHERE {_IS_DECODABLE}
 ), pixels AS (
-    SELECT fetch_id, i // 32 AS y, i % 32 AS x, ('0x' || digits[27 + 2 * i:28 + 2 * i])::INTEGER AS grey
+    SELECT fetch_id, i // 32 AS y, i % 32 AS x,
+           ('0x' || digits[27 + 2 * i:28 + 2 * i])::INTEGER AS grey
     FROM decodable, range(1024) places(i)
 ), across AS (
     SELECT fetch_id, y, v, sum(grey * cos(pi() * v * (2 * x + 1) / 64)) AS partial
@@ -83,7 +85,8 @@ def _grouped(fetches: str, may_link: str = "l.subreddit = r.subreddit") -> str:
         WHERE {may_link} AND bit_count(xor(l.bits, r.bits)::HUGEINT) <= 6
     )
     SELECT pictures.*, component AS group_id
-    FROM pictures JOIN ({components("(SELECT fetch_id AS id FROM pictures)", "links")}) ON id = fetch_id
+    FROM pictures
+    JOIN ({components("(SELECT fetch_id AS id FROM pictures)", "links")}) ON id = fetch_id
     """
 
 

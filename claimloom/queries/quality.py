@@ -21,7 +21,8 @@ def extractor_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each extractor's triples that fit the domain schema."""
     inputs = Inputs(spark, data_dir)
-    return metrics.adherence_to_schema(judge_triples(inputs["raw_triples"], inputs["domain_schemas"]))
+    judged = judge_triples(inputs["raw_triples"], inputs["domain_schemas"])
+    return metrics.adherence_to_schema(judged)
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +36,8 @@ def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The precision of claims as judged by reviewers, and how often the reviewers agree."""
-    return metrics.reviewer_precision(Inputs(spark, data_dir)["claims"])
+    """The precision of claims by human verdict, and how often the verdicts on a claim agree."""
+    return metrics.precision_by_verdicts(Inputs(spark, data_dir)["claims"])
 
 
 def stage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +46,8 @@ def stage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = inputs["bronze_posts"]
     judged = judge_posts(bronze, inputs.lexicon, RULES)
     counts = metrics.stage_counts(bronze, judged, inputs["entities"], inputs["claims"])
-    return publish_report("stage_checks", metrics.check_floors(counts), Store.temporary(spark, "reports"))
+    checks = metrics.check_floors(counts)
+    return publish_report("stage_checks", checks, Store.temporary(spark, "reports"))
 
 
 def community_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

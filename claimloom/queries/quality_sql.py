@@ -29,7 +29,8 @@ WITH found AS (
     GROUP BY ALL
 )
 SELECT subreddit, student, count(*) AS n_posts, sum(len(expected))::BIGINT AS n_teacher,
-       sum(len(given))::BIGINT AS n_student, sum(len(list_intersect(expected, given)))::BIGINT AS n_both,
+       sum(len(given))::BIGINT AS n_student,
+       sum(len(list_intersect(expected, given)))::BIGINT AS n_both,
        {share("n_both", "n_student")} AS student_precision,
        {share("n_both", "n_teacher")} AS student_recall,
        {share("2 * n_both", "n_teacher + n_student")} AS f1, coalesce(f1 >= 0.7, false) AS passed
@@ -64,7 +65,8 @@ FROM (
 REVIEW_PRECISION = f"""
 SELECT subreddit, count(*) AS n_claims, {count_where("len(given) > 0")} AS n_reviewed,
        sum(len(given))::BIGINT AS n_verdicts, sum(len([v FOR v IN given IF v]))::BIGINT AS n_true,
-       {share("n_true", "n_verdicts")} AS human_precision, {count_where("len(given) > 1")} AS n_multi,
+       {share("n_true", "n_verdicts")} AS human_precision,
+       {count_where("len(given) > 1")} AS n_multi,
        {count_where("len(given) > 1 AND list_unique(given) = 1")} AS n_agreed,
        {share("n_agreed", "n_multi")} AS agreement
 FROM (SELECT subreddit, [v FOR v IN coalesce(verdicts, []) IF v IS NOT NULL] AS given FROM claims)
@@ -95,22 +97,27 @@ SELECT *, coalesce(observed >= floor_value, false) AS passed FROM (
     SELECT subreddit,
            unnest(['bronze_rows', 'silver_discard', 'silver_unique_ids', 'gold_entities',
                    'gold_claims']) AS check_name,
-           unnest(measures) AS observed, unnest([100000, 0.1, 0.95, 1000, 5000]::DOUBLE[]) AS floor_value
+           unnest(measures) AS observed,
+           unnest([100000, 0.1, 0.95, 1000, 5000]::DOUBLE[]) AS floor_value
     FROM measured
 )
 """
 
 COMMUNITY_COMPARISON = f"""
 WITH posts AS MATERIALIZED (
-    SELECT subreddit, author_hash, count(DISTINCT subreddit) OVER (PARTITION BY author_hash) AS homes
+    SELECT subreddit, author_hash,
+           count(DISTINCT subreddit) OVER (PARTITION BY author_hash) AS homes
     FROM ({BRONZE_TO_SILVER})
 ), typed AS (
-    SELECT subreddit, entity_type, count(DISTINCT subreddit) OVER (PARTITION BY entity_type) AS homes
+    SELECT subreddit, entity_type,
+           count(DISTINCT subreddit) OVER (PARTITION BY entity_type) AS homes
     FROM entities
 ), statuses AS MATERIALIZED ({CLAIM_AGGREGATES}), community AS (
-    SELECT subreddit FROM posts UNION SELECT subreddit FROM entities UNION SELECT subreddit FROM claims
+    SELECT subreddit FROM posts UNION SELECT subreddit FROM entities UNION SELECT subreddit
+    FROM claims
 )
-SELECT * EXCLUDE (n_claims, by_status), {share("n_own_types", "n_types")} AS own_type_share, n_claims,
+SELECT * EXCLUDE (n_claims, by_status), {share("n_own_types", "n_types")} AS own_type_share,
+       n_claims,
        coalesce(by_status['CONSENSUS'], 0)::BIGINT AS n_consensus,
        coalesce(by_status['CONTESTED'], 0)::BIGINT AS n_contested,
        coalesce(by_status['NICHE'], 0)::BIGINT AS n_niche,
@@ -122,7 +129,8 @@ FROM (
                AS n_shared_authors,
            {_per_community("entities")} AS n_entities,
            {_per_community("typed", "count(DISTINCT entity_type)")} AS n_types,
-           {_per_community("typed", "count(DISTINCT entity_type) FILTER (homes = 1)")} AS n_own_types,
+           {_per_community("typed", "count(DISTINCT entity_type) FILTER (homes = 1)")}
+               AS n_own_types,
            {_per_community("claims")} AS n_claims,
            {_per_community("statuses", "histogram(status)")} AS by_status
     FROM community

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators.entities import entity_points
 from claimloom.operators.pictures import picture_points
-from claimloom.operators.retrieval import assemble_context, nearest_posts, text_points
+from claimloom.operators.retrieval import (
+    assemble_context,
+    nearest_posts,
+    nearest_posts_by_words,
+    text_points,
+)
 from claimloom.plans.gold import ENRICHED_POSTS, enrich_posts
 from claimloom.plans.search import build_indexes, search_indexes
 from claimloom.queries.inputs import Inputs
@@ -32,10 +37,21 @@ def vector_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "picture": picture_points(inputs["image_fetches"]),
     }
     build_indexes(points, store)
-    return search_indexes(text_points(inputs["text_vectors"], "question"), store, ["post", "entity"])
+    questions = text_points(inputs["text_vectors"], "question")
+    return search_indexes(questions, store, ["post", "entity"])
 
 
 def retrieve_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each question, the 20 best claims within two hops of its nearest posts."""
     inputs = Inputs(spark, data_dir)
     return assemble_context(nearest_posts(inputs["text_vectors"]), inputs["claims"])
+
+
+def retrieve_context_by_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The context for each question, found from its words instead of an outside model's vector."""
+    inputs, gold = Inputs(spark, data_dir), Store.temporary(spark, "gold")
+    enrich_posts(inputs.silver(), gold)
+    questions = inputs["text_vectors"].where("kind = 'question'")
+    questions = questions.withColumnRenamed("text_id", "question_id")
+    hits = nearest_posts_by_words(questions, gold.read(ENRICHED_POSTS))
+    return assemble_context(hits, inputs["claims"])

@@ -42,7 +42,8 @@ WITH edges AS MATERIALIZED ({CLAIM_AGGREGATES}), incident AS (
     UNION SELECT subreddit, question_id, post_rank, neighbour, 2
           FROM seeds JOIN incident USING (subreddit, entity_id)
 ), reached AS (
-    SELECT question_id, {TRIPLE}, hop, post_rank FROM starts JOIN incident USING (subreddit, entity_id)
+    SELECT question_id, {TRIPLE}, hop, post_rank FROM starts
+    JOIN incident USING (subreddit, entity_id)
     QUALIFY row_number() OVER (PARTITION BY question_id, {TRIPLE} ORDER BY hop, post_rank) = 1
 ), best_claims AS (
     FROM claims

@@ -51,7 +51,7 @@ def cosine(left: str, right: str) -> str:
 
 
 def components(nodes: str, links: str) -> str:
-    """``(id, component)`` for the ``id`` of each node, given links ``(a, b)`` in both directions."""
+    """``(id, component)`` for each node's ``id``, given links ``(a, b)`` in both directions."""
     return f"""
     WITH RECURSIVE reach(id, member) AS (
         SELECT id, id FROM {nodes}

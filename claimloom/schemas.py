@@ -1,6 +1,7 @@
 """Table shapes and keys shared by all layers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
     BooleanType,
@@ -76,11 +77,40 @@ MESSAGE = (
     .add("msg_value", BinaryType())
 )
 
+# The columns that a run needs from the tables that outside models and earlier runs supply.
+RUN_INPUTS = {
+    "bronze_posts": BRONZE.simpleString(),
+    "domain_schemas": "subreddit string, schema_version int, schema_json string",
+    "raw_triples": (
+        "post_id string, subreddit string, extractor string, schema_version int, head_name string, "
+        "head_type string, rel_type string, tail_name string, tail_type string, "
+        "entity_conf double, relation_conf double, sentence string"
+    ),
+    "entities": (
+        "entity_id bigint, subreddit string, entity_type string, entity_name string, "
+        "embedding array<float>, clip_embedding array<float>"
+    ),
+    "claims": "subreddit string, head_entity_id bigint, tail_entity_id bigint",
+    "catalogue_labels": "qid bigint, item_label string, lang string",
+    "text_vectors": "text_id string, subreddit string, kind string, embedding array<float>",
+    "image_fetches": (
+        "fetch_id bigint, subreddit string, post_id string, url string, fetched_at timestamp, "
+        "http_status int, image_bytes binary, clip_embedding array<float>"
+    ),
+}
+
 
 class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table without rows, which the optimiser removes from any plan that uses it."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(1).select(nulls).limit(0)
+
+
 def required_columns(schema: StructType) -> list[str]:
     """Names of the columns declared NOT NULL."""
     return [field.name for field in schema if not field.nullable]

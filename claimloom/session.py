@@ -8,7 +8,13 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Split a hot join partition even where the split costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every column expression dominates the time to build a plan.
+    # Cleaning text and opening files cost more than their bytes suggest, so keep all cores busy.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A run has many more stages than the default cache of generated classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds artifacts, and a class loader per session would compile every stream anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
 }

@@ -13,6 +13,7 @@ from claimloom.sources.files import Folder
 
 # ``monotonically_increasing_id`` numbers the rows of a partition in this many low bits.
 _ROW_BITS = 33
+_KAFKA_SCHEME = "kafka://"
 
 
 class MessageLog(Protocol):
@@ -110,3 +111,13 @@ class FolderLog:
         for number in range(instalments):
             self.append(archive.where(instalment == number))
             yield self.stream()
+
+
+def open_log(spark: SparkSession, location: str) -> MessageLog:
+    """The topic ``kafka://<servers>/<topic>``, or else the folder at ``location``."""
+    if not location.startswith(_KAFKA_SCHEME):
+        return FolderLog(spark, location)
+    servers, _, topic = location.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not topic:
+        raise ValueError(f"expected {_KAFKA_SCHEME}<servers>/<topic>, not {location}")
+    return KafkaLog(spark, servers, topic)

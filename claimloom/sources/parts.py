@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimloom.schemas import empty_table
+
 # Spark reads an empty partition value back as null and fails on one too long for a folder name.
 # Rows with such a community go to the null partition and carry the name in a data column.
 _FOLDER_NAME = r"^(?!__HIVE)[\w.-]{1,100}\z"
@@ -58,8 +60,7 @@ def read_parts(
     """One scan over the given folders. Filters on partition columns prune it."""
     paths = [f"{table_folder}/part={part['id']}" for part in parts if part["rows"]]
     if not paths:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-        return spark.range(1).select(nulls).limit(0)
+        return empty_table(spark, schema)
     reader = spark.read.option("basePath", table_folder)
     if not any(part["odd_names"] for part in parts):
         return reader.schema(schema).parquet(*paths).select(schema.names)

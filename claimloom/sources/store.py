@@ -256,7 +256,7 @@ class Store:
             return replace(table, parts=[*table.parts, part]) if part["rows"] else table, part
 
         marked = rows.withColumns({_SEQUENCE: F.lit(len(table.upserts)), _DELETED: deleted})
-        part = new_part(marked, table.partition_by, sort_by)
+        part = new_part(marked, (), sort_by)
         if part["rows"]:
             table = replace(table, keys=list(write.keys), upserts=[*table.upserts, part])
         outgrown = sum(p["rows"] for p in table.upserts) > sum(p["rows"] for p in table.parts)

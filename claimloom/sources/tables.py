@@ -1,24 +1,36 @@
 """The input tables of a run."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimloom.sources.files import Folder
 
-class Tables:
+_SUFFIX = ".parquet"
+
+
+class Tables(Mapping[str, DataFrame]):
     """A folder with one Parquet table, ``<name>.parquet``, per input: ``tables["claims"]``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.folder = folder.rstrip("/")
+        self._folder = Folder(spark.sparkContext, folder)
         self._scans: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._scans:
-            self._scans[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            if not self._folder.exists(name + _SUFFIX):
+                raise KeyError(f"{self._folder.location} has no table {name!r}")
+            self._scans[name] = self.spark.read.parquet(f"{self._folder.location}/{name}{_SUFFIX}")
         return self._scans[name]
 
+    def __iter__(self) -> Iterator[str]:
+        return (n.removesuffix(_SUFFIX) for n in self._folder.names() if n.endswith(_SUFFIX))
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
+
 
 def of_communities(rows: DataFrame, communities: Sequence[str] | None) -> DataFrame:
     """The rows of the given communities; all rows for ``None``."""

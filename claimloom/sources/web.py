@@ -19,14 +19,18 @@ def fetch_url(url: str, timeout_seconds: float) -> tuple[int, bytes | None]:
         request = Request(url, headers={"User-Agent": "claimloom"})
         with urlopen(request, timeout=timeout_seconds) as response:
             body = response.read(MAX_BODY_BYTES + 1)
-            return (response.status, body) if len(body) <= MAX_BODY_BYTES else (_CONTENT_TOO_LARGE, None)
+            if len(body) > MAX_BODY_BYTES:
+                return _CONTENT_TOO_LARGE, None
+            return response.status, body
     except HTTPError as refusal:
         return refusal.code, None
     except (HTTPException, ValueError) as failure:
         raise OSError(f"cannot fetch {url}") from failure
 
 
-def connect_chat_endpoint(url: str, model: str, timeout_seconds: float = 120.0) -> Callable[[str], str]:
+def connect_chat_endpoint(
+    url: str, model: str, timeout_seconds: float = 120.0
+) -> Callable[[str], str]:
     """A client for a server with the common ``/chat/completions`` interface.
 
     The API key is read from the executor's environment, so it is never part of a plan or a log.

@@ -53,7 +53,7 @@ def append_fresh_messages(
     """Let a post through once and drop its repeats for the next ``memory``; then forget it.
 
     The clock is arrival in the log, so an old post is never dropped for its age. The log's
-    partitions must be read within ``memory`` of each other: a message further behind counts as late.
+    partitions must be read within ``memory`` of each other; a message further behind is late.
     """
     fresh = (
         parse_messages(messages)

@@ -1,5 +1,7 @@
 """Keeping the per-triple claim totals current without recounting history."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,17 +10,19 @@ from claimloom.operators.claims import stance_counts
 from claimloom.operators.frames import count_by, union_all
 from claimloom.schemas import TRIPLE_KEY
 from claimloom.sources.store import Append, Store, Upsert, Write
-from claimloom.streaming.batches import run_stream
+from claimloom.streaming.batches import Batch, run_stream
 
 TOTALS = "claim_totals"
-# One row per triple and asserter, so that an exact distinct count needs no ever-growing set in a row.
+# One row per triple and asserter, so that an exact distinct count needs no ever-growing set.
 ASSERTERS = "claim_asserters"
 
+_CLAIM_FACTS = ["asserter_hash", "score", "sentiment", "stance", "source_post_id"]
 _COUNTS = ["n_claims", "n_supports", "n_contests", "n_asserters", "n_sentiments"]
 _SUMS = ["sum_score", "sum_sentiment"]
 
 
-def _total_writes(claims: DataFrame, store: Store) -> dict[str, Write]:
+def _total_writes(store: Store, batch: Batch) -> dict[str, Write]:
+    claims = batch.rows
     parts = [
         claims.groupBy(TRIPLE_KEY).agg(
             *stance_counts(),
@@ -28,7 +32,8 @@ def _total_writes(claims: DataFrame, store: Store) -> dict[str, Write]:
             F.collect_set("source_post_id").alias("source_post_ids"),
         )
     ]
-    asserters = claims.where(F.isnotnull("asserter_hash")).select(*TRIPLE_KEY, "asserter_hash").distinct()
+    attributed = claims.where(F.isnotnull("asserter_hash"))
+    asserters = attributed.select(*TRIPLE_KEY, "asserter_hash").distinct()
     if store.has(TOTALS):
         known = store.read(ASSERTERS).join(claims, asserters.columns, "left_semi")
         asserters = asserters.join(known, asserters.columns, "left_anti")
@@ -51,8 +56,8 @@ def maintain_claim_totals(
     claims: DataFrame, store: Store, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Merge each batch of a stream of claims into the totals of the triples it touches."""
-    needed = claims.select(*TRIPLE_KEY, "asserter_hash", "score", "sentiment", "stance", "source_post_id")
-    return run_stream(needed, store, lambda batch: _total_writes(batch.rows, store), checkpoint, every)
+    needed = claims.select(*TRIPLE_KEY, *_CLAIM_FACTS)
+    return run_stream(needed, store, partial(_total_writes, store), checkpoint, every)
 
 
 def read_claim_totals(store: Store) -> DataFrame:

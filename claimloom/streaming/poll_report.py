@@ -5,6 +5,8 @@ state. It is therefore kept in tables rather than in executor memory, and each b
 writes only the posts and windows that it touches.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,7 @@ POLL_SECONDS = 600
 
 _WINDOW = ["subreddit", "window_start"]
 _SIGHTING = [*POST_KEY, "window_start"]
+_COUNTS = ["n_messages", "n_posts", "n_new"]
 
 
 def _first_window_moves(seen: DataFrame, known: DataFrame) -> DataFrame:
@@ -36,21 +39,23 @@ def _first_window_moves(seen: DataFrame, known: DataFrame) -> DataFrame:
     return firsts.select("subreddit", moves).where(F.isnotnull("window_start"))
 
 
-def _report_writes(messages: DataFrame, store: Store) -> dict[str, Write]:
+def _report_writes(store: Store, batch: Batch) -> dict[str, Write]:
+    messages = batch.rows
     seen = messages.select(_SIGHTING).distinct()
     started = store.has(REPORT)
     known = rows_with_keys(store.read(SIGHTINGS), messages, POST_KEY) if started else seen.limit(0)
     unseen = seen.join(known, _SIGHTING, "left_anti")
     changes = [
-        messages.select(*_WINDOW, F.lit(1).alias("n_messages"), F.col("log_ts").alias("last_arrival")),
+        messages.select(*_WINDOW, F.lit(1).alias("n_messages"), "last_arrival"),
         unseen.select(*_WINDOW, F.lit(1).alias("n_posts")),
         _first_window_moves(seen, known),
     ]
     if started:
         touched = messages.select(_WINDOW).union(known.select(_WINDOW))
         changes.append(store.read(REPORT).join(touched, _WINDOW, "left_semi"))
-    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_messages", "n_posts", "n_new")]
-    report = union_all(changes).groupBy(_WINDOW).agg(*counts, F.max("last_arrival").alias("last_arrival"))
+    counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
+    last_arrival = F.max("last_arrival").alias("last_arrival")
+    report = union_all(changes).groupBy(_WINDOW).agg(*counts, last_arrival)
     return {SIGHTINGS: Append(unseen, sort_by=["id"]), REPORT: Upsert(report, _WINDOW)}
 
 
@@ -67,6 +72,7 @@ def maintain_poll_report(
     polled = (
         parse_messages(messages)
         .where(all_present(*POST_KEY, "ingest_ts"))
-        .select(*POST_KEY, window_start.alias("window_start"), "log_ts")
+        .select(*POST_KEY, window_start, "log_ts")
+        .toDF(*_SIGHTING, "last_arrival")
     )
-    return run_stream(polled, store, lambda batch: _report_writes(batch.rows, store), checkpoint, every)
+    return run_stream(polled, store, partial(_report_writes, store), checkpoint, every)

@@ -16,6 +16,13 @@ from claimloom.sources.store import Append, Store, Upsert, Write
 from claimloom.streaming.batches import Batch, run_stream
 
 
+def _blank_unless_kept(judged: DataFrame) -> DataFrame:
+    """Silver rows in which a post that has to go carries nothing but its key."""
+    is_kept = F.col("outcome") == KEPT
+    content = {name: F.when(is_kept, F.col(name)) for name in SILVER.names if name not in POST_KEY}
+    return judged.withColumns(content).select(SILVER.names)
+
+
 def maintain_silver(
     messages: DataFrame,
     bronze: Store,
@@ -35,13 +42,10 @@ def maintain_silver(
 
     def writes_for(batch: Batch) -> dict[str, Write]:
         batch.commit(bronze, {POSTS: append_posts(batch.rows)})
-        sightings = union_all(with_flair(rows) for rows in (bronze.read(POSTS), archive) if rows is not None)
+        stored = [rows for rows in (bronze.read(POSTS), archive) if rows is not None]
+        sightings = union_all(map(with_flair, stored))
         touched = rows_with_keys(sightings, batch.rows.where(is_identifiable()), POST_KEY)
-        is_kept = F.col("outcome") == KEPT
-        # A deletion carries nothing but its key.
-        changes = judge_posts(touched, lexicon, rules).select(
-            [name if name in POST_KEY else F.when(is_kept, F.col(name)).alias(name) for name in SILVER.names]
-        )
+        changes = _blank_unless_kept(judge_posts(touched, lexicon, rules))
         return {
             POSTS: Upsert(changes, POST_KEY, BY_COMMUNITY, delete_where=F.isnull("body")),
             QUARANTINE: Append(quarantine_rows(batch.rows, rules)),
