@@ -39,10 +39,10 @@ Arguments = argparse.Namespace
 Outcome = DataFrame | Version | None
 
 
-def _cleaning_rules() -> CleaningRules:
+def _cleaning_rules(args: Arguments) -> CleaningRules:
     if not os.environ.get(SALT_VARIABLE):
         raise SystemExit(f"set {SALT_VARIABLE} to the secret with which user names are hashed")
-    return CleaningRules(os.environ[SALT_VARIABLE])
+    return CleaningRules(os.environ[SALT_VARIABLE], pipeline_version=args.stamp)
 
 
 def _language_model(args: Arguments) -> LanguageModel | None:
@@ -56,12 +56,13 @@ def _language_model(args: Arguments) -> LanguageModel | None:
 def load_dumps(spark: SparkSession, args: Arguments) -> Outcome:
     """Append JSON Lines dumps to bronze, all or nothing."""
     load = ingest.load_dumps_with_quarantine if args.quarantine else ingest.load_dumps
-    return load(args.dumps, Store(spark, args.bronze), load_id=args.load_id)
+    return load(args.dumps, Store(spark, args.bronze), args.stamp, args.load_id)
 
 
 def publish(spark: SparkSession, args: Arguments) -> Outcome:
     """Publish a Parquet table of polled API objects to the message log."""
-    return ingest.publish_listings(spark.read.parquet(args.listings), open_log(spark, args.log))
+    listings = spark.read.parquet(args.listings)
+    return ingest.publish_listings(listings, open_log(spark, args.log), args.stamp)
 
 
 def consume(spark: SparkSession, args: Arguments) -> Outcome:
@@ -75,7 +76,7 @@ def consume(spark: SparkSession, args: Arguments) -> Outcome:
 
 def clean(spark: SparkSession, args: Arguments) -> Outcome:
     """Rebuild silver from bronze."""
-    rules, lexicon = _cleaning_rules(), Lexicon(spark.read.parquet(args.lexicon))
+    rules, lexicon = _cleaning_rules(args), Lexicon(spark.read.parquet(args.lexicon))
     bronze = Store(spark, args.bronze).read(ingest.POSTS)
     return build_silver(bronze, lexicon, rules, Store(spark, args.silver))
 
@@ -90,7 +91,8 @@ def run(spark: SparkSession, args: Arguments) -> Outcome:
     """Go from raw posts to the loaded graph; run it again to resume after a stop."""
     log = open_log(spark, args.log) if args.log else None
     inputs = RunInputs(Tables(spark, args.tables), args.dumps, log, _language_model(args))
-    return GraphRun(inputs, args.output, _cleaning_rules(), args.community, args.alias_recall).run()
+    rules = _cleaning_rules(args)
+    return GraphRun(inputs, args.output, rules, args.community, args.alias_recall).run()
 
 
 def ask(spark: SparkSession, args: Arguments) -> Outcome:
@@ -128,6 +130,7 @@ def query(spark: SparkSession, args: Arguments) -> Outcome:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimloom", description=__doc__)
     parser.add_argument("--version", action="version", version=__version__)
+    parser.add_argument("--stamp", default=__version__, help="the pipeline_version of new rows")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(job: Callable[..., Outcome], **positionals: str) -> argparse.ArgumentParser:

@@ -15,6 +15,8 @@ THUMBNAIL_HEADER = b"P5\n32 32\n255\n"
 THUMBNAIL_SIDE = 32
 THUMBNAIL_BYTES = len(THUMBNAIL_HEADER) + THUMBNAIL_SIDE**2
 
+# The shares of blue, green and red in brightness (ITU-R BT.601).
+_LUMA = (0.114, 0.587, 0.299)
 _FREQUENCIES = 8
 # Keeps rounding noise in flat pictures from setting bits.
 _MEDIAN_MARGIN = 1e-6
@@ -61,6 +63,32 @@ def is_thumbnail(content: Column) -> Column:
     return content.isNotNull() & whole
 
 
+def _band_means(pixels: np.ndarray) -> np.ndarray:
+    """The mean row of each of ``THUMBNAIL_SIDE`` bands; a row repeats if there are too few."""
+    starts = np.arange(THUMBNAIL_SIDE) * len(pixels) // THUMBNAIL_SIDE
+    heights = np.diff(starts, append=len(pixels)).clip(min=1)
+    return np.add.reduceat(pixels, starts, dtype=float) / heights[:, None, None]
+
+
+def _shrink(image: dict) -> bytes | None:
+    if not image["data"]:
+        return None
+    shape = (image["height"], image["width"], image["nChannels"])
+    pixels = np.frombuffer(image["data"], np.uint8).reshape(shape)
+    small = _band_means(_band_means(pixels).swapaxes(0, 1)).swapaxes(0, 1)
+    grey = small[..., :3] @ _LUMA if image["nChannels"] > 1 else small
+    return THUMBNAIL_HEADER + np.rint(grey).astype(np.uint8).tobytes()
+
+
+def to_thumbnail(image: Column) -> Column:
+    """A picture from Spark's image source as a thumbnail; null where it could not be decoded."""
+
+    def shrink_all(images: pa.Array) -> pa.Array:
+        return pa.array([_shrink(one.as_py()) for one in images], pa.binary())
+
+    return F.arrow_udf(shrink_all, "binary")(image)
+
+
 def thumbnail_pixels(contents: list[bytes | None]) -> np.ndarray:
     """One square of grey values per thumbnail; all black for ``None``."""
     blank = bytes(THUMBNAIL_BYTES)

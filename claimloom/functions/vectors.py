@@ -17,8 +17,9 @@ _PACKED_VALUE = "<f4"
 
 def is_usable(name: str, dimensions: int) -> Column:
     """Whether the vector has ``dimensions`` finite values, not all zero; never null."""
-    # NaN ranks above infinity.
-    is_finite = F.forall(name, lambda value: F.abs(value) < F.lit(math.inf).cast("float"))
+    infinity = F.lit(math.inf).cast("float")
+    # NaN ranks above infinity, and array_contains is null when a miss could hide behind a null.
+    is_finite = (F.array_max(name) < infinity) & ~F.array_contains(name, -infinity)
     usable = (F.size(name) == dimensions) & is_finite & F.exists(name, lambda value: value != 0)
     return F.coalesce(usable, F.lit(False))
 

@@ -48,12 +48,6 @@ def join_summary(
     return rows.join(materialise(summary, "summary"), list(on), how)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give a scan with fewer splits than cores a partition per core; leave larger ones alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

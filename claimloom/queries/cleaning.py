@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators import silver as cleaning
-from claimloom.operators.frames import spread
 from claimloom.plans.ingest import POSTS
 from claimloom.plans.reports import publish_report
 from claimloom.plans.silver import build_silver
@@ -43,19 +42,19 @@ def name_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row's text without URLs, markdown and emoji, beside the original."""
-    return cleaning.normalise_texts(spread(Inputs(spark, data_dir)["bronze_posts"]))
+    return cleaning.normalise_texts(Inputs(spark, data_dir).spread("bronze_posts"))
 
 
 def language_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze row's language by stop words, and whether silver keeps that language."""
     inputs = Inputs(spark, data_dir)
-    return cleaning.detect_languages(spread(inputs["bronze_posts"]), inputs.lexicon, RULES)
+    return cleaning.detect_languages(inputs.spread("bronze_posts"), inputs.lexicon, RULES)
 
 
 def quality_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data-quality suite on bronze: failures per community and expectation."""
     inputs = Inputs(spark, data_dir)
-    report = cleaning.check_expectations(spread(inputs["bronze_posts"]), inputs.lexicon, RULES)
+    report = cleaning.check_expectations(inputs.spread("bronze_posts"), inputs.lexicon, RULES)
     return publish_report("quality_expectations", report, Store.temporary(spark, "reports"))
 
 

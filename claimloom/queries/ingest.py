@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators import bronze as raw
-from claimloom.operators.frames import spread
 from claimloom.operators.parsing import field_profile, parse_messages
 from claimloom.plans import ingest
 from claimloom.queries.inputs import Inputs
@@ -32,7 +31,7 @@ def dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dump_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that the dumps really hold, and which of them bronze keeps."""
-    return field_profile(spread(Inputs(spark, data_dir)["dump_lines"]))
+    return field_profile(Inputs(spark, data_dir).spread("dump_lines"))
 
 
 def poll_to_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.functions.offline_models import load_word_weight_model
 from claimloom.operators import students
-from claimloom.operators.frames import spread
 from claimloom.operators.inference import score_in_batches
 from claimloom.plans.training import train_student
 from claimloom.queries.inputs import Inputs
@@ -15,7 +14,7 @@ from claimloom.sources.store import Store
 
 def language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a language identifier from the labelled documents and label every document."""
-    documents = spread(Inputs(spark, data_dir)["documents"])
+    documents = Inputs(spark, data_dir).spread("documents")
     return train_student(students.LANGUAGE, documents, Store.temporary(spark, "language-model"))
 
 
@@ -27,13 +26,13 @@ def student_relation_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a sentiment scorer from the outside model's scores and score every claim."""
-    claims = spread(Inputs(spark, data_dir)["claims"])
+    claims = Inputs(spark, data_dir).spread("claims")
     return train_student(students.SENTIMENT, claims, Store.temporary(spark, "sentiment-model"))
 
 
 def stance_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a stance classifier from the outside model's labels and label every claim."""
-    claims = spread(Inputs(spark, data_dir)["claims"])
+    claims = Inputs(spark, data_dir).spread("claims")
     return train_student(students.STANCE, claims, Store.temporary(spark, "stance-model"))
 
 

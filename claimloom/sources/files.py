@@ -29,6 +29,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._root)]
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._files.getContentSummary(self._new_path(self._root, name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._new_path(self._root, name))

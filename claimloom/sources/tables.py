@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimloom.sources.files import Folder
 
 _SUFFIX = ".parquet"
+_SMALL_TABLE_BYTES = 512 << 20
 
 
 class Tables(Mapping[str, DataFrame]):
@@ -31,6 +32,12 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
+    def spread(self, name: str) -> DataFrame:
+        """A table for costly work on each row, on all cores even if it is a single row group."""
+        scan, cores = self[name], self.spark.sparkContext.defaultParallelism
+        is_small = self._folder.size_of(name + _SUFFIX) <= _SMALL_TABLE_BYTES
+        return scan.repartition(cores) if is_small else scan
+
 
 def of_communities(rows: DataFrame, communities: Sequence[str] | None) -> DataFrame:
     """The rows of the given communities; all rows for ``None``."""

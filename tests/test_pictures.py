@@ -1,21 +1,23 @@
 """Downloading, hashing and embedding pictures. The hosts and their answers are made up."""
 
 import io
+import struct
 import uuid
 from urllib.error import HTTPError
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.offline_models import load_contrast_model
-from claimloom.functions.pictures import THUMBNAIL_HEADER
+from claimloom.functions.pictures import THUMBNAIL_HEADER, thumbnail_pixels
 from claimloom.functions.retries import Backoff
 from claimloom.operators.downloads import Downloader
 from claimloom.operators.embeddings import embed_pictures
 from claimloom.plans import pictures
 from claimloom.sources import web
-from claimloom.sources.picture_files import read_picture_files
+from claimloom.sources.picture_files import decode_picture_files, read_picture_files
 from tests.support.rows import frame, mapping, table, thumbnail, tuples
 
 
@@ -43,6 +45,25 @@ def test_pictures_in_a_folder_are_hashed_and_broken_files_set_aside(spark, store
     assert tuples(unusable, name, "reason") == [("page", "undecodable")]
 
 
+def test_an_enlarged_colour_picture_shrinks_back_to_its_thumbnail(spark, tmp_path):
+    def bitmap(grey: np.ndarray) -> bytes:
+        height, width = grey.shape
+        rows = grey[::-1].repeat(3, axis=1).tobytes()
+        header = struct.pack("<2sI4xIIiiHH24x", b"BM", 54 + len(rows), 54, 40, width, height, 1, 24)
+        return header + rows
+
+    (pixels,) = thumbnail_pixels([thumbnail(1)])
+    (tmp_path / "large").write_bytes(bitmap(pixels.repeat(3, axis=0).repeat(5, axis=1)))
+    (tmp_path / "tiny").write_bytes(bitmap(np.full((1, 4), 9, np.uint8)))
+    (tmp_path / "page").write_bytes(b"<html>")
+    fetches = decode_picture_files(spark, str(tmp_path), "baking")
+    assert tuples(fetches, F.substring_index("url", "/", -1), "image_bytes") == [
+        ("large", thumbnail(1)),
+        ("page", None),
+        ("tiny", THUMBNAIL_HEADER + bytes([9]) * 1_024),
+    ]
+
+
 def test_downloads_retry_passing_failures_and_fetch_nothing_twice(store):
     picture, asked = thumbnail(1), []
 
