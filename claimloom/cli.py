@@ -2,11 +2,14 @@
 
 import argparse
 import json
+import logging
 import os
+from collections import ChainMap
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom import __version__
 from claimloom.operators.lexicon import Lexicon
@@ -17,7 +20,7 @@ from claimloom.plans import ingest
 from claimloom.plans.end_to_end import GraphRun, RunFolder, RunInputs
 from claimloom.plans.export import export_graph
 from claimloom.plans.gold import ENRICHED_POSTS, enrich_posts
-from claimloom.plans.pictures import download_pictures
+from claimloom.plans.pictures import FETCHES, download_pictures
 from claimloom.plans.questions import answer_questions
 from claimloom.plans.silver import build_silver
 from claimloom.queries.index import all_queries
@@ -27,6 +30,7 @@ from claimloom.sources.store import Store, Version
 from claimloom.sources.tables import Tables
 from claimloom.sources.web import connect_chat_endpoint
 from claimloom.streaming.bronze import append_messages, route_messages
+from claimloom.streaming.silver import maintain_silver
 
 # The salt comes from the environment, because arguments show up in process lists and logs.
 SALT_VARIABLE = "CLAIMLOOM_SALT"
@@ -74,6 +78,16 @@ def consume(spark: SparkSession, args: Arguments) -> Outcome:
     return bronze.version()
 
 
+def follow(spark: SparkSession, args: Arguments) -> Outcome:
+    """Append the message log to bronze and keep silver current; use it in place of consume."""
+    rules, lexicon = _cleaning_rules(args), Lexicon(spark.read.parquet(args.lexicon))
+    bronze, silver = Store(spark, args.bronze), Store(spark, args.silver)
+    messages, checkpoint = open_log(spark, args.log).stream(), args.checkpoint or bronze.checkpoint
+    stream = maintain_silver(messages, bronze, silver, lexicon, rules, checkpoint, args.every)
+    stream.awaitTermination()
+    return silver.version()
+
+
 def clean(spark: SparkSession, args: Arguments) -> Outcome:
     """Rebuild silver from bronze."""
     rules, lexicon = _cleaning_rules(args), Lexicon(spark.read.parquet(args.lexicon))
@@ -89,8 +103,12 @@ def download(spark: SparkSession, args: Arguments) -> Outcome:
 
 def run(spark: SparkSession, args: Arguments) -> Outcome:
     """Go from raw posts to the loaded graph; run it again to resume after a stop."""
+    tables = ChainMap({}, Tables(spark, args.tables))
+    if args.pictures:
+        no_vector = F.lit(None).cast("array<float>").alias("clip_embedding")
+        tables["image_fetches"] = Store(spark, args.pictures).read(FETCHES).select("*", no_vector)
     log = open_log(spark, args.log) if args.log else None
-    inputs = RunInputs(Tables(spark, args.tables), args.dumps, log, _language_model(args))
+    inputs = RunInputs(tables, args.dumps, log, _language_model(args))
     rules = _cleaning_rules(args)
     return GraphRun(inputs, args.output, rules, args.community, args.alias_recall).run()
 
@@ -147,17 +165,20 @@ def _parser() -> argparse.ArgumentParser:
 
     command(publish, listings="the polled objects", log=_LOG_HELP)
 
+    layers = {"bronze": "the bronze store", "lexicon": "word lists", "silver": "the silver store"}
     job = command(consume, log=_LOG_HELP, bronze="the bronze store")
-    job.add_argument("--every", help="keep running, as in '10 minutes' (default: drain and stop)")
-    job.add_argument("--checkpoint", help="where progress is saved (default: inside the store)")
     job.add_argument("--dead-letters", action="store_true", help="set invalid messages aside")
+    for stream in (job, command(follow, log=_LOG_HELP, **layers)):
+        stream.add_argument("--every", help="keep running, as in '10 minutes' (default: drain)")
+        stream.add_argument("--checkpoint", help="where progress is saved (default: in bronze)")
 
-    command(clean, bronze="the bronze store", lexicon="the word lists", silver="the silver store")
+    command(clean, **layers)
     command(download, silver="the silver store", pictures="the store for the fetch log")
 
     job = command(run, tables=_TABLES_HELP, output="the folder for all layers")
     job.add_argument("--dumps", help="a file, folder or glob")
     job.add_argument("--log", help=_LOG_HELP)
+    job.add_argument("--pictures", help="the store that download filled")
     job.add_argument("--community", action="append", help="repeat for several (default: all)")
     job.add_argument("--model", help="extract triples with this language model, or 'offline'")
     job.add_argument("--model-url", help="the model's chat-completions endpoint")
@@ -178,6 +199,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name, and print what it did."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("claimloom").setLevel(logging.INFO)
     outcome = args.job(build_session(f"claimloom {args.job.__name__}"), args)
     if isinstance(outcome, Version):
         counts = {"rows_written": outcome.written, "rows_stored": outcome.table_rows()}

@@ -1,5 +1,6 @@
 """Recognising picture links and hashing downloaded thumbnails."""
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,13 @@ class PictureHosts:
     gallery: tuple[str, ...] = ("forum.example",)
 
 
+def names_a_host(text: Column, hosts: PictureHosts) -> Column:
+    """A cheap test that every text with a picture link passes."""
+    names = "|".join(map(re.escape, [*hosts.native, *hosts.hosted]))
+    galleries = "|".join(map(re.escape, hosts.gallery))
+    return text.contains("://") & text.rlike(f"(?iu)://(?:{names}|(?:{galleries})/gallery/)")
+
+
 def urls_in(text: Column) -> Column:
     """Every URL in the text, as written, without the punctuation that follows it."""
     return F.regexp_extract_all(text, F.lit(_URL), 0)

@@ -28,11 +28,16 @@ _URLS_PER_FLUSH = 128
 
 @dataclass(frozen=True)
 class Downloader:
-    """``fetch(url, timeout)`` returns the status and the body, or raises ``OSError``."""
+    """``fetch(url, timeout)`` returns the status and the body, or raises ``OSError``.
+
+    The hosts see at most ``tasks * connections_per_task`` requests at a time, however large the
+    cluster is.
+    """
 
     fetch: Callable[[str, float], tuple[int, bytes | None]] = fetch_url
     timeout_seconds: float = 10.0
     backoff: Backoff = Backoff()
+    tasks: int = 8
     connections_per_task: int = 16
 
     def attempts_at(self, url: str) -> list[dict]:
@@ -64,7 +69,5 @@ def download(urls: DataFrame, downloader: Downloader = Downloader()) -> DataFram
                     attempts = chain.from_iterable(pool.map(downloader.attempts_at, group))
                     yield pa.RecordBatch.from_pylist(list(attempts), _ATTEMPT)
 
-    # URLs are tiny and downloads slow, so the number of tasks cannot be left to the data size.
-    tasks = urls.sparkSession.sparkContext.defaultParallelism
-    shared_out = urls.select("url").repartition(tasks, "url")
+    shared_out = urls.select("url").repartition(downloader.tasks, "url")
     return shared_out.mapInArrow(fetch_all, from_arrow_schema(_ATTEMPT))

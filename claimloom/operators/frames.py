@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from claimloom.functions.basics import all_of
 from claimloom.schemas import check_columns
-from claimloom.sources.scratch import materialise
+from claimloom.sources.scratch import materialise, materialise_measured
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -48,6 +48,14 @@ def join_summary(
     return rows.join(materialise(summary, "summary"), list(on), how)
 
 
+def in_shares(rows: DataFrame, keys: Sequence[str], n_shares: int) -> list[DataFrame]:
+    """The rows dealt by a hash of ``keys`` into so many frames, and into at least one."""
+    if n_shares <= 1:
+        return [rows]
+    share = F.pmod(F.xxhash64(*keys), F.lit(n_shares))
+    return [rows.where(share == number) for number in range(n_shares)]
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -75,8 +83,8 @@ def rows_with_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     The batch's range of each key column is pushed to the scan. Stored tables are sorted by key
     and post ids rise with time, so a batch of recent posts skips most row groups.
     """
-    wanted = batch.select(*keys)
-    bounds = wanted.agg(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys]).first()
+    ranges = F.struct(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys])
+    wanted, bounds = materialise_measured(batch.select(*keys).distinct(), "batch-keys", ranges)
     in_range = all_of(F.col(key).between(*bounds[key]) for key in keys)
     return table.where(in_range).join(wanted, list(keys), "left_semi").select(table.columns)
 

@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.basics import first_rule, or_empty, reaches, sorted_set
+from claimloom.functions.basics import any_of, first_rule, or_empty, reaches, sorted_set
 from claimloom.functions.pictures import (
     PictureHosts,
     hash_text,
     host_class,
     is_thumbnail,
+    names_a_host,
     perceptual_hash,
     urls_in,
 )
@@ -47,9 +48,11 @@ class RetrySchedule:
 
 def picture_links(silver: DataFrame, hosts: PictureHosts = PictureHosts()) -> DataFrame:
     """One row per post and distinct picture or gallery URL in its link or text."""
-    urls = F.array_union(or_empty(urls_in(F.col("url"))), or_empty(urls_in(F.col("body_raw"))))
+    texts = [F.col("url"), F.col("body_raw")]
+    urls = F.array_union(*[or_empty(urls_in(text)) for text in texts])
     return (
-        silver.select("subreddit", F.col("id").alias("post_id"), F.explode(urls).alias("url"))
+        silver.where(any_of(names_a_host(text, hosts) for text in texts))
+        .select("subreddit", F.col("id").alias("post_id"), F.explode(urls).alias("url"))
         .withColumn("host_class", host_class(F.col("url"), hosts))
         .where(F.isnotnull("host_class"))
     )
@@ -217,7 +220,8 @@ def match_entities(
         .groupBy("subreddit", "url")
         .agg(F.min("fetch_id").alias("fetch_id"))
     )
-    pictures = picture_points(fetches.join(first_per_url, "fetch_id", "left_semi"))
+    first_ids = materialise(first_per_url.select("fetch_id"), "first-fetches")
+    pictures = picture_points(fetches.join(first_ids, "fetch_id"))
     matches = _best_pictures(entity_points(entities, "clip_embedding"), pictures, k, threshold)
     matches = matches.withColumnsRenamed({"left_id": "entity_id", "right_id": "fetch_id"})
     return matches.join(fetches.select("fetch_id", "url"), "fetch_id").select(

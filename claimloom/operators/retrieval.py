@@ -98,7 +98,7 @@ def assemble_context(
         claims.sparkSession, described_edges, lambda: materialise(hits, "hits")
     )
     of_hit_posts = claims.withColumnRenamed("source_post_id", "post_id").join(
-        stored_hits, _POST, "left_semi"
+        stored_hits.select(_POST).distinct(), _POST, "left_semi"
     )
     seeds = of_hit_posts.select(*_POST, ends().alias("entity_id")).distinct()
     rank_at_first_hop = F.min(F.when(F.col("hop") == 1, F.col("post_rank")))

@@ -88,9 +88,9 @@ def hash_into_buckets(usable: DataFrame, dimensions: int, bits: int, n_tables: i
         planes = np.random.default_rng(_HYPERPLANE_SEED).normal(size=(dimensions, n_tables * bits))
         sides = (unit_rows(vectors) @ planes > 0).reshape(-1, bits)
         buckets = pa.array(sides @ (1 << np.arange(bits)))
-        return pa.FixedSizeListArray.from_arrays(buckets, n_tables).cast(pa.list_(pa.int64()))
+        return pa.FixedSizeListArray.from_arrays(buckets, n_tables).cast(pa.list_(pa.int32()))
 
-    buckets = F.arrow_udf(hash_vectors, "array<bigint>")("vector")
+    buckets = F.arrow_udf(hash_vectors, "array<int>")("vector")
     hashed = usable.withColumns({"buckets": buckets, "vector": packed("vector")})
     placed = F.posexplode("buckets").alias(*BUCKET_KEY)
     return materialise(hashed, "hashed-vectors").select("*", placed)

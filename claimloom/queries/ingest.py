@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from claimloom.operators import bronze as raw
 from claimloom.operators.parsing import field_profile, parse_messages
 from claimloom.plans import ingest
+from claimloom.plans.reports import publish_report
 from claimloom.queries.inputs import Inputs
 from claimloom.schemas import BRONZE
 from claimloom.sources.message_log import FolderLog
@@ -37,7 +38,8 @@ def dump_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the polled API objects as keyed JSON messages, and read them back decoded."""
     log = FolderLog(spark, scratch_path(spark, "log"))
-    ingest.publish_listings(Inputs(spark, data_dir)["api_listings"], log)
+    published = ingest.publish_listings(Inputs(spark, data_dir)["api_listings"], log)
+    publish_report("published_messages", published, Store.temporary(spark, "reports"))
     return parse_messages(log.read()).select(F.col("msg_key").cast("string"), *BRONZE.names)
 
 

@@ -7,7 +7,6 @@ from claimloom.queries.shared_sql import (
     cosine,
     count_where,
     share,
-    sorted_set,
     usable,
 )
 

@@ -9,6 +9,7 @@ leaves the previous version current. Nothing is ever overwritten or deleted.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -26,6 +27,8 @@ from claimloom.sources.files import Folder
 from claimloom.sources.parts import Part, read_parts, write_part
 from claimloom.sources.scratch import concurrently, scratch_path
 
+_log = logging.getLogger(__name__)
+
 _SEQUENCE = "_sequence"
 _DELETED = "_deleted"
 # Upserts are folded into a table once there are this many and they hold more rows than it does,
@@ -207,6 +210,7 @@ class Store:
                 tables=tables,
             )
             if self._manifests.create_text(f"{version.number}.json", json.dumps(asdict(version))):
+                _log.info("%s: version %d wrote %s", self.root, version.number, version.written)
                 return version
             current = self.version()
             if number is not None or current.progress.get(writer, -1) >= step:

@@ -1,5 +1,9 @@
 """Streams that move the message log into bronze."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +47,13 @@ def route_messages(
     return run_stream(parse_messages(messages), bronze, writes_for, checkpoint, every)
 
 
+def _last_of_each_post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        numbered = pa.table(batch.select(POST_KEY)).append_column("row", [np.arange(len(batch))])
+        last_rows = numbered.group_by(POST_KEY, use_threads=False).aggregate([("row", "max")])
+        yield batch.take(last_rows["row_max"].to_numpy())
+
+
 def append_fresh_messages(
     messages: DataFrame,
     store: Store,
@@ -55,10 +66,12 @@ def append_fresh_messages(
     The clock is arrival in the log, so an old post is never dropped for its age. The log's
     partitions must be read within ``memory`` of each other; a message further behind is late.
     """
+    keyed = parse_messages(messages).where(all_present(*POST_KEY))
+    keyed = keyed.select(*LOG_POSITION, *BRONZE.names)
+    # Spark's stateful deduplication does nothing before its shuffle, so a post that floods the log
+    # would flood one task. Thinning each batch of rows first prevents that.
     fresh = (
-        parse_messages(messages)
-        .where(all_present(*POST_KEY))
-        .select(*LOG_POSITION, *BRONZE.names)
+        keyed.mapInArrow(_last_of_each_post, keyed.schema)
         .withWatermark("log_ts", memory)
         .dropDuplicatesWithinWatermark(POST_KEY)
     )

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from claimloom.operators.claims import stance_counts
 from claimloom.operators.frames import count_by, union_all
 from claimloom.schemas import TRIPLE_KEY
+from claimloom.sources.scratch import materialise
 from claimloom.sources.store import Append, Store, Upsert, Write
 from claimloom.streaming.batches import Batch, run_stream
 
@@ -35,9 +36,11 @@ def _total_writes(store: Store, batch: Batch) -> dict[str, Write]:
     attributed = claims.where(F.isnotnull("asserter_hash"))
     asserters = attributed.select(*TRIPLE_KEY, "asserter_hash").distinct()
     if store.has(TOTALS):
-        known = store.read(ASSERTERS).join(claims, asserters.columns, "left_semi")
-        asserters = asserters.join(known, asserters.columns, "left_anti")
-        parts.append(store.read(TOTALS).join(claims, TRIPLE_KEY, "left_semi"))
+        # The semi-join comes first, so that a small batch never makes the stored table shuffle.
+        known = store.read(ASSERTERS).join(asserters, asserters.columns, "left_semi")
+        asserters = materialise(asserters.join(known, asserters.columns, "left_anti"), "asserters")
+        touched = claims.select(TRIPLE_KEY).distinct()
+        parts.append(store.read(TOTALS).join(touched, TRIPLE_KEY, "left_semi"))
     parts.append(count_by(asserters, TRIPLE_KEY, "n_asserters"))
     posts = F.sort_array(F.array_distinct(F.flatten(F.collect_list("source_post_ids"))))
     totals = (

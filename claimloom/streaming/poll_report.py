@@ -51,7 +51,7 @@ def _report_writes(store: Store, batch: Batch) -> dict[str, Write]:
         _first_window_moves(seen, known),
     ]
     if started:
-        touched = messages.select(_WINDOW).union(known.select(_WINDOW))
+        touched = messages.select(_WINDOW).union(known.select(_WINDOW)).distinct()
         changes.append(store.read(REPORT).join(touched, _WINDOW, "left_semi"))
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
     last_arrival = F.max("last_arrival").alias("last_arrival")
