@@ -1,18 +1,24 @@
-"""One local Spark session for all tests, and the folder with the sample data."""
+"""One local Spark session for all tests, the sample data, and the results of the queries."""
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from claimloom.operators.lexicon import Lexicon
+from claimloom.queries.index import all_queries
 from claimloom.session import build_session
 from claimloom.sources.store import Store
+from tests.support.awkward import write_awkward_tables
 from tests.support.rows import WORD_LISTS, table
 
+_QUERIES_AT_ONCE = 3
+
 # Each example is a Spark job, so the property tests draw few examples of many rows each.
 settings.register_profile(
     "spark",
@@ -24,6 +30,11 @@ settings.register_profile(
 settings.load_profile("spark")
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Put the tests of query results last, so that those are ready when their turn comes."""
+    items.sort(key=lambda item: "query" in item.fixturenames)
+
+
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> Iterator[SparkSession]:
     local = {
@@ -46,6 +57,31 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_data(sample_data: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(sample_data / "sf0.001", folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def results(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[str, Future]]:
+    """The rows that each selected test's ``query`` gives on the awkward data.
+
+    On so few rows a job is mostly planning and leaves cores idle, so these run beside other tests.
+    """
+    items = [item for item in request.session.items if "query" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["query"] for item in items)
+    data_dir = request.getfixturevalue("awkward_data") if names else None
+
+    def compute(name: str) -> pa.Table:
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(_QUERIES_AT_ONCE)
+    yield {name: pool.submit(compute, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def lexicon(spark: SparkSession) -> Lexicon:
     return Lexicon(table("lexicon", WORD_LISTS))

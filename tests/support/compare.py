@@ -11,13 +11,15 @@ import pyarrow as pa
 TOLERANCE = 1e-9
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run a statement in an in-process DuckDB that sees each Parquet table as a view."""
+def run_sql(sql: str, data_dir: str, **results: pa.Table) -> pa.Table:
+    """Run a statement in an in-process DuckDB that sees the Parquet tables and ``results``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
+        for name, rows in results.items():
+            connection.register(name, rows)
         return connection.sql(sql).to_arrow_table()
 
 

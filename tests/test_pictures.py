@@ -77,7 +77,8 @@ def test_downloads_retry_passing_failures_and_fetch_nothing_twice(store):
 
     links = _links(("a", "fine"), ("b", "fine"), ("a", "busy"), ("a", "gone"), ("a", "silent"))
     no_pause = Backoff(first_pause_seconds=0)
-    pictures.download_pictures(links, store, Downloader(host, backoff=no_pause))
+    pictures.download_pictures(links, store, Downloader(host, backoff=no_pause), urls_per_commit=2)
+    assert store.version_numbers() == [1, 2]
     assert tuples(store.read(pictures.FETCHES), "url", "http_status", "image_bytes") == [
         ("busy", 200, picture),
         ("busy", 429, None),

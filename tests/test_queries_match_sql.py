@@ -3,17 +3,12 @@
 import importlib
 import importlib.util
 from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from claimloom.queries.index import all_queries
-from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_same_rows, run_sql
 
-# On so few rows a query is mostly planning, which leaves room for several at once.
-_AT_ONCE = 6
-
 
 def _statements() -> Iterator[tuple[str, str]]:
     for name, query in all_queries().items():
@@ -26,24 +21,6 @@ def _statements() -> Iterator[tuple[str, str]]:
 STATEMENTS = dict(_statements())
 
 
-@pytest.fixture(scope="module")
-def data_dir(sample_data, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(sample_data / "sf0.001", folder)
-    return str(folder)
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
-    """The rows of each selected query, computed ahead of the test that looks at them."""
-    selected = [item for item in request.session.items if item.module is request.module]
-    names = [item.callspec.params["name"] for item in selected]
-    pool = ThreadPoolExecutor(_AT_ONCE)
-    yield {n: pool.submit(lambda n: all_queries()[n](spark, data_dir).toArrow(), n) for n in names}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(name, results, data_dir):
-    expected = run_sql(STATEMENTS[name], data_dir)
-    assert_same_rows(results[name].result(), expected)
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_sql(query, results, awkward_data):
+    assert_same_rows(results[query].result(), run_sql(STATEMENTS[query], awkward_data))
