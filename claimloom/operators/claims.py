@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.functions.basics import first_rule, sorted_set
-from claimloom.operators.frames import count_by, join_summary
+from claimloom.operators.frames import count_by, join_summary, look_up
 from claimloom.operators.ranking import percentiles, top_k
 from claimloom.schemas import BY_COMMUNITY, TRIPLE_KEY
 
@@ -137,7 +137,7 @@ def with_entity_names(triples: DataFrame, entities: DataFrame) -> DataFrame:
     names = entities.select("entity_id", "entity_name")
     for end in ("head", "tail"):
         key = f"{end}_entity_id"
-        triples = triples.join(names.toDF(key, f"{end}_name"), key, "left")
+        triples = look_up(triples, names.toDF(key, f"{end}_name"), key)
     return triples
 
 

@@ -27,13 +27,16 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
 def look_up(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows whose keys may be hot to a computed table with one row, or a few, per key.
+    """Join rows whose keys may be hot to a table with one row, or a few, per key.
 
-    Adaptive execution broadcasts ``table`` if its measured size is small, and otherwise splits
-    the hot partitions of ``rows``. It can do neither while an aggregate sits between the table's
-    last shuffle and the join, which is what the rebalance prevents.
+    Adaptive execution broadcasts ``table`` if its measured size is small, and otherwise splits the
+    hot partitions of ``rows``. It does neither if an aggregate before or after the join shares the
+    join's partitioning. Joining on a hash of the keys as well makes sure that none does.
     """
-    return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = [on] if isinstance(on, str) else list(on)
+    key_hash = F.xxhash64(F.concat_ws("|", *keys))
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def join_summary(
@@ -45,7 +48,7 @@ def join_summary(
     it has also shuffled the other side. So the summary is written first. It is broadcast if the
     size of its files allows; otherwise this is an ordinary join whose hot partitions are split.
     """
-    return rows.join(materialise(summary, "summary"), list(on), how)
+    return look_up(rows, materialise(summary, "summary"), on, how)
 
 
 def in_shares(rows: DataFrame, keys: Sequence[str], n_shares: int) -> list[DataFrame]:
@@ -86,7 +89,7 @@ def rows_with_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     ranges = F.struct(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys])
     wanted, bounds = materialise_measured(batch.select(*keys).distinct(), "batch-keys", ranges)
     in_range = all_of(F.col(key).between(*bounds[key]) for key in keys)
-    return table.where(in_range).join(wanted, list(keys), "left_semi").select(table.columns)
+    return look_up(table.where(in_range), wanted, keys, "left_semi").select(table.columns)
 
 
 def align(rows: DataFrame, schema: StructType) -> DataFrame:

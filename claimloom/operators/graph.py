@@ -54,7 +54,7 @@ def with_canonical_ends(claims: DataFrame, canonical: DataFrame, how: str = "inn
     rows = claims
     for end in ("head", "tail"):
         on = ["subreddit", f"{end}_entity_id"]
-        rows = rows.join(ids.toDF(*on, f"{end}_canonical_id"), on, how)
+        rows = look_up(rows, ids.toDF(*on, f"{end}_canonical_id"), on, how)
     return rows.select(*claims.columns, "head_canonical_id", "tail_canonical_id")
 
 
@@ -86,7 +86,7 @@ def build_mention_edges(
     )
     ids = canonical.select("subreddit", "entity_id", "canonical_id")
     edges = (
-        claimed.join(ids, ["subreddit", "entity_id"])
+        look_up(claimed, ids, ["subreddit", "entity_id"], "inner")
         .groupBy("canonical_id", "post_id", "subreddit")
         .agg(
             F.count_distinct(claim_key).alias("n_claims"),
@@ -126,7 +126,7 @@ def claim_problems(
     }
     homes = entities.select("entity_id", "subreddit")
     for end in ("head", "tail"):
-        rows = rows.join(homes.toDF(f"{end}_entity_id", f"{end}_home"), f"{end}_entity_id", "left")
+        rows = look_up(rows, homes.toDF(f"{end}_entity_id", f"{end}_home"), f"{end}_entity_id")
         rules[f"missing_{end}"] = F.isnull(f"{end}_home")
         rules[f"foreign_{end}"] = F.col(f"{end}_home") != F.col("subreddit")
     return rows.select(
@@ -171,7 +171,7 @@ def expand_hops(seeds: DataFrame, claims: DataFrame, max_hops: int = 2) -> DataF
             break
         frontier = rings[-1].select("subreddit", "seed_id", F.col("entity_id").alias("via_id"))
         reached = (
-            links.join(frontier, ["subreddit", "via_id"])
+            look_up(links, frontier, ["subreddit", "via_id"], "inner")
             .groupBy(place)
             .agg(F.lit(distance).alias("distance"), F.min("via_id").alias("via_id"))
         )

@@ -97,13 +97,12 @@ def assemble_context(
     edges, stored_hits = concurrently(
         claims.sparkSession, described_edges, lambda: materialise(hits, "hits")
     )
-    of_hit_posts = claims.withColumnRenamed("source_post_id", "post_id").join(
-        stored_hits.select(_POST).distinct(), _POST, "left_semi"
-    )
+    claimed = claims.withColumnRenamed("source_post_id", "post_id")
+    of_hit_posts = look_up(claimed, stored_hits.select(_POST).distinct(), _POST, "left_semi")
     seeds = of_hit_posts.select(*_POST, ends().alias("entity_id")).distinct()
     rank_at_first_hop = F.min(F.when(F.col("hop") == 1, F.col("post_rank")))
     reached = (
-        stored_hits.join(_edges_around_posts(seeds, edges, size), _POST)
+        look_up(stored_hits, _edges_around_posts(seeds, edges, size), _POST, "inner")
         .groupBy(*QUESTION_KEY, *_EDGE)
         .agg(
             F.min("hop").alias("hop"),
@@ -113,6 +112,6 @@ def assemble_context(
     order = ["hop", "post_rank", F.desc("n_claims"), *TRIPLE_KEY[1:]]
     ranked = top_k(reached, QUESTION_KEY, order, size, "context_rank")
     details = edges.drop("n_claims")
-    return ranked.join(details, TRIPLE_KEY).select(
+    return look_up(ranked, details, TRIPLE_KEY, "inner").select(
         *QUESTION_KEY, "context_rank", "hop", "post_rank", *details.columns[1:]
     )

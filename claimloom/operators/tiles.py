@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimloom.functions.basics import any_of
-from claimloom.operators.frames import combine_counts, count_by, union_all
+from claimloom.operators.frames import combine_counts, count_by, look_up, union_all
 from claimloom.sources.scratch import materialise_counted
 
 MAX_BLOCK_ROWS = 16_384
@@ -106,7 +106,7 @@ class _Layout:
     def with_block_counts(self, rows: DataFrame) -> DataFrame:
         if not self.n_split_groups:
             return rows.withColumns(dict.fromkeys(self._blocks, F.lit(1)))
-        return rows.join(self._split, self._scope, "left").fillna(1, self._blocks)
+        return look_up(rows, self._split, self._scope).fillna(1, self._blocks)
 
     def run(self, tiled: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

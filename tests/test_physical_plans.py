@@ -62,9 +62,11 @@ def test_joining_a_summary_does_not_shuffle_the_large_side(inputs, plan_of):
 def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     rows = session.range(90_000).withColumn("key", F.expr("if(id % 3 > 0, -1, id)"))
     joined = look_up(rows, count_by(rows, ["key"], "n"), "key")
-    assert joined.toArrow().num_rows == 90_000
-    assert "skew=true" in plan_of(joined)
+    regrouped = joined.groupBy("key").agg(F.sum("id"), F.max("n"))
+    assert regrouped.toArrow().num_rows == 30_001
+    assert "skew=true" in plan_of(regrouped)
