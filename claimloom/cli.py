@@ -17,7 +17,7 @@ from claimloom.operators.pictures import picture_links
 from claimloom.operators.prompts import OFFLINE_MODEL, LanguageModel
 from claimloom.operators.silver import CleaningRules
 from claimloom.plans import ingest
-from claimloom.plans.end_to_end import GraphRun, RunFolder, RunInputs
+from claimloom.plans.end_to_end import GraphRun, RunFolder, RunInputs, ScaleOptions
 from claimloom.plans.export import export_graph
 from claimloom.plans.gold import ENRICHED_POSTS, enrich_posts
 from claimloom.plans.pictures import FETCHES, download_pictures
@@ -109,8 +109,8 @@ def run(spark: SparkSession, args: Arguments) -> Outcome:
         tables["image_fetches"] = Store(spark, args.pictures).read(FETCHES).select("*", no_vector)
     log = open_log(spark, args.log) if args.log else None
     inputs = RunInputs(tables, args.dumps, log, _language_model(args))
-    rules = _cleaning_rules(args)
-    return GraphRun(inputs, args.output, rules, args.community, args.alias_recall).run()
+    scale = ScaleOptions(args.alias_recall, post_lists=not args.no_post_lists)
+    return GraphRun(inputs, args.output, _cleaning_rules(args), args.community, scale).run()
 
 
 def ask(spark: SparkSession, args: Arguments) -> Outcome:
@@ -183,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--model", help="extract triples with this language model, or 'offline'")
     job.add_argument("--model-url", help="the model's chat-completions endpoint")
     job.add_argument("--alias-recall", type=float, default=1.0, help="below 1, search by hashing")
+    job.add_argument("--no-post-lists", action="store_true", help="store no arrays of post ids")
 
     command(ask, run="a run's output folder", community="where to look", question="in plain words")
     command(export, run="a run's output folder", output="a new folder")

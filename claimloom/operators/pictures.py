@@ -167,21 +167,22 @@ def repost_savings(fetches: DataFrame, max_bits: int = REPOST_BITS) -> DataFrame
     )
 
 
-def index_pictures(links: DataFrame, fetches: DataFrame, max_bits: int = REPOST_BITS) -> DataFrame:
-    """One row per distinct picture of a community, with its posts, bytes and embedding.
+def picture_posts(links: DataFrame, fetches: DataFrame, max_bits: int = REPOST_BITS) -> DataFrame:
+    """The fetch taken for each link, with the ``image_id`` of its reposts in the community."""
+    hashed = hash_fetches(fetches).select("fetch_id", *LINK_KEY, "fetched_at", "bits")
+    taken = latest_per_link(hashed).join(links, LINK_KEY, "left_semi").drop("url", "fetched_at")
+    return group_reposts(taken, BY_COMMUNITY, max_bits).withColumnRenamed("group_id", "image_id")
+
+
+def index_pictures(posted: DataFrame, fetches: DataFrame) -> DataFrame:
+    """One row per picture in :func:`picture_posts`, with its posts, bytes and embedding.
 
     Grouping shuffles only ids and hashes; the wide columns are read for the survivors alone.
     """
-    hashed = hash_fetches(fetches).select("fetch_id", *LINK_KEY, "fetched_at", "bits")
-    taken = latest_per_link(hashed).join(links, LINK_KEY, "left_semi")
-    groups = (
-        group_reposts(taken.drop("url", "fetched_at"), BY_COMMUNITY, max_bits)
-        .groupBy(F.col("group_id").alias("image_id"))
-        .agg(
-            hash_text(F.min_by("bits", "fetch_id")).alias("phash"),
-            F.count("*").alias("n_copies"),
-            sorted_set("post_id").alias("post_ids"),
-        )
+    groups = posted.groupBy("image_id").agg(
+        hash_text(F.min_by("bits", "fetch_id")).alias("phash"),
+        F.count("*").alias("n_copies"),
+        sorted_set("post_id").alias("post_ids"),
     )
     return groups.join(fetches.withColumnRenamed("fetch_id", "image_id"), "image_id").select(
         "image_id",

@@ -2,7 +2,10 @@
 
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 
 # Local and object file systems let a rename replace its target, so within one application the
@@ -56,9 +59,22 @@ class Folder:
             self._files.delete(draft, False)
         return created
 
-    def make_temporary_child(self, prefix: str) -> str:
-        """Create a new, uniquely named subfolder that is removed when the application ends."""
+    def _make_child(self, prefix: str) -> JavaObject:
         child = self._new_path(self._root, f"{prefix}-{uuid.uuid4().hex}")
         self._files.mkdirs(child)
+        return child
+
+    def child_until_exit(self, prefix: str) -> str:
+        """Create a new, uniquely named subfolder that is removed when the application ends."""
+        child = self._make_child(prefix)
         self._files.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Create a new, uniquely named subfolder that is removed when the block ends."""
+        child = self._make_child(prefix)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)

@@ -7,8 +7,10 @@ the true size and column pruning for everything downstream.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -20,6 +22,8 @@ from claimloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -32,13 +36,27 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(context: SparkContext, shared_folder: str) -> str:
-    return Folder(context, shared_folder).make_temporary_child("claimloom")
+    return Folder(context, shared_folder).child_until_exit("claimloom")
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made in this block when it ends. Commit the results within it."""
+    with Folder(spark.sparkContext, _current_folder(spark)).temporary_child("scope") as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused location that lasts as long as the Spark application."""
-    folder = _application_folder(spark.sparkContext, _shared_folder(spark))
-    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused location that lasts as long as its :func:`scratch_scope`, or the application."""
+    return f"{_current_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
@@ -65,5 +83,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     if len(steps) <= 1:
         return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        targets = [inheritable_thread_target(spark)(step) for step in steps]
+        futures = [pool.submit(copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -11,10 +11,12 @@ leaves the previous version current. Nothing is ever overwritten or deleted.
 import json
 import logging
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 from functools import partial
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -91,6 +93,10 @@ class Version:
     progress: dict[str, int] = field(default_factory=dict)
     tables: dict[str, _Table] = field(default_factory=dict, repr=False)
 
+    def includes(self, writer: str | None, step: int) -> bool:
+        """Whether ``writer`` had committed this step or a later one by this version."""
+        return writer in self.progress and self.progress[writer] >= step
+
     def table_rows(self) -> dict[str, int]:
         """The rows stored per table. A row that was upserted counts once per stored revision."""
         return {
@@ -113,7 +119,7 @@ class Store:
 
     @classmethod
     def temporary(cls, spark: SparkSession, label: str) -> "Store":
-        """An empty store that lasts as long as the Spark application."""
+        """An empty store in the scratch folder."""
         return cls(spark, scratch_path(spark, label))
 
     @property
@@ -121,19 +127,21 @@ class Store:
         """A place for the checkpoint of the stream that feeds this store."""
         return f"{self.root}/_checkpoint"
 
-    def version_numbers(self) -> list[int]:
-        """All committed versions, ascending."""
-        names = self._manifests.names()
-        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+    def version_numbers(self) -> range:
+        """All committed versions. They count up from 1, so a few probes find the newest."""
+
+        def is_unused(number: int) -> bool:
+            return not self._manifests.exists(f"{number}.json")
+
+        beyond = next(2**power for power in count() if is_unused(2**power))
+        return range(1, bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused))
 
     def version(self, number: int | None = None) -> Version:
-        """One version, by default the newest. A store without commits is at an empty version."""
-        if number is None:
-            numbers = self.version_numbers()
-            if not numbers:
-                return Version()
-            number = numbers[-1]
-        elif not self._manifests.exists(f"{number}.json"):
+        """One version, by default the newest. A store without commits is at an empty version 0."""
+        number = len(self.version_numbers()) if number is None else number
+        if number == 0:
+            return Version()
+        if not self._manifests.exists(f"{number}.json"):
             raise LookupError(f"{self.root} has no version {number}")
         manifest = json.loads(self._manifests.read_text(f"{number}.json"))
         tables = {name: _Table(**table) for name, table in manifest.pop("tables").items()}
@@ -145,7 +153,7 @@ class Store:
 
     def has_applied(self, writer: str, step: int = 0) -> bool:
         """Whether ``writer`` has committed this step or a later one."""
-        return self.version().progress.get(writer, -1) >= step
+        return self.version().includes(writer, step)
 
     def read(self, name: str, version: int | None = None) -> DataFrame:
         """A table as of one version, by default the newest. Later commits do not affect it."""
@@ -174,20 +182,15 @@ class Store:
         notes: Mapping[str, Any] | None = None,
         writer: str | None = None,
         step: int = 0,
-        number: int | None = None,
     ) -> Version:
         """Apply ``writes``, by table name, as one new version.
 
-        A commit is safe to repeat if it names either its ``writer`` and ``step`` (a stream and
-        its batch, say) or its version ``number``: the second time, nothing is written.
+        A commit is safe to repeat if it names its ``writer`` and ``step`` (a stream and its batch,
+        say): the second time, nothing is written.
         """
         base = self.version()
-        if writer is not None and base.progress.get(writer, -1) >= step:
+        if base.includes(writer, step):
             return replace(base, written=dict.fromkeys(writes, 0))
-        if number is not None and self._manifests.exists(f"{number}.json"):
-            return replace(self.version(number), written=dict.fromkeys(writes, 0))
-        if number is not None and base.committed_at and number < base.number:
-            raise CommitConflict(f"{self.root} is already past version {number}")
 
         jobs = [partial(self._write, name, w, base.tables.get(name)) for name, w in writes.items()]
         changes = dict(zip(writes, concurrently(self.spark, *jobs)))
@@ -202,7 +205,7 @@ class Store:
                 else:
                     raise CommitConflict(f"{name} in {self.root} changed during the write")
             version = Version(
-                number=current.number + 1 if number is None else number,
+                number=current.number + 1,
                 committed_at=datetime.now(timezone.utc).isoformat(),
                 written={name: part["rows"] for name, (_, part) in changes.items()},
                 notes=dict(notes or {}),
@@ -213,7 +216,7 @@ class Store:
                 _log.info("%s: version %d wrote %s", self.root, version.number, version.written)
                 return version
             current = self.version()
-            if number is not None or current.progress.get(writer, -1) >= step:
+            if current.includes(writer, step):
                 raise CommitConflict(f"another run made the same commit to {self.root}")
 
     def compact(self, name: str) -> Version:

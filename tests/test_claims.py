@@ -52,8 +52,10 @@ def test_summaries_stay_small_and_count_a_value_in_several_versions_once():
 def test_a_later_run_adds_a_snapshot_and_leaves_the_earlier_ones(store):
     gold.snapshot_runs(table("claims", [{}]), store)
     gold.snapshot_runs(table("claims", [{}, {}, {"gold_version": 4}]), store)
-    assert store.version_numbers() == [1, 4]
-    assert tuples(store.read(gold.AGGREGATES, 1), "n_claims") == [(1,)]
+    assert list(gold.snapshot_versions(store)) == [1, 4]
+    assert store.version().number == 2
+    assert tuples(gold.read_snapshot(store, 1), "n_claims") == [(1,)]
+    assert tuples(gold.read_snapshot(store), "n_claims") == [(3,)]
     assert tuples(gold.status_changes(store), "gold_version", "status", "n_new", "n_changed") == [
         (1, "NICHE", 1, 0),
         (4, "CONSENSUS", 0, 1),

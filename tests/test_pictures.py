@@ -78,7 +78,7 @@ def test_downloads_retry_passing_failures_and_fetch_nothing_twice(store):
     links = _links(("a", "fine"), ("b", "fine"), ("a", "busy"), ("a", "gone"), ("a", "silent"))
     no_pause = Backoff(first_pause_seconds=0)
     pictures.download_pictures(links, store, Downloader(host, backoff=no_pause), urls_per_commit=2)
-    assert store.version_numbers() == [1, 2]
+    assert store.version().number == 2
     assert tuples(store.read(pictures.FETCHES), "url", "http_status", "image_bytes") == [
         ("busy", 200, picture),
         ("busy", 429, None),
@@ -93,6 +93,16 @@ def test_downloads_retry_passing_failures_and_fetch_nothing_twice(store):
     assert (len(log), log[max(log)]) == (9, ("c", picture))
 
 
+def test_without_post_lists_a_picture_keeps_its_posts_as_rows(store):
+    rows = [{"subreddit": "s", "url": "u", "image_bytes": thumbnail(1, n)} for n in range(2)]
+    links, fetches = _links(("p1", "u"), ("p2", "u")), table("image_fetches", rows)
+    pictures.build_image_index(links, fetches, store, post_lists=False)
+    assert "post_ids" not in store.read(pictures.IMAGES).columns
+    assert tuples(store.read(pictures.PICTURE_POSTS)) == [(1, "p1"), (1, "p2")]
+    assert tuples(store.read(pictures.PICTURES)) == [(1, thumbnail(1))]
+    assert tuples(store.read(pictures.REPOST_REPORT), "reduction") == [(0.5,)]
+
+
 def test_pauses_between_attempts_double(monkeypatch):
     pauses = []
     monkeypatch.setattr("claimloom.functions.retries.sleep", pauses.append)

@@ -1,6 +1,8 @@
 """Versioned tables and the scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,8 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.schemas import BY_COMMUNITY, SchemaMismatch
-from claimloom.sources.scratch import CHECKPOINT_SETTING, concurrently, scratch_path
-from claimloom.sources.store import Append, CommitConflict, Replace, Upsert
+from claimloom.sources.scratch import (
+    CHECKPOINT_SETTING,
+    concurrently,
+    materialise,
+    scratch_path,
+    scratch_scope,
+)
+from claimloom.sources.store import Append, CommitConflict, Replace, Store, Upsert
 from tests.support.rows import frame, mapping, tuples
 
 
@@ -44,18 +52,31 @@ def test_a_commit_that_fails_halfway_shows_none_of_its_tables(store):
 def test_a_repeated_commit_adds_nothing(store):
     for step in (0, 1, 1, 0):
         store.commit({"t": Append(_values(a=step))}, writer="stream", step=step)
-    for _ in range(2):
-        store.commit({"t": Append(_values(a=7))}, number=7)
-    assert tuples(store.read("t"), "value") == [(0,), (1,), (7,)]
+    assert tuples(store.read("t"), "value") == [(0,), (1,)]
+
+
+def test_the_newest_version_is_found_however_many_there_are(store):
+    for n_commits in range(20):
+        assert store.version().number == n_commits
+        store.commit({})
+
+
+def test_replacing_a_table_that_changed_meanwhile_is_refused(spark, store):
+    class Overtaken(Store):
+        def _write(self, *change):
+            store.commit({"t": Append(_values(b=2))})
+            return super()._write(*change)
+
     with pytest.raises(CommitConflict):
-        store.commit({"t": Append(_values(a=5))}, number=5)
+        Overtaken(spark, store.root).commit({"t": Replace(_values(a=1))})
+    assert _stored(store) == {"b": 2}
 
 
 def test_concurrent_appends_all_take_effect(spark, store):
     appends = [{"t": Append(_values(**{key: 1}))} for key in "abcd"]
     concurrently(spark, *[lambda writes=writes: store.commit(writes) for writes in appends])
     assert _stored(store) == dict.fromkeys("abcd", 1)
-    assert store.version_numbers() == [1, 2, 3, 4]
+    assert store.version().number == 4
 
 
 def test_upserts_behave_like_a_dictionary_also_across_folding_and_compaction(store):
@@ -97,6 +118,17 @@ def test_scratch_tables_go_to_the_folder_that_the_cluster_names(spark, tmp_path)
     assert scratch_path(session, "links").startswith(f"{tmp_path}/")
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file() -> Path:
+        return Path(urlparse(materialise(_values(a=1), "values").inputFiles()[0]).path)
+
+    before = scratch_file()
+    with scratch_scope(spark):
+        within = concurrently(spark, scratch_file, scratch_file)
+    assert not any(path.exists() for path in within)
+    assert before.exists() and scratch_file().exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
