@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from claimloom.functions.vectors import fingerprint, is_usable
 from claimloom.operators.components import connected_components, spanning_links, unite
 from claimloom.operators.frames import count_by, join_summary, look_up
-from claimloom.operators.similarity import (
+from claimloom.operators.similarity import close_pairs_in
+from claimloom.operators.tiles import MAX_BLOCK_ROWS, Columns, SelfTiles, Tile
+from claimloom.operators.vector_hashing import (
     BUCKET_KEY,
     BUCKET_ROWS,
-    close_pairs_in,
+    HashTables,
     hash_into_buckets,
-    hashing_plan,
 )
-from claimloom.operators.tiles import MAX_BLOCK_ROWS, Columns, SelfTiles, Tile
 from claimloom.schemas import BY_COMMUNITY
 from claimloom.sources.scratch import materialise
 
@@ -92,8 +92,8 @@ def vector_groups(
     tiles, vectors, members = _distinct_vectors(points, dimensions, max_block_rows)
     if recall < 1:
         largest = count_by(points, BY_COMMUNITY, "size").agg(F.max("size")).first()[0]
-        plan = hashing_plan(largest, threshold, recall, min(BUCKET_ROWS, max_block_rows))
-        vectors = hash_into_buckets(vectors, dimensions, *plan).drop("buckets")
+        tables = HashTables.sized_for(largest, threshold, recall, min(BUCKET_ROWS, max_block_rows))
+        vectors = hash_into_buckets(vectors, tables).drop("buckets")
         tiles = SelfTiles(vectors, [*BY_COMMUNITY, *BUCKET_KEY], max_block_rows)
     return _with_groups(members, tiles.map(vectors, forest, _LINKS)).where("group_id < id")
 

@@ -3,11 +3,9 @@
 Inputs have an ``id`` and a ``vector``. Vectors that are not usable are ignored.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,19 +14,18 @@ from claimloom.functions.vectors import (
     SIMILARITY_STEPS,
     is_usable,
     lowest_cosine,
-    packed,
     similarity_steps,
     unit_rows,
 )
 from claimloom.operators.ranking import top_k
 from claimloom.operators.tiles import MAX_BLOCK_ROWS, Columns, SelfTiles, Tile, map_two_sided_tiles
+from claimloom.operators.vector_hashing import (
+    BUCKET_KEY,
+    BUCKET_ROWS,
+    HashTables,
+    hash_into_buckets,
+)
 from claimloom.schemas import BY_COMMUNITY
-from claimloom.sources.scratch import materialise
-
-BUCKET_KEY = ["table", "bucket"]
-BUCKET_ROWS = 2_048
-
-_HYPERPLANE_SEED = 20_250_301
 
 
 def close_pairs_in(
@@ -68,34 +65,6 @@ def similar_pairs(
     )
 
 
-def hashing_plan(
-    n_points: int, threshold: float, recall: float, bucket_rows: int
-) -> tuple[int, int]:
-    """Bits per table and tables that find a pair at the threshold with the chance ``recall``.
-
-    A random hyperplane leaves two vectors on one side with probability 1 - angle / pi (Charikar,
-    2002). Bits grow with the data so that buckets stay near ``bucket_rows``.
-    """
-    bits = max(1, math.ceil(math.log2(max(n_points, 1) / bucket_rows)))
-    meet_in_a_table = (1 - math.acos(min(threshold, 0.999)) / math.pi) ** bits
-    return bits, math.ceil(math.log1p(-recall) / math.log1p(-meet_in_a_table))
-
-
-def hash_into_buckets(usable: DataFrame, dimensions: int, bits: int, n_tables: int) -> DataFrame:
-    """Each usable vector once per hash ``table``, with its ``bucket`` there and all ``buckets``."""
-
-    def hash_vectors(vectors: pa.Array) -> pa.Array:
-        planes = np.random.default_rng(_HYPERPLANE_SEED).normal(size=(dimensions, n_tables * bits))
-        sides = (unit_rows(vectors) @ planes > 0).reshape(-1, bits)
-        buckets = pa.array(sides @ (1 << np.arange(bits)))
-        return pa.FixedSizeListArray.from_arrays(buckets, n_tables).cast(pa.list_(pa.int32()))
-
-    buckets = F.arrow_udf(hash_vectors, "array<int>")("vector")
-    hashed = usable.withColumns({"buckets": buckets, "vector": packed("vector")})
-    placed = F.posexplode("buckets").alias(*BUCKET_KEY)
-    return materialise(hashed, "hashed-vectors").select("*", placed)
-
-
 def similar_pairs_by_hashing(
     points: DataFrame,
     dimensions: int,
@@ -108,12 +77,12 @@ def similar_pairs_by_hashing(
     Only vectors that share a bucket in some hash table are compared, and those exactly. A pair is
     reported by the first table in which it meets, so the output needs no deduplication.
     """
-    bits, n_tables = hashing_plan(points.count(), threshold, recall, bucket_rows)
+    tables = HashTables.sized_for(points.count(), threshold, recall, bucket_rows)
 
     def list_new_pairs(tile: Tile) -> Iterator[Columns]:
         ids = tile["id"].to_numpy()
         community = tile["subreddit"].dictionary_encode().indices.to_numpy()
-        buckets = tile["buckets"].flatten().to_numpy().reshape(-1, n_tables)
+        buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
         earlier_tables = buckets.T[: tile["table"][0].as_py()]
         for a, b, cosines in close_pairs_in(tile, threshold, next(iter(earlier_tables), None)):
             for earlier in earlier_tables:
@@ -123,7 +92,7 @@ def similar_pairs_by_hashing(
             yield {**_pair_columns(ids, a, b, cosines), "same_community": same_community}
 
     usable = points.select("subreddit", "id", "vector").where(is_usable("vector", dimensions))
-    bucketed = hash_into_buckets(usable, dimensions, bits, n_tables)
+    bucketed = hash_into_buckets(usable, tables)
     schema = "left_id long, right_id long, same_community boolean, similarity double"
     return SelfTiles(bucketed, BUCKET_KEY).map(bucketed, list_new_pairs, schema)
 

@@ -20,6 +20,8 @@ from claimloom.sources.scratch import materialise, materialise_measured
 
 SHARD_POSTS = 20_000
 
+_SHARD = ["subreddit", "shard"]
+_POSTS_PER_TASK = 1_000_000
 _RESTARTS = 3
 _ITERATIONS = 12
 # A centre is described by its heaviest terms. Whole-number weights make sums independent of order.
@@ -92,28 +94,28 @@ def _cluster_shard(shard: pa.Table, k: int) -> pa.Table:
 
 def _learn_centres(posts: DataFrame, k: int, shard_posts: int) -> DataFrame:
     def cluster(rows: DataFrame) -> DataFrame:
-        shards = rows.groupBy("subreddit", "shard")
-        return shards.applyInArrow(lambda shard: _cluster_shard(shard, k), _CENTRES)
-
-    sizes = count_by(posts, BY_COMMUNITY, "size")
-    sizes = sizes.select("subreddit", F.ceil(F.col("size") / shard_posts).alias("n_shards"))
-    sizes, most_shards = materialise_measured(sizes, "shard-counts", F.max("n_shards"))
-    centres = cluster(
-        look_up(posts.where(F.size("terms") > 0), sizes, BY_COMMUNITY, "inner").select(
-            "subreddit",
-            F.pmod(F.xxhash64("id"), "n_shards").alias("shard"),
-            F.col("id").alias("order"),
-            F.lit(1.0).alias("mass"),
-            "terms",
-        )
+        return rows.groupBy(_SHARD).applyInArrow(lambda shard: _cluster_shard(shard, k), _CENTRES)
+
+    sizes, (largest, total) = materialise_measured(
+        count_by(posts, BY_COMMUNITY, "size"), "sizes", F.array(F.max("size"), F.sum("size"))
+    )
+    sharded = look_up(posts.where(F.size("terms") > 0), sizes, BY_COMMUNITY, "inner").select(
+        "subreddit",
+        F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / shard_posts)).alias("shard"),
+        F.col("id").alias("order"),
+        F.lit(1.0).alias("mass"),
+        "terms",
     )
-    n_shards = most_shards or 1
-    fan_in = max(2, shard_posts // _CENTRE_TERMS)
+    # Clustering costs far more than its bytes suggest, so its tasks must not be coalesced.
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    centres = cluster(sharded.repartition(max(cores, (total or 0) // _POSTS_PER_TASK), *_SHARD))
+
+    n_shards, fan_in = (largest or 0) / shard_posts, max(2, shard_posts // _CENTRE_TERMS)
     while n_shards > 1:
         shard = F.col("shard")
         regrouped = {"order": shard * k + F.col("topic"), "shard": F.floor(shard / fan_in)}
         centres = cluster(centres.withColumns(regrouped))
-        n_shards = -(-n_shards // fan_in)
+        n_shards /= fan_in
     return centres
 
 

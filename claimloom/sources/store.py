@@ -40,7 +40,7 @@ _MIN_UPSERTS_TO_FOLD = 8
 
 @dataclass(frozen=True)
 class Append:
-    """Add rows to a table. Appends of concurrent writers all take effect."""
+    """Add rows to a table; a column they lack is null. Concurrent appends all take effect."""
 
     rows: DataFrame
     partition_by: Sequence[str] = ()
@@ -256,7 +256,7 @@ class Store:
             return _Table(rows.schema.jsonValue(), list(write.partition_by), [part]), part
 
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
-        if dict(rows.dtypes) != stored:
+        if not set(rows.dtypes) <= stored.items():
             raise SchemaMismatch(f"{name} holds {stored}, not {dict(rows.dtypes)}")
         if not is_upsert:
             part = new_part(rows, table.partition_by, sort_by)

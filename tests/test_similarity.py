@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from claimloom.operators import clustering, similarity
 from claimloom.operators.components import connected_components
+from claimloom.operators.vector_hashing import HashTables
 from claimloom.plans.search import INDEX_REPORT, MEMBERS, build_indexes, search_indexes
 from claimloom.schemas import BY_COMMUNITY, TEXT_DIMENSIONS
 from tests.support import brute_force
@@ -42,8 +43,8 @@ def test_hashing_finds_only_true_pairs_nearly_all_of_them_and_all_copies():
 
 
 def test_the_work_of_hashing_grows_more_slowly_than_the_data():
-    _, tables = similarity.hashing_plan(10**6, THRESHOLD, 0.97, 2_048)
-    _, tables_at_1000_times = similarity.hashing_plan(10**9, THRESHOLD, 0.97, 2_048)
+    tables = HashTables.sized_for(10**6, THRESHOLD, 0.97).n_tables
+    tables_at_1000_times = HashTables.sized_for(10**9, THRESHOLD, 0.97).n_tables
     assert tables < tables_at_1000_times < 20 * tables
 
 

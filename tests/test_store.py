@@ -91,10 +91,12 @@ def test_upserts_behave_like_a_dictionary_also_across_folding_and_compaction(sto
     assert _stored(store) == expected
 
 
-def test_rows_of_another_shape_are_refused(store):
+def test_rows_may_lack_a_column_but_not_have_another_shape(store):
     store.commit({"t": Append(_values(a=1))})
     with pytest.raises(SchemaMismatch):
         store.commit({"t": Append(frame("key string, value string", [("b", "2")]))})
+    store.commit({"t": Append(frame("key string", [("c",)]))})
+    assert _stored(store) == {"a": 1, "c": None}
 
 
 def test_any_community_name_survives_partitioning(store):
