@@ -108,16 +108,24 @@ class _Layout:
             return rows.withColumns(dict.fromkeys(self._blocks, F.lit(1)))
         return look_up(rows, self._split, self._scope).fillna(1, self._blocks)
 
-    def run(self, tiled: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    def run(self, tiled: DataFrame, tile_number: Column, kernel: Kernel, schema: str) -> DataFrame:
         def run_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for columns in kernel(Tile(pa.Table.from_batches(batches))):
                 batch = pa.record_batch(columns)
                 if batch.num_rows:
                     yield batch
 
-        # Tiles cost far more than their bytes suggest, so their tasks must not be coalesced.
-        tile = [*self._scope, "_row", "_column"]
-        return tiled.repartition(self._n_tasks, *tile).groupBy(tile).applyInArrow(run_tile, schema)
+        # Tiles cost far more than their bytes suggest. So their tasks must not be coalesced, and a
+        # group's tiles are dealt out in turn, because hashing would heap some on the same task.
+        first_task = F.hash(F.concat_ws("|", *self._scope))
+        task = F.pmod(first_task + F.col("_tile"), F.lit(self._n_tasks)).cast("int")
+        return (
+            tiled.withColumn("_tile", tile_number)
+            .withColumn("_task", task)
+            .repartitionById(self._n_tasks, "_task")
+            .groupBy("_tile", *self._scope, "_task")
+            .applyInArrow(run_tile, schema)
+        )
 
 
 class SelfTiles:
@@ -152,7 +160,9 @@ class SelfTiles:
                 F.signum(own - other).cast("byte").alias("_side"),
             )
         )
-        return self._layout.run(tiled, kernel, schema)
+        column = F.col("_column").cast("long")
+        place_in_triangle = F.shiftright(column * (column + 1), 1) + F.col("_row")
+        return self._layout.run(tiled, place_in_triangle, kernel, schema)
 
 
 def map_two_sided_tiles(
@@ -185,6 +195,7 @@ def map_two_sided_tiles(
     def place(rows: DataFrame, row: Column, column: Column, side: int) -> DataFrame:
         return layout.with_block_counts(rows if keep is None else rows.where(keep)).select(
             *rows.columns,
+            "_columns",
             row.alias("_row"),
             column.alias("_column"),
             F.lit(side).cast("byte").alias("_side"),
@@ -194,4 +205,5 @@ def map_two_sided_tiles(
         place(left, _own_block("left_id", "_rows"), _every_block("_columns"), _LEFT),
         place(right, _every_block("_rows"), _own_block("right_id", "_columns"), _RIGHT),
     ]
-    return layout.run(union_all(sides), kernel, schema)
+    place_in_grid = F.col("_row").cast("long") * F.col("_columns") + F.col("_column")
+    return layout.run(union_all(sides), place_in_grid, kernel, schema)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.claims import aggregate_claims, rank_consensus
+from claimloom.operators.entities import entity_points
 from claimloom.operators.frames import count_by, join_summary, look_up
 from claimloom.operators.pictures import picture_links
+from claimloom.operators.similarity import similar_pairs
 from claimloom.queries.inputs import Inputs
-from claimloom.schemas import BY_COMMUNITY
+from claimloom.schemas import BY_COMMUNITY, TEXT_DIMENSIONS
 from claimloom.sources.store import Append
 
 
@@ -47,6 +49,13 @@ def test_a_ranking_neither_reads_nor_gathers_the_post_lists(inputs, plan_of):
     assert "source_post_id" not in plan
 
 
+def test_comparing_vectors_shuffles_them_once_even_where_groups_are_split(inputs, plan_of):
+    points = entity_points(inputs["entities"])
+    operators = _operators(plan_of(similar_pairs(points, TEXT_DIMENSIONS, 0.75, max_block_rows=2)))
+    assert operators.count("Exchange") == 1
+    assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators)
+
+
 def test_reading_one_community_skips_the_others(inputs, store, plan_of):
     store.commit({"posts": Append(inputs["bronze_posts"], BY_COMMUNITY)})
     plan = plan_of(store.read("posts").where("subreddit = 'baking'"))

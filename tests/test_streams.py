@@ -1,4 +1,7 @@
-"""Streams give the batch result whatever the batches, and apply nothing twice after a crash."""
+"""Streams give the batch result whatever the batches, and apply nothing twice after a crash.
+
+The messages, the corrupt ones included, are made up for the tests.
+"""
 
 from collections.abc import Callable
 from datetime import timedelta

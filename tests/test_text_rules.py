@@ -17,6 +17,7 @@ from claimloom.operators.phrases import mine_phrases
 from claimloom.operators.silver import detect_languages
 from tests.support.rows import RULES, WORD_LISTS, frame, mapping, table, tuples
 
+# Texts are made up from pieces that the rules treat specially, so most are deliberately garbled.
 _ASCII_PIECES = [*"[]()*_`~#> \t\n\x0b\x1f.!a-7", "](", "http://", "HTTPS://", "u/", "Bob", "  "]
 _OTHER_PIECES = [*"\u00a0\u0085\u2003\u200b\u200d\ufe0f\u2600\U0001f600\U00020000éÉİ½\u0301"]
 _TEXTS = st.lists(
