@@ -35,7 +35,8 @@ class Tables(Mapping[str, DataFrame]):
     def spread(self, name: str) -> DataFrame:
         """A table for costly work on each row, on all cores even if it is a single row group."""
         scan, cores = self[name], self.spark.sparkContext.defaultParallelism
-        is_small = self._folder.size_of(name + _SUFFIX) <= _SMALL_TABLE_BYTES
+        is_narrow = 2 * len(scan.inputFiles()) <= cores
+        is_small = is_narrow and self._folder.size_of(name + _SUFFIX) <= _SMALL_TABLE_BYTES
         return scan.repartition(cores) if is_small else scan
 
 
