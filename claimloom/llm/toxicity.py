@@ -1,24 +1,24 @@
 """A toxicity classifier that is kept from treating the mention of a group as an insult.
 
-The model is a sparse logistic regression on which words and word stems a text holds. No weight is
-negative, so harmless padding cannot hide an insult. In labelled data, identity terms tend to appear
-in attacks, and a plain model learns to flag them. So each labelled text that names a group is paired
-with copies that name others, and training penalises the difference between their scores
-(counterfactual logit pairing; Garg et al., 2019).
+The model is a logistic regression on a text's words and word stems, each counted at most twice. No
+weight is negative, so harmless padding cannot hide an insult. In labelled data, identity terms tend
+to appear in attacks, and a plain model learns to flag them. So each labelled text that names a
+group is paired with copies that name others, and training penalises the difference between their
+scores (counterfactual logit pairing; Garg et al., 2019).
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.documents import with_text_fields
-from claimloom.llm.words import Words, runs, unroll
+from claimloom.llm.words import Words
 from claimloom.operators.frames import look_up
 from claimloom.sources.scratch import materialise
 
@@ -29,17 +29,19 @@ IDENTITY_TERMS = (
     "people women men muslims christians jews hindus buddhists atheists gays lesbians immigrants "
     "refugees africans asians europeans mexicans arabs",
     "person woman man jew immigrant refugee",
-    "ordinary muslim christian jewish hindu buddhist atheist gay lesbian bisexual transgender queer "
-    "heterosexual black white asian african mexican arab female male deaf disabled elderly",
+    "ordinary muslim christian jewish hindu buddhist atheist gay lesbian bisexual transgender "
+    "queer heterosexual black white asian african mexican arab female male deaf disabled elderly",
 )
 
-_STEM_BYTES = 5
+_STEM_BYTES = (5, 7)
+_MOST_COUNTED = 2
 _WORD_BYTES = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 _FILTER_BITS = 20
 
-# The 95% point of the chi-squared distribution with one degree of freedom.
-_LEAST_EVIDENCE = 3.84
+# The 99.99% point of the chi-squared distribution with one degree of freedom. It is this strict
+# because every word of the sample is tested.
+_LEAST_EVIDENCE = 15.14
 
 
 @dataclass(frozen=True)
@@ -48,14 +50,14 @@ class Training:
 
     It learns from a hash sample of at most ``max_examples`` labelled documents, and from the
     ``max_features`` features most associated with toxicity in them. These two bound what the fit
-    holds in memory. ``sparsity`` weighs the L1 penalty. ``fairness`` weighs the squared difference
+    holds in memory. ``shrinkage`` weighs the L2 penalty. ``fairness`` weighs the squared difference
     of logits between a text and each of its ``n_swaps`` counterfactuals.
     """
 
     max_examples: int = 20_000
-    max_features: int = 10_000
-    sparsity: float = 0.3
-    fairness: float = 1.0
+    max_features: int = 5_000
+    shrinkage: float = 0.3
+    fairness: float = 2.0
     n_swaps: int = 4
     identity_terms: Sequence[str] = IDENTITY_TERMS
 
@@ -66,16 +68,17 @@ def _normalise(text: bytes) -> str:
 
 
 def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of every word and of its stem, in two rows, and the text of each column."""
+    """A column of hashes per word, its own and its stems' or 0, and where each text's begin."""
     words = Words([text.encode() for text in texts], _WORD_BYTES)
-    hashes = np.stack([words.hashes(), words.hashes(_STEM_BYTES)]).view(np.int64)
-    return hashes, np.repeat(np.arange(len(texts)), words.counts)
+    stems = [words.hashes(size) * (words.ends - words.starts > size) for size in _STEM_BYTES]
+    return np.stack([words.hashes(), *stems]).view(np.int64), words.bounds
 
 
-def _feature_sets(texts: list[str]) -> list[np.ndarray]:
-    hashes, owners = _features(texts)
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return [np.unique(hashes[:, start:end]) for start, end in zip(bounds, bounds[1:])]
+def _feature_counts(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    hashes, bounds = _features(texts)
+    for start, end in zip(bounds, bounds[1:]):
+        features, counts = np.unique(hashes[:, start:end], return_counts=True)
+        yield features[features != 0], np.minimum(counts[features != 0], _MOST_COUNTED)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -86,34 +89,36 @@ class IdentitySwapper:
     """Rewrites lower-case texts so that they name other groups."""
 
     def __init__(self, term_sets: Sequence[str]) -> None:
-        sets = [terms.split() for terms in term_sets]
-        self._others = {term: [t for t in terms if t != term] for terms in sets for term in terms[1:]}
+        self._others = {
+            term: [other for other in terms if other != term]
+            for terms in map(str.split, term_sets)
+            for term in terms[1:]
+        }
 
     def counterfactuals(self, text: str, n_swaps: int) -> Iterator[str]:
         """Nothing if the text names no group. Else first the neutral copy, then other groups."""
-        parts = re.split(r"([^\W_]+)", text) if any(term in text for term in self._others) else []
-        named = [(place, self._others[part]) for place, part in enumerate(parts) if part in self._others]
+        parts = re.split(r"([^\W_]+)", text)
+        named = {at: self._others[part] for at, part in enumerate(parts) if part in self._others}
         for swap in range(n_swaps if named else 0):
-            for place, others in named:
-                parts[place] = others[(swap + len(text)) % len(others) if swap else 0]
+            for at, others in named.items():
+                parts[at] = others[(swap + len(text)) % len(others) if swap else 0]
             yield "".join(parts)
 
 
-def _describe(texts: list[bytes], training: Training) -> dict[str, list]:
-    """Each text's features and, per counterfactual, the features that the swap takes or brings."""
+def _describe(texts: list[bytes], training: Training) -> dict[str, Sequence]:
+    """Each text's feature counts and, per counterfactual, how the swap changes them."""
     swapper, texts = IdentitySwapper(training.identity_terms), list(map(_normalise, texts))
-    features, changes = _feature_sets(texts), []
-    for text, own in zip(texts, features):
+
+    def changes(text: str, features: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
         copies = list(swapper.counterfactuals(text, training.n_swaps))
-        changes.append(
-            [
-                (swap, feature, sign)
-                for swap, other in enumerate(_feature_sets(copies) if copies else [])
-                for sign, only in ((1, np.setdiff1d(own, other)), (-1, np.setdiff1d(other, own)))
-                for feature in only.tolist()
-            ]
-        )
-    return {"features": features, "changes": changes}
+        for swap, (new_features, new_counts) in enumerate(_feature_counts(copies)):
+            either, places = np.unique(np.append(features, new_features), return_inverse=True)
+            losses = np.bincount(places, np.append(counts, -new_counts)).astype(np.int64)
+            yield from ((swap, either[at], losses[at]) for at in np.flatnonzero(losses))
+
+    features, counts = zip(*_feature_counts(texts))
+    swaps = [list(changes(*described)) for described in zip(texts, features, counts)]
+    return {"feature": features, "n": counts, "changes": swaps}
 
 
 @dataclass(frozen=True)
@@ -126,53 +131,60 @@ class ToxicityModel:
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The probability that each text is toxic."""
-        hashes, owners = _features(list(map(_normalise, texts)))
+        hashes, bounds = _features(list(map(_normalise, texts)))
         low_bits, maybe_known = (1 << _FILTER_BITS) - 1, np.zeros(1 << _FILTER_BITS, bool)
         maybe_known[self.features & low_bits] = True
         kinds, words = np.nonzero(maybe_known.take(hashes & low_bits))
-        hashes, owners = hashes[kinds, words], owners[words]
+        hashes, owners = hashes[kinds, words], np.searchsorted(bounds, words, "right") - 1
 
         columns = np.searchsorted(self.features[:-1], hashes)
-        found = np.unique((owners << 32 | columns)[self.features[columns] == hashes])
-        evidence = np.bincount(found >> 32, self.weights[found & 0xFFFFFFFF], len(texts))
-        return _sigmoid(self.bias + evidence)
+        cells = (owners << 32 | columns)[self.features[columns] == hashes]
+        cells, counts = np.unique(cells, return_counts=True)
+        evidence = self.weights[cells & 0xFFFFFFFF] * np.minimum(counts, _MOST_COUNTED)
+        return _sigmoid(self.bias + np.bincount(cells >> 32, evidence, len(texts)))
 
 
-def _descend(
-    labels: np.ndarray, columns: list[tuple[np.ndarray, ...]], training: Training
-) -> tuple[np.ndarray, float]:
-    """The weights and the bias, by coordinate descent with a trust region (Zhang and Oles, 2001).
+class _Feature(NamedTuple):
+    """The examples that hold a feature, and the counterfactual pairs that differ in it."""
 
-    A column is the examples that hold a feature, and the pairs that differ in it with the sign.
-    """
+    examples: np.ndarray
+    counts: np.ndarray
+    pairs: np.ndarray
+    differences: np.ndarray
+
+
+def _descend(labels: np.ndarray, features: list[_Feature], training: Training) -> np.ndarray:
+    """The bias and the weights, by coordinate descent in a trust region (Zhang and Oles, 2001)."""
     nothing = np.zeros(0, np.intp)
-    columns = [(np.arange(len(labels)), nothing, nothing), *columns]
-    weights, gaps = np.zeros(len(columns)), np.zeros(len(labels) * training.n_swaps)
+    features = [_Feature(np.arange(len(labels)), np.ones(len(labels)), nothing, nothing), *features]
+    weights, gaps = np.zeros(len(features)), np.zeros(len(labels) * training.n_swaps)
     weights[0] = np.log((labels.sum() + 0.1) / (len(labels) - labels.sum() + 0.9))
     logits = np.full(len(labels), weights[0])
 
     def improve(number: int) -> float:
-        rows, pairs, signs = columns[number]
-        held = logits[rows]
-        steepest = _sigmoid(np.maximum(np.abs(held) - 1, 0))
-        slope = (_sigmoid(held) - labels[rows]).sum() + 2 * training.fairness * gaps[pairs] @ signs
-        curvature = steepest @ (1 - steepest) + 2 * training.fairness * len(pairs) + 1e-9
+        rows, counts, pairs, differences = features[number]
+        steepest = _sigmoid(np.maximum(np.abs(logits[rows]) - 1, 0))
+        slope = (_sigmoid(logits[rows]) - labels[rows]) @ counts
+        slope += training.fairness * gaps[pairs] @ differences
+        curvature = steepest * (1 - steepest) @ counts**2
+        curvature += training.fairness * differences @ differences
         if number:
-            step = max(-(slope + training.sparsity) / curvature, -weights[number])
+            slope += training.shrinkage * weights[number]
+            step = max(-slope / (curvature + training.shrinkage), -weights[number])
         else:  # One imagined example, a tenth toxic, keeps the bias finite.
             step = -(slope + _sigmoid(weights[0]) - 0.1) / (curvature + 0.25)
-        step = min(max(step, -1.0), 1.0)
+        step = min(max(step, -1 / _MOST_COUNTED), 1 / _MOST_COUNTED)
         if step:
             weights[number] += step
-            logits[rows] += step
-            gaps[pairs] += step * signs
+            logits[rows] += step * counts
+            gaps[pairs] += step * differences
         return abs(step)
 
-    tolerance = 0.01
-    while max(map(improve, range(len(columns)))) > tolerance:
-        while max(map(improve, [0, *np.flatnonzero(weights[1:]) + 1])) > tolerance / 2:
+    tolerance = 0.002
+    while max(map(improve, range(len(features)))) > tolerance:
+        while max(map(improve, [0, *np.flatnonzero(weights[1:]) + 1])) > tolerance:
             pass
-    return weights[1:], float(weights[0])
+    return weights
 
 
 def _association(n_toxic: int, n_examples: int) -> Column:
@@ -185,20 +197,28 @@ def _association(n_toxic: int, n_examples: int) -> Column:
         (n_toxic - toxic_with, (n_examples - n_with) * share),
         (n_examples - n_toxic - n_with + toxic_with, (n_examples - n_with) * (1 - share)),
     ]
-    terms = [F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0) for seen, expected in cells]
+    terms = [F.when(n > 0, n * F.log(n / expected)).otherwise(0) for n, expected in cells]
     return F.when(toxic_with > n_with * share, 2 * sum(terms))
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """``(example, toxic, features, changes)``, one row per distinct text in the sample."""
+    """One described row per distinct text in the sample."""
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     labels = labels.agg(F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic"))
     labels = look_up(labels, docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    labels = materialise(labels.orderBy(F.xxhash64("doc_id")).limit(training.max_examples), "labels")
-    texts = docs.select("doc_id", "text").join(F.broadcast(labels), "doc_id")
-    texts = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    texts = texts.groupBy("text").agg(F.min("doc_id").alias("example"), F.max("toxic").alias("toxic"))
-    schema = "features array<long>, changes array<struct<swap: long, feature: long, sign: long>>"
+    drawn = materialise(labels.orderBy(F.xxhash64("doc_id")).limit(training.max_examples), "drawn")
+    texts = (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("text").alias("text"))
+        .groupBy("text")
+        .agg(F.min("doc_id").alias("example"), F.max("toxic").alias("toxic"))
+    )
+    schema = (
+        "feature array<long>, n array<byte>, "
+        "changes array<struct<swap: long, feature: long, difference: long>>"
+    )
     examples = with_text_fields(texts, partial(_describe, training=training), schema)
     return materialise(examples.drop("text"), "examples")
 
@@ -211,33 +231,40 @@ def fit_model(docs: DataFrame, labels: DataFrame, training: Training = Training(
     """
     examples = _draw_examples(docs, labels, training)
     ids, toxic = map(np.asarray, examples.select("example", "toxic").toArrow().sort_by("example"))
-    holders = examples.select("example", "toxic", F.explode("features").alias("feature"))
-    evidence = _association(int(toxic.sum()), max(len(ids), 1))
-    chosen = holders.groupBy("feature").agg(evidence.alias("evidence"))
-    chosen = chosen.where(F.col("evidence") >= _LEAST_EVIDENCE)
-    chosen = materialise(chosen.orderBy(F.desc("evidence"), "feature").limit(training.max_features), "chosen")
-
-    def of_chosen(rows: DataFrame, *names: str) -> dict[int, list[np.ndarray]]:
-        entries = F.sort_array(F.collect_list(F.struct(*names)))
+    holders = examples.select("example", "toxic", F.inline(F.arrays_zip("feature", "n")))
+    chosen = materialise(
+        holders.groupBy("feature")
+        .agg(_association(int(toxic.sum()), max(len(ids), 1)).alias("evidence"))
+        .where(F.col("evidence") >= _LEAST_EVIDENCE)
+        .orderBy(F.desc("evidence"), "feature")
+        .limit(training.max_features),
+        "features",
+    )
+
+    def by_feature(rows: DataFrame, *names: str) -> dict[int, list[np.ndarray]]:
+        entries = F.sort_array(F.collect_list(F.struct("example", *names)))
         table = rows.join(F.broadcast(chosen), "feature").groupBy("feature").agg(entries).toArrow()
         return {f.as_py(): list(map(np.asarray, row.values.flatten())) for f, row in zip(*table)}
 
-    held = of_chosen(holders, "example")
-    swapped = of_chosen(examples.select("example", F.inline("changes")), "example", "swap", "sign")
+    held = by_feature(holders, "n")
+    swapped = by_feature(examples.select("example", F.inline("changes")), "swap", "difference")
     ranked = chosen.toArrow().sort_by([("evidence", "descending"), ("feature", "ascending")])
-    features, columns = ranked["feature"].to_numpy(), []
-    for feature in features.tolist():
-        changed, swaps, signs = swapped.get(feature, np.zeros((3, 0), np.int64))
+    hashes, features = ranked["feature"].to_numpy(), []
+    for feature in hashes.tolist():
+        holding, counts = held.pop(feature)
+        changed, swaps, differences = swapped.get(feature, np.zeros((3, 0), np.int64))
         pairs = np.searchsorted(ids, changed) * training.n_swaps + swaps
-        columns.append((np.searchsorted(ids, *held[feature]), pairs, signs))
+        features.append(_Feature(np.searchsorted(ids, holding), counts, pairs, differences))
 
-    weights, bias = _descend(toxic, columns, training)
-    order = np.argsort(features)
+    fitted = _descend(toxic, features, training)
+    weights, order = fitted[1:], np.argsort(hashes)
     order = order[weights[order] > 0]
-    return ToxicityModel(features[order], weights[order], bias)
+    return ToxicityModel(hashes[order], weights[order], float(fitted[0]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add, or replace, ``score`` and ``predicted``, which is 1 from ``threshold`` on.
 
     The score depends on the whole ``text`` alone, however long. A null or empty one gets the score
