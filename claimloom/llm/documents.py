@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimloom.llm.words import text_chunks
+from claimloom.sources.scratch import materialise
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _NUMBERS_PER_ROW = 4096
@@ -33,8 +34,8 @@ def other_columns(rows: DataFrame, names: Iterable[str], within: str = "") -> li
 
 def row_key(docs: DataFrame) -> Column:
     """A key that is never null and that only repeated rows share, whatever the ids are."""
-    digest = F.xxhash64("text", F.isnull("text"), F.to_json(F.struct(other_columns(docs, ["text"]))))
-    return F.concat_ws(":", "doc_id", F.hex(digest))
+    rest = F.to_json(F.struct(other_columns(docs, ["text"])))
+    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text", F.isnull("text"), rest)))
 
 
 def rows_by_key(docs: DataFrame) -> DataFrame:
@@ -43,6 +44,17 @@ def rows_by_key(docs: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["row_key"])
 
 
+def sized_rows(docs: DataFrame, size: str | None, *carried: str) -> DataFrame:
+    """A stored ``(doc_id, row_key, size, *carried, n_copies)`` per distinct row, without its text.
+
+    ``size`` names a column of token counts; without it, words are counted. A null counts as 0.
+    """
+    tokens = F.greatest(F.col(size).cast("long"), F.lit(0)) if size else count_words()
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    sized = docs.select(doc_id, row_key(docs).alias("row_key"), tokens.alias("size"), *carried)
+    return materialise(sized.groupBy(sized.columns).agg(F.count("*").alias("n_copies")), "sizes")
+
+
 def with_text_fields(
     docs: DataFrame, compute: Callable[[list[bytes]], Mapping[str, Sequence]], schema: str
 ) -> DataFrame:

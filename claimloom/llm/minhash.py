@@ -132,7 +132,9 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     return pairs.mapInArrow(partial(_keep_similar, rule=similarity), "left_id long, right_id long")
 
 
-def _plausible_pairs(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
+def _plausible_pairs(
+    batches: Iterator[pa.RecordBatch], rule: Similarity
+) -> Iterator[pa.RecordBatch]:
     """In each tile, the pairs from different groups whose sizes and signatures allow a link."""
 
     def unpack(block: pa.RecordBatch) -> list[np.ndarray]:

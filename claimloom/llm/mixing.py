@@ -13,18 +13,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimloom.llm.documents import (
-    count_words,
     div,
     numbered,
     other_columns,
-    row_key,
     rows_by_key,
+    sized_rows,
     split_words,
 )
 from claimloom.operators.frames import compute_once, look_up
 from claimloom.sources.scratch import materialise
 
-_SHUFFLE_ROUNDS = 48
+_SHUFFLE_TURNS = 48
 _ROW = ["row_key", "copy"]
 
 
@@ -33,8 +32,9 @@ class Recipe:
     """What to mix.
 
     Sources, in code-point order with null last, get the ``weights`` in turn, which repeat. They
-    share ``budget`` times all tokens by weight. None is read more than ``max_epochs`` times; what it
-    cannot give goes to the others. A task lays out about ``bucket_rows`` documents.
+    share ``budget`` times all tokens by weight. None is read more than ``max_epochs`` times; what
+    it cannot give goes to the others. Documents are laid out in buckets of ``bucket_rows`` or, in a
+    large source, of the root of their number.
     """
 
     weights: Sequence[float]
@@ -62,14 +62,17 @@ def permute(index: Column, count: Column, key: Column) -> Column:
         swaps = F.xxhash64(key, turn, F.greatest(current, partner)) < 0
         return F.when(swaps, partner).otherwise(current)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS)), index.cast("long"), swap_or_not)
+    turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_TURNS))
+    return F.aggregate(turns, index.cast("long"), swap_or_not)
 
 
 def _plan_sources(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's target. The windows here see one row per source."""
     everything = Window.partitionBy(F.lit(0))
     sources = sized.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("n_copies")).alias("source_size"), F.sum("n_copies").alias("n_rows")
+        F.sum(
+            F.col("size") * F.col("n_copies")
+        ).alias("source_size"), F.sum("n_copies").alias("n_rows")
     )
     number = F.row_number().over(everything.orderBy(F.asc_nulls_last("source"))) - 1
     weights = F.lit([float(weight) for weight in recipe.weights])
@@ -100,7 +103,7 @@ def _plan_sources(sized: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _lay_out(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each row's ``offset`` in its source: a running sum within buckets, and one over the buckets."""
+    """Each row's ``offset`` in its source: a running sum within buckets, and one over them."""
     name = F.to_json(F.struct("source")).alias("name")
     facts = sources.select(name, "source_no", "source_size", "target", "n_rows")
     rows = look_up(numbered(sized, "n_copies", "copy").select("*", name), facts, "name")
@@ -120,13 +123,15 @@ def _lay_out(sized: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
 def _draw_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """``(source_no, shard, first_slot, n_taken)``: a multinomial draw of sources for each shard.
 
-    Every place in a shard draws a ticket, and a source holds as many tickets as it has slots. Chance
-    would leave the totals a little off, so each source's counts are then scaled to its slots.
+    Every place in a shard draws a ticket, and a source holds as many tickets as it has slots.
+    Chance would leave the totals a little off, so each source's counts are then scaled to its
+    slots.
     """
-    tickets = numbered(sources.select("source_no", "n_slots", "slots_before", "all_slots"), "n_slots", "n")
-    tickets = tickets.withColumn("ticket", F.col("slots_before") + F.col("n"))
+    holders = sources.select("source_no", "n_slots", "slots_before", "all_slots")
+    tickets = numbered(holders, "n_slots", "n").withColumn("ticket", F.expr("slots_before + n"))
     drawn = F.pmod(F.xxhash64(F.lit(recipe.seed), "ticket"), F.col("all_slots"))
-    draws = tickets.select(div(F.col("ticket"), recipe.shard_blocks).alias("shard"), drawn.alias("ticket"))
+    shard = div(F.col("ticket"), recipe.shard_blocks)
+    draws = tickets.select(shard.alias("shard"), drawn.alias("ticket"))
     won = draws.join(tickets, "ticket").select("source_no", "n_slots", "shard")
     # One draw is granted, so that no small source comes away with nothing to scale.
     granted = tickets.where("n = 0").select("source_no", "n_slots", div(drawn, recipe.shard_blocks))
@@ -136,7 +141,9 @@ def _draw_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     earlier = _before("count", of_source.orderBy("shard"))
     scale = F.col("n_slots") / F.sum("count").over(of_source)
     first, end = (F.round(n * scale).cast("long") for n in (earlier, earlier + F.col("count")))
-    return counts.select("source_no", "shard", first.alias("first_slot"), (end - first).alias("n_taken"))
+    return counts.select(
+        "source_no", "shard", first.alias("first_slot"), (end - first).alias("n_taken")
+    )
 
 
 def _fill_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -144,8 +151,8 @@ def _fill_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
     A source's short last block ends each pass, and its last slot is trimmed to meet the target.
     """
-    slots = numbered(_draw_counts(sources, recipe), "n_taken", "n")
-    slots = look_up(slots, sources.select("source_no", "source_size", "quota"), "source_no", "inner")
+    quotas = sources.select("source_no", "source_size", "quota")
+    slots = look_up(numbered(_draw_counts(sources, recipe), "n_taken", "n"), quotas, "source_no")
     length, size, seed = recipe.block_tokens, F.col("source_size"), F.lit(recipe.seed)
     slot, n_blocks = F.col("first_slot") + F.col("n"), div(size + length - 1, length)
     slots = slots.withColumns({"epoch": div(slot, n_blocks), "index": slot % n_blocks})
@@ -170,16 +177,15 @@ class Mixture:
 
     ``size`` names a column of token counts; by default the words of ``text`` are counted. Each
     source gives its target, rounded to a token. A null source is a source. A null or empty text has
-    size 0 and is never taken, and a long one spans many blocks. Repeated rows and null ids are mixed
-    like any others. The plan depends on neither row order nor partitioning. No rows give no rows.
+    size 0 and is never taken, and a long one spans many blocks. Repeated rows and null ids are
+    mixed like any others. The plan depends on neither row order nor partitioning. No rows give no
+    rows.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe, size: str | None = None) -> None:
         if not recipe.weights or min(recipe.weights) <= 0:
             raise ValueError("weights must be positive; filter out the sources that are not wanted")
-        tokens = F.greatest(F.col(size).cast("long"), F.lit(0)) if size else count_words()
-        sized = docs.select("doc_id", "source", row_key(docs).alias("row_key"), tokens.alias("size"))
-        sized = materialise(sized.groupBy(sized.columns).agg(F.count("*").alias("n_copies")), "sizes")
+        sized = sized_rows(docs, size, "source")
         self._docs, self._recipe = docs, recipe
         self.sources = materialise(_plan_sources(sized, recipe), "sources")
         self._layout = materialise(_lay_out(sized, self.sources, recipe), "layout")
@@ -222,7 +228,7 @@ class Mixture:
         If the pass takes all of it, its text is unchanged. Otherwise the text is the taken words,
         joined by spaces.
         """
-        span = F.struct((F.col("start") + 1).cast("int").alias("first"), F.col("length").cast("int").alias("n"))
+        span = F.expr("struct(int(start) + 1 AS first, int(length) AS n)")
         parts = F.when(F.sum("length") < F.max("size"), F.sort_array(F.collect_list(span)))
         passes = self.spans().groupBy(*_ROW, "epoch").agg(parts.alias("parts"))
         rows = passes.join(rows_by_key(self._docs), "row_key")

@@ -2,8 +2,8 @@
 
 Only a document longer than the longest sequence is cut (Ding et al., 2024). The pieces are hashed
 into shards, and each shard is packed on its own, longest piece first: a piece goes into the open
-sequence with the least room that holds it. If there is none, a sequence is opened in the length that
-costs least per token among those that hold the piece. At the end each sequence shrinks to the
+sequence with the least room that holds it. If there is none, a sequence is opened in the length
+that costs least per token among those that hold the piece. At the end each sequence shrinks to the
 cheapest length that holds its contents.
 """
 
@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.documents import count_words, div, numbered, row_key, rows_by_key, split_words
-from claimloom.sources.scratch import materialise
+from claimloom.llm.documents import div, numbered, rows_by_key, sized_rows, split_words
 
-# The cost of a sequence, in tokens: a fixed overhead, its length, and attention, which is quadratic.
-SEQUENCE_COSTS = {length: 64 + length + length**2 / 65_536 for length in (512, 1024, 2048, 4096, 8192)}
+# The cost of a sequence, in tokens: a fixed overhead, its length, and quadratic attention.
+SEQUENCE_COSTS = {
+    length: 64 + length + length**2 / 65_536 for length in (512, 1024, 2048, 4096, 8192)
+}
 
 _PIECE_FIELDS = "doc_id long, row_key string, copy long, size long, start long, length long"
 _PLACE_FIELDS = "sequence_id long, position long, capacity long, fill long"
@@ -79,15 +80,10 @@ def pack(
     ``costs`` maps each permitted length to the cost of one sequence.
 
     Every token is placed once, also under a null id. Repeated rows are all packed and numbered by
-    ``copy``. Equal lengths go by id, so reruns agree. A null or empty document gives one row of length
-    0 without a place. Other columns are left out, and no rows give no rows.
+    ``copy``. Equal lengths go by id, so reruns agree. A null or empty document gives one row of
+    length 0 without a place. Other columns are left out, and no rows give no rows.
     """
-    tokens = F.greatest(F.col(size).cast("long"), F.lit(0)) if size else count_words()
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    sized = docs.select(doc_id, row_key(docs).alias("row_key"), tokens.alias("size"))
-    sized = materialise(sized.groupBy(sized.columns).agg(F.count("*").alias("n_copies")), "sizes")
-
-    longest = max(costs)
+    sized, longest = sized_rows(docs, size), max(costs)
     n_pieces = sized.agg(F.sum(F.col("n_copies") * div(F.col("size") + longest - 1, longest)))
     n_shards = math.ceil((n_pieces.first()[0] or 1) / shard_pieces)
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest))
@@ -112,7 +108,8 @@ def with_piece_texts(pieces: DataFrame, docs: DataFrame) -> DataFrame:
     """
     by_row = pieces.groupBy("row_key", "copy").agg(F.collect_list(F.struct("*")).alias("pieces"))
     words = F.when(F.size("pieces") > 1, split_words("row.text"))
-    joined = by_row.join(rows_by_key(docs), "row_key").select("pieces", "row.text", words.alias("words"))
+    joined = by_row.join(rows_by_key(docs), "row_key")
+    joined = joined.select("pieces", "row.text", words.alias("words"))
     part = F.slice("words", F.col("start").cast("int") + 1, F.col("length").cast("int"))
     return joined.select("text", "words", F.inline("pieces")).select(
         *pieces.columns, F.coalesce(F.array_join(part, " "), "text").alias("text")

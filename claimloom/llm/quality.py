@@ -1,8 +1,8 @@
 """Quality rules whose limits adapt to each language and source.
 
 What is a normal word length or share of symbols differs between German and Spanish, or prose and
-code. So each signal is sketched per language and source, and a document fails if it lies far outside
-the bulk of its own group. A group without outliers loses nothing.
+code. So each signal is sketched per language and source, and a document fails if it lies far
+outside the bulk of its own group. A group without outliers loses nothing.
 """
 
 from dataclasses import dataclass
@@ -20,7 +20,7 @@ _SYMBOLS = b"#*$%&|<>"
 _CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 _SPACES_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _REPEAT_WINDOW = 5
-_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
+_COUNTS = "n_words word_chars n_symbols n_dup_lines n_repeat_words n_lines n_capitals".split()
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -77,8 +77,8 @@ def measure(docs: DataFrame) -> DataFrame:
 
     ``n_words``; ``word_chars``, the code points in them; ``n_symbols``, of ``#*$%&|<>``;
     ``n_capitals``, of A-Z; ``n_lines`` with a word; ``n_dup_lines``, those equal to an earlier one;
-    ``n_repeat_words``, in five-word windows that occur twice or more. The base rule fails fewer than
-    10 words or over 20% repeated ones. A null or empty text counts 0 throughout, and so fails.
+    ``n_repeat_words``, in five-word windows that occur twice or more. The base rule fails fewer
+    than 10 words or over 20% repeated ones. A null or empty text counts 0 throughout, and so fails.
     """
     counted = with_text_fields(docs, _count, ", ".join(f"{name} long" for name in _COUNTS))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
@@ -116,7 +116,8 @@ def adaptive_limits(sketched: DataFrame, reach: float = 3.0, min_documents: int
     the merged sketch of its language or, if that is too small as well, of the whole corpus. A null
     language or source is a value like any other.
     """
-    scopes = F.array(_group(), F.concat(F.lit("all of "), F.to_json(F.struct("lang"))), F.lit("all"))
+    language = F.concat(F.lit("all of "), F.to_json(F.struct("lang")))
+    scopes = F.array(_group(), language, F.lit("all"))
     scoped = sketched.select("*", F.posexplode(scopes).alias("width", "scope"))
     keys = ["scope", "signal"]
     deciles = sketches.quantiles(sketches.merge(scoped, keys), keys, {"first": 0.1, "last": 0.9})
@@ -130,14 +131,16 @@ def adaptive_limits(sketched: DataFrame, reach: float = 3.0, min_documents: int
     margin = reach * F.greatest(last - first, least_spread[signal])
     low = F.when(two_sided[signal], first - margin).otherwise(0.0)
     chosen = choices.groupBy("lang", "source", "signal").agg(*narrowest)
-    return chosen.select("lang", "source", "signal", low.alias("low"), (last + margin).alias("high"))
+    return chosen.select(
+        "lang", "source", "signal", low.alias("low"), (last + margin).alias("high")
+    )
 
 
 def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """Add, or replace, ``failed_signals``, those outside their ``limits``, and ``kept``.
 
-    A document is kept if it fails neither the base rule nor a signal. A value on a limit passes, and
-    so does a group without limits. Every row stays, repeated ones too; no rows give no rows.
+    A document is kept if it fails neither the base rule nor a signal. A value on a limit passes,
+    and so does a group without limits. Every row stays, repeated ones too; no rows give no rows.
     """
     ranges = F.map_from_entries(F.collect_list(F.struct("signal", F.struct("low", "high"))))
     per_group = limits.groupBy(_group().alias("group")).agg(ranges.alias("ranges"))

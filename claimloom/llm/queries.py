@@ -48,7 +48,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, learned from those that are not held out."""
     profiles = fit_profiles(Tables(spark, data_dir)["documents"].where(~_held_out()))
     identified = identify_languages(_documents(spark, data_dir), profiles)
-    return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected")
+    return identified.select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score", "rejected"
+    )
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +110,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 20-word windows, and a digest of the rest."""
-    single_spaced = F.regexp_replace("text", r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+", " ")
+    single_spaced = F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.coalesce(F.trim(single_spaced), F.lit("")), 256)
     cleaned = remove_repeats(_documents(spark, data_dir), window=20)
     return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))

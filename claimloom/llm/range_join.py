@@ -49,7 +49,8 @@ def _place_in_cells(share: pa.Table, radius: float) -> pa.Table:
     for batch in points.to_batches(max_chunksize=512):
         cosines = np.divide(*_matrix(batch["vector"])) @ pivots.T
         for distances in np.sqrt(np.maximum(2 - 2 * cosines, 0)):
-            # A partner y whose pivot is q has d(x, q) <= r + d(y, q) <= r + d(y, p) <= 2r + d(x, p).
+            # If x in the cell of p has a partner y in the cell of q, then
+            # d(x, q) <= r + d(y, q) <= r + d(y, p) <= 2r + d(x, p).
             own = distances.argmin()
             reachable = distances[:own] <= distances[own] + 2 * radius + _SLACK
             cells.append(np.append(own, np.flatnonzero(reachable)))
@@ -67,7 +68,9 @@ def assign_cells(points: DataFrame, min_cosine: float, block_rows: int) -> DataF
     n_shares = F.ceil(F.col("n") / (_BLOCKS_PER_SHARE * block_rows))
     spacing = F.greatest(F.lit(block_rows), F.ceil(F.col("n") / _MOST_PIVOTS))
     pivots = sized.where((F.pmod(F.xxhash64(*_POINT), spacing) == 0) | F.expr("digest = first"))
-    pivots = pivots.select(*points.columns, F.lit(True), F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    pivots = pivots.select(
+        *points.columns, F.lit(True), F.explode(F.sequence(F.lit(0), n_shares - 1))
+    )
     shares = sized.select(
         *points.columns, F.lit(False).alias("is_pivot"), F.pmod("digest", n_shares).alias("share")
     )
@@ -89,7 +92,8 @@ def _join_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterato
     for left, right in read_tiles(batches):
         if not len(left) or not len(right):
             continue
-        (rows, row_norms), (columns, column_norms) = _matrix(left["vector"]), _matrix(right["vector"])
+        rows, row_norms = _matrix(left["vector"])
+        columns, column_norms = _matrix(right["vector"])
         close = rows @ columns.T / (row_norms * column_norms.T) >= min_cosine
         close = np.triu(close, 1) if left is right else close
         if not close.any():
@@ -113,10 +117,10 @@ def duplicate_vectors(vectors: DataFrame, min_cosine: float, block_rows: int = 1
 
     Rows with the same label and dimension are linked if their cosine, in double precision, is
     ``min_cosine`` or more. ``component_id`` is the least id that links lead to, and that vector is
-    ``kept``. A row links with nothing if its id or label is null, or its vector is null, empty, zero
-    or has a null or non-finite component; a null id is kept, with a null component. Repeated rows
-    are separate vectors, linked to each other, and rows that share an id share a component. Other
-    columns are ignored. No rows give no rows. ``block_rows`` bounds a task's memory.
+    ``kept``. A row links with nothing if its id or label is null, or its vector is null, empty,
+    zero or has a null or non-finite component; a null id is kept, with a null component. Repeated
+    rows are separate vectors, linked to each other, and rows that share an id share a component.
+    Other columns are ignored. No rows give no rows. ``block_rows`` bounds a task's memory.
     """
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
@@ -132,7 +136,8 @@ def duplicate_vectors(vectors: DataFrame, min_cosine: float, block_rows: int = 1
     )
     same_vector = ["space", "digest", "second_digest"]
     points = rows.where(F.isnotnull("space")).groupBy(*same_vector, "vector")
-    points = materialise(points.agg(F.min("vec_id").alias("id"), F.count("*").alias("n_rows")), "points")
+    points = points.agg(F.min("vec_id").alias("id"), F.count("*").alias("n_rows"))
+    points = materialise(points, "points")
 
     visits = assign_cells(points.drop("second_digest"), min_cosine, block_rows)
     found = deal_into_tiles(visits, ["space", "cell"], _POINT, block_rows).mapInArrow(
@@ -141,7 +146,7 @@ def duplicate_vectors(vectors: DataFrame, min_cosine: float, block_rows: int = 1
     )
     found = materialise(found, "joined")
     links = found.where(F.isnotnull("linked_id")).select("id", "linked_id").distinct()
-    degrees = found.where(F.isnull("linked_id")).groupBy(*_POINT).agg(F.sum("n_links").alias("n_apart"))
+    degrees = found.where("n_links > 0").groupBy(*_POINT).agg(F.sum("n_links").alias("n_apart"))
     points = look_up(points.drop("vector"), degrees, _POINT)
     points = look_up(points, connected_components(links.toDF("left_id", "right_id")), "id")
 

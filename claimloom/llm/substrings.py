@@ -24,14 +24,7 @@ from pyspark.sql import functions as F
 from claimloom.llm.documents import div, other_columns
 from claimloom.llm.fm_index import FMIndex
 from claimloom.llm.staging import staged
-from claimloom.llm.words import (
-    Words,
-    row_chunks,
-    runs,
-    scramble,
-    unroll,
-    window_hashes,
-)
+from claimloom.llm.words import Words, row_chunks, runs, scramble, unroll, window_hashes
 from claimloom.operators.frames import join_summary, look_up, union_all
 from claimloom.sources.scratch import materialise, materialise_measured
 
@@ -46,7 +39,9 @@ _PLACE = ["doc_id", "digest", "offset"]
 _PLACE_FIELDS = "doc_id long, digest long, offset long"
 
 
-def _anchors(batches: Iterator[pa.RecordBatch], window: int, width: int) -> Iterator[pa.RecordBatch]:
+def _anchors(
+    batches: Iterator[pa.RecordBatch], window: int, width: int
+) -> Iterator[pa.RecordBatch]:
     """One row per run of windows that have the same anchor of ``width`` words."""
     for places, texts in row_chunks(batches):
         words = Words(texts)

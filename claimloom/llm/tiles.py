@@ -42,7 +42,9 @@ def _sides(parts: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.RecordBatch]
     return (tile.slice(0, n_left), tile.slice(n_left)) if sides[0] else (tile, tile)
 
 
-def read_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+def read_tiles(
+    batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
     """The two blocks of each tile; one may be empty. A block that meets itself is given twice."""
     parts: list[pa.RecordBatch] = []
     for batch in batches:

@@ -119,7 +119,9 @@ def learn_templates(pages: DataFrame, rules: TreeRules = TreeRules()) -> DataFra
 def _rules_by_host(hosts: DataFrame, written: DataFrame) -> DataFrame:
     """Per host, the rules for it and its parent domains, the one that takes precedence first."""
     name = F.concat("host", "path")
-    entry = F.struct(-F.length(name), F.col("verdict") != "block", name.alias("name"), "path", "verdict")
+    entry = F.struct(
+        -F.length(name), F.col("verdict") != "block", name.alias("name"), "path", "verdict"
+    )
     written = written.dropna(subset=["host", "path", "verdict"])
     written = written.select(F.col("host").alias("domain"), entry.alias("entry")).distinct()
     n_labels = F.size(F.split("domain", r"\."))
@@ -133,9 +135,9 @@ def _rules_by_host(hosts: DataFrame, written: DataFrame) -> DataFrame:
 def apply_rules(pages: DataFrame, written: DataFrame) -> DataFrame:
     """Add, or replace, ``host``, ``path``, the ``rule`` that fits ``url``, and its ``verdict``.
 
-    A rule ``(host, path, verdict)`` fits its host and the subdomains, where the path starts with the
-    rule's. The longest wins; on a tie ``block`` does. Without a fitting rule both are null. A null
-    URL, or one without ``://``, has an empty host and path. Rules with a null are ignored.
+    A rule ``(host, path, verdict)`` fits its host and the subdomains, where the path starts with
+    the rule's. The longest wins; on a tie ``block`` does. Without a fitting rule both are null. A
+    null URL, or one without ``://``, has an empty host and path. Rules with a null are ignored.
     """
     rows = pages.select(*_address(), F.struct("*").alias("row"))
     rows = join_summary(rows, _rules_by_host(rows.select("host"), written), ["host"], "left")
