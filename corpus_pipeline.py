@@ -47,7 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its text and its place in a sequence. Repeated rows are all packed."""
+    """One row per piece, with its text and place in a sequence. Repeated rows are all packed."""
     texts = docs.select("doc_id", "text")
     return with_piece_texts(pack(texts), texts).drop("row_key")
 
