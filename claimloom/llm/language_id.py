@@ -169,10 +169,10 @@ def identify_languages(
     that is below ``least_closeness`` times the cosine typical of its size. A null text, or one
     without a letter, is ``und``, scores 0 and is rejected. Every row stays, repeated ones too.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(profiles)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(profiles))
 
     def identify(texts: list[bytes]) -> dict[str, Sequence]:
-        languages, cosines, typical = zip(*map(shared.value.nearest, texts))
+        languages, cosines, typical = zip(*map(LanguageProfiles(**shared.value).nearest, texts))
         rejected = np.array(cosines) < least_closeness * np.array(typical)
         return {"lang_pred": languages, "score": cosines, "rejected": rejected}
 
