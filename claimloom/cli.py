@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 import os
-from collections import ChainMap
+import pkgutil
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom import __version__
+from claimloom.operators.downloads import Downloader
 from claimloom.operators.lexicon import Lexicon
 from claimloom.operators.pictures import picture_links
-from claimloom.operators.prompts import OFFLINE_MODEL, LanguageModel
+from claimloom.operators.prompts import LanguageModel
 from claimloom.operators.silver import CleaningRules
 from claimloom.plans import ingest
-from claimloom.plans.end_to_end import GraphRun, RunFolder, RunInputs, ScaleOptions
+from claimloom.plans.end_to_end import RunFolder, RunInputs, RunOptions
 from claimloom.plans.export import export_graph
-from claimloom.plans.gold import ENRICHED_POSTS, enrich_posts
-from claimloom.plans.pictures import FETCHES, download_pictures
+from claimloom.plans.pictures import download_pictures
 from claimloom.plans.questions import answer_questions
+from claimloom.plans.refresh import GraphRefresh
+from claimloom.plans.scorecards import PRECISION, import_scorecards
 from claimloom.plans.silver import build_silver
+from claimloom.plans.training import OpinionModels
 from claimloom.queries.index import all_queries
 from claimloom.session import build_session
 from claimloom.sources.message_log import open_log
@@ -50,11 +53,27 @@ def _cleaning_rules(args: Arguments) -> CleaningRules:
 
 
 def _language_model(args: Arguments) -> LanguageModel | None:
-    if args.model in (None, "offline"):
-        return OFFLINE_MODEL if args.model else None
+    if not args.model:
+        return None
     if not args.model_url:
-        raise SystemExit("--model needs --model-url, unless it is 'offline'")
-    return LanguageModel(args.model, partial(connect_chat_endpoint, args.model_url, args.model))
+        raise SystemExit("--model needs --model-url")
+    connect = partial(connect_chat_endpoint, args.model_url, args.model)
+    return LanguageModel(args.model, connect, tasks=args.tasks)
+
+
+def _graph_job(spark: SparkSession, args: Arguments) -> GraphRefresh:
+    inputs = RunInputs(
+        Tables(spark, args.tables),
+        args.dumps,
+        log=args.log and open_log(spark, args.log),
+        model=_language_model(args),
+        opinions=args.opinions and OpinionModels(spark, args.opinions),
+        downloads=args.pictures and Store(spark, args.pictures),
+        picture_model=args.picture_model and pkgutil.resolve_name(args.picture_model),
+        archive_id=args.archive_id,
+    )
+    options = RunOptions(args.alias_recall, searchable=not args.no_indexes)
+    return GraphRefresh(inputs, args.output, _cleaning_rules(args), args.community, options)
 
 
 def load_dumps(spark: SparkSession, args: Arguments) -> Outcome:
@@ -98,30 +117,40 @@ def clean(spark: SparkSession, args: Arguments) -> Outcome:
 def download(spark: SparkSession, args: Arguments) -> Outcome:
     """Fetch the pictures that silver links to and that are not yet done or given up."""
     links = picture_links(Store(spark, args.silver).read(ingest.POSTS))
-    return download_pictures(links, Store(spark, args.pictures))
+    return download_pictures(links, Store(spark, args.pictures), Downloader(tasks=args.tasks))
+
+
+def train(spark: SparkSession, args: Arguments) -> Outcome:
+    """Learn sentiment and stance from labelled claims, for run --opinions."""
+    return OpinionModels(spark, args.opinions).train(spark.read.parquet(args.claims))
 
 
 def run(spark: SparkSession, args: Arguments) -> Outcome:
     """Go from raw posts to the loaded graph; run it again to resume after a stop."""
-    tables = ChainMap({}, Tables(spark, args.tables))
-    if args.pictures:
-        no_vector = F.lit(None).cast("array<float>").alias("clip_embedding")
-        tables["image_fetches"] = Store(spark, args.pictures).read(FETCHES).select("*", no_vector)
-    log = open_log(spark, args.log) if args.log else None
-    inputs = RunInputs(tables, args.dumps, log, _language_model(args))
-    scale = ScaleOptions(args.alias_recall, post_lists=not args.no_post_lists)
-    return GraphRun(inputs, args.output, _cleaning_rules(args), args.community, scale).run()
+    return _graph_job(spark, args).run()
+
+
+def refresh(spark: SparkSession, args: Arguments) -> Outcome:
+    """Carry new dumps, messages and entities into the graph of an earlier run."""
+    return _graph_job(spark, args).refresh()
 
 
 def ask(spark: SparkSession, args: Arguments) -> Outcome:
     """Show the claims of a finished run that bear on a question."""
-    folder = RunFolder(spark, args.run)
-    if not folder.gold.has(ENRICHED_POSTS):
-        enrich_posts(folder.silver.read(ingest.POSTS), folder.gold)
-    columns = "subreddit string, question_id string, question string"
+    folder, columns = RunFolder(spark, args.run), ["subreddit", "question_id", "question"]
     question = spark.createDataFrame([(args.community, "asked", args.question)], columns)
-    shown = ["head_name", "rel_type", "tail_name", "status", "source_post_id", "evidence_snippet"]
-    return answer_questions(question, folder.gold).orderBy("context_rank").select(shown)
+    context = answer_questions(question, folder.graph, folder.indexes, args.posts)
+    shown = ["head_name", "rel_type", "tail_name", "status", "evidence_post_id", "evidence_snippet"]
+    claims = context.where("edge_rank > 0").groupBy(shown)
+    nearness = F.min(F.struct("hop", "post_rank", "edge_rank")).alias("nearness")
+    return claims.agg(nearness).orderBy("nearness").select(shown)
+
+
+def import_cards(spark: SparkSession, args: Arguments) -> Outcome:
+    """Read a folder of filled scorecards, and show the precision that the reviewers found."""
+    store = Store(spark, args.verdicts)
+    import_scorecards(args.cards, store)
+    return store.read(PRECISION)
 
 
 def export(spark: SparkSession, args: Arguments) -> Outcome:
@@ -173,19 +202,28 @@ def _parser() -> argparse.ArgumentParser:
         stream.add_argument("--checkpoint", help="where progress is saved (default: in bronze)")
 
     command(clean, **layers)
-    command(download, silver="the silver store", pictures="the store for the fetch log")
-
-    job = command(run, tables=_TABLES_HELP, output="the folder for all layers")
-    job.add_argument("--dumps", help="a file, folder or glob")
-    job.add_argument("--log", help=_LOG_HELP)
-    job.add_argument("--pictures", help="the store that download filled")
-    job.add_argument("--community", action="append", help="repeat for several (default: all)")
-    job.add_argument("--model", help="extract triples with this language model, or 'offline'")
-    job.add_argument("--model-url", help="the model's chat-completions endpoint")
-    job.add_argument("--alias-recall", type=float, default=1.0, help="below 1, search by hashing")
-    job.add_argument("--no-post-lists", action="store_true", help="store no arrays of post ids")
-
-    command(ask, run="a run's output folder", community="where to look", question="in plain words")
+    job = command(download, silver="the silver store", pictures="the store for files and their log")
+    job.add_argument("--tasks", type=int, default=8, help="tasks that fetch at a time")
+    command(train, claims="a Parquet table of labelled claims", opinions="a folder for the models")
+
+    for start in (run, refresh):
+        job = command(start, tables=_TABLES_HELP, output="the folder for all layers")
+        job.add_argument("--dumps", help="a file, folder or glob; each file is loaded once")
+        job.add_argument("--log", help=_LOG_HELP)
+        job.add_argument("--archive-id", default="archive", help="bronze_posts load once per id")
+        job.add_argument("--pictures", help="the store that download filled")
+        job.add_argument("--picture-model", help="MODULE:FUNCTION that loads a picture model")
+        job.add_argument("--opinions", help="the folder that train filled (default: word lists)")
+        job.add_argument("--community", action="append", help="repeat for several (default: all)")
+        job.add_argument("--model", help="a language model for schemas and as the teacher")
+        job.add_argument("--model-url", help="the model's chat-completions endpoint")
+        job.add_argument("--tasks", type=int, default=8, help="tasks that call the model at a time")
+        job.add_argument("--alias-recall", type=float, default=1.0, help="below 1, use hashing")
+        job.add_argument("--no-indexes", action="store_true", help="leave out what only ask needs")
+
+    job = command(ask, run="a run's output folder", community="where to look", question="in words")
+    job.add_argument("--posts", type=int, default=20, help="how many posts to start from")
+    command(import_cards, cards="a folder of CSV files", verdicts="the store for the verdicts")
     command(export, run="a run's output folder", output="a new folder")
     command(history, store="any store")
     command(compact, store="any store", table="one of its tables")

@@ -1,19 +1,31 @@
 """Strict reading of untrusted JSON, and lenient conversion of the values found in it."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimloom.functions.basics import bind, first_rule
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end_of_text"
+# Names that no text can hold, because they are drawn when this module is loaded.
+_ITEMS, _END, _NUMBER_MARK = (f"x{secrets.token_hex(8)}" for _ in range(3))
 
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_HAS_FRACTION = r"\d[.eE][-+\deE]++\s*+[,}\]]"
+_UP_TO_NEXT_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
 _DECIMAL = r"^([+-]?\d+)(?:\.\d*)?\z"
 _SCIENTIFIC = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
-_DATE = r"\d{4}-\d\d-\d\d"
-_TIME = r"[T ]\d\d:\d\d:\d\d(?:\.\d+)?"
-_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+
+_USUAL_INSTANT = r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
+_ANY_INSTANT = (
+    r"^(\d{4})-?(?:(\d\d)-?(\d\d)|(\d{3})|W(\d\d)-?([1-7]))"
+    r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+)
+_INSTANT_PARTS = "year month day ordinal week weekday hour minute second fraction offset".split()
 
 
 def _whole_object(text: Column, object_type: str) -> Column:
@@ -22,8 +34,8 @@ def _whole_object(text: Column, object_type: str) -> Column:
     ``from_json`` alone stops at the first closing brace and accepts whatever follows. So the text
     is parsed as the first of two list items, and counts only if the parser reaches the second.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(f',{{"{_END}":""}}]}}'))
-    parsed = F.from_json(wrapped, f"items array<{object_type}>", _STANDARD_JSON)["items"]
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    parsed = F.from_json(wrapped, f"{_ITEMS} array<{object_type}>", _STANDARD_JSON)[_ITEMS]
     return bind(
         parsed,
         lambda items: F.when(
@@ -42,6 +54,27 @@ def json_object(text: Column, fields: dict[str, str]) -> Column:
     return _whole_object(text, f"struct<{members}, {_END}: string>")
 
 
+def json_record(text: Column, fields: dict[str, str]) -> Column:
+    """:func:`json_object` for strings, integers and booleans, which keeps fractions as written.
+
+    The parser would pass a fraction through a double. So it is handed each one as a marked string,
+    and the marks are taken out of the result.
+    """
+    quoted = F.regexp_replace(text, _UP_TO_NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+
+    def unmarked(record: Column) -> Column:
+        values = [
+            F.regexp_replace(record[name], f'"?{_NUMBER_MARK}([^"]*+)"?', "$1").alias(name)
+            if sql_type == "string"
+            else record[name].alias(name)
+            for name, sql_type in {**fields, _END: "string"}.items()
+        ]
+        return F.when(record.isNotNull(), F.struct(values))
+
+    exact = bind(json_object(quoted, fields), unmarked)
+    return F.when(text.rlike(_HAS_FRACTION), exact).otherwise(json_object(text, fields))
+
+
 def json_field_types(text: Column) -> Column:
     """``(field_name, json_type)`` of each top-level field; null if ``text`` is no JSON object.
 
@@ -83,8 +116,10 @@ def json_field_types(text: Column) -> Column:
 def truncated_integer(text: Column, sql_type: str) -> Column:
     """A decimal number cut toward zero; null if ``text`` is no number or does not fit the type."""
     exact = F.regexp_extract(text, _DECIMAL, 1).try_cast(sql_type)
-    through_double = text.try_cast("double").try_cast(sql_type)
-    return F.when(text.rlike(_DECIMAL), exact).when(text.rlike(_SCIENTIFIC), through_double)
+    rough = text.try_cast("double")
+    scaled = F.when(F.abs(rough).between(0.5, 1e19), text.try_cast("decimal(38, 18)"))
+    scaled = F.coalesce(scaled, rough.try_cast("decimal(38, 18)")).try_cast(sql_type)
+    return F.when(text.rlike(_DECIMAL), exact).when(text.rlike(_SCIENTIFIC), scaled)
 
 
 def plain_boolean(text: Column) -> Column:
@@ -92,9 +127,30 @@ def plain_boolean(text: Column) -> Column:
     return F.when(text.isin("true", "false"), text == "true")
 
 
+def _in_usual_form(values: Column) -> Column:
+    part = {name: F.nullif(F.get(values, at), F.lit("")) for at, name in enumerate(_INSTANT_PARTS)}
+    year, ordinal, week, weekday = (
+        part[n].cast("int") for n in ("year", "ordinal", "week", "weekday")
+    )
+    fourth_of_january = F.make_date(year, F.lit(1), F.lit(4))
+    by_ordinal = fourth_of_january + (ordinal - 4)
+    by_week = fourth_of_january + (7 * week + weekday - 8 - F.weekday(fourth_of_january))
+    date = F.coalesce(
+        F.concat(part["year"], F.lit("-"), part["month"], F.lit("-"), part["day"]),
+        F.when(F.year(by_ordinal) == year, by_ordinal).cast("string"),
+        F.when(F.weekofyear(by_week) == week, by_week).cast("string"),
+    )
+    clock = [F.coalesce(part[name], F.lit("00")) for name in _INSTANT_PARTS[-5:-1]]
+    offset = F.coalesce(part["offset"], F.lit("Z"))
+    return F.concat(date, F.format_string("T%s:%s:%s.%s", *clock), offset)
+
+
 def iso_instant(text: Column) -> Column:
-    """The instant an ISO 8601 string names, in UTC if it has no offset; null if unreadable."""
-    with_time = F.regexp_replace(text, rf"^{_DATE}\z", "$0T00:00")
-    with_seconds = F.regexp_replace(with_time, rf"^{_DATE}[T ]\d\d:\d\d(?![:\d])", "$0:00")
-    with_offset = F.regexp_replace(with_seconds, rf"^{_DATE}{_TIME}\z", "$0Z")
-    return F.regexp_extract(with_offset, rf"^{_DATE}{_TIME}{_OFFSET}\z", 0).try_cast("timestamp")
+    """The instant an ISO 8601 string names, in UTC if it has no offset; null if unreadable.
+
+    Calendar, ordinal and week dates are read, with or without separators.
+    """
+    all_parts = "|".join(f"${number + 1}" for number in range(len(_INSTANT_PARTS)))
+    parts = F.regexp_replace(F.regexp_extract(text, _ANY_INSTANT, 0), _ANY_INSTANT, all_parts)
+    rewritten = bind(F.split(parts, r"\|"), _in_usual_form)
+    return F.when(text.rlike(_USUAL_INSTANT), text).otherwise(rewritten).try_cast("timestamp")

@@ -1,18 +1,30 @@
 """Salted pseudonyms for user names: unreadable, yet equal wherever the user appears."""
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DELETED_AUTHOR = "[deleted]"
 USER_NAME = "[A-Za-z0-9_-]+"
 
+_SALT = "_salt"
 _MENTION = f"(?<![A-Za-z0-9_])u/({USER_NAME})"
 
 
-def _pseudonym(name: Column, salt: str) -> Column:
+def with_salt(rows: DataFrame, salt: str) -> DataFrame:
+    """Add the column that :func:`author_hash` and :func:`hide_mentions` need. Never write it out.
+
+    The salt travels as the data of a one-row table. As a literal it would stand in every plan that
+    Spark prints, and so in the event log.
+    """
     if not salt:
         raise ValueError("an empty salt would let anyone recover user names from their hashes")
-    return F.sha2(F.concat(F.lit(salt), F.lower(name)), 256)
+    secret = rows.sparkSession.createDataFrame(pa.table({"salt": [salt]}))
+    return rows.withColumn(_SALT, secret.scalar())
+
+
+def _pseudonym(name: Column) -> Column:
+    return F.sha2(F.concat(_SALT, F.lower(name)), 256)
 
 
 def user_name(author: Column) -> Column:
@@ -20,18 +32,18 @@ def user_name(author: Column) -> Column:
     return F.when(~author.isin("", DELETED_AUTHOR), F.lower(author))
 
 
-def author_hash(author: Column, salt: str) -> Column:
+def author_hash(author: Column) -> Column:
     """The author's pseudonym; null where there is no author."""
-    return _pseudonym(user_name(author), salt)
+    return _pseudonym(user_name(author))
 
 
-def hide_mentions(text: Column, salt: str) -> Column:
+def hide_mentions(text: Column) -> Column:
     """Rewrite every ``u/name`` to ``u/<pseudonym>`` and leave all other text as it is."""
     between = F.split(text, _MENTION)
     names = F.regexp_extract_all(text, F.lit(_MENTION), 1)
     pieces = F.zip_with(
         between,
         names,
-        lambda piece, name: F.concat_ws("u/", piece, _pseudonym(name, salt)),
+        lambda piece, name: F.concat_ws("u/", piece, _pseudonym(name)),
     )
     return F.when(text.contains("u/"), F.array_join(pieces, "")).otherwise(text)

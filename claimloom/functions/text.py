@@ -59,6 +59,15 @@ def sentences(text: Column | str) -> Column:
     return F.filter(pieces, lambda piece: F.size(piece) > 0)
 
 
+def quoted_sentences(text: Column | str) -> Column:
+    """The :func:`sentences`, each as its ``words`` and as the ``sentence`` that the text spells."""
+    pieces = F.transform(
+        F.split(text, f"(?<={_SENTENCE_END})"),
+        lambda piece: F.struct(tokens(piece).alias("words"), F.trim(piece).alias("sentence")),
+    )
+    return F.filter(pieces, lambda piece: F.size(piece["words"]) > 0)
+
+
 def phrase_at(words: Column | str, start: Column | int, length: Column | int) -> Column:
     """``length`` words from position ``start`` (counted from 1), joined by single spaces."""
     return F.array_join(F.slice(words, start, length), " ")

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.basics import first_rule, sorted_set
-from claimloom.operators.frames import count_by, join_summary, look_up
+from claimloom.functions.basics import first_rule
+from claimloom.operators.frames import count_by, join_summary, look_up, with_list
 from claimloom.operators.ranking import percentiles, top_k
 from claimloom.schemas import BY_COMMUNITY, TRIPLE_KEY
 
@@ -60,27 +60,21 @@ def ends(head: str = "head_entity_id", tail: str = "tail_entity_id") -> Column:
     return F.explode(F.array_distinct(F.array(head, tail)))
 
 
-def aggregate_claims(
-    claims: DataFrame,
-    keys: Sequence[str] = TRIPLE_KEY,
-    rules: StatusRules = StatusRules(),
-    also: Sequence[Column] = (),
-) -> DataFrame:
-    """One row per triple, with counts, means, source posts, the aggregates ``also``, and a status.
+def running_totals() -> list[Column]:
+    """Aggregates that add up over batches: the stance counts, and what the two means need."""
+    return [
+        *stance_counts(),
+        *[F.count(name).alias(f"n_{name}s") for name in ("score", "sentiment")],
+        *[F.sum(name).alias(f"sum_{name}") for name in ("score", "sentiment")],
+    ]
 
-    A score is high or low relative to the other triples of the same community. The percentiles
-    need only the scores, so they come from a second, narrow pass rather than from a stored copy
-    of the aggregates.
+
+def with_status(triples: DataFrame, rules: StatusRules = StatusRules()) -> DataFrame:
+    """Add ``status``. A score is high or low relative to the other triples of the community.
+
+    The percentiles need only the scores, so they come from a second, narrow pass rather than from a
+    stored copy of the triples.
     """
-    supporter = F.when(F.col("stance") == "support", F.col("asserter_hash"))
-    triples = claims.groupBy(*keys).agg(
-        *stance_counts(),
-        F.count_distinct(supporter).alias("n_supporters"),
-        F.avg("score").alias("avg_score"),
-        F.avg("sentiment").alias("avg_sentiment"),
-        sorted_set("source_post_id").alias("source_post_ids"),
-        *also,
-    )
     wanted = {"consensus_score": rules.consensus_percentile, "niche_score": rules.niche_percentile}
     cutoffs = percentiles(triples, BY_COMMUNITY, "avg_score", wanted)
     score = F.col("avg_score")
@@ -97,6 +91,38 @@ def aggregate_claims(
     return judged.select(*triples.columns, status.alias("status"))
 
 
+def aggregate_claims(
+    claims: DataFrame,
+    keys: Sequence[str] = TRIPLE_KEY,
+    rules: StatusRules = StatusRules(),
+    also: Sequence[Column] = (),
+) -> DataFrame:
+    """One row of bounded size per triple: counts, means, the aggregates ``also``, and a status."""
+    supporter = F.when(F.col("stance") == "support", F.col("asserter_hash"))
+    triples = claims.groupBy(*keys).agg(
+        *stance_counts(),
+        F.count_distinct(supporter).alias("n_supporters"),
+        F.avg("score").alias("avg_score"),
+        F.avg("sentiment").alias("avg_sentiment"),
+        *also,
+    )
+    return with_status(triples, rules)
+
+
+def source_posts(claims: DataFrame, keys: Sequence[str] = TRIPLE_KEY) -> DataFrame:
+    """Provenance as it is stored: one row per triple and post, however many posts a triple has."""
+    return claims.select(*keys, "source_post_id").distinct()
+
+
+def with_source_posts(
+    triples: DataFrame, sources: DataFrame, keys: Sequence[str] = TRIPLE_KEY
+) -> DataFrame:
+    """Add ``source_post_ids``, after ``avg_sentiment``, from claims or :func:`source_posts`."""
+    listed = with_list(triples, sources, keys, "source_post_id", "source_post_ids")
+    place = triples.columns.index("avg_sentiment") + 1
+    return listed.select(*triples.columns[:place], "source_post_ids", *triples.columns[place:])
+
+
 def entity_use(claims: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``n_claims`` per ``scope`` and ``entity_id``: the claims that have it at either end."""
     mentioned = claims.select(*scope, ends().alias("entity_id"))
@@ -193,18 +219,23 @@ def rank_contested(
     )
 
 
-def rank_upvoted(claims: DataFrame, entities: DataFrame, top: int = 10) -> DataFrame:
-    """For each community and relation, the triples whose supporting posts have the most votes."""
+def support_votes(claims: DataFrame, keys: Sequence[str] = TRIPLE_KEY) -> DataFrame:
+    """Per supported triple, the ``total_score`` of its supporting posts. Each post votes once."""
     per_post = (
         claims.where(F.col("stance") == "support")
-        .groupBy(*TRIPLE_KEY, "source_post_id")
+        .groupBy(*keys, "source_post_id")
         .agg(F.coalesce(F.max("score"), F.lit(0)).cast("long").alias("votes"))
     )
-    per_triple = per_post.groupBy(TRIPLE_KEY).agg(
+    return per_post.groupBy(*keys).agg(
         F.sum("votes").alias("total_score"),
         F.count("*").alias("n_posts"),
         F.min(F.struct(-F.col("votes"), "source_post_id"))["source_post_id"].alias("top_post_id"),
     )
+
+
+def rank_upvoted(claims: DataFrame, entities: DataFrame, top: int = 10) -> DataFrame:
+    """For each community and relation, the triples whose supporting posts have the most votes."""
+    per_triple = support_votes(claims)
     order = [F.desc("total_score"), "head_entity_id", "tail_entity_id"]
     ranked = top_k(per_triple, ["subreddit", "rel_type"], order, top, "claim_rank")
     return with_entity_names(ranked, entities).select(

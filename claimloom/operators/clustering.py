@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimloom.functions.vectors import fingerprint, is_usable
 from claimloom.operators.components import connected_components, spanning_links, unite
-from claimloom.operators.frames import count_by, join_summary, look_up
+from claimloom.operators.frames import count_by, join_summary, look_up, union_all
 from claimloom.operators.similarity import close_pairs_in
 from claimloom.operators.tiles import MAX_BLOCK_ROWS, Columns, SelfTiles, Tile
 from claimloom.operators.vector_hashing import (
@@ -25,7 +25,7 @@ from claimloom.operators.vector_hashing import (
     hash_into_buckets,
 )
 from claimloom.schemas import BY_COMMUNITY
-from claimloom.sources.scratch import materialise
+from claimloom.sources.scratch import materialise, materialise_measured
 
 _LINKS = "left_id long, right_id long"
 _HASH_BITS = 64
@@ -74,8 +74,9 @@ def vector_groups(
     """``(id, group_id)``: the least id of the community that a chain of similar vectors leads to.
 
     A point that is the least of its group, or in none, has no row. Finding every link takes
-    arithmetic that grows with the square of a community. With ``recall`` below 1, communities too
-    large for one tile are searched by hashing, which finds each link with at least that chance.
+    arithmetic that grows with the square of a community. With ``recall`` below 1 the search is by
+    hashing, which finds each link with at least that chance. A community's hash tables follow from
+    its own size alone, so its groups never depend on the others.
     """
 
     def forest(tile: Tile) -> Iterator[Columns]:
@@ -84,18 +85,28 @@ def vector_groups(
             unite(roots, a, b)
         yield spanning_links(tile["id"].to_numpy(), roots)
 
-    tiles = SelfTiles(points, BY_COMMUNITY, max_block_rows)
-    if tiles.hold_whole_groups:
+    if recall >= 1 and (tiles := SelfTiles(points, BY_COMMUNITY, max_block_rows)).hold_whole_groups:
         links = tiles.map(points.where(is_usable("vector", dimensions)), forest, _LINKS)
         return links.select("right_id", "left_id").toDF("id", "group_id")
 
     tiles, vectors, members = _distinct_vectors(points, dimensions, max_block_rows)
-    if recall < 1:
-        largest = count_by(points, BY_COMMUNITY, "size").agg(F.max("size")).first()[0]
-        tables = HashTables.sized_for(largest, threshold, recall, min(BUCKET_ROWS, max_block_rows))
-        vectors = hash_into_buckets(vectors, tables).drop("buckets")
-        tiles = SelfTiles(vectors, [*BY_COMMUNITY, *BUCKET_KEY], max_block_rows)
-    return _with_groups(members, tiles.map(vectors, forest, _LINKS)).where("group_id < id")
+    if recall >= 1:
+        return _with_groups(members, tiles.map(vectors, forest, _LINKS)).where("group_id < id")
+
+    # Sizes are rounded up to a power of four, so that a dozen designs of tables serve any data.
+    rounded = F.pow(F.lit(4), F.ceil(F.log2("size") / 2)).cast("long")
+    sizes = count_by(points, BY_COMMUNITY, "size").withColumn("size", rounded)
+    sizes, classes = materialise_measured(sizes, "size-classes", F.collect_set("size"))
+
+    def hashed_links(size: int) -> DataFrame:
+        tables = HashTables.sized_for(size, threshold, recall, min(BUCKET_ROWS, max_block_rows))
+        of_class = look_up(vectors, sizes.where(F.col("size") == size), BY_COMMUNITY, "left_semi")
+        hashed = hash_into_buckets(of_class, tables).drop("buckets")
+        buckets = SelfTiles(hashed, [*BY_COMMUNITY, *BUCKET_KEY], max_block_rows)
+        return buckets.map(hashed, forest, _LINKS)
+
+    links = union_all(map(hashed_links, classes or [1]))
+    return _with_groups(members, links).where("group_id < id")
 
 
 def _neighbourhoods(tile: Tile, threshold: float, min_points: int) -> Iterator[Columns]:

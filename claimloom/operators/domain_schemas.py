@@ -116,6 +116,12 @@ def active_documents(schemas: DataFrame) -> DataFrame:
     return readable_documents(checked.where("is_active"))
 
 
+def declared_relations(documents: DataFrame) -> DataFrame:
+    """Each document's distinct ``(rel_type, head_type, tail_type)``."""
+    relations = documents.select(*DOCUMENT_KEY, F.inline("relation_types")).drop("examples")
+    return relations.toDF(*DOCUMENT_KEY, "rel_type", "head_type", "tail_type").distinct()
+
+
 def diff_documents(schemas: DataFrame) -> DataFrame:
     """The types added, removed or changed from each readable version to the next."""
     in_order = Window.partitionBy("subreddit").orderBy("schema_version")

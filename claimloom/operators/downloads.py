@@ -4,7 +4,6 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,23 +39,20 @@ class Downloader:
     tasks: int = 8
     connections_per_task: int = 16
 
-    def attempts_at(self, url: str) -> list[dict]:
-        """Try the URL until the answer is final. Timeouts, 429 and server errors are not."""
-        attempts = []
+    def attempt(self, url: str) -> dict:
+        """The last answer of a few quick tries. Timeouts, 429 and server errors are tried again."""
         for _ in self.backoff:
             try:
                 status, body = self.fetch(url, self.timeout_seconds)
             except OSError:
                 status, body = None, None
-            now = datetime.now(timezone.utc)
-            attempts.append(dict(zip(_ATTEMPT.names, (url, now, status, body))))
             if status is not None and status < 500 and status != HTTP_TOO_MANY_REQUESTS:
                 break
-        return attempts
+        return dict(zip(_ATTEMPT.names, (url, datetime.now(timezone.utc), status, body)))
 
 
 def download(urls: DataFrame, downloader: Downloader = Downloader()) -> DataFrame:
-    """One row per attempt at each ``url``: its time, status (null after a timeout) and body.
+    """One attempt at each ``url``: its time, status (null after a timeout) and body.
 
     Evaluating the result makes the requests, so write it once rather than reusing it.
     """
@@ -66,8 +62,8 @@ def download(urls: DataFrame, downloader: Downloader = Downloader()) -> DataFram
             for batch in batches:
                 for start in range(0, len(batch), _URLS_PER_FLUSH):
                     group = batch["url"][start : start + _URLS_PER_FLUSH].to_pylist()
-                    attempts = chain.from_iterable(pool.map(downloader.attempts_at, group))
-                    yield pa.RecordBatch.from_pylist(list(attempts), _ATTEMPT)
+                    for attempt in pool.map(downloader.attempt, group):
+                        yield pa.RecordBatch.from_pylist([attempt], _ATTEMPT)
 
     shared_out = urls.select("url").repartition(downloader.tasks, "url")
     return shared_out.mapInArrow(fetch_all, from_arrow_schema(_ATTEMPT))

@@ -1,15 +1,20 @@
 """Plan-shaping helpers that keep costly expressions single and hot join keys splittable."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections import Counter
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial, reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimloom.functions.basics import all_of
+from claimloom.functions.basics import all_of, any_of, or_empty, sorted_set
 from claimloom.schemas import check_columns
-from claimloom.sources.scratch import materialise, materialise_measured
+from claimloom.sources.scratch import concurrently, materialise, scratch_path
+
+_MAX_RANGES = 32
+_LONGEST_PREFIX = 16
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -52,11 +57,27 @@ def join_summary(
 
 
 def in_shares(rows: DataFrame, keys: Sequence[str], n_shares: int) -> list[DataFrame]:
-    """The rows dealt by a hash of ``keys`` into so many frames, and into at least one."""
+    """The rows dealt by a hash of ``keys`` into so many frames. Each reads only its own."""
     if n_shares <= 1:
         return [rows]
-    share = F.pmod(F.xxhash64(*keys), F.lit(n_shares))
-    return [rows.where(share == number) for number in range(n_shares)]
+    dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*keys), F.lit(n_shares)))
+    path = scratch_path(rows.sparkSession, "shares")
+    dealt.write.partitionBy("_share").parquet(path)
+    stored = rows.sparkSession.read.schema(dealt.schema).parquet(path)
+    return [stored.where(F.col("_share") == number).drop("_share") for number in range(n_shares)]
+
+
+def with_list(
+    rows: DataFrame, members: DataFrame, keys: Sequence[str], member: str, name: str
+) -> DataFrame:
+    """Add ``name``: the distinct ``member`` values of each key, ascending; empty without any.
+
+    This gathers a whole group in one row, so it is a last step, for presentation. Nothing that is
+    counted or stored depends on it.
+    """
+    lists = members.groupBy(*keys).agg(sorted_set(member).alias(name))
+    listed = rows.join(lists, list(keys), "left")
+    return listed.select(*rows.columns, or_empty(F.col(name)).alias(name))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -80,16 +101,42 @@ def count_by(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def rows_with_keys(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large stored table whose key occurs in a small batch.
+def _near_values_of(batch: DataFrame, names: Sequence[str]) -> Column:
+    """A filter that Parquet can use: per column, a few narrow ranges that hold all its values.
+
+    Values are grouped by the longest prefix that leaves at most ``_MAX_RANGES`` groups. So a stray
+    old id gets a range of its own and does not stretch that of the recent ones.
+    """
 
-    The batch's range of each key column is pushed to the scan. Stored tables are sorted by key
-    and post ids rise with time, so a batch of recent posts skips most row groups.
+    def ranges_of(name: str) -> Column:
+        is_text = dict(batch.dtypes)[name] == "string"
+        digits = F.lpad(F.hex(F.col(name).cast("long")), _LONGEST_PREFIX, "0")
+        spelled = F.col(name) if is_text else digits
+        lengths = F.explode(F.sequence(F.lit(0), F.lit(_LONGEST_PREFIX))).alias("length")
+        groups = (
+            batch.select(name, lengths)
+            .groupBy("length", F.left(spelled, "length"))
+            .agg(F.min(name).alias("low"), F.max(name).alias("high"))
+            .orderBy("length")
+            .take((_LONGEST_PREFIX + 1) * _MAX_RANGES + 1)
+        )
+        counts = Counter(group.length for group in groups)
+        length = max(takewhile(lambda n: counts[n] <= _MAX_RANGES, counts), default=0)
+        ranges = [F.col(name).between(g.low, g.high) for g in groups if g.length == length]
+        return any_of(ranges) if ranges else F.lit(False)
+
+    return all_of(concurrently(batch.sparkSession, *[partial(ranges_of, name) for name in names]))
+
+
+def key_filter(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the rows of a large stored table whose key occurs in a small batch.
+
+    Such tables are laid out by their first key column and then by the second. Ranges of both
+    are pushed to the scan, which so skips the folders and row groups that the batch does not touch.
     """
-    ranges = F.struct(*[F.array(F.min(key), F.max(key)).alias(key) for key in keys])
-    wanted, bounds = materialise_measured(batch.select(*keys).distinct(), "batch-keys", ranges)
-    in_range = all_of(F.col(key).between(*bounds[key]) for key in keys)
-    return look_up(table.where(in_range), wanted, keys, "left_semi").select(table.columns)
+    wanted = materialise(batch.select(*keys).distinct(), "batch-keys")
+    near = _near_values_of(wanted, keys[:2])
+    return lambda table: look_up(table.where(near), wanted, keys, "left_semi").select(table.columns)
 
 
 def align(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -58,12 +58,23 @@ def with_canonical_ends(claims: DataFrame, canonical: DataFrame, how: str = "inn
     return rows.select(*claims.columns, "head_canonical_id", "tail_canonical_id")
 
 
+def with_canonical_names(edges: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``head_name`` and ``tail_name`` from entity nodes, or from canonicalised entities."""
+    names = groups.select("canonical_id", "canonical_name").distinct()
+    for end in ("head", "tail"):
+        key = f"{end}_canonical_id"
+        edges = look_up(edges, names.toDF(key, f"{end}_name"), key)
+    return edges
+
+
 def build_claim_edges(
     claims: DataFrame, claim_key: str = "claim_id", rules: StatusRules = StatusRules()
 ) -> DataFrame:
-    """One edge per canonical triple, with status, source posts and its best-scored evidence."""
+    """One edge per canonical triple, with its status and its best-scored evidence."""
     has_evidence = F.isnotnull("evidence_snippet")
-    evidence = best_claim("evidence_snippet", tie_break=claim_key, among=has_evidence)
+    evidence = best_claim(
+        "evidence_snippet", "source_post_id", tie_break=claim_key, among=has_evidence
+    )
     return aggregate_claims(claims, EDGE_KEY, rules, also=[evidence.alias("best")]).select(
         *EDGE_KEY[1:],
         "subreddit",
@@ -71,9 +82,9 @@ def build_claim_edges(
         "n_supports",
         "n_contests",
         "avg_sentiment",
-        "source_post_ids",
         "status",
         "best.evidence_snippet",
+        F.col("best.source_post_id").alias("evidence_post_id"),
     )
 
 
@@ -103,7 +114,6 @@ def edge_properties(claims: DataFrame) -> DataFrame:
     return claims.groupBy(TRIPLE_KEY).agg(
         *stance_counts(),
         F.avg("sentiment").alias("avg_sentiment"),
-        sorted_set("source_post_id").alias("source_post_ids"),
         F.max("gold_version").alias("last_version"),
         F.min("gold_version").alias("first_version"),
     )

@@ -49,12 +49,6 @@ class Lexicon:
         pairs = {(lang, weight) for of_kind, lang, weight, _ in self._classes if of_kind == kind}
         return sorted(pairs, key=str)
 
-    def weight_by_term(self, kind: str) -> dict[str, int]:
-        """The weighted terms of this kind as a dictionary, if the lexicon is small enough."""
-        if self._inline is None:
-            raise ValueError("this lexicon is too large to be held in memory")
-        return dict(sorted((r.term, r.weight) for r in self._inline if r.kind == kind and r.weight))
-
     def attach(self, rows: DataFrame, text: str) -> DataFrame:
         """Prepare ``rows`` for :meth:`has` on words and phrases taken from the column ``text``."""
         if self._inline is not None:

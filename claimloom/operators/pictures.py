@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimloom.functions.basics import any_of, first_rule, or_empty, reaches, sorted_set
+from claimloom.functions.basics import any_of, first_rule, or_empty, reaches
 from claimloom.functions.pictures import (
     PictureHosts,
     hash_text,
@@ -28,6 +28,7 @@ from claimloom.sources.scratch import materialise
 from claimloom.targets import IMAGE_REDUCTION, LINK_PRECISION
 
 LINK_KEY = ["subreddit", "post_id", "url"]
+IMAGE_KEY = ["subreddit", "image_id"]
 # Pictures whose hashes differ in no more bits than this are reposts of one another.
 REPOST_BITS = 6
 # A name and a picture match from this similarity on.
@@ -175,14 +176,12 @@ def picture_posts(links: DataFrame, fetches: DataFrame, max_bits: int = REPOST_B
 
 
 def index_pictures(posted: DataFrame, fetches: DataFrame) -> DataFrame:
-    """One row per picture in :func:`picture_posts`, with its posts, bytes and embedding.
+    """One row per picture in :func:`picture_posts`, with its bytes, embedding and stored file.
 
     Grouping shuffles only ids and hashes; the wide columns are read for the survivors alone.
     """
     groups = posted.groupBy("image_id").agg(
-        hash_text(F.min_by("bits", "fetch_id")).alias("phash"),
-        F.count("*").alias("n_copies"),
-        sorted_set("post_id").alias("post_ids"),
+        hash_text(F.min_by("bits", "fetch_id")).alias("phash"), F.count("*").alias("n_copies")
     )
     return groups.join(fetches.withColumnRenamed("fetch_id", "image_id"), "image_id").select(
         "image_id",
@@ -191,9 +190,9 @@ def index_pictures(posted: DataFrame, fetches: DataFrame) -> DataFrame:
         "url",
         is_usable("clip_embedding", PICTURE_DIMENSIONS).alias("has_embedding"),
         "n_copies",
-        "post_ids",
         F.col("clip_embedding").alias("embedding"),
         "image_bytes",
+        *{"storage_location"}.intersection(fetches.columns),
     )
 
 

@@ -8,7 +8,7 @@ from claimloom.operators.embeddings import embed_texts
 from claimloom.operators.frames import look_up
 from claimloom.operators.ranking import top_k
 from claimloom.operators.similarity import best_matches, nearest
-from claimloom.schemas import BY_COMMUNITY, TEXT_DIMENSIONS, TRIPLE_KEY
+from claimloom.schemas import BY_COMMUNITY, EDGE_KEY, TEXT_DIMENSIONS, TRIPLE_KEY
 from claimloom.sources.scratch import concurrently, materialise
 
 QUESTION_KEY = ["subreddit", "question_id"]
@@ -77,6 +77,16 @@ def _edges_around_posts(seeds: DataFrame, edges: DataFrame, size: int) -> DataFr
     return first.withColumn("hop", F.lit(1)).union(second.withColumn("hop", F.lit(2)))
 
 
+def rank_edges_of_posts(mentions: DataFrame, edges: DataFrame, size: int) -> DataFrame:
+    """Per post in the mention edges, its ``size`` nearest and then strongest claim edges."""
+    as_given = dict(zip(["canonical_id", *EDGE_KEY], ["entity_id", *TRIPLE_KEY]))
+    seeds, links = (rows.withColumnsRenamed(as_given) for rows in (mentions, edges))
+    reached = _edges_around_posts(seeds.select(*_POST, "entity_id"), links, size)
+    reached = reached.groupBy(*_POST, *_EDGE).agg(F.min("hop").alias("hop"))
+    ranked = top_k(reached, _POST, ["hop", F.desc("n_claims"), *TRIPLE_KEY[1:]], size, "edge_rank")
+    return ranked.drop("n_claims").withColumnsRenamed(dict(zip(TRIPLE_KEY, EDGE_KEY)))
+
+
 def assemble_context(
     hits: DataFrame,
     claims: DataFrame,

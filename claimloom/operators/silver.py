@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimloom import __version__
 from claimloom.functions.basics import bind, first_rule
-from claimloom.functions.privacy import USER_NAME, author_hash, hide_mentions, user_name
+from claimloom.functions.privacy import USER_NAME, author_hash, hide_mentions, user_name, with_salt
 from claimloom.functions.text import normalise, post_text, tokens
 from claimloom.functions.times import is_plausible_time
 from claimloom.operators.bronze import current_posts, is_identifiable, with_flair
@@ -36,10 +36,10 @@ class CleaningRules:
 
 def pseudonymise(bronze: DataFrame, salt: str) -> DataFrame:
     """Each sighting with its author, and every ``u/`` mention in its texts, as a pseudonym."""
-    return bronze.select(
+    return with_salt(bronze, salt).select(
         *_SIGHTING,
-        author_hash(F.col("author"), salt).alias("author_hash"),
-        *[hide_mentions(F.col(name), salt).alias(name) for name in _TEXT_COLUMNS],
+        author_hash(F.col("author")).alias("author_hash"),
+        *[hide_mentions(F.col(name)).alias(name) for name in _TEXT_COLUMNS],
     )
 
 
@@ -88,8 +88,9 @@ def judge_posts(bronze: DataFrame, lexicon: Lexicon, rules: CleaningRules) -> Da
     work on their text.
     """
     posts = current_posts(with_flair(bronze)).withColumn("outcome", _reason_before_cleaning(rules))
-    text = F.when(F.isnull("outcome"), bind(post_text(), lambda t: hide_mentions(t, rules.salt)))
-    posts = _with_body_and_language(compute_once(posts, body_raw=text), lexicon)
+    text = F.when(F.isnull("outcome"), bind(post_text(), hide_mentions))
+    posts = compute_once(with_salt(posts, rules.salt), body_raw=text)
+    posts = _with_body_and_language(posts, lexicon)
     reason_after_cleaning = first_rule(
         {
             "too_short": F.length("body") < rules.min_length,
@@ -99,8 +100,8 @@ def judge_posts(bronze: DataFrame, lexicon: Lexicon, rules: CleaningRules) -> Da
     )
     return posts.withColumns(
         {
-            "author_hash": author_hash(F.col("author"), rules.salt),
-            "url": hide_mentions(F.col("url"), rules.salt),
+            "author_hash": author_hash(F.col("author")),
+            "url": hide_mentions(F.col("url")),
             "pipeline_version": F.lit(rules.pipeline_version),
             "outcome": F.coalesce("outcome", reason_after_cleaning),
         }
@@ -173,9 +174,10 @@ def leaked_names(silver: DataFrame, bronze: DataFrame, salt: str) -> DataFrame:
     runs = F.regexp_extract_all("body_raw", F.lit(USER_NAME), 0)
     words = silver.select(*POST_KEY, "author_hash", F.explode(runs).alias("word"))
     leaks = look_up(words.withColumn("word", F.lower("word")), known, "word", "left_semi")
-    is_author = author_hash(F.col("word"), salt).eqNullSafe(F.col("author_hash"))
+    is_author = author_hash(F.col("word")).eqNullSafe(F.col("author_hash"))
     return (
         count_by(leaks, [*POST_KEY, "author_hash", "word"], "n_leaks")
+        .transform(with_salt, salt)
         .groupBy(POST_KEY)
         .agg(
             F.sum("n_leaks").alias("n_leaks"),

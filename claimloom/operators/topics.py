@@ -1,147 +1,116 @@
 """Topics within each community, learned from the words of its posts.
 
-Divide-and-conquer k-means (Guha et al., 2003) for all communities at once: each bounded shard of a
-community is clustered on its own, the shards' centres are clustered in turn until one set is left,
-and a join assigns every post to the best centre. Every post takes part, and no task ever holds
-more than a shard.
+Spherical k-means for all communities at once. The centres are a table of ``(subreddit, topic, term,
+weight)`` that keeps every term, and each step is two joins over all posts. Only the first guess
+comes from a bounded sample, clustered in one task per community, which saves most of the steps.
 """
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.operators.frames import count_by, join_summary, look_up
 from claimloom.operators.lexicon import Lexicon
 from claimloom.operators.phrases import with_terms
+from claimloom.operators.ranking import top_k
 from claimloom.schemas import BY_COMMUNITY, POST_KEY
 from claimloom.sources.scratch import materialise, materialise_measured
 
-SHARD_POSTS = 20_000
+SEED_POSTS = 5_000
 
-_SHARD = ["subreddit", "shard"]
-_POSTS_PER_TASK = 1_000_000
+_TERM = ["subreddit", "term"]
+_TOPIC = ["subreddit", "topic"]
 _RESTARTS = 3
-_ITERATIONS = 12
-# A centre is described by its heaviest terms. Whole-number weights make sums independent of order.
-_CENTRE_TERMS = 400
+# The steps end once no more than this share of the posts changes its topic.
+_TOLERANCE = 0.005
+# Whole-number weights make sums independent of order.
 _WEIGHT_SCALE = 1_000_000
-_CENTRES = (
-    "subreddit string, shard long, topic int, mass double, "
-    "terms array<bigint>, weights array<bigint>"
-)
-
-
-def _spherical_k_means(
-    point: np.ndarray, term: np.ndarray, value: np.ndarray, mass: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Unit centres and their masses, for sparse ``(point, term, value)`` entries in point order."""
-    n_points, n_terms = len(mass), term.max() + 1
-    value = (value / np.sqrt(np.bincount(point, value**2))[point]).astype(np.float32)
-    weighted = value * mass[point]
-    first_entries = np.searchsorted(point, np.arange(n_points))
-    best_fit, best = -1.0, None
-    for restart in range(_RESTARTS):
-        labels = np.random.default_rng(restart).permutation(n_points) % k
-        for _ in range(_ITERATIONS):
-            sums = np.bincount(labels[point] * n_terms + term, weighted, k * n_terms).reshape(k, -1)
+
+
+def _seed_topics(sample: pa.Table, k: int) -> pa.Table:
+    """The best of a few runs of k-means on one community's sample."""
+    sample = sample.sort_by([("id", "ascending"), ("term", "ascending")])
+    post = sample["id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    vocabulary, term = np.unique(sample["term"].to_numpy(), return_inverse=True)
+    value, firsts = sample["value"].to_numpy() / _WEIGHT_SCALE, np.unique(
+        post, return_index=True
+    )[1]
+
+    def run(seed: int) -> tuple[float, np.ndarray]:
+        topics, moved = np.random.default_rng(seed).permutation(len(firsts)) % k, 1.0
+        while moved > _TOLERANCE / 5:
+            cells = topics[post] * len(vocabulary) + term
+            sums = np.bincount(cells, value, k * len(vocabulary)).reshape(k, -1)
             centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-            products = centres.astype(np.float32).take(term, axis=1) * value
-            cosines = np.add.reduceat(products, first_entries, axis=1)
-            earlier, labels = labels, cosines.argmax(axis=0)
-            if np.array_equal(earlier, labels):
-                break
-        fit = cosines.max(axis=0) @ mass
-        if fit > best_fit:
-            best_fit, best = fit, (centres, np.bincount(labels, mass, k))
-    return best
-
-
-def _heaviest(weights: np.ndarray) -> np.ndarray:
-    return np.argsort(-weights, kind="stable")[: min(_CENTRE_TERMS, np.count_nonzero(weights))]
-
-
-def _cluster_shard(shard: pa.Table, k: int) -> pa.Table:
-    """The centres of a shard of posts (which have no ``weights``) or of earlier centres."""
-    shard = shard.sort_by("order")
-    term_lists = shard["terms"].combine_chunks()
-    point = pc.list_parent_indices(term_lists).to_numpy()
-    vocabulary, term = np.unique(term_lists.flatten().to_numpy(), return_inverse=True)
-    if "weights" in shard.column_names:
-        rarity = np.ones(len(vocabulary))
-        value = shard["weights"].combine_chunks().flatten().to_numpy().astype(float)
-    else:
-        n_posts = np.bincount(term)
-        # A word that one post alone uses cannot tie posts together, so it barely counts.
-        rarity = np.where(n_posts > 1, np.log1p(len(shard) / n_posts), 0.01)
-        value = rarity[term]
-    centres, masses = _spherical_k_means(point, term, value, shard["mass"].to_numpy(), k)
-    weights = np.ceil(centres * rarity * _WEIGHT_SCALE).astype(np.int64)
-    (topics,) = np.nonzero((masses > 0) & weights.any(axis=1))
-    heaviest = [_heaviest(row) for row in weights]
-    return pa.table(
-        {
-            "subreddit": shard["subreddit"].take(np.zeros_like(topics)),
-            "shard": shard["shard"].take(np.zeros_like(topics)),
-            "topic": topics.astype(np.int32),
-            "mass": masses[topics],
-            "terms": [vocabulary[heaviest[topic]] for topic in topics],
-            "weights": [weights[topic, heaviest[topic]] for topic in topics],
-        }
-    )
+            cosines = np.add.reduceat(centres.take(term, axis=1) * value, firsts, axis=1).round(9)
+            earlier, topics = topics, cosines.argmax(axis=0)
+            moved = np.mean(earlier != topics)
+        return cosines.max(axis=0).sum(), topics
 
+    _, topics = max(map(run, range(_RESTARTS)), key=lambda result: result[0])
+    return sample.select(POST_KEY).take(firsts).append_column("topic", [topics.astype(np.int32)])
 
-def _learn_centres(posts: DataFrame, k: int, shard_posts: int) -> DataFrame:
-    def cluster(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(_SHARD).applyInArrow(lambda shard: _cluster_shard(shard, k), _CENTRES)
 
-    sizes, (largest, total) = materialise_measured(
-        count_by(posts, BY_COMMUNITY, "size"), "sizes", F.array(F.max("size"), F.sum("size"))
-    )
-    sharded = look_up(posts.where(F.size("terms") > 0), sizes, BY_COMMUNITY, "inner").select(
-        "subreddit",
-        F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / shard_posts)).alias("shard"),
-        F.col("id").alias("order"),
-        F.lit(1.0).alias("mass"),
-        "terms",
-    )
-    # Clustering costs far more than its bytes suggest, so its tasks must not be coalesced.
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    centres = cluster(sharded.repartition(max(cores, (total or 0) // _POSTS_PER_TASK), *_SHARD))
+def _unit_length(rows: DataFrame, group: list[str], column: str) -> DataFrame:
+    lengths = rows.groupBy(group).agg(F.sqrt(F.sum(F.pow(column, 2))).alias("length"))
+    scaled = F.round(F.col(column) / F.col("length") * _WEIGHT_SCALE).cast("long")
+    return look_up(rows, lengths, group, "inner").withColumn(column, scaled).drop("length")
+
 
-    n_shards, fan_in = (largest or 0) / shard_posts, max(2, shard_posts // _CENTRE_TERMS)
-    while n_shards > 1:
-        shard = F.col("shard")
-        regrouped = {"order": shard * k + F.col("topic"), "shard": F.floor(shard / fan_in)}
-        centres = cluster(centres.withColumns(regrouped))
-        n_shards /= fan_in
-    return centres
+def _tf_idf(posts: DataFrame) -> DataFrame:
+    """``(subreddit, id, term, value)``: each post as a sparse unit vector."""
+    entries = posts.select(*POST_KEY, F.explode("terms").alias("term"))
+    sizes = count_by(posts, BY_COMMUNITY, "size")
+    terms = look_up(count_by(entries, _TERM, "n_posts"), sizes, BY_COMMUNITY, "inner")
+    # A word that one post alone uses cannot tie posts together, so it barely counts.
+    rarity = F.when(F.col("n_posts") > 1, F.log1p(F.col("size") / F.col("n_posts"))).otherwise(0.01)
+    weighted = look_up(entries, terms.select(*_TERM, rarity.alias("value")), _TERM, "inner")
+    return _unit_length(weighted, POST_KEY, "value")
+
+
+def topic_centres(vectors: DataFrame, topics: DataFrame) -> DataFrame:
+    """``(subreddit, topic, term, weight)``: the mean direction of each topic's posts."""
+    members = vectors.join(topics, POST_KEY).groupBy(*_TOPIC, "term")
+    return _unit_length(members.agg(F.sum("value").alias("weight")), _TOPIC, "weight")
+
+
+def _nearest_topics(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame:
+    product = F.col("value") * F.col("weight")
+    cosines = F.array([F.sum(F.when(F.col("topic") == n, product).otherwise(0)) for n in range(k)])
+    nearest = (F.array_position(cosines, F.array_max(cosines)) - 1).cast("int")
+    return join_summary(
+        vectors, centres, _TERM, "left"
+    ).groupBy(POST_KEY).agg(nearest.alias("topic"))
 
 
 def assign_topics(
-    silver: DataFrame, lexicon: Lexicon, k: int = 8, shard_posts: int = SHARD_POSTS
+    silver: DataFrame, lexicon: Lexicon, k: int = 8, seed_posts: int = SEED_POSTS
 ) -> DataFrame:
     """``(subreddit, id, flair, topic)`` per post; ``topic`` is below ``k`` and ignores flair."""
     posts = with_terms(silver.select(*POST_KEY, "flair", "body"), lexicon).select(
         *POST_KEY, "flair", F.transform("terms", lambda term: F.xxhash64(term)).alias("terms")
     )
     posts = materialise(posts, "post-terms")
-    model = _learn_centres(posts, k, shard_posts).select(
-        "subreddit", "topic", F.inline(F.arrays_zip("terms", "weights")).alias("term", "weight")
-    )
-    weights = [F.when(F.col("topic") == topic, F.col("weight")).otherwise(0) for topic in range(k)]
-    scores = F.array(*map(F.sum, weights))
-    return (
-        posts.withColumn("term", F.explode_outer("terms"))
-        .transform(join_summary, model, ["subreddit", "term"], "left")
-        .groupBy(*POST_KEY, "flair")
-        .agg((F.array_position(scores, F.array_max(scores)) - 1).cast("int").alias("topic"))
+    vectors = materialise(_tf_idf(posts), "post-vectors")
+    worded = posts.where(F.size("terms") > 0).select(POST_KEY)
+    sample = vectors.join(top_k(worded, BY_COMMUNITY, [F.xxhash64("id")], seed_posts), POST_KEY)
+    topics = sample.groupBy("subreddit").applyInArrow(
+        lambda rows: _seed_topics(rows, k), "subreddit string, id string, topic int"
     )
+    topics, moved = materialise(topics, "topics"), 1.0
+    while moved and moved > _TOLERANCE:
+        nearest = _nearest_topics(vectors, topic_centres(vectors, topics), k)
+        earlier = topics.select(*POST_KEY, F.col("topic").alias("earlier"))
+        share_moved = F.avg((~F.col("topic").eqNullSafe(F.col("earlier"))).cast("int"))
+        topics, moved = materialise_measured(
+            nearest.join(earlier, POST_KEY, "left"), "topics", share_moved
+        )
+    placed = posts.join(topics, POST_KEY, "left")
+    return placed.select(*POST_KEY, "flair", F.zeroifnull("topic").alias("topic"))
 
 
 def with_topic_sizes(topics: DataFrame) -> DataFrame:
     """Add ``topic_size``: the number of the community's posts that share the topic."""
-    topic = ["subreddit", "topic"]
-    sized = join_summary(topics, count_by(topics, topic, "topic_size"), topic)
+    sized = join_summary(topics, count_by(topics, _TOPIC, "topic_size"), _TOPIC)
     return sized.select(*topics.columns, "topic_size")

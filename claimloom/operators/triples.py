@@ -15,9 +15,9 @@ from claimloom.functions.basics import (
     sorted_set,
     stable_key,
 )
-from claimloom.functions.privacy import hide_mentions
+from claimloom.functions.privacy import hide_mentions, with_salt
 from claimloom.operators.domain_schemas import DOCUMENT_KEY, readable_documents
-from claimloom.operators.frames import look_up
+from claimloom.operators.frames import count_by, look_up, with_list
 
 TEACHER = "teacher"
 ACCEPTED = "accepted"
@@ -131,7 +131,7 @@ def reify_claims(merged: DataFrame, silver: DataFrame, entities: DataFrame, salt
     for end in ("head", "tail"):
         on = ["subreddit", f"{end}_type", f"{end}_key"]
         claims = look_up(claims, known.toDF(*on, f"{end}_entity_id"), on)
-    return claims.select(
+    return with_salt(claims, salt).select(
         stable_key(*MERGE_KEY).alias("claim_key"),
         "subreddit",
         F.col("post_id").alias("source_post_id"),
@@ -140,7 +140,7 @@ def reify_claims(merged: DataFrame, silver: DataFrame, entities: DataFrame, salt
         "tail_entity_id",
         F.col("author_hash").alias("asserter_hash"),
         "score",
-        hide_mentions(F.col("sentence"), salt).alias("evidence_snippet"),
+        hide_mentions(F.col("sentence")).alias("evidence_snippet"),
         "confidence",
         F.col("schema_version").alias("domain_schema_version"),
     )
@@ -155,40 +155,46 @@ def _sightings(raw_triples: DataFrame) -> DataFrame:
     )
 
 
-def new_entities(raw_triples: DataFrame, entities: DataFrame) -> DataFrame:
-    """An entity for each name that the extractors found and ``entities`` lacks.
+def _commonest_spellings(sightings: DataFrame) -> DataFrame:
+    spellings = sightings.groupBy(_SPELLING_KEY).agg(F.count_distinct("post_id").alias("n_posts"))
+    commonest = F.min_by("spelling", F.struct(-F.col("n_posts"), "spelling")).alias("entity_name")
+    return spellings.withColumn("name_key", F.lower("spelling")).groupBy(NAME_KEY).agg(commonest)
+
+
+def as_new_entities(names: DataFrame, entities: DataFrame) -> DataFrame:
+    """An entity for each ``(subreddit, entity_type, entity_name)`` that ``entities`` lacks.
 
-    It bears the spelling used in most posts. Its id is a hash of its community, type and name, set
-    above any id that was counted out, so that every run gives a name the same id.
+    Its id is a hash of the three, set above any id that was counted out, so that every run gives a
+    name the same id.
     """
-    spellings = _sightings(raw_triples).groupBy(_SPELLING_KEY)
-    names = (
-        spellings.agg(F.count_distinct("post_id").alias("n_posts"))
-        .withColumn("name_key", F.lower("spelling"))
-        .groupBy(NAME_KEY)
-        .agg(F.min_by("spelling", F.struct(-F.col("n_posts"), "spelling")).alias("entity_name"))
-    )
+    keyed = names.withColumn("name_key", name_key("entity_name")).groupBy(NAME_KEY)
+    keyed = keyed.agg(F.min("entity_name").alias("entity_name"))
     entity_id = F.shiftrightunsigned(F.xxhash64(*NAME_KEY), 2) + _FIRST_HASHED_ID
-    return names.join(_known_names(entities), NAME_KEY, "left_anti").select(
+    return keyed.join(_known_names(entities), NAME_KEY, "left_anti").select(
         entity_id.alias("entity_id"), "subreddit", "entity_type", "entity_name"
     )
 
 
+def new_entities(raw_triples: DataFrame, entities: DataFrame) -> DataFrame:
+    """The extracted names that ``entities`` lacks, each in the spelling that most posts use."""
+    return as_new_entities(_commonest_spellings(_sightings(raw_triples)), entities)
+
+
+def posts_naming(raw_triples: DataFrame, entities: DataFrame) -> DataFrame:
+    """``(subreddit, post_id)`` wherever a triple has the name and type of one of ``entities``."""
+    sightings = _sightings(raw_triples).withColumn("name_key", F.lower("spelling"))
+    naming = look_up(sightings, _known_names(entities), NAME_KEY, "left_semi")
+    return naming.select("subreddit", "post_id")
+
+
 def named_entities(raw_triples: DataFrame, entities: DataFrame) -> DataFrame:
     """Every entity that the extractors named, with its posts; a new one has no ``entity_id``."""
-    spellings = _sightings(raw_triples).groupBy(_SPELLING_KEY)
-    spellings = spellings.agg(F.collect_set("post_id").alias("post_ids"))
-    commonest = F.min_by("spelling", F.struct(-F.size("post_ids"), "spelling"))
-    post_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_list("post_ids"))))
+    sightings = _sightings(raw_triples)
+    posts = sightings.withColumn("name_key", F.lower("spelling")).select(*NAME_KEY, "post_id")
     named = (
-        spellings.withColumn("name_key", F.lower("spelling"))
-        .groupBy(NAME_KEY)
-        .agg(commonest.alias("display_name"), post_ids.alias("post_ids"))
-    )
-    return named.join(_known_names(entities), NAME_KEY, "left").select(
-        *NAME_KEY,
-        "display_name",
-        "entity_id",
-        F.size("post_ids").cast("long").alias("n_posts"),
-        "post_ids",
+        _commonest_spellings(sightings)
+        .withColumnRenamed("entity_name", "display_name")
+        .join(_known_names(entities), NAME_KEY, "left")
+        .join(count_by(posts.distinct(), NAME_KEY, "n_posts"), NAME_KEY)
     )
+    return with_list(named, posts, NAME_KEY, "post_id", "post_ids")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimloom.plans.graph import DIGEST, EDGES, NODES, Element
+from claimloom.plans.graph import EDGES, NODES, POST, Element, read_element
 from claimloom.sources.files import Folder
 from claimloom.sources.scratch import concurrently
 from claimloom.sources.store import Store
@@ -23,13 +23,15 @@ def _property(name: str, sql_type: str) -> Column:
 
 
 def _identity(element: Element) -> list[Column]:
-    def node_id(columns: list[str], role: str, node: Element) -> Column:
+    def node_id(column: str, role: str, node: Element) -> Column:
+        # Only the ids of posts repeat across communities.
+        columns = ["subreddit", column] if node is POST else [column]
         return F.concat_ws("/", *columns).alias(f":{role}({node.label})")
 
     if not element.ends:
-        return [node_id(element.keys, "ID", element), element.label_column().alias(":LABEL")]
+        return [node_id(element.keys[-1], "ID", element), element.label_column().alias(":LABEL")]
     roles = zip(("START_ID", "END_ID"), element.ends)
-    ends = [node_id(columns, role, node) for role, (columns, node) in roles]
+    ends = [node_id(column, role, node) for role, (column, node) in roles]
     return [*ends, element.label_column().alias(":TYPE")]
 
 
@@ -38,7 +40,7 @@ def export_graph(graph: Store, folder: str) -> None:
     number, headers = graph.version().number, Folder(graph.spark.sparkContext, folder)
 
     def export(element: Element) -> None:
-        rows = graph.read(element.table, number).drop(DIGEST)
+        rows = read_element(graph, element, number)
         rows = rows.select(*_identity(element), *[_property(*column) for column in rows.dtypes])
         rows.write.csv(
             f"{headers.location}/{element.table}",

@@ -20,6 +20,7 @@ from claimloom.operators.metrics import (
 from claimloom.operators.pictures import repost_savings
 from claimloom.operators.sampling import review_draws
 from claimloom.operators.triples import judge_triples
+from claimloom.plans.scorecards import VERDICT_COLUMNS, write_card_files
 from claimloom.sources.scratch import concurrently, materialise
 from claimloom.sources.store import Replace, Store
 
@@ -94,7 +95,8 @@ def write_scorecards(
     """Draw claims, picture links and alias groups for review, and return the draws.
 
     The committed scorecards have one line of evidence per claim, link or group member, and empty
-    verdicts for two annotators. Evidence is gathered for the drawn items only.
+    verdicts for two annotators. Evidence is gathered for the drawn items only. The cards are also
+    written as CSV, to ``cards-<version>`` in the store's folder.
     """
 
     def as_items(kind: str, rows: DataFrame, *id_parts: str) -> DataFrame:
@@ -122,6 +124,7 @@ def write_scorecards(
         card(drawn(link_items).join(names, "entity_id"), "entity_name", "url"),
         card(drawn(members).join(names, "entity_id"), "canonical_name", "entity_name"),
     ]
-    verdicts = dict.fromkeys(["first_verdict", "second_verdict"], F.lit(None).cast("boolean"))
-    publish_report(SCORECARDS, union_all(cards).withColumns(verdicts), store)
+    verdicts = dict.fromkeys(VERDICT_COLUMNS, F.lit(None).cast("boolean"))
+    blank = publish_report(SCORECARDS, union_all(cards).withColumns(verdicts), store)
+    write_card_files(blank, f"{store.root}/cards-{store.version().number}")
     return draws.select("item_kind", "draw", "item_id", "subreddit")

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.operators import claims as aggregation
 from claimloom.operators import opinion
+from claimloom.operators import claims as aggregation
+from claimloom.operators.name_lookup import rank_claims_by_name
 from claimloom.plans import gold
 from claimloom.queries.inputs import Inputs
 from claimloom.sources.message_log import FolderLog
@@ -43,7 +44,7 @@ def claim_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One gold row per triple, classed as consensus, contested, niche or unclassified."""
     store = Store.temporary(spark, "gold")
     gold.write_aggregates(Inputs(spark, data_dir)["claims"], store)
-    return store.read(gold.AGGREGATES)
+    return gold.read_aggregates(store)
 
 
 def stream_claim_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +87,10 @@ def most_upvoted_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per community and relation, the ten triples whose supporting posts got the most votes."""
     inputs = Inputs(spark, data_dir)
     return aggregation.rank_upvoted(inputs["claims"], inputs["entities"])
+
+
+def claims_about_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every name, the most agreed, contested and upvoted claims across all its aliases."""
+    inputs = Inputs(spark, data_dir)
+    entities = inputs["entities"]
+    return rank_claims_by_name(entities, inputs["claims"], entities, inputs.canonical())

@@ -1,5 +1,6 @@
 """The results of the claim queries, stated in DuckDB's SQL."""
 
+from claimloom.queries.entities_sql import CANONICAL_ENTITIES
 from claimloom.queries.shared_sql import TRIPLE, count_where, sorted_set, tokens
 
 STANCE_COUNTS = f"""count(*) AS n_claims, {count_where("stance = 'support'")} AS n_supports,
@@ -171,3 +172,39 @@ SELECT subreddit, rel_type,
        head_entity_id, head_name, tail_entity_id, tail_name, total_score, n_posts, top_post_id
 FROM triples {_NAMES} QUALIFY claim_rank <= 10
 """
+
+CLAIMS_ABOUT_NAME = f"""
+WITH canonical AS MATERIALIZED ({CANONICAL_ENTITIES}), ids AS (
+    SELECT subreddit, entity_id, canonical_id FROM canonical
+), merged AS MATERIALIZED (
+    SELECT claims.* REPLACE (head AS head_entity_id, tail AS tail_entity_id)
+    FROM claims
+    JOIN ids heads(subreddit, head_entity_id, head) USING (subreddit, head_entity_id)
+    JOIN ids tails(subreddit, tail_entity_id, tail) USING (subreddit, tail_entity_id)
+), votes AS (
+    SELECT {TRIPLE}, sum(votes)::BIGINT AS total_score
+    FROM (SELECT {TRIPLE}, coalesce(max(score), 0) AS votes FROM merged WHERE stance = 'support'
+          GROUP BY {TRIPLE}, source_post_id)
+    GROUP BY ALL
+), about AS (
+    SELECT DISTINCT {TRIPLE}, name_key, status, n_supporters, n_contests, total_score
+    FROM (SELECT *, {_ENDS} FROM ({aggregates_of("merged")}) LEFT JOIN votes USING ({TRIPLE}))
+    JOIN (SELECT canonical_id AS entity_id, lower(trim(entity_name, ' ')) AS name_key
+          FROM ids JOIN entities USING (entity_id)) USING (entity_id)
+), entries AS (
+    SELECT *, 'consensus' AS ranking, n_supporters AS merit FROM about WHERE status = 'CONSENSUS'
+    UNION ALL SELECT *, 'contested', n_contests FROM about WHERE status = 'CONTESTED'
+    UNION ALL SELECT *, 'upvoted', total_score FROM about WHERE total_score IS NOT NULL
+)
+SELECT entries.subreddit, name_key, ranking,
+       (row_number() OVER (PARTITION BY entries.subreddit, name_key, ranking
+                           ORDER BY merit DESC, head_entity_id, rel_type, tail_entity_id))
+           ::INTEGER AS claim_rank,
+       head_entity_id AS head_canonical_id, heads.canonical_name AS head_name, rel_type,
+       tail_entity_id AS tail_canonical_id, tails.canonical_name AS tail_name,
+       status, n_supporters, n_contests, coalesce(total_score, 0) AS total_score
+FROM entries
+JOIN canonical heads ON heads.entity_id = head_entity_id
+JOIN canonical tails ON tails.entity_id = tail_entity_id
+QUALIFY claim_rank <= 10
+"""

@@ -1,12 +1,17 @@
 """From bronze to silver, step by step and as a whole."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimloom.operators import silver as cleaning
+from claimloom.operators.bronze import current_posts
+from claimloom.operators.threads import trace_threads
 from claimloom.plans.ingest import POSTS
 from claimloom.plans.reports import publish_report
 from claimloom.plans.silver import build_silver
 from claimloom.queries.inputs import RULES, Inputs
+from claimloom.schemas import POST_KEY
+from claimloom.sources.scratch import concurrently
 from claimloom.sources.store import Store
 from claimloom.streaming.silver import maintain_silver
 
@@ -63,3 +68,13 @@ def discard_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     bronze = inputs["bronze_posts"]
     return cleaning.outcome_counts(bronze, cleaning.judge_posts(bronze, inputs.lexicon, RULES))
+
+
+def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current post with the root and depth of its thread, and whether it reaches silver."""
+    inputs = Inputs(spark, data_dir)
+    threads, kept = concurrently(
+        spark, lambda: trace_threads(current_posts(inputs["bronze_posts"])), inputs.stored_silver
+    )
+    marked = threads.join(kept.withColumn("in_silver", F.lit(True)), POST_KEY, "left")
+    return marked.fillna(False, ["in_silver"])

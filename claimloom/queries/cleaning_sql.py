@@ -136,3 +136,27 @@ WITH sightings AS (
 )
 SELECT *, n_rows / sum(n_rows) OVER (PARTITION BY is_total, subreddit) AS row_share FROM counts
 """
+
+REPLY_THREADS = f"""
+WITH RECURSIVE posts AS MATERIALIZED ({POSTS_DEDUP_LATEST}), links AS MATERIALIZED (
+    SELECT child.subreddit, child.id, child.kind, parent.id AS parent
+    FROM posts child LEFT JOIN posts parent
+      ON parent.subreddit = child.subreddit AND child.kind = 'comment'
+     AND parent.id = regexp_replace(child.parent_id, '^t[13]_', '')
+), placed AS (
+    SELECT subreddit, id, id AS root_id, 0 AS depth,
+           CASE WHEN kind = 'comment' THEN 'orphaned' ELSE 'rooted' END AS thread_state
+    FROM links WHERE parent IS NULL
+    UNION ALL
+    SELECT links.subreddit, links.id, root_id, depth + 1, thread_state
+    FROM placed JOIN links ON links.subreddit = placed.subreddit AND links.parent = placed.id
+)
+SELECT subreddit, id, root_id, depth, coalesce(thread_state, 'cyclic') AS thread_state, thread_size,
+       coalesce(n_replies, 0) AS n_replies, coalesce(in_silver, false) AS in_silver
+FROM links
+LEFT JOIN (SELECT *, count(*) OVER (PARTITION BY subreddit, root_id) AS thread_size FROM placed)
+    USING (subreddit, id)
+LEFT JOIN (SELECT subreddit, parent AS id, count(*) AS n_replies FROM links GROUP BY ALL)
+    USING (subreddit, id)
+LEFT JOIN (SELECT subreddit, id, true AS in_silver FROM ({BRONZE_TO_SILVER})) USING (subreddit, id)
+"""

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimloom.operators import domain_schemas, phrases
 from claimloom.operators.bronze import current_posts
-from claimloom.operators.prompts import OFFLINE_MODEL
 from claimloom.operators.sampling import estimate_score_cutoffs
 from claimloom.operators.topics import with_topic_sizes
 from claimloom.plans import discovery
@@ -77,7 +76,7 @@ def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each community's next domain schema, proposed by the offline model and then validated."""
+    """Each community's next domain schema, induced from the patterns in its posts and validated."""
     inputs, store = Inputs(spark, data_dir), Store.temporary(spark, "discovery")
-    silver = inputs.stored_silver("score", "created_utc", "flair", "lang", "body")
-    return discovery.discover_schemas(silver, inputs["domain_schemas"], OFFLINE_MODEL, store)
+    silver = inputs.stored_silver("lang", "body")
+    return discovery.discover_schemas(silver, inputs["domain_schemas"], inputs.lexicon, store)

@@ -55,13 +55,14 @@ FROM lifted WHERE n_recent >= 3 AND lift > 1 QUALIFY term_rank <= 20
 """
 
 SENTENCES = f"""
-SELECT subreddit, id AS post_id, author_hash, words,
+SELECT subreddit, id AS post_id, author_hash, words, trim(piece, ' ') AS sentence,
        (row_number() OVER (PARTITION BY subreddit, id ORDER BY piece_no))::INTEGER AS sentence_no
 FROM (
     SELECT *, {tokens("piece")} AS words FROM (
         SELECT subreddit, id, author_hash, unnest(pieces) AS piece,
                generate_subscripts(pieces, 1) AS piece_no
-        FROM (SELECT *, regexp_split_to_array(body, '[.!?]') AS pieces FROM ({BRONZE_TO_SILVER}))
+        FROM (SELECT *, regexp_extract_all(body, '[^.!?]+[.!?]?') AS pieces
+              FROM ({BRONZE_TO_SILVER}))
     )
 ) WHERE len(words) > 0
 """

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from claimloom.operators import mentions, triples
 from claimloom.operators.domain_schemas import active_documents
 from claimloom.operators.embeddings import embed_names
-from claimloom.operators.prompts import OFFLINE_MODEL
 from claimloom.operators.sampling import teacher_draws
-from claimloom.plans import extraction, gold
+from claimloom.plans import discovery, extraction, gold
+from claimloom.plans.training import OpinionModels
 from claimloom.queries.inputs import RULES, Inputs
-from claimloom.schemas import POST_KEY
+from claimloom.schemas import POST_KEY, RUN_INPUTS, empty_table
 from claimloom.sources.scratch import concurrently, materialise
 from claimloom.sources.store import Store
 
@@ -30,24 +30,56 @@ def teacher_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def teacher_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triples that the offline model finds in the teacher's sample under the active schemas."""
+    """The triples in the teacher's sample that the active schemas allow, found without a model.
+
+    With a language model, ``plans.extraction.extract_with_teacher`` reads the same sample.
+    """
     inputs, store = Inputs(spark, data_dir), Store.temporary(spark, "extraction")
     silver = inputs.stored_silver("body")
     sample = silver.join(teacher_draws(silver), POST_KEY, "left_semi")
-    extraction.extract_with_teacher(sample, inputs["domain_schemas"], OFFLINE_MODEL, store)
+    schemas, unknown = inputs["domain_schemas"], empty_table(spark, RUN_INPUTS["entities"])
+    extraction.extract_with_patterns(sample, schemas, unknown, inputs.lexicon, store)
     return store.read(extraction.TEACHER_TRIPLES)
 
 
+def student_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the three students, then extract and label triples in all of silver."""
+    inputs, store = Inputs(spark, data_dir), Store.temporary(spark, "extraction")
+    opinions, taught = OpinionModels(spark, f"{store.root}/opinions"), inputs["raw_triples"]
+
+    def learn_relations() -> DataFrame:
+        found = materialise(mentions.pair_mentions(*_sentences_and_mentions(inputs)), "pairs")
+        extraction.train_relation_model(found, taught, store)
+        return found
+
+    pairs, _ = concurrently(spark, learn_relations, lambda: opinions.train(inputs.spread("claims")))
+    extraction.write_model_triples(pairs, inputs["domain_schemas"], taught, opinions, store)
+    return store.read(extraction.MODEL_TRIPLES)
+
+
 def entity_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mention of a known entity name in the silver posts, with its type and position."""
     inputs = Inputs(spark, data_dir)
     return mentions.find_mentions(mentions.split_sentences(inputs.silver()), inputs["entities"])
 
 
+def schema_grounding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the posts mention each schema's examples and aliases, and which types are real."""
+    inputs, store = Inputs(spark, data_dir), Store.temporary(spark, "discovery")
+    schemas = inputs["domain_schemas"]
+    silver, *_ = concurrently(
+        spark,
+        lambda: inputs.stored_silver("body"),
+        lambda: discovery.write_schema_tables(schemas, store),
+        lambda: discovery.file_schemas(schemas, store),
+    )
+    return discovery.ground_schemas(silver, store)
+
+
 def cooccurrence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate relations: two entities in one sentence, with the words between them."""
     pairs = mentions.pair_mentions(*_sentences_and_mentions(Inputs(spark, data_dir)))
-    return pairs.drop("head_type", "tail_type", "head_name", "tail_name", "sentence")
+    return pairs.drop("head_type", "tail_type", "head_name", "tail_name", "is_next", "sentence")
 
 
 def relation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +141,7 @@ def _built_gold(inputs: Inputs) -> Store:
         entities=inputs["entities"],
         canonical=canonical,
         catalogue=inputs["catalogue_labels"],
-        lexicon=inputs.lexicon,
+        opinions=inputs.lexicon,
         rules=RULES,
         gold=store,
     )
@@ -123,6 +155,6 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build gold and return its entities, with alias group, catalogue id and source posts."""
-    return _built_gold(Inputs(spark, data_dir)).read(gold.ENTITIES).select(
+    return gold.read_entities(_built_gold(Inputs(spark, data_dir))).select(
         "entity_id", "subreddit", "entity_type", "entity_name", "canonical_id", "qid", "post_ids"
     )

@@ -46,6 +46,28 @@ sentences AS MATERIALIZED ({SENTENCES}), names AS (
 
 ENTITY_MENTIONS = f"WITH {_MENTIONS} FROM mentions"
 
+SCHEMA_GROUNDING = f"""
+WITH active_types AS MATERIALIZED (
+    FROM ({SCHEMA_TABLES}) JOIN ({SCHEMA_VALIDATE}) USING (subreddit, schema_version)
+    WHERE is_active AND section = 'entity'
+      AND subreddit IN (SELECT subreddit FROM ({BRONZE_TO_SILVER}))
+), dictionary AS MATERIALIZED (
+    SELECT subreddit, schema_version, type_name AS entity_type,
+           array_to_string({tokens("entry")}, ' ') AS entity_name, hash(entity_name) AS entity_id,
+           max(origin) AS origin
+    FROM (SELECT *, unnest(examples) AS entry, 'example' AS origin FROM active_types
+          UNION ALL SELECT *, unnest(alias_patterns), 'alias' FROM active_types)
+    WHERE len({tokens("entry")}) > 0 GROUP BY ALL
+), {_MENTIONS.replace("FROM entities", "FROM dictionary")}, counted AS (
+    SELECT subreddit, schema_version, dictionary.entity_type, entity_name AS term, origin,
+           count(post_id) AS n_mentions, count(DISTINCT post_id) AS n_posts
+    FROM dictionary LEFT JOIN mentions USING (subreddit, entity_id) GROUP BY ALL
+)
+SELECT *, (sum(n_mentions) OVER (PARTITION BY subreddit, entity_type))::BIGINT AS type_mentions,
+       type_mentions >= 3 AS grounded
+FROM counted
+"""
+
 _PAIRS = f"""
 WITH {_MENTIONS}
 SELECT {_SENTENCE}, head.token_start AS head_start, tail.token_start AS tail_start,
@@ -54,7 +76,7 @@ SELECT {_SENTENCE}, head.token_start AS head_start, tail.token_start AS tail_sta
        coalesce(array_to_string(words[head_start + head.n_tokens:tail_start - 1], ' '), '')
            AS connector,
        head.entity_type AS head_type, tail.entity_type AS tail_type,
-       words, head.n_tokens AS head_length, tail.n_tokens AS tail_length
+       words, sentence, head.n_tokens AS head_length, tail.n_tokens AS tail_length
 FROM mentions head JOIN mentions tail USING ({_SENTENCE}) JOIN sentences USING ({_SENTENCE})
 WHERE head.token_start < tail.token_start AND head.entity_id <> tail.entity_id
 """
@@ -83,7 +105,7 @@ SELECT post_id, subreddit, 'heuristic' AS extractor, schema_version,
        rel_type,
        array_to_string(words[tail_start:tail_start + tail_length - 1], ' ') AS tail_name, tail_type,
        1.0::DOUBLE AS entity_conf, len(string_split(wording, ' ')) / gap AS relation_conf,
-       array_to_string(words, ' ') AS sentence
+       sentence
 FROM ({_PAIRS}) JOIN relations USING (subreddit, head_type, tail_type)
 WHERE gap <= 5 AND contains(' ' || connector || ' ', ' ' || wording || ' ')
 """

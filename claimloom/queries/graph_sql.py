@@ -1,11 +1,18 @@
 """The results of the graph queries, stated in DuckDB's SQL."""
 
+import re
+
 from claimloom.queries.claims_sql import STANCE_COUNTS, aggregates_of
 from claimloom.queries.cleaning_sql import BRONZE_TO_SILVER
 from claimloom.queries.entities_sql import ALIAS_GROUPS, CANONICAL_ENTITIES, GROUPS_WITH_ITEMS
 from claimloom.queries.extraction_sql import SILVER_TO_GOLD
 from claimloom.queries.ingest_sql import DUMP_ROWS, STREAM_TO_BRONZE
-from claimloom.queries.pictures_sql import HAS_CLIP_VECTOR, IMAGES_INDEX
+from claimloom.queries.pictures_sql import (
+    HAS_CLIP_VECTOR,
+    IMAGE_HASHES,
+    IMAGES_INDEX,
+    TAKEN_FETCHES,
+)
 from claimloom.queries.shared_sql import TRIPLE, cosine, names_where, sorted_set, usable
 
 ENTITY_NODES = GROUPS_WITH_ITEMS
@@ -162,3 +169,75 @@ SELECT subreddit, {_count("all_sightings")} AS n_bronze, {_count("clean_posts")}
        {_count("claim_ends", "DISTINCT (source_post_id, canonical_id)")} AS n_mention_edges
 FROM (SELECT DISTINCT subreddit FROM all_sightings WHERE subreddit IS NOT NULL) community
 """
+
+_EARLY_GROUPS = re.sub(r"\bentities\b", "early_entities", ALIAS_GROUPS)
+_EDGE_FACTS = "struct_pack(n_claims, n_supports, n_contests, source_post_ids, status)"
+_CLAIM_FACTS = "subreddit, rel_type, source_post_id, asserter_hash, score, stance, 0 AS sentiment"
+
+GRAPH_REFRESH = f"""
+WITH early_posts AS MATERIALIZED (
+    FROM bronze_posts WHERE ingest_ts < TIMESTAMPTZ '2025-04-19 00:00:00+00'
+), all_sightings AS MATERIALIZED (
+    FROM bronze_posts UNION ALL BY NAME ({STREAM_TO_BRONZE})
+), early_claims AS MATERIALIZED ({SILVER_TO_GOLD.replace("bronze_posts", "early_posts")}),
+early_entities AS MATERIALIZED (
+    FROM entities
+    WHERE entity_id IN (SELECT unnest([head_entity_id, tail_entity_id]) FROM early_claims)
+), early_groups AS MATERIALIZED (SELECT entity_id, canonical_id FROM ({_EARLY_GROUPS})),
+first_claims AS (
+    SELECT {_CLAIM_FACTS}, head AS head_entity_id, tail AS tail_entity_id
+    FROM early_claims
+    JOIN early_groups heads(head_entity_id, head) USING (head_entity_id)
+    JOIN early_groups tails(tail_entity_id, tail) USING (tail_entity_id)
+), final_claims AS MATERIALIZED (
+    SELECT {_CLAIM_FACTS}, head_canonical_id AS head_entity_id, tail_canonical_id AS tail_entity_id
+    FROM ({SILVER_TO_GOLD.replace("bronze_posts", "all_sightings")})
+)
+SELECT subreddit, head_entity_id AS head_canonical_id, rel_type,
+       tail_entity_id AS tail_canonical_id, coalesce(earlier.n_claims, 0) AS n_claims_before,
+       coalesce(later.n_claims, 0) AS n_claims, coalesce(later.n_supports, 0) AS n_supports,
+       coalesce(later.n_contests, 0) AS n_contests,
+       coalesce(later.source_post_ids, []) AS source_post_ids, later.status AS status,
+       CASE WHEN earlier IS NULL THEN 'inserted' WHEN later IS NULL THEN 'retired'
+            WHEN earlier <> later THEN 'updated' ELSE 'kept' END AS outcome
+FROM (SELECT {TRIPLE}, {_EDGE_FACTS} AS earlier FROM ({aggregates_of("first_claims")}))
+FULL JOIN (SELECT {TRIPLE}, {_EDGE_FACTS} AS later FROM ({aggregates_of("final_claims")}))
+    USING ({TRIPLE})
+"""
+
+IMAGE_FILES_TO_GRAPH = f"""
+WITH depicted AS (
+    SELECT image_id AS fetch_id, list(canonical_id) AS ids FROM ({DEPICTED_BY_EDGES}) GROUP BY 1
+)
+SELECT sha256(image_bytes) AS content_hash, max(octet_length(image_bytes)) AS n_bytes,
+       count(*) AS n_fetches, count(DISTINCT url) AS n_urls, max(phash) AS phash,
+       CASE WHEN count(phash) = 0 THEN 'undecodable' WHEN bool_or(represents) THEN 'indexed'
+            WHEN bool_or(is_taken) THEN 'repost' ELSE 'unused' END AS file_state,
+       list_sort(list_distinct(flatten(list(coalesce(ids, []))))) AS canonical_ids
+FROM image_fetches
+LEFT JOIN (SELECT fetch_id, phash FROM ({IMAGE_HASHES})) USING (fetch_id)
+LEFT JOIN (SELECT image_id AS fetch_id, true AS represents FROM ({IMAGES_INDEX})) USING (fetch_id)
+LEFT JOIN (SELECT fetch_id, true AS is_taken FROM ({TAKEN_FETCHES})) USING (fetch_id)
+LEFT JOIN depicted USING (fetch_id)
+WHERE http_status = 200 AND octet_length(image_bytes) > 0 GROUP BY 1
+"""
+
+# The edges that go with each post, whichever posts an approximate search finds.
+EDGES_AROUND_POSTS = f"""
+WITH edges AS MATERIALIZED ({CLAIM_EDGES}), touching AS MATERIALIZED (
+    SELECT * EXCLUDE (source_post_ids), unnest([head_canonical_id, tail_canonical_id]) AS via
+    FROM edges
+), near AS MATERIALIZED (
+    SELECT post_id, 1 AS hop, touching.* FROM ({MENTION_EDGES}) JOIN touching ON via = canonical_id
+), reached AS (
+    FROM near
+    UNION ALL
+    SELECT post_id, 2, touching.*
+    FROM (SELECT DISTINCT post_id, unnest([head_canonical_id, tail_canonical_id]) AS met FROM near)
+    JOIN touching ON via = met
+)
+SELECT *, (row_number() OVER (PARTITION BY subreddit, post_id ORDER BY hop, n_claims DESC,
+                              head_canonical_id, rel_type, tail_canonical_id))::INTEGER AS edge_rank
+FROM (SELECT * EXCLUDE (hop, via), min(hop) AS hop FROM reached GROUP BY ALL)
+QUALIFY edge_rank <= 10
+"""

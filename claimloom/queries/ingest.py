@@ -1,16 +1,19 @@
 """Loading dumps, polls and the message log into bronze, and reports on the raw layer."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimloom.operators import bronze as raw
+from claimloom.operators.frames import in_shares
 from claimloom.operators.parsing import field_profile, parse_messages
 from claimloom.plans import ingest
 from claimloom.plans.reports import publish_report
 from claimloom.queries.inputs import Inputs
 from claimloom.schemas import BRONZE
 from claimloom.sources.message_log import FolderLog
-from claimloom.sources.scratch import scratch_path
+from claimloom.sources.scratch import concurrently, scratch_path
 from claimloom.sources.store import Store
 from claimloom.streaming import bronze as streams
 from claimloom.streaming.poll_report import REPORT, maintain_poll_report
@@ -61,6 +64,19 @@ def hybrid_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.load_summary(bronze.read(ingest.POSTS))
 
 
+def bronze_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge bronze's small files while the stream appends a batch, and count rows and files."""
+    inputs, bronze = Inputs(spark, data_dir), Store.temporary(spark, "bronze")
+    loads = map(ingest.append_posts, in_shares(inputs["bronze_posts"], ["id", "ingest_ts"], 3))
+    concurrently(spark, *[partial(bronze.commit, {ingest.POSTS: load}) for load in loads])
+    log = inputs.growing_log()
+    streams.append_messages(next(log), bronze, bronze.checkpoint)
+    rewritten = bronze.rewrite(ingest.POSTS)
+    streams.append_messages(next(log), bronze, bronze.checkpoint)
+    bronze.compact(ingest.POSTS, rewritten)
+    return ingest.compaction_report(bronze, rewritten)
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed messages that break the bronze schema, with their log position and reasons."""
     bronze = Store.temporary(spark, "bronze")

@@ -1,14 +1,17 @@
 """Learned and pretrained models over whole tables."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from claimloom.functions.offline_models import load_word_weight_model
+from claimloom.functions.basics import bind
+from claimloom.functions.text import tokens, words_and_pairs
 from claimloom.operators import students
 from claimloom.operators.inference import score_in_batches
+from claimloom.operators.text_models import as_batch_model, feature_numbers, hash_terms
 from claimloom.plans.training import train_student
 from claimloom.queries.inputs import Inputs
+from claimloom.schemas import POST_KEY
+from claimloom.sources.scratch import materialise
 from claimloom.sources.store import Store
 
 
@@ -37,9 +40,13 @@ def stance_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run a model over all silver posts in batches of 64; here, the offline sentiment model."""
-    inputs = Inputs(spark, data_dir)
-    load_model = partial(load_word_weight_model, inputs.lexicon.weight_by_term("sentiment"))
-    posts = inputs.silver().select("subreddit", "id", "body")
-    scored = score_in_batches(posts, load_model, ["body"], "sentiment double, n_known_words int")
-    return scored.drop("body")
+    """Run a sentiment model, learned from the claims, over all silver posts in batches of 64."""
+    inputs, student = Inputs(spark, data_dir), students.SENTIMENT
+    model = student.fit(materialise(student.examples(inputs.spread("claims")), "examples"))
+    terms = bind(tokens("body"), words_and_pairs).alias("terms")
+    posts = hash_terms(inputs.silver().select(*POST_KEY, terms)).withColumn(
+        "features", feature_numbers()
+    )
+    scored = score_in_batches(posts, as_batch_model(model), ["features"], "sentiment double")
+    in_range = F.greatest(F.least("sentiment", F.lit(1.0)), F.lit(-1.0))
+    return scored.select(*POST_KEY, in_range.alias("sentiment"))

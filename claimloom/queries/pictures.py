@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimloom.functions.offline_models import load_contrast_model
 from claimloom.operators import pictures
-from claimloom.operators.embeddings import embed_pictures
+from claimloom.operators.embeddings import share_picture_vectors
 from claimloom.plans import pictures as jobs
 from claimloom.queries.inputs import Inputs
 from claimloom.sources.store import Store
@@ -40,16 +39,15 @@ def image_dedup_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fetch with a vector that the offline picture model made once per group of reposts."""
-    embedded = embed_pictures(Inputs(spark, data_dir)["image_fetches"], load_contrast_model)
-    return embedded.select("fetch_id", "subreddit", "group_id", "clip_embedding")
+    """Every picture with the one vector that the picture model gave for its group of reposts."""
+    return share_picture_vectors(Inputs(spark, data_dir)["image_fetches"])
 
 
 def images_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold picture table: one picture per group of reposts, with the posts that show it."""
     inputs, gold = Inputs(spark, data_dir), Store.temporary(spark, "gold")
     jobs.build_image_index(pictures.picture_links(inputs.silver()), inputs["image_fetches"], gold)
-    return gold.read(jobs.IMAGES).drop("embedding", "storage_location")
+    return jobs.read_images(gold).drop("embedding", "storage_location")
 
 
 def entity_image_topk(spark: SparkSession, data_dir: str) -> DataFrame:

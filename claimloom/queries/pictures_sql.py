@@ -1,14 +1,7 @@
 """The results of the picture queries, stated in DuckDB's SQL by comparing every pair."""
 
 from claimloom.queries.cleaning_sql import BRONZE_TO_SILVER
-from claimloom.queries.shared_sql import (
-    SPACE,
-    components,
-    cosine,
-    count_where,
-    share,
-    usable,
-)
+from claimloom.queries.shared_sql import SPACE, components, cosine, count_where, share, usable
 
 HAS_CLIP_VECTOR = usable("clip_embedding", 512)
 
@@ -107,11 +100,13 @@ SELECT subreddit, count(*) AS n_images, count(DISTINCT url) AS n_urls,
 FROM ({_grouped(_LATEST)}) GROUP BY subreddit
 """
 
+TAKEN_FETCHES = f"FROM ({_LATEST}) SEMI JOIN ({IMAGE_URLS}) USING (subreddit, post_id, url)"
+
 IMAGES_INDEX = f"""
 SELECT fetch_id AS image_id, subreddit, phash, url, {HAS_CLIP_VECTOR} AS has_embedding,
        count(*) OVER reposts AS n_copies,
        list_sort(list_distinct(list(post_id) OVER reposts)) AS post_ids
-FROM ({_grouped(f"FROM ({_LATEST}) SEMI JOIN ({IMAGE_URLS}) USING (subreddit, post_id, url)")})
+FROM ({_grouped(TAKEN_FETCHES)})
 WINDOW reposts AS (PARTITION BY group_id) QUALIFY fetch_id = min(fetch_id) OVER reposts
 """
 

@@ -1,5 +1,7 @@
 """Archive dumps: JSON Lines files, plain or compressed."""
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +13,19 @@ def _unescape(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def read_dumps(spark: SparkSession, path: str) -> DataFrame:
+def list_dumps(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of every dump in a file, folder or glob. No content is read."""
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True).select("path")
+
+
+def read_dumps(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``(file_name, line)`` for every line that is not blank, from a file, folder or glob.
 
     A gzip file is read by a single task whatever its size, so that task only decompresses; the
-    lines are spread over the cluster before anything parses them.
+    lines are spread over the cluster before anything parses them. A list names single files.
     """
+    if not isinstance(path, str):
+        path = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", listed) for listed in path]
     lines = spark.read.option("recursiveFileLookup", True).text(path)
     location = F.col("_metadata.file_path")
     folder_name = F.regexp_extract(location, f"/{_DUMP_FOLDER}=([^/]+)/[^/]+$", 1)

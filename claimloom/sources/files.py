@@ -1,16 +1,23 @@
 """The few file operations needed beside Spark's readers, on any Hadoop file system."""
 
-import threading
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark import SparkContext
 
-# Local and object file systems let a rename replace its target, so within one application the
-# check for an existing file and the rename are made one step.
-_CREATE_LOCK = threading.Lock()
+# Makes S3 refuse the upload if the object exists by then.
+_S3_IF_ABSENT = "fs.option.create.conditional.overwrite"
+
+
+def _write_and_close(stream: JavaObject, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 class Folder:
@@ -22,6 +29,11 @@ class Folder:
         self._root = self._new_path(self.location)
         self._files = self._root.getFileSystem(context._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, as any machine can resolve it."""
+        return self._files.makeQualified(self._root).toString()
+
     def exists(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
         return self._files.exists(self._new_path(self._root, name))
@@ -45,19 +57,34 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole. Return False, changing nothing, if the name is taken."""
+        """Make a small file appear whole. Return False, changing nothing, if the name is taken.
+
+        Of several applications that race for a name, one wins. Object stores see to that with a
+        conditional upload, a local disk with a hard link, and HDFS with a rename.
+        """
+        target, scheme = self._new_path(self._root, name), self._files.getUri().getScheme()
+        if scheme in ("s3a", "gs"):
+            upload = self._files.createFile(target).overwrite(False).recursive()
+            upload = upload.must(_S3_IF_ABSENT, True) if scheme == "s3a" else upload
+            try:
+                _write_and_close(upload.build(), text)
+            except Py4JJavaError:
+                if not self.exists(name):
+                    raise
+                return self.read_text(name) == text
+            return True
+
         draft = self._new_path(self._root, f".draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        _write_and_close(self._files.create(draft, False), text)
         try:
-            stream.write(text.encode())
+            if scheme != "file":
+                return not self._files.exists(target) and self._files.rename(draft, target)
+            os.link(*(self._files.makeQualified(p).toUri().getPath() for p in (draft, target)))
+            return True
+        except FileExistsError:
+            return False
         finally:
-            stream.close()
-        with _CREATE_LOCK:
-            target = self._new_path(self._root, name)
-            created = not self._files.exists(target) and self._files.rename(draft, target)
-        if not created:
             self._files.delete(draft, False)
-        return created
 
     def _make_child(self, prefix: str) -> JavaObject:
         child = self._new_path(self._root, f"{prefix}-{uuid.uuid4().hex}")

@@ -13,6 +13,8 @@ from claimloom.sources.files import Folder
 
 # ``monotonically_increasing_id`` numbers the rows of a partition in this many low bits.
 _ROW_BITS = 33
+BATCH_BYTES = 16 << 30
+
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -95,8 +97,9 @@ class FolderLog:
         return self.spark.read.schema(self.schema).parquet(f"{self._segments}*")
 
     def stream(self) -> DataFrame:
-        """Everything appended so far and later."""
-        return self.spark.readStream.schema(self.schema).parquet(f"{self._segments}*")
+        """Everything appended so far and later; a backlog comes in batches of bounded size."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+        return reader.schema(self.schema).parquet(f"{self._segments}*")
 
     def replay(self, archive: DataFrame, order_by: str, instalments: int) -> Iterator[DataFrame]:
         """Backfill the log from an archive, in instalments of a rising, non-null time or number.

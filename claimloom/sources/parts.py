@@ -29,11 +29,12 @@ def write_part(
     part_id: str,
     partition_by: Sequence[str],
     sort_by: Sequence[str],
+    arranged: bool = False,
 ) -> Part:
     """Write ``rows`` to a new folder, counting them on the way.
 
-    Rows are rebalanced by partition first: a small community becomes one file, and a hot one is
-    split over as many tasks as its size needs.
+    Unless they are ``arranged`` already, rows are rebalanced by partition first: a small community
+    becomes one file, and a hot one is split over as many tasks as its size needs.
     """
     odd_name = F.lit(None)
     if "subreddit" in partition_by:
@@ -43,7 +44,7 @@ def write_part(
             {"subreddit": F.when(fits, community), _ODD_NAME: F.when(~fits, community)}
         )
         odd_name = F.col(_ODD_NAME)
-    if partition_by:
+    if partition_by and not arranged:
         rows = rows.hint("rebalance", *partition_by)
     counts = Observation()
     rows = rows.observe(counts, F.count("*").alias("rows"), F.count(odd_name).alias("odd_names"))
@@ -55,15 +56,25 @@ def write_part(
 
 
 def read_parts(
-    spark: SparkSession, table_folder: str, parts: Sequence[Part], schema: StructType
+    spark: SparkSession,
+    table_folder: str,
+    parts: Sequence[Part],
+    schema: StructType,
+    with_files: bool = False,
 ) -> DataFrame:
-    """One scan over the given folders. Filters on partition columns prune it."""
+    """One scan over the given folders, if wanted with each row's ``file`` and its ``file_bytes``.
+
+    Filters on partition columns prune the scan.
+    """
     paths = [f"{table_folder}/part={part['id']}" for part in parts if part["rows"]]
+    origin = {"file": F.col("_metadata.file_path"), "file_bytes": F.col("_metadata.file_size")}
+    origin = origin if with_files else {}
     if not paths:
-        return empty_table(spark, schema)
-    reader = spark.read.option("basePath", table_folder)
+        return empty_table(spark, schema).withColumns(dict.fromkeys(origin, F.lit(None)))
+    reader, columns = spark.read.option("basePath", table_folder), [*schema.names, *origin]
     if not any(part["odd_names"] for part in parts):
-        return reader.schema(schema).parquet(*paths).select(schema.names)
-    rows = reader.schema(StructType(list(schema)).add(_ODD_NAME, "string")).parquet(*paths)
+        return reader.schema(schema).parquet(*paths).withColumns(origin).select(columns)
+    reader = reader.schema(StructType(list(schema)).add(_ODD_NAME, "string"))
+    rows = reader.parquet(*paths).withColumns(origin)
     odd = rows.where(F.isnull("subreddit")).withColumn("subreddit", F.col(_ODD_NAME))
-    return rows.where(F.isnotnull("subreddit")).union(odd).select(schema.names)
+    return rows.where(F.isnotnull("subreddit")).union(odd).select(columns)

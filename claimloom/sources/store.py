@@ -27,12 +27,16 @@ from claimloom import __version__
 from claimloom.schemas import SchemaMismatch
 from claimloom.sources.files import Folder
 from claimloom.sources.parts import Part, read_parts, write_part
-from claimloom.sources.scratch import concurrently, scratch_path
+from claimloom.sources.scratch import concurrently, materialise_measured, scratch_path
 
 _log = logging.getLogger(__name__)
 
+# Rows may carry this column for ``Upsert.delete_where``; it is no part of the table.
+DELETED = "_deleted"
+
+TARGET_FILE_BYTES = 128 << 20
+
 _SEQUENCE = "_sequence"
-_DELETED = "_deleted"
 # Upserts are folded into a table once there are this many and they hold more rows than it does,
 # so the cost of rewriting stays proportional to the rows changed.
 _MIN_UPSERTS_TO_FOLD = 8
@@ -69,7 +73,16 @@ class Upsert:
     delete_where: Column | None = None
 
 
-Write = Append | Replace | Upsert
+@dataclass(frozen=True)
+class Compaction:
+    """Put the part that :meth:`Store.rewrite` made in place of those that it holds the rows of."""
+
+    merged: Part
+    replaced: list[Part]
+    upserts: list[Part]
+
+
+Write = Append | Replace | Upsert | Compaction
 
 
 @dataclass(frozen=True)
@@ -79,6 +92,13 @@ class _Table:
     parts: list[Part] = field(default_factory=list)
     keys: list[str] = field(default_factory=list)
     upserts: list[Part] = field(default_factory=list)
+    sort_by: list[str] = field(default_factory=list)
+
+    def compacted(self, done: Compaction) -> "_Table":
+        if self.upserts != done.upserts or any(part not in self.parts for part in done.replaced):
+            raise CommitConflict("the table was replaced or upserted during its compaction")
+        later = [part for part in self.parts if part not in done.replaced]
+        return replace(self, parts=[done.merged, *later], upserts=[])
 
 
 @dataclass(frozen=True)
@@ -202,6 +222,8 @@ class Store:
                     tables[name] = table
                 elif isinstance(writes[name], Append):
                     tables[name] = replace(tables[name], parts=[*tables[name].parts, part])
+                elif isinstance(writes[name], Compaction):
+                    tables[name] = tables[name].compacted(writes[name])
                 else:
                     raise CommitConflict(f"{name} in {self.root} changed during the write")
             version = Version(
@@ -219,10 +241,44 @@ class Store:
             if current.includes(writer, step):
                 raise CommitConflict(f"another run made the same commit to {self.root}")
 
-    def compact(self, name: str) -> Version:
-        """Rewrite a table that many small commits have scattered over many folders."""
+    def appended(self, name: str, after: int, up_to: int) -> DataFrame:
+        """The rows that an append-only table gained between two versions."""
+        known, gained = self.version(after).tables[name], []
+        for version in map(self.version, range(after + 1, up_to + 1)):
+            if version.notes.get("compacted") != name:
+                gained += version.tables[name].parts[len(known.parts) :]
+            known = version.tables[name]
+        return self._read(name, replace(known, parts=gained))
+
+    def files(self, name: str, parts: Sequence[Part]) -> DataFrame:
+        """``n_files`` and ``n_bytes`` per partition, of some parts of a table."""
+        table = self.version().tables[name]
+        schema = StructType.fromJson(table.schema)
+        rows = read_parts(self.spark, f"{self.root}/{name}", parts, schema, with_files=True)
+        files = rows.select(*table.partition_by, "file", "file_bytes").distinct()
+        sizes = F.count("*").alias("n_files"), F.sum("file_bytes").alias("n_bytes")
+        return files.groupBy(table.partition_by).agg(*sizes)
+
+    def rewrite(self, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+        """Write a table's rows anew, in its order, in as few files per partition as the target
+        allows. Readers see nothing of it before :meth:`compact`."""
         table = self.version().tables[name]
-        return self.commit({name: Replace(self._read(name, table), table.partition_by, table.keys)})
+        partition = F.xxhash64(F.lit(0), *table.partition_by).alias("_partition")
+        n_wanted = F.greatest(F.least(F.ceil(F.col("n_bytes") / target_bytes), "n_files"), F.lit(1))
+        plan = self.files(name, table.parts).select(partition, n_wanted.alias("_n_files"))
+        plan, n_files = materialise_measured(plan, "file-plan", F.sum("_n_files"))
+        rows = self._read(name, table)
+        lot = F.xxhash64(*table.sort_by or rows.columns)
+        file_no = F.pmod(lot, F.coalesce("_n_files", F.lit(1)))
+        planned = rows.select("*", partition).join(plan, "_partition", "left")
+        rows = planned.repartition(n_files or 1, "_partition", file_no).select(rows.columns)
+        place = f"{self.root}/{name}", f"p{uuid.uuid4().hex}"
+        merged = write_part(rows, *place, table.partition_by, table.sort_by, arranged=True)
+        return Compaction(merged, table.parts, table.upserts)
+
+    def compact(self, name: str, rewritten: Compaction | None = None) -> Version:
+        """Swap a table's small files for their :meth:`rewrite`. Rows appended meanwhile stay."""
+        return self.commit({name: rewritten or self.rewrite(name)}, notes={"compacted": name})
 
     def _read(self, name: str, table: _Table) -> DataFrame:
         folder = f"{self.root}/{name}"
@@ -230,10 +286,10 @@ class Store:
         rows = read_parts(self.spark, folder, table.parts, schema)
         if not table.upserts:
             return rows
-        marked = StructType(list(schema)).add(_SEQUENCE, "integer").add(_DELETED, "boolean")
+        marked = StructType(list(schema)).add(_SEQUENCE, "integer").add(DELETED, "boolean")
         upserts = read_parts(self.spark, folder, table.upserts, marked)
         age = F.row_number().over(Window.partitionBy(table.keys).orderBy(F.desc(_SEQUENCE)))
-        newest = upserts.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(_DELETED))
+        newest = upserts.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col(DELETED))
         untouched = rows.join(upserts, table.keys, "left_anti")
         return untouched.select(schema.names).union(newest.select(schema.names))
 
@@ -244,7 +300,9 @@ class Store:
             folder = f"{self.root}/{name}"
             return write_part(rows, folder, f"p{uuid.uuid4().hex}", partition_by, sort_by)
 
-        rows = write.rows
+        if isinstance(write, Compaction):
+            return table.compacted(write), write.merged
+        rows, shape = write.rows, write.rows.drop(DELETED)
         is_upsert = isinstance(write, Upsert)
         sort_by = write.keys if is_upsert else write.sort_by
         deleted = F.lit(False)
@@ -252,17 +310,18 @@ class Store:
             deleted = F.coalesce(write.delete_where, deleted)
 
         if table is None or isinstance(write, Replace):
-            part = new_part(rows.where(~deleted), write.partition_by, sort_by)
-            return _Table(rows.schema.jsonValue(), list(write.partition_by), [part]), part
+            part = new_part(rows.where(~deleted).drop(DELETED), write.partition_by, sort_by)
+            schema = shape.schema.jsonValue()
+            return _Table(schema, list(write.partition_by), [part], sort_by=list(sort_by)), part
 
         stored = {f.name: f.dataType.simpleString() for f in StructType.fromJson(table.schema)}
-        if not set(rows.dtypes) <= stored.items():
-            raise SchemaMismatch(f"{name} holds {stored}, not {dict(rows.dtypes)}")
+        if not set(shape.dtypes) <= stored.items():
+            raise SchemaMismatch(f"{name} holds {stored}, not {dict(shape.dtypes)}")
         if not is_upsert:
             part = new_part(rows, table.partition_by, sort_by)
             return replace(table, parts=[*table.parts, part]) if part["rows"] else table, part
 
-        marked = rows.withColumns({_SEQUENCE: F.lit(len(table.upserts)), _DELETED: deleted})
+        marked = rows.withColumns({_SEQUENCE: F.lit(len(table.upserts)), DELETED: deleted})
         part = new_part(marked, (), sort_by)
         if part["rows"]:
             table = replace(table, keys=list(write.keys), upserts=[*table.upserts, part])

@@ -7,21 +7,15 @@ from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
-MAX_BODY_BYTES = 20 << 20
 API_KEY_VARIABLE = "CLAIMLOOM_MODEL_API_KEY"
 
-_CONTENT_TOO_LARGE = 413
-
 
 def fetch_url(url: str, timeout_seconds: float) -> tuple[int, bytes | None]:
     """GET a URL. An error status comes back without a body; no answer at all raises ``OSError``."""
     try:
         request = Request(url, headers={"User-Agent": "claimloom"})
         with urlopen(request, timeout=timeout_seconds) as response:
-            body = response.read(MAX_BODY_BYTES + 1)
-            if len(body) > MAX_BODY_BYTES:
-                return _CONTENT_TOO_LARGE, None
-            return response.status, body
+            return response.status, response.read()
     except HTTPError as refusal:
         return refusal.code, None
     except (HTTPException, ValueError) as failure:

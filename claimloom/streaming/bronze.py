@@ -1,15 +1,14 @@
 """Streams that move the message log into bronze."""
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.basics import all_present
 from claimloom.operators.parsing import parse_messages
+from claimloom.operators.ranking import top_k
 from claimloom.plans.ingest import POSTS, append_posts
 from claimloom.schemas import BRONZE, POST_KEY
 from claimloom.sources.store import Append, Store, Write
@@ -47,36 +46,33 @@ def route_messages(
     return run_stream(parse_messages(messages), bronze, writes_for, checkpoint, every)
 
 
-def _last_of_each_post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        numbered = pa.table(batch.select(POST_KEY)).append_column("row", [np.arange(len(batch))])
-        last_rows = numbered.group_by(POST_KEY, use_threads=False).aggregate([("row", "max")])
-        yield batch.take(last_rows["row_max"].to_numpy())
-
-
 def append_fresh_messages(
     messages: DataFrame,
     store: Store,
     checkpoint: str,
     every: str | None = None,
-    memory: str = "24 hours",
+    memory: timedelta = timedelta(hours=24),
 ) -> StreamingQuery:
-    """Let a post through once and drop its repeats for the next ``memory``; then forget it.
+    """Let a post through once and drop its repeats within ``memory`` of that; then forget it.
 
-    The clock is arrival in the log, so an old post is never dropped for its age. The log's
-    partitions must be read within ``memory`` of each other; a message further behind is late.
+    The clock is arrival in the log, so an old post is never dropped for its age. The memory is the
+    table itself, partitioned into periods, of which a batch reads only its own and their
+    neighbours. There is no watermark, so a new post gets through however far its partition lags.
     """
+    span, arrival = memory // timedelta(microseconds=1), F.unix_micros("log_ts")
     keyed = parse_messages(messages).where(all_present(*POST_KEY))
-    keyed = keyed.select(*LOG_POSITION, *BRONZE.names)
-    # Spark's stateful deduplication does nothing before its shuffle, so a post that floods the log
-    # would flood one task. Thinning each batch of rows first prevents that.
-    fresh = (
-        keyed.mapInArrow(_last_of_each_post, keyed.schema)
-        .withWatermark("log_ts", memory)
-        .dropDuplicatesWithinWatermark(POST_KEY)
-    )
+    keyed = keyed.select(*LOG_POSITION, *BRONZE.names, F.floor(arrival / span).alias("period"))
 
     def writes_for(batch: Batch) -> dict[str, Write]:
-        return {FRESH_MESSAGES: Append(batch.rows)}
-
-    return run_stream(fresh, store, writes_for, checkpoint, every, reads_once=True)
+        fresh = top_k(batch.rows, POST_KEY, ["log_ts", "log_partition", "log_offset"], 1)
+        if store.has(FRESH_MESSAGES):
+            periods = batch.rows.agg(F.collect_set("period")).first()[0]
+            is_near = F.col("period").isin({p + step for p in periods for step in (-1, 0, 1)})
+            passed = store.read(FRESH_MESSAGES).where(is_near).select(*POST_KEY, arrival)
+            passed = passed.toDF("passed_subreddit", "passed_id", "passed_at")
+            same_post = F.expr("subreddit = passed_subreddit AND id = passed_id")
+            is_repeat = same_post & (F.abs(arrival - F.col("passed_at")) < span)
+            fresh = fresh.join(passed, is_repeat, "left_anti")
+        return {FRESH_MESSAGES: Append(fresh, ["period"])}
+
+    return run_stream(keyed, store, writes_for, checkpoint, every)

@@ -6,53 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.operators.claims import stance_counts
-from claimloom.operators.frames import count_by, union_all
-from claimloom.schemas import TRIPLE_KEY
-from claimloom.sources.scratch import materialise
+from claimloom.operators.claims import running_totals, with_source_posts
+from claimloom.operators.frames import combine_counts, count_by, key_filter
+from claimloom.schemas import BY_COMMUNITY, TRIPLE_KEY
 from claimloom.sources.store import Append, Store, Upsert, Write
 from claimloom.streaming.batches import Batch, run_stream
 
 TOTALS = "claim_totals"
-# One row per triple and asserter, so that an exact distinct count needs no ever-growing set.
+# One row per triple and asserter, and per triple and post. So an exact distinct count needs no
+# ever-growing set, and a batch appends its new sources instead of rewriting a list.
 ASSERTERS = "claim_asserters"
+SOURCES = "claim_sources"
 
 _CLAIM_FACTS = ["asserter_hash", "score", "sentiment", "stance", "source_post_id"]
-_COUNTS = ["n_claims", "n_supports", "n_contests", "n_asserters", "n_sentiments"]
-_SUMS = ["sum_score", "sum_sentiment"]
 
 
 def _total_writes(store: Store, batch: Batch) -> dict[str, Write]:
-    claims = batch.rows
-    parts = [
-        claims.groupBy(TRIPLE_KEY).agg(
-            *stance_counts(),
-            F.count("sentiment").alias("n_sentiments"),
-            F.sum("score").alias("sum_score"),
-            F.sum("sentiment").alias("sum_sentiment"),
-            F.collect_set("source_post_id").alias("source_post_ids"),
-        )
-    ]
-    attributed = claims.where(F.isnotnull("asserter_hash"))
-    asserters = attributed.select(*TRIPLE_KEY, "asserter_hash").distinct()
-    if store.has(TOTALS):
-        # The semi-join comes first, so that a small batch never makes the stored table shuffle.
-        known = store.read(ASSERTERS).join(asserters, asserters.columns, "left_semi")
-        asserters = materialise(asserters.join(known, asserters.columns, "left_anti"), "asserters")
-        touched = claims.select(TRIPLE_KEY).distinct()
-        parts.append(store.read(TOTALS).join(touched, TRIPLE_KEY, "left_semi"))
+    claims, parts = batch.rows, [batch.rows.groupBy(TRIPLE_KEY).agg(*running_totals())]
+    touched = key_filter(claims, TRIPLE_KEY) if store.has(TOTALS) else None
+
+    def unseen(table: str, column: str) -> DataFrame:
+        pairs = claims.where(F.isnotnull(column)).select(*TRIPLE_KEY, column).distinct()
+        return pairs.join(touched(store.read(table)), pairs.columns, "anti") if touched else pairs
+
+    asserters = unseen(ASSERTERS, "asserter_hash")
     parts.append(count_by(asserters, TRIPLE_KEY, "n_asserters"))
-    posts = F.sort_array(F.array_distinct(F.flatten(F.collect_list("source_post_ids"))))
-    totals = (
-        union_all(parts)
-        .groupBy(TRIPLE_KEY)
-        .agg(
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS],
-            *[F.sum(name).alias(name) for name in _SUMS],
-            posts.alias("source_post_ids"),
-        )
-    )
-    return {TOTALS: Upsert(totals, TRIPLE_KEY), ASSERTERS: Append(asserters)}
+    if touched:
+        parts.append(touched(store.read(TOTALS)))
+    return {
+        TOTALS: Upsert(combine_counts(TRIPLE_KEY, *parts), TRIPLE_KEY),
+        ASSERTERS: Append(asserters, BY_COMMUNITY, TRIPLE_KEY),
+        SOURCES: Append(unseen(SOURCES, "source_post_id"), BY_COMMUNITY, TRIPLE_KEY),
+    }
 
 
 def maintain_claim_totals(
@@ -64,14 +49,15 @@ def maintain_claim_totals(
 
 
 def read_claim_totals(store: Store) -> DataFrame:
-    """The current totals, with the running sum of sentiments turned into a mean."""
-    return store.read(TOTALS).select(
+    """The current totals, with a mean sentiment and the list of each triple's source posts."""
+    number = store.version().number
+    totals = store.read(TOTALS, number).select(
         *TRIPLE_KEY,
         "n_claims",
         "n_supports",
         "n_contests",
         "n_asserters",
-        "sum_score",
+        F.when(F.col("n_scores") > 0, F.col("sum_score")).alias("sum_score"),
         F.try_divide("sum_sentiment", "n_sentiments").alias("avg_sentiment"),
-        "source_post_ids",
     )
+    return with_source_posts(totals, store.read(SOURCES, number))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from claimloom.functions.basics import all_present
-from claimloom.operators.frames import rows_with_keys, union_all
+from claimloom.operators.frames import key_filter, union_all
 from claimloom.operators.parsing import parse_messages
-from claimloom.schemas import POST_KEY
+from claimloom.schemas import BY_COMMUNITY, POST_KEY
 from claimloom.sources.store import Append, Store, Upsert, Write
 from claimloom.streaming.batches import Batch, run_stream
 
@@ -43,7 +43,7 @@ def _report_writes(store: Store, batch: Batch) -> dict[str, Write]:
     messages = batch.rows
     seen = messages.select(_SIGHTING).distinct()
     started = store.has(REPORT)
-    known = rows_with_keys(store.read(SIGHTINGS), messages, POST_KEY) if started else seen.limit(0)
+    known = key_filter(messages, POST_KEY)(store.read(SIGHTINGS)) if started else seen.limit(0)
     unseen = seen.join(known, _SIGHTING, "left_anti")
     changes = [
         messages.select(*_WINDOW, F.lit(1).alias("n_messages"), "last_arrival"),
@@ -51,12 +51,12 @@ def _report_writes(store: Store, batch: Batch) -> dict[str, Write]:
         _first_window_moves(seen, known),
     ]
     if started:
-        touched = messages.select(_WINDOW).union(known.select(_WINDOW)).distinct()
-        changes.append(store.read(REPORT).join(touched, _WINDOW, "left_semi"))
+        touched = messages.select(_WINDOW).union(known.select(_WINDOW))
+        changes.append(key_filter(touched, _WINDOW)(store.read(REPORT)))
     counts = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS]
     last_arrival = F.max("last_arrival").alias("last_arrival")
     report = union_all(changes).groupBy(_WINDOW).agg(*counts, last_arrival)
-    return {SIGHTINGS: Append(unseen, sort_by=["id"]), REPORT: Upsert(report, _WINDOW)}
+    return {SIGHTINGS: Append(unseen, BY_COMMUNITY, ["id"]), REPORT: Upsert(report, _WINDOW)}
 
 
 def maintain_poll_report(

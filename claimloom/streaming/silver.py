@@ -1,28 +1,20 @@
 """Keeping silver current from the message log."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from claimloom.operators.bronze import is_identifiable, with_flair
-from claimloom.operators.frames import rows_with_keys, union_all
+from claimloom.operators.bronze import with_flair
+from claimloom.operators.frames import union_all
 from claimloom.operators.lexicon import Lexicon
 from claimloom.operators.parsing import parse_messages
-from claimloom.operators.silver import KEPT, CleaningRules, judge_posts
+from claimloom.operators.silver import CleaningRules
 from claimloom.plans.ingest import POSTS, append_posts
-from claimloom.plans.silver import QUARANTINE, quarantine_rows
-from claimloom.schemas import BRONZE, BY_COMMUNITY, POST_KEY, SILVER
-from claimloom.sources.store import Append, Store, Upsert, Write
+from claimloom.plans.silver import silver_changes
+from claimloom.schemas import BRONZE
+from claimloom.sources.store import Store, Write
 from claimloom.streaming.batches import Batch, run_stream
 
 
-def _blank_unless_kept(judged: DataFrame) -> DataFrame:
-    """Silver rows in which a post that has to go carries nothing but its key."""
-    is_kept = F.col("outcome") == KEPT
-    content = {name: F.when(is_kept, F.col(name)) for name in SILVER.names if name not in POST_KEY}
-    return judged.withColumns(content).select(SILVER.names)
-
-
 def maintain_silver(
     messages: DataFrame,
     bronze: Store,
@@ -43,13 +35,7 @@ def maintain_silver(
     def writes_for(batch: Batch) -> dict[str, Write]:
         batch.commit(bronze, {POSTS: append_posts(batch.rows)})
         stored = [rows for rows in (bronze.read(POSTS), archive) if rows is not None]
-        sightings = union_all(map(with_flair, stored))
-        touched = rows_with_keys(sightings, batch.rows.where(is_identifiable()), POST_KEY)
-        changes = _blank_unless_kept(judge_posts(touched, lexicon, rules))
-        return {
-            POSTS: Upsert(changes, POST_KEY, BY_COMMUNITY, delete_where=F.isnull("body")),
-            QUARANTINE: Append(quarantine_rows(batch.rows, rules)),
-        }
+        return silver_changes(batch.rows, union_all(map(with_flair, stored)), lexicon, rules)
 
     rows = parse_messages(messages).select(BRONZE.names)
     return run_stream(rows, silver, writes_for, checkpoint, every)

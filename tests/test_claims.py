@@ -72,3 +72,17 @@ def test_only_names_missing_from_the_cache_are_looked_up(store):
     assert link("Rye", "rye") == [(None, "native"), (1, "ambiguous")]
     assert link("Rye", "rye", "Oat") == [(None, "native"), (1, "ambiguous"), (3, "linked")]
     assert store.version().written == {gold.NAME_CACHE: 1}
+
+
+def test_a_triple_with_a_million_posts_is_counted_and_stored_without_a_list(spark, store):
+    one = table("claims", [{}]).first().asDict()
+    claims = spark.range(1_000_000).select(
+        *[F.lit(value).alias(name) for name, value in one.items() if value is not None],
+        F.lit(0.5).alias("sentiment"),
+        "id",
+    )
+    gold.write_aggregates(claims.withColumn("source_post_id", F.col("id").cast("string")), store)
+    stored = store.read(gold.AGGREGATES)
+    assert tuples(stored, "n_claims", "n_supporters") == [(1_000_000, 1)]
+    assert not any(kind.startswith("array") for _, kind in stored.dtypes)
+    assert store.version().table_rows()[gold.SOURCE_POSTS] == 1_000_000

@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 from claimloom.functions.retries import Backoff
 from claimloom.operators.domain_schemas import active_documents
 from claimloom.operators.mentions import find_mentions, pair_mentions, split_sentences
-from claimloom.operators.prompts import OFFLINE_MODEL, LanguageModel
+from claimloom.operators.prompts import LanguageModel
 from claimloom.operators.triples import new_entities
 from claimloom.plans.answers import ANSWERS, with_answers
 from claimloom.plans.discovery import discover_schemas, filed_schemas
-from claimloom.plans.extraction import TEACHER_TRIPLES, extract_with_teacher
+from claimloom.plans.extraction import (
+    KNOWN_ENTITIES,
+    RAW_TRIPLES,
+    TEACHER_TRIPLES,
+    extract_triples,
+    extract_with_teacher,
+)
 from claimloom.sources import web
+from tests.support.fake_models import FAKE_MODEL
 from tests.support.rows import frame, mapping, schema_json, table, tuples
 
 NO_PAUSE = Backoff(first_pause_seconds=0)
@@ -110,7 +117,7 @@ def test_a_valid_proposal_becomes_the_active_schema_and_an_invalid_one_does_not(
     lively = [f"we know {piece} beats Pawn." for piece in ("Rook", "Queen", "Knight")]
     posts = _posts(*lively, "so Rook takes Pawn.", subreddit="chess").union(_posts("nothing here"))
     earlier = table("domain_schemas", [{"schema_json": schema_json()}])
-    quiet, chess = sorted(discover_schemas(posts, earlier, OFFLINE_MODEL, store).collect())
+    quiet, chess = sorted(discover_schemas(posts, earlier, FAKE_MODEL, store).collect())
     assert (quiet.schema_version, quiet.violations) == (2, ["few_examples"])
     assert [kind["name"] for kind in json.loads(chess.schema_json)["relation_types"]] == ["BEATS"]
     active = mapping(active_documents(filed_schemas(store)), "subreddit", "schema_version")
@@ -128,3 +135,42 @@ def test_the_chat_client_sends_the_prompt_with_the_key_from_the_environment(monk
     monkeypatch.setenv(web.API_KEY_VARIABLE, "not-a-key")
     complete = web.connect_chat_endpoint("https://model.example/chat/completions", "small")
     assert complete("hello") == "hello, Bearer not-a-key"
+
+
+def _statements(heads: str, wording: str, tails: str) -> list[str]:
+    return [f"So, {head} {wording} {tail}!" for head in heads.split() for tail in tails.split()]
+
+
+def test_without_a_model_each_community_gets_the_types_of_its_own_posts(store, lexicon):
+    baking = _posts(*_statements("Rye Spelt Wheat", "is kept in", "Bags Jars Tins"), "Not so.")
+    chess = _posts(
+        *_statements("Rook Queen King", "takes", "Pawn Knight Bishop"), subreddit="chess"
+    )
+    posts, earlier = baking.union(chess), table("domain_schemas", [])
+    proposals = discover_schemas(posts, earlier, lexicon, store).where("is_active")
+    documents = {
+        name: json.loads(text) for name, text in tuples(proposals, "subreddit", "schema_json")
+    }
+    assert {kind["name"]: kind["examples"] for kind in documents["baking"]["entity_types"]} == {
+        "LikeBags": ["Bags", "Jars", "Tins"],
+        "LikeRye": ["Rye", "Spelt", "Wheat"],
+    }
+    ((name, head, tail, examples),) = map(dict.values, documents["chess"]["relation_types"])
+    assert (name, head, tail) == ("TAKES", "LikeKing", "LikeBishop")
+    assert "So, King takes Pawn!" in examples
+
+
+def test_a_name_outside_the_teachers_sample_becomes_an_entity_with_quotable_claims(store, lexicon):
+    posts = _posts(*_statements("Rye Spelt Emmer Wheat", "needs", "Steam Rest Heat"))
+    examples = {"Flour": ["Rye", "x", "y"], "Method": ["Steam", "u", "v"]}
+    kinds = [{"name": name, "examples": names} for name, names in examples.items()]
+    schemas = table("domain_schemas", [{"schema_json": schema_json(entity_types=kinds)}])
+    extract_triples(posts, schemas, table("entities", []), lexicon, store, FAKE_MODEL, budget=1)
+    types = mapping(store.read(KNOWN_ENTITIES), "entity_name", "entity_type")
+    assert [types[name] for name in ("Spelt", "Emmer", "Wheat")] == ["Flour"] * 3
+    assert [types[name] for name in ("Rest", "Heat")] == ["Method"] * 2
+    triples = store.read(RAW_TRIPLES)
+    assert triples.where("extractor = 'teacher'").count() == 1
+    for student in ("heuristic", "model"):
+        evidence = tuples(triples.where(F.col("extractor") == student), "sentence")
+        assert evidence == tuples(posts, "body")

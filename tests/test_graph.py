@@ -15,18 +15,23 @@ from tests.support.brute_force import neighbours_of
 from tests.support.rows import frame, mapping, table, tuples
 
 
-def _graph_tables(name: str = "Rye", tail: int = 2) -> dict:
-    entities = [(1, name, ["a;b", "c"]), (2, "Steam", [])]
+def _graph_tables(name: str = "Rye", tail: int = 2, steam: int = 2) -> dict:
+    entities = [(1, name, ["a;b", "c"]), (steam, "Steam", [])]
     triple = "head_canonical_id long, rel_type string, tail_canonical_id long"
     tables = [
         (graph.ENTITY, "canonical_id long, name string, aliases array<string>", entities),
-        (graph.POST, "subreddit string, id string", [("s", "p1")]),
+        (graph.POST, "id string", [("p1",)]),
         (graph.IMAGE, "image_id long", [(7,)]),
         (graph.CLAIM, triple, [(1, "NEEDS", tail)]),
-        (graph.MENTION, "canonical_id long, subreddit string, post_id string", [(1, "s", "p1")]),
-        (graph.DEPICTION, "canonical_id long, image_id long", [(2, 7)]),
+        (graph.MENTION, "canonical_id long, post_id string", [(1, "p1")]),
+        (graph.DEPICTION, "canonical_id long, image_id long", [(steam, 7)]),
+        (graph.CLAIM_POSTS, f"{triple}, source_post_id string", [(1, "NEEDS", tail, "p1")]),
+        (graph.IMAGE_POSTS, "image_id long, post_id string", [(7, "p1")]),
     ]
-    return {element.table: graph.with_digest(frame(ddl, rows)) for element, ddl, rows in tables}
+    return {
+        element.table: frame(f"subreddit string, {ddl}", [("s", *row) for row in rows])
+        for element, ddl, rows in tables
+    }
 
 
 def _random_claims() -> list[dict]:
@@ -46,13 +51,25 @@ def test_a_stopped_load_resumes_and_later_loads_write_only_what_changed(store):
     assert not store.has(graph.CLAIM.table)
 
     resumed = graph.load_graph(_graph_tables(), store)
-    assert +Counter(resumed) == {edge.table: 1 for edge in graph.EDGES}
+    assert +Counter(resumed) == {
+        edge.table: 1 for edge in [*graph.EDGES, *graph.POST_LISTS.values()]
+    }
     renamed = graph.load_graph(_graph_tables(name="Dark rye"), store)
     assert +Counter(renamed) == {graph.ENTITY.table: 1}
     names = mapping(store.read(graph.ENTITY.table), "canonical_id", "name")
     assert names == {1: "Dark rye", 2: "Steam"}
 
 
+def test_a_reload_retires_what_is_gone_and_no_version_has_a_dangling_edge(store):
+    graph.load_graph(_graph_tables(), store)
+    graph.load_graph(_graph_tables(tail=5, steam=5), store)
+    assert tuples(store.read(graph.ENTITY.table), "canonical_id") == [(1,), (5,)]
+    assert tuples(graph.read_element(store, graph.CLAIM)) == [("s", 1, "NEEDS", 5, ["p1"])]
+    for number in store.version_numbers()[2:]:
+        tails = tuples(store.read(graph.CLAIM.table, number), "tail_canonical_id")
+        assert set(tails) <= set(tuples(store.read(graph.ENTITY.table, number), "canonical_id"))
+
+
 def test_an_exported_graph_reads_back_as_standard_csv(store, tmp_path):
     def read(element: graph.Element) -> list[dict]:
         header = (tmp_path / "csv" / f"{element.table}.header.csv").read_text()
@@ -65,12 +82,14 @@ def test_an_exported_graph_reads_back_as_standard_csv(store, tmp_path):
     assert min(read(graph.ENTITY), key=lambda node: node[":ID(Entity)"]) == {
         ":ID(Entity)": "1",
         ":LABEL": "Entity",
+        "subreddit:string": "s",
         "canonical_id:long": "1",
         "name:string": name,
         "aliases:string[]": f"a;b{ARRAY_DELIMITER}c",
     }
     (mention,), (post,) = read(graph.MENTION), read(graph.POST)
     assert (mention[":TYPE"], mention[":END_ID(Post)"]) == ("MENTIONED_IN", post[":ID(Post)"])
+    assert [edge["source_post_ids:string[]"] for edge in read(graph.CLAIM)] == ["p1"]
 
 
 def test_hops_match_a_breadth_first_search():

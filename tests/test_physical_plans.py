@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from claimloom.operators.claims import aggregate_claims, rank_consensus
 from claimloom.operators.entities import entity_points
-from claimloom.operators.frames import count_by, join_summary, look_up
+from claimloom.operators.frames import count_by, join_summary, key_filter, look_up
 from claimloom.operators.pictures import picture_links
 from claimloom.operators.similarity import similar_pairs
 from claimloom.queries.inputs import Inputs
 from claimloom.schemas import BY_COMMUNITY, TEXT_DIMENSIONS
 from claimloom.sources.store import Append
+from tests.support.rows import frame, tuples
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,15 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
     regrouped = joined.groupBy("key").agg(F.sum("id"), F.max("n"))
     assert regrouped.toArrow().num_rows == 30_001
     assert "skew=true" in plan_of(regrouped)
+
+
+def test_a_batch_with_one_old_post_reads_only_its_community_and_id_ranges(store, plan_of):
+    key = "subreddit string, id string"
+    history = frame(key, [(name, f"{n:05d}") for name in ("a", "b") for n in range(20_000)])
+    store.commit({"posts": Append(history, BY_COMMUNITY, ["id"])})
+    batch = frame(key, [("a", f"{n:05d}") for n in [7, *range(19_900, 20_000)]])
+    touched = key_filter(batch, batch.columns)(store.read("posts"))
+    assert tuples(touched) == tuples(batch)
+    plan = plan_of(touched)
+    assert re.search(r"PartitionFilters: .*subreddit#\d+ <= a\)", plan)
+    assert "And(GreaterThanOrEqual(id,00007),LessThanOrEqual(id,00007))" in plan

@@ -3,6 +3,8 @@
 import io
 import struct
 import uuid
+import zlib
+from pathlib import Path
 from urllib.error import HTTPError
 
 import numpy as np
@@ -10,21 +12,37 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.offline_models import load_contrast_model
 from claimloom.functions.pictures import THUMBNAIL_HEADER, thumbnail_pixels
 from claimloom.functions.retries import Backoff
 from claimloom.operators.downloads import Downloader
-from claimloom.operators.embeddings import embed_pictures
+from claimloom.operators.embeddings import share_picture_vectors
+from claimloom.operators.entities import canonicalise
+from claimloom.operators.pictures import RetrySchedule, fetch_backlog
 from claimloom.plans import pictures
+from claimloom.plans.graph import DEPICTION
+from claimloom.schemas import PICTURE_DIMENSIONS
 from claimloom.sources import web
-from claimloom.sources.picture_files import decode_picture_files, read_picture_files
-from tests.support.rows import frame, mapping, table, thumbnail, tuples
+from claimloom.sources.picture_files import describe_picture_files, read_picture_files
+from tests.support.rows import at_angle, frame, table, thumbnail, tuples
 
 
 def _links(*pairs: tuple[str, str]) -> DataFrame:
     return frame("subreddit string, post_id string, url string", [("s", *pair) for pair in pairs])
 
 
+def _png(grey: np.ndarray) -> bytes:
+    def chunk(kind: bytes, data: bytes) -> bytes:
+        return struct.pack(f">I4s{len(data)}sI", len(data), kind, data, zlib.crc32(kind + data))
+
+    header = chunk(b"IHDR", struct.pack(">IIBB3x", grey.shape[1], grey.shape[0], 8, 2))
+    rows = np.pad(grey.repeat(3, axis=1), [(0, 0), (1, 0)]).tobytes()
+    return b"\x89PNG\r\n\x1a\n" + header + chunk(b"IDAT", zlib.compress(rows)) + chunk(b"IEND", b"")
+
+
+def _photo(seed: int, brighter: int = 0) -> bytes:
+    return _png(thumbnail_pixels([thumbnail(seed, brighter)])[0].repeat(2, axis=0))
+
+
 def test_pictures_in_a_folder_are_hashed_and_broken_files_set_aside(spark, store, tmp_path):
     files = {
         "flat": THUMBNAIL_HEADER + b"\x80" * 1_024,
@@ -54,18 +72,18 @@ def test_an_enlarged_colour_picture_shrinks_back_to_its_thumbnail(spark, tmp_pat
 
     (pixels,) = thumbnail_pixels([thumbnail(1)])
     (tmp_path / "large").write_bytes(bitmap(pixels.repeat(3, axis=0).repeat(5, axis=1)))
-    (tmp_path / "tiny").write_bytes(bitmap(np.full((1, 4), 9, np.uint8)))
+    (tmp_path / "tiny").write_bytes(_png(np.full((1, 4), 9, np.uint8)))
     (tmp_path / "page").write_bytes(b"<html>")
-    fetches = decode_picture_files(spark, str(tmp_path), "baking")
-    assert tuples(fetches, F.substring_index("url", "/", -1), "image_bytes") == [
+    files = describe_picture_files(spark, str(tmp_path))
+    assert tuples(files, F.substring_index("storage_location", "/", -1), "thumbnail") == [
         ("large", thumbnail(1)),
         ("page", None),
         ("tiny", THUMBNAIL_HEADER + bytes([9]) * 1_024),
     ]
 
 
-def test_downloads_retry_passing_failures_and_fetch_nothing_twice(store):
-    picture, asked = thumbnail(1), []
+def test_downloads_outlast_an_outage_store_bytes_once_and_reach_the_index(store):
+    picture, asked = _photo(1), []
 
     def host(url: str, timeout_seconds: float) -> tuple[int, bytes | None]:
         asked.append(url)
@@ -75,31 +93,37 @@ def test_downloads_retry_passing_failures_and_fetch_nothing_twice(store):
             return 429, None
         return (404, None) if url == "gone" else (200, picture)
 
-    links = _links(("a", "fine"), ("b", "fine"), ("a", "busy"), ("a", "gone"), ("a", "silent"))
-    no_pause = Backoff(first_pause_seconds=0)
-    pictures.download_pictures(links, store, Downloader(host, backoff=no_pause), urls_per_commit=2)
-    assert store.version().number == 2
-    assert tuples(store.read(pictures.FETCHES), "url", "http_status", "image_bytes") == [
-        ("busy", 200, picture),
-        ("busy", 429, None),
-        *[("fine", 200, picture)] * 2,
-        ("gone", 404, None),
-        *[("silent", None, None)] * 3,
-    ]
+    def states() -> list[tuple]:
+        backlog = fetch_backlog(links, pictures.read_downloads(store))
+        return tuples(backlog, "url", "n_attempts", "fetch_state")
+
+    links = _links(
+        ("a", "fine"), ("b", "fine"), ("c", "fine"), ("a", "busy"), ("a", "gone"), ("d", "silent")
+    )
+    downloader = Downloader(host, backoff=Backoff(first_pause_seconds=0), tasks=2)
+    pictures.download_pictures(links, store, downloader, urls_per_commit=2)
+    settled = [("busy", 1, "done"), ("fine", 1, "done"), ("gone", 1, "gone")]
+    assert states() == [*settled, ("silent", 1, "retry")]
 
-    now_refusing = Downloader(lambda url, timeout_seconds: (403, None))
-    pictures.download_pictures(links.union(_links(("c", "fine"))), store, now_refusing)
-    log = mapping(store.read(pictures.FETCHES), "fetch_id", F.struct("post_id", "image_bytes"))
-    assert (len(log), log[max(log)]) == (9, ("c", picture))
+    recovered = Downloader(lambda url, timeout_seconds: (200, picture), tasks=2)
+    pictures.download_pictures(links, store, recovered, schedule=RetrySchedule(base_seconds=0))
+    assert states() == [*settled, ("silent", 2, "done")]
+    assert [path.read_bytes() for path in Path(store.root).glob("files/*/*")] == [picture]
 
+    pictures.build_image_index(links, pictures.fetches_of_links(links, store), store)
+    (image,) = pictures.read_images(store).collect()
+    assert (image.n_copies, image.post_ids) == (5, ["a", "b", "c", "d"])
+    assert Path(image.storage_location.removeprefix("file:")).read_bytes() == picture
 
-def test_without_post_lists_a_picture_keeps_its_posts_as_rows(store):
+
+def test_a_picture_keeps_its_posts_as_rows(store):
     rows = [{"subreddit": "s", "url": "u", "image_bytes": thumbnail(1, n)} for n in range(2)]
-    links, fetches = _links(("p1", "u"), ("p2", "u")), table("image_fetches", rows)
-    pictures.build_image_index(links, fetches, store, post_lists=False)
+    pictures.build_image_index(
+        _links(("p1", "u"), ("p2", "u")), table("image_fetches", rows), store
+    )
     assert "post_ids" not in store.read(pictures.IMAGES).columns
-    assert tuples(store.read(pictures.PICTURE_POSTS)) == [(1, "p1"), (1, "p2")]
-    assert tuples(store.read(pictures.PICTURES)) == [(1, thumbnail(1))]
+    assert tuples(store.read(pictures.PICTURE_FETCHES)) == [("s", 1, 1, "p1"), ("s", 1, 2, "p2")]
+    assert tuples(store.read(pictures.PICTURES)) == [("s", 1, thumbnail(1))]
     assert tuples(store.read(pictures.REPOST_REPORT), "reduction") == [(0.5,)]
 
 
@@ -111,37 +135,53 @@ def test_pauses_between_attempts_double(monkeypatch):
         assert least <= pause <= 1.5 * least
 
 
-def test_the_web_client_turns_refusals_and_huge_bodies_into_statuses(monkeypatch):
+def test_the_web_client_turns_refusals_into_statuses_and_reads_bodies_whole(monkeypatch):
     def answer(request, timeout):
         if request.selector == "/gone":
             raise HTTPError(request.full_url, 404, "Not Found", {}, None)
-        response = io.BytesIO(request.selector.encode())
+        response = io.BytesIO(bytes(30 << 20) if request.selector == "/large" else b"/ok")
         response.status = 200
         return response
 
     monkeypatch.setattr(web, "urlopen", answer)
-    monkeypatch.setattr(web, "MAX_BODY_BYTES", 5)
     assert web.fetch_url("https://pichost.example/ok", 1) == (200, b"/ok")
     assert web.fetch_url("https://pichost.example/gone", 1) == (404, None)
-    assert web.fetch_url("https://pichost.example/too-large", 1) == (413, None)
+    assert web.fetch_url("https://pichost.example/large", 1) == (200, bytes(30 << 20))
     with pytest.raises(OSError, match="cannot fetch"):
         web.fetch_url("no scheme", 1)
 
 
-def test_reposts_share_one_call_to_the_picture_model():
-    def load_counting_model():
-        return lambda contents: ([[float(uuid.uuid4().int % 2**24)] for _ in contents],)
-
-    contents = [thumbnail(1), thumbnail(1, brighter=5), thumbnail(2), b"cut", None]
-    rows = [{"subreddit": f"s{n}", "image_bytes": content} for n, content in enumerate(contents)]
-    embedded = embed_pictures(table("image_fetches", rows), load_counting_model)
-    _, groups, vectors = zip(*tuples(embedded, "fetch_id", "group_id", "clip_embedding"))
-    assert groups == (1, 1, 3, None, None)
-    assert vectors[0] == vectors[1] != vectors[2]
-    assert vectors[3:] == (None, None)
-
+def test_own_files_reach_the_graph_with_one_model_call_per_group(spark, store, tmp_path):
+    files = {
+        "loaf": _photo(1), "same": _photo(1), "lit": _photo(1, 9), "cat": _photo(2), "x": b"<p>"
+    }
+    loaf, other = (at_angle(degrees, PICTURE_DIMENSIONS) for degrees in (0, 90))
+    for name in ("in", "calls"):
+        (tmp_path / name).mkdir()
+    for name, content in files.items():
+        (tmp_path / "in" / name).write_bytes(content)
 
-def test_the_offline_picture_model_ignores_brightness():
-    ((plain, brighter),) = load_contrast_model()([thumbnail(1), thumbnail(1, brighter=5)])
-    assert len(plain) == 512
-    assert plain == pytest.approx(brighter)
+    def embed(contents: list[bytes]) -> tuple[list]:
+        for content in contents:
+            (tmp_path / "calls" / uuid.uuid4().hex).write_bytes(content)
+        return ([other if content == files["cat"] else loaf for content in contents],)
+
+    entities = table("entities", [{"clip_embedding": loaf}])
+    canonical = canonicalise(entities, table("claims", []))
+    fetches = read_picture_files(spark, str(tmp_path / "in"), "baking")
+    account = pictures.pictures_to_graph(
+        fetches, fetches, entities, canonical, store, lambda: embed
+    )
+    states = [("indexed", []), ("indexed", [1]), ("repost", []), ("undecodable", [])]
+    assert tuples(account, "file_state", "canonical_ids") == states
+    assert tuples(store.read(DEPICTION.table), "canonical_id", "clip_similarity") == [(1, 1.0)]
+    shown = [path.read_bytes() for path in (tmp_path / "calls").iterdir()]
+    assert len(shown) == 2 and set(shown) < set(files.values())
+
+
+def test_a_failed_model_call_is_made_good_by_a_repost():
+    vector = at_angle(0, PICTURE_DIMENSIONS)
+    calls = [(thumbnail(1), []), (thumbnail(1, 5), vector), (thumbnail(2), None), (b"cut", vector)]
+    rows = [{"image_bytes": content, "clip_embedding": result} for content, result in calls]
+    shared = share_picture_vectors(table("image_fetches", rows)).drop("subreddit")
+    assert tuples(shared) == [(1, 1, 2, vector), (2, 1, 2, vector), (3, 3, None, None)]

@@ -7,7 +7,9 @@ import duckdb
 import numpy as np
 import pytest
 
-import __spark_entry__ as registry
+from claimloom.queries.cleaning_sql import BRONZE_TO_SILVER
+from claimloom.queries.discovery_sql import SCHEMA_VALIDATE
+from claimloom.queries.index import all_queries
 from claimloom.queries.ingest_sql import POSTS_DEDUP_LATEST, STREAM_TO_BRONZE
 from claimloom.queries.shared_sql import TRIPLE, cosine, tokens, usable
 
@@ -21,7 +23,7 @@ def measure(spark, sample_data):
         with duckdb.connect() as connection:
             for path in folder.glob("*.parquet"):
                 connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
-            connection.register("result", registry.queries()[name](spark, str(folder)).toArrow())
+            connection.register("result", all_queries()[name](spark, str(folder)).toArrow())
             (figures,) = connection.execute(statement).fetchall()
         print(name, [figure for figure in figures if not isinstance(figure, list)])
         return figures
@@ -178,3 +180,34 @@ def test_vector_index(measure):
     )
     assert n_misplaced == 0
     assert min(good_shares) >= 0.8
+
+
+def test_learned_extraction(measure):
+    def triples_of(source: str) -> str:
+        return f"""SELECT DISTINCT subreddit, post_id, lower(trim(head_name)), rel_type,
+                lower(trim(tail_name))
+            FROM {source} SEMI JOIN read USING (subreddit, post_id) WHERE rel_type IS NOT NULL"""
+
+    f1, n_stances = measure(
+        "student_extraction",
+        f"""WITH read AS MATERIALIZED (
+                FROM raw_triples
+                SEMI JOIN (SELECT subreddit, id AS post_id FROM ({BRONZE_TO_SILVER}))
+                    USING (subreddit, post_id)
+                SEMI JOIN (FROM ({SCHEMA_VALIDATE}) WHERE is_active) USING (subreddit)
+                WHERE extractor = 'teacher' AND sha256(post_id) < '3'
+            ), taught AS ({triples_of("(FROM read)")}), found AS ({triples_of("result")})
+            SELECT 2 * (SELECT count(*) FROM (FROM taught INTERSECT FROM found))
+                   / (SELECT count(*) FROM (FROM taught UNION ALL FROM found)),
+                   (SELECT count(DISTINCT stance) FROM result)""",
+    )
+    assert f1 >= 0.7 and n_stances == 3
+
+
+def test_a_graph_from_posts_alone(measure):
+    share_with_edges, claims_per_post = measure(
+        "posts_to_graph",
+        """SELECT avg((n_claim_edges >= 10)::INTEGER), sum(n_claims) / sum(n_silver)
+           FROM result WHERE n_silver >= 200""",
+    )
+    assert share_with_edges >= 0.9 and claims_per_post >= 0.25

@@ -92,18 +92,18 @@ def test_long_posts_take_turns_by_flair_and_where_there_is_none_by_topic(store):
     ]
 
 
-@pytest.mark.parametrize("shard_posts", [1_000, 100])
-def test_topics_recover_separate_vocabularies_whatever_the_partitioning(lexicon, shard_posts):
+@pytest.mark.parametrize("seed_posts", [1_000, 100])
+def test_topics_recover_separate_vocabularies_whatever_the_partitioning(lexicon, seed_posts):
     random = np.random.default_rng(0)
     posts = [
         {"flair": flair, "body": " the ".join(f"{flair}{w}" for w in random.integers(12, size=6))}
         for flair in ["oven", "flour", "yeast"] * 100
     ]
     silver = _silver([posts[0], *posts, {"body": "the and"}, {"subreddit": "mute", "body": "?"}])
-    topics = tuples(assign_topics(silver, lexicon, 4, shard_posts), "id", "topic", "flair")
+    topics = tuples(assign_topics(silver, lexicon, 4, seed_posts), "id", "topic", "flair")
     assert len(topics) == len(posts) + 3
     assert topics[0][1] == topics[1][1]
     flairs = [Counter(flair for _, of, flair in topics if of == topic) for topic in range(4)]
     assert sum(max(counts.values(), default=0) for counts in flairs) >= 0.9 * len(posts)
-    again = assign_topics(silver.repartition(3), lexicon, 4, shard_posts)
+    again = assign_topics(silver.repartition(3), lexicon, 4, seed_posts)
     assert mapping(again, "id", "topic") == {post: topic for post, topic, _ in topics}

@@ -4,13 +4,16 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from claimloom.operators import clustering, similarity
+from claimloom.operators.clustering import vector_groups
 from claimloom.operators.components import connected_components
 from claimloom.operators.vector_hashing import HashTables
-from claimloom.plans.search import INDEX_REPORT, MEMBERS, build_indexes, search_indexes
+from claimloom.plans.search import CENTRES, INDEX_REPORT, MEMBERS, build_indexes, search_indexes
 from claimloom.schemas import BY_COMMUNITY, TEXT_DIMENSIONS
 from tests.support import brute_force
 from tests.support.brute_force import DIMENSIONS, Point, clumps, with_unusable
@@ -153,3 +156,45 @@ def test_the_stored_index_finds_good_hits_with_their_true_similarity(store):
         is_good += [got >= best - 0.05 for (_, got), (_, best) in zip(hits[question.id], exact)]
     assert len(hits) == len(questions)
     assert np.mean(is_good) >= 0.8
+
+
+def test_hashed_alias_groups_do_not_depend_on_other_communities():
+    shape = "subreddit string, id long, vector array<float>"
+    vectors = np.random.default_rng(0).normal(size=(900, 8)).tolist()
+    small = [("small", n, vectors[n]) for n in range(60)]
+    large = [("large", n, vectors[n]) for n in range(60, 900)]
+    alone, together = (
+        tuples(vector_groups(frame(shape, rows), 8, 0.75, 0.5, max_block_rows=64).where("id < 60"))
+        for rows in (small, small + large)
+    )
+    assert alone == together != []
+
+
+@pytest.mark.parametrize("n_vectors", [10_000, 100_000])
+def test_the_index_keeps_finding_good_hits_as_one_community_grows(
+    spark, sample_data, store, n_vectors
+):
+    rows = pq.read_table(sample_data / "sf0.1" / "text_vectors.parquet").to_pandas()
+    rows = rows.dropna(subset="embedding")
+    rows = rows[rows.embedding.map(lambda v: len(v) == 384 and np.isfinite(v).all() and v.any())]
+    posts, questions = (
+        np.stack(rows.embedding[rows.kind == kind]) for kind in ("post", "question")
+    )
+    # Further posts are made by rotating the real ones.
+    turns = [np.linalg.qr(np.random.default_rng(n).normal(size=(384, 384)))[0] for n in range(10)]
+    posts = np.vstack([posts, *(posts @ turn.astype(np.float32) for turn in turns)])[:n_vectors]
+
+    def points(vectors: np.ndarray, name: str):
+        values = pa.FixedSizeListArray.from_arrays(vectors.ravel(), 384)
+        columns = {"subreddit": ["s"] * len(vectors), "id": range(len(vectors)), "vector": values}
+        pq.write_table(pa.table(columns), f"{store.root}-{name}", row_group_size=10_000)
+        return spark.read.parquet(f"{store.root}-{name}")
+
+    build_indexes({"post": points(posts, "posts")}, store)
+    hits = search_indexes(points(questions, "questions"), store, ["post"]).collect()
+    questions, posts = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (questions, posts))
+    exact = -np.sort(-questions @ posts.T)[:, :5]
+    good = [hit.similarity >= exact[int(hit.question_id), hit.hit_rank - 1] - 0.05 for hit in hits]
+    n_cells, probes = store.read(CENTRES).selectExpr("count(*)", "max(probes)").first()
+    print(f"{np.mean(good):.3f} good hits, probing {probes} of {n_cells} cells")
+    assert len(hits) == exact.size and np.mean(good) >= 0.8 and probes < n_cells

@@ -4,12 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.schemas import BY_COMMUNITY, SchemaMismatch
+from claimloom.sources.files import Folder
 from claimloom.sources.scratch import (
     CHECKPOINT_SETTING,
     concurrently,
@@ -135,3 +137,28 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "links")
+
+
+def test_compaction_keeps_the_order_and_the_rows_appended_meanwhile(store):
+    def append(*ids: int) -> None:
+        rows = frame("subreddit string, id int", [("s", n) for n in ids])
+        store.commit({"t": Append(rows, ["subreddit"], sort_by=["id"])})
+
+    append(5, 1)
+    append(4, 2)
+    store.rewrite("t")
+    rewritten = store.rewrite("t")
+    append(3)
+    assert tuples(store.read("t"), "id") == [(n,) for n in range(1, 6)]
+    merged, _ = store.compact("t", rewritten).tables["t"].parts
+    assert tuples(store.read("t"), "id") == [(n,) for n in range(1, 6)]
+    (path,) = Path(store.root, "t", f"part={merged['id']}").rglob("*.parquet")
+    assert pq.read_table(path)["id"].to_pylist() == [1, 2, 4, 5]
+    append(6)
+    assert tuples(store.appended("t", after=2, up_to=5), "id") == [(3,), (6,)]
+
+
+def test_a_file_that_another_application_made_first_is_not_replaced(spark, tmp_path):
+    (tmp_path / "1.json").write_text("theirs")
+    assert not Folder(spark.sparkContext, str(tmp_path)).create_text("1.json", "ours")
+    assert [(path.name, path.read_text()) for path in tmp_path.iterdir()] == [("1.json", "theirs")]

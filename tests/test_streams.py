@@ -103,6 +103,16 @@ def test_repeats_are_dropped_for_a_day_and_then_forgotten(feed, store):
     assert all(b[1] - a[1] >= 24 * HOUR for a, b in pairwise(passed) if a[0] == b[0])
 
 
+def test_a_new_post_gets_through_however_far_its_partition_lags(feed, store):
+    feed(
+        lambda stream: streams.append_fresh_messages(stream, store, store.checkpoint),
+        _messages(message(NOON, id="old")),
+        _messages(message(NOON + 500 * HOUR, id="recent")),
+        _messages(message(NOON - HOUR, id="old"), message(NOON, id="lagging")),
+    )
+    assert tuples(store.read(streams.FRESH_MESSAGES), "id") == [("lagging",), ("old",), ("recent",)]
+
+
 def test_a_late_message_moves_its_post_to_an_earlier_poll(feed, store):
     feed(
         lambda stream: maintain_poll_report(stream, store, store.checkpoint),

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimloom.functions.privacy import author_hash, hide_mentions
+from claimloom.functions.privacy import author_hash, hide_mentions, with_salt
 from claimloom.functions.text import normalise, sentences, tokens
 from claimloom.operators.lexicon import Lexicon
 from claimloom.operators.opinion import with_sentiment, with_stance
@@ -30,8 +30,9 @@ _TEXTS = st.lists(
 )
 
 
-def _applied(rule: Column, texts: list[str | None]) -> list:
-    return [row[0] for row in frame("text string", zip(texts)).select(rule).collect()]
+def _applied(expression: Column, texts: list[str | None]) -> list:
+    rows = with_salt(frame("place int, text string", enumerate(texts)), RULES.salt)
+    return [value for _, value in sorted(rows.select("place", expression).collect())]
 
 
 def _hashed(name: str) -> str:
@@ -60,7 +61,7 @@ def test_tokens_are_lower_cased_runs_of_letters_and_digits(texts):
 def test_only_mentions_are_rewritten(texts):
     mention = regex.compile(r"(?<![A-Za-z0-9_])u/([A-Za-z0-9_-]+)")
     expected = [mention.sub(lambda found: f"u/{_hashed(found[1])}", text) for text in texts]
-    assert _applied(hide_mentions(F.col("text"), RULES.salt), texts) == expected
+    assert _applied(hide_mentions(F.col("text")), texts) == expected
 
 
 def test_a_long_text_is_cleaned_to_its_end():
@@ -75,12 +76,12 @@ def test_pieces_without_a_token_are_no_sentences():
 def test_an_author_has_the_hash_of_their_mentions_and_a_missing_one_has_none():
     authors = ["Ann", "ANN", "[deleted]", "", None]
     expected = [_hashed("ann"), _hashed("ann"), None, None, None]
-    assert _applied(author_hash(F.col("text"), RULES.salt), authors) == expected
+    assert _applied(author_hash(F.col("text")), authors) == expected
 
 
 def test_an_empty_salt_is_refused_and_a_salt_is_never_printed():
     with pytest.raises(ValueError, match="salt"):
-        author_hash(F.col("text"), "")
+        with_salt(frame("text string", []), "")
     assert RULES.salt not in repr(RULES)
 
 
