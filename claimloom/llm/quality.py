@@ -40,8 +40,8 @@ SIGNALS = {
     "word_length": Signal("word_chars", "n_words", 0.75, can_be_too_low=True),
     "symbols": Signal("n_symbols", "n_words", 0.03),
     "capitals": Signal("n_capitals", "word_chars", 0.05),
-    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.1),
-    "repeated_words": Signal("n_repeat_words", "n_words", 0.05),
+    "duplicate_lines": Signal("n_dup_lines", "n_lines", 0.15),
+    "repeated_words": Signal("n_repeat_words", "n_words", 0.06),
 }
 
 
@@ -110,19 +110,20 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
 
 
 def adaptive_limits(sketched: DataFrame, reach: float = 3.0, min_documents: int = 50) -> DataFrame:
-    """``(lang, source, signal, low, high)``: ``reach`` spreads beyond the first and last decile.
+    """``(lang, source, signal, low, high)``: ``reach`` spreads beyond the outer quintiles.
 
-    The spread is the distance between those deciles. A group of fewer than ``min_documents`` uses
-    the merged sketch of its language or, if that is too small as well, of the whole corpus. A null
-    language or source is a value like any other.
+    The spread is the distance between those two, which junk cannot move while it is under a fifth
+    of the group. A group of fewer than ``min_documents`` uses the merged sketch of its language or,
+    if that is too small as well, of the whole corpus. A null language or source is a value like any
+    other.
     """
     language = F.concat(F.lit("all of "), F.to_json(F.struct("lang")))
     scopes = F.array(_group(), language, F.lit("all"))
     scoped = sketched.select("*", F.posexplode(scopes).alias("width", "scope"))
     keys = ["scope", "signal"]
-    deciles = sketches.quantiles(sketches.merge(scoped, keys), keys, {"first": 0.1, "last": 0.9})
-    deciles = deciles.where((F.col("n_values") >= min_documents) | (F.col("scope") == "all"))
-    choices = look_up(scoped.drop("bucket", "n").distinct(), deciles, keys, "inner")
+    bulks = sketches.quantiles(sketches.merge(scoped, keys), keys, {"first": 0.2, "last": 0.8})
+    bulks = bulks.where((F.col("n_values") >= min_documents) | (F.col("scope") == "all"))
+    choices = look_up(scoped.drop("bucket", "n").distinct(), bulks, keys, "inner")
     narrowest = [F.min_by(name, "width").alias(name) for name in ("first", "last")]
 
     least_spread = _by_signal([signal.least_spread for signal in SIGNALS.values()])
