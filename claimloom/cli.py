@@ -147,7 +147,7 @@ def ask(spark: SparkSession, args: Arguments) -> Outcome:
 
 
 def import_cards(spark: SparkSession, args: Arguments) -> Outcome:
-    """Read a folder of filled scorecards, and show the precision that the reviewers found."""
+    """Read a folder of filled scorecards, and show the precision that the annotators found."""
     store = Store(spark, args.verdicts)
     import_scorecards(args.cards, store)
     return store.read(PRECISION)

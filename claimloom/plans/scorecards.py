@@ -1,4 +1,4 @@
-"""Handing scorecards to reviewers as CSV files, and reading their verdicts back."""
+"""Handing scorecards to annotators as CSV files, and reading their verdicts back."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ VERDICT_COLUMNS = ["first_verdict", "second_verdict"]
 CARD_COLUMNS = [*ITEM_KEY, "subreddit", "draw", "evidence", *VERDICT_COLUMNS]
 
 _ITEM_KINDS = ["claim", "link", "cluster"]
-_VERDICT_KEY = [*ITEM_KEY, "reviewer"]
+_VERDICT_KEY = [*ITEM_KEY, "annotator"]
 _CSV = {
     "header": True,
     "escape": '"',
@@ -38,7 +38,7 @@ def _verdict(name: str) -> Column:
 
 
 def import_scorecards(folder: str, store: Store) -> Version:
-    """Commit the verdicts in a folder of filled scorecards, by item and reviewer.
+    """Commit the verdicts in a folder of filled scorecards, by item and annotator.
 
     A card with an unreadable verdict or no item is set aside with the reasons. An item on several
     lines is confirmed only if none of them rejects it. Importing a card again adds nothing, and a
@@ -54,12 +54,14 @@ def import_scorecards(folder: str, store: Store) -> Version:
     faults["no_item"] = ~is_item.eqNullSafe(True)
     cards = materialise(cards.withColumn("reasons", matching_rules(faults)), "cards")
 
-    each_reviewer = F.posexplode(F.array(*map(_verdict, VERDICT_COLUMNS))).alias("place", "verdict")
+    each_annotator = F.posexplode(
+        F.array(*map(_verdict, VERDICT_COLUMNS))
+    ).alias("place", "verdict")
     verdicts = (
         cards.where(F.size("reasons") == 0)
-        .select(*ITEM_KEY, "subreddit", each_reviewer)
+        .select(*ITEM_KEY, "subreddit", each_annotator)
         .where(F.isnotnull("verdict"))
-        .groupBy(*ITEM_KEY, (F.col("place") + 1).alias("reviewer"))
+        .groupBy(*ITEM_KEY, (F.col("place") + 1).alias("annotator"))
         .agg(F.min("subreddit").alias("subreddit"), F.bool_and("verdict").alias("verdict"))
     )
     faulty = cards.where(F.size("reasons") > 0).distinct()
@@ -92,7 +94,7 @@ def read_rulings(store: Store) -> DataFrame:
     items = store.read(VERDICTS).groupBy(ITEM_KEY)
     items = items.agg(
         F.min("subreddit").alias("subreddit"),
-        *[F.max(F.when(F.col("reviewer") == n, verdict)).alias(f"verdict_{n}") for n in (1, 2)],
+        *[F.max(F.when(F.col("annotator") == n, verdict)).alias(f"verdict_{n}") for n in (1, 2)],
         first_rule(rulings, otherwise="disputed").alias("ruling"),
     )
     return look_up(items, store.read(PRECISION), "item_kind").select(

@@ -3,6 +3,8 @@
 Run with -s to see the measured figures.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 import duckdb
 import numpy as np
 import pytest
@@ -13,22 +15,31 @@ from claimloom.queries.index import all_queries
 from claimloom.queries.ingest_sql import POSTS_DEDUP_LATEST, STREAM_TO_BRONZE
 from claimloom.queries.shared_sql import TRIPLE, cosine, tokens, usable
 
+_MEASURED = """posts_to_graph student_extraction unique_id_rate_approx claim_asserters_approx
+    score_thresholds_approx stream_dedup language_model student_relation_model sentiment_model
+    stance_model topic_clusters posts_enriched entity_neighbours_approx vector_index_search"""
+
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def measure(spark, sample_data):
-    """Run a query, then a one-row statement that sees its rows as ``result``."""
-    folder = sample_data / "sf0.1"
+    """Run a one-row statement that sees a query's rows as ``result``. Queries run side by side."""
+    folder, pool = sample_data / "sf0.1", ThreadPoolExecutor(4)
+
+    def compute(name: str):
+        return all_queries()[name](spark, str(folder)).toArrow()
 
     def run(name: str, statement: str) -> tuple:
         with duckdb.connect() as connection:
             for path in folder.glob("*.parquet"):
                 connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
-            connection.register("result", all_queries()[name](spark, str(folder)).toArrow())
+            connection.register("result", computed[name].result())
             (figures,) = connection.execute(statement).fetchall()
         print(name, [figure for figure in figures if not isinstance(figure, list)])
         return figures
 
-    return run
+    computed = {name: pool.submit(compute, name) for name in _MEASURED.split()}
+    yield run
+    pool.shutdown(cancel_futures=True)
 
 
 def _is_off(estimate: str, exact: str) -> str:

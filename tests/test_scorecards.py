@@ -1,4 +1,4 @@
-"""Reading reviewers' verdicts back. The cards, the faulty ones included, are made up."""
+"""Reading annotators' verdicts back. The cards, the faulty ones included, are made up."""
 
 from claimloom.plans import scorecards
 from claimloom.plans.reports import SCORECARDS, write_scorecards
