@@ -5,6 +5,8 @@ last return the columns of ``documents``. Each leaves out any further columns, g
 rows, and reads texts whole.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from claimloom.llm.queries import MIX, toxicity_model
 from claimloom.llm.staging import staged
 from claimloom.llm.substrings import remove_repeats
 from claimloom.llm.toxicity import score_toxicity
+from claimloom.session import build_session
 from claimloom.sources.tables import Tables
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -72,3 +75,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number in range(len(STAGES)):
         docs = stage_output(docs, number)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
