@@ -20,6 +20,11 @@ def count_words(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
+def has_words(text: str = "text") -> Column:
+    """Whether :func:`count_words` is above 0."""
+    return F.col(text).rlike(_WORD)
+
+
 def split_words(text: str | Column) -> Column:
     """The words that :func:`count_words` counts."""
     return F.regexp_extract_all(text, F.lit(_WORD), 0)

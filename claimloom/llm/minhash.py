@@ -2,8 +2,8 @@
 
 Documents with equal shingle sets are merged first. In each band's bucket, every member is then
 verified against one leader, which links a group of near copies with linear work however large it
-is. Members that are still in different groups afterwards are compared in bounded tiles, so no
-bucket is ever cut short.
+is. Members that are still in different groups afterwards are compared in bounded tiles that pass on
+spanning forests. So no bucket is ever cut short, and no group turns into a row per pair.
 """
 
 import hashlib
@@ -18,10 +18,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.documents import other_columns, with_text_fields
+from claimloom.llm.documents import has_words, other_columns, with_text_fields
 from claimloom.llm.staging import staged
-from claimloom.llm.tiles import deal_into_tiles, read_tiles
-from claimloom.llm.words import Words, row_chunks, scramble, text_chunks, window_hashes
+from claimloom.llm.tiles import deal_into_tiles, read_tiles, spanning_forest
+from claimloom.llm.words import Words, scramble, text_chunks, window_hashes
 from claimloom.operators.components import connected_components
 from claimloom.operators.frames import look_up
 from claimloom.sources.scratch import materialise, materialise_counted
@@ -29,6 +29,9 @@ from claimloom.sources.scratch import materialise, materialise_counted
 # Shingles are hashed to the positions 0 .. 2 ** _POSITION_BITS - 1, which the permutations shuffle.
 _POSITION_BITS = 20
 _SHINGLES_AT_ONCE = 1024
+# A text of more bytes than this takes the room of several rows in a tile.
+_BYTES_PER_ROW = 8192
+_LINKS = "left_id long, right_id long"
 
 
 @dataclass(frozen=True)
@@ -58,15 +61,20 @@ class Similarity:
         return self.coordinates * share - 5 * math.sqrt(self.coordinates * share * (1 - share))
 
 
+@dataclass(frozen=True)
 class CirculantMinHash:
     """Coordinate ``k`` of a set is its least ``second[(first[x] + k) mod D]``."""
 
-    def __init__(self, coordinates: int, seed: int) -> None:
+    coordinates: int
+    first: np.ndarray
+    second: np.ndarray
+
+    @classmethod
+    def drawn(cls, coordinates: int, seed: int) -> "CirculantMinHash":
+        """Two random permutations. The second repeats its start, so that shifts need not wrap."""
         random = np.random.default_rng(seed)
-        self.coordinates = coordinates
-        self.first = random.permutation(1 << _POSITION_BITS).astype(np.int32)
-        second = random.permutation(1 << _POSITION_BITS).astype(np.int32)
-        self.second = np.concatenate([second, second[: coordinates - 1]])
+        first, second = (random.permutation(1 << _POSITION_BITS).astype(np.int32) for _ in range(2))
+        return cls(coordinates, first, np.concatenate([second, second[: coordinates - 1]]))
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """One row per set of shingle hashes. All shifts of a shingle are one slice of memory."""
@@ -90,12 +98,12 @@ def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
 
 def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     # The two permutations take 8 MB, whatever the corpus.
-    hasher = CirculantMinHash(similarity.coordinates, similarity.seed)
-    shared = docs.sparkSession.sparkContext.broadcast(hasher)
+    hasher = CirculantMinHash.drawn(similarity.coordinates, similarity.seed)
+    shared = docs.sparkSession.sparkContext.broadcast(vars(hasher))
 
     def sign(texts: list[bytes]) -> dict[str, list]:
         sets = list(shingle_sets(texts, similarity.shingle_words))
-        signatures = shared.value.signatures(sets)
+        signatures = CirculantMinHash(**shared.value).signatures(sets)
         buckets = scramble(np.arange(1, similarity.bands + 1, dtype=np.uint64))
         for values in np.split(signatures.astype(np.uint64), similarity.band_width, axis=1):
             buckets = scramble(buckets + values)
@@ -110,18 +118,18 @@ def _sign(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return with_text_fields(docs, sign, schema).drop("text")
 
 
+def _sets_of(texts: pa.Array, rule: Similarity) -> Iterator[np.ndarray]:
+    for chunk in text_chunks(texts):
+        yield from shingle_sets(chunk, rule.shingle_words)
+
+
 def _keep_similar(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
-    for pairs, texts in row_chunks(batches):
-        partners = (
-            shingles
-            for chunk in text_chunks(pairs["partner_text"])
-            for shingles in shingle_sets(chunk, rule.shingle_words)
-        )
+    for pairs in batches:
         similar = []
-        for left, right in zip(shingle_sets(texts, rule.shingle_words), partners):
+        for left, right in zip(*(_sets_of(pairs[name], rule) for name in ("text", "partner_text"))):
             common = len(np.intersect1d(left, right, assume_unique=True))
             union = len(left) + len(right) - common
-            similar.append(common > 0 and 100 * common >= rule.percent * union)
+            similar.append(100 * common >= rule.percent * union)
         yield pairs.select(["left_id", "right_id"]).filter(similar)
 
 
@@ -129,46 +137,86 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     """The distinct ``(left_id, right_id)`` whose full shingle sets are similar enough."""
     pairs = look_up(pairs.distinct(), texts.toDF("right_id", "text"), "right_id", "inner")
     pairs = look_up(pairs, texts.toDF("left_id", "partner_text"), "left_id", "inner")
-    return pairs.mapInArrow(partial(_keep_similar, rule=similarity), "left_id long, right_id long")
+    return pairs.mapInArrow(partial(_keep_similar, rule=similarity), _LINKS)
 
 
-def _plausible_pairs(
+def _plausible_links(
     batches: Iterator[pa.RecordBatch], rule: Similarity
 ) -> Iterator[pa.RecordBatch]:
-    """In each tile, the pairs from different groups whose sizes and signatures allow a link."""
+    """Connect the members of different groups whose sizes and signatures allow a link."""
 
     def unpack(block: pa.RecordBatch) -> list[np.ndarray]:
         sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8)
-        numbers = [block[name].to_numpy() for name in ("id", "component", "n_shingles")]
+        numbers = [block[name].to_numpy() for name in ("component", "n_shingles")]
         return [*numbers, sketches.reshape(-1, rule.coordinates)]
 
     for left, right in read_tiles(batches):
-        ids, groups, sizes, sketches = zip(unpack(left), unpack(right))
+        groups, sizes, sketches = zip(unpack(left), unpack(right))
         fits = 100 * np.minimum.outer(*sizes) >= rule.percent * np.maximum.outer(*sizes)
         fits &= np.not_equal.outer(*groups)
-        rows, columns = np.nonzero(np.triu(fits) if left is right else fits)
+        rows, columns = np.nonzero(fits)
         agreement = (sketches[0][rows] == sketches[1][columns]).sum(axis=1, dtype=np.uint16)
-        if (close := agreement >= rule.least_agreement).any():
-            ends = ids[0][rows[close]], ids[1][columns[close]]
-            yield pa.record_batch({"left_id": np.minimum(*ends), "right_id": np.maximum(*ends)})
+        fits[rows, columns] = agreement >= rule.least_agreement
+        if fits.any():
+            yield spanning_forest(left, right, fits)
+
+
+def _intersections(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """The size of every left set's intersection with every right one, as a matrix product."""
+    shared = np.intersect1d(np.concatenate(left), np.concatenate(right))
+
+    def incidence(sets: list[np.ndarray], shingles: np.ndarray) -> np.ndarray:
+        found = [own[np.searchsorted(own[:-1], shingles)] == shingles for own in sets]
+        return np.array(found, np.float32)
+
+    sizes = np.zeros((len(left), len(right)), np.int64)
+    for start in range(0, len(shared), _SHINGLES_AT_ONCE):
+        shingles = shared[start : start + _SHINGLES_AT_ONCE]
+        sizes += (incidence(left, shingles) @ incidence(right, shingles).T).astype(np.int64)
+    return sizes
+
+
+def _exact_links(batches: Iterator[pa.RecordBatch], rule: Similarity) -> Iterator[pa.RecordBatch]:
+    for left, right in read_tiles(batches):
+        if len(left) and len(right):
+            sets = [list(_sets_of(block["text"], rule)) for block in (left, right)]
+            common = _intersections(*sets)
+            union = np.add.outer(*(list(map(len, side)) for side in sets)) - common
+            yield spanning_forest(left, right, 100 * common >= rule.percent * union)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return look_up(rows, components, "id").withColumn("component", F.coalesce("component", "id"))
 
 
-def _pairs_across_groups(followers: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Candidates in buckets that hold several groups. The largest need not meet itself."""
-    sizes = followers.groupBy("bucket", "component").count()
-    mixed = sizes.groupBy("bucket").agg(
-        F.max_by("component", "count").alias("largest"), F.count("*").alias("n_groups")
-    )
-    members = look_up(followers, mixed.where("n_groups > 1"), "bucket", "inner")
-    members = look_up(members, sets.select("id", "n_shingles", "sketch"), "id", "inner").select(
-        "bucket", "id", "component", "n_shingles", "sketch", F.expr("component != largest AS core")
-    )
+def _where_groups_mix(members: DataFrame, place: str) -> DataFrame:
+    """The members of each place that holds several groups. The largest need not meet itself."""
+    sizes = members.groupBy(place, "component").count()
+    largest = F.max_by("component", F.struct("count", "component")).alias("largest")
+    mixed = sizes.groupBy(place).agg(largest, F.count("*").alias("n_groups")).where("n_groups > 1")
+    is_core = (F.col("component") != F.col("largest")).alias("core")
+    return look_up(members, mixed, place, "inner").select(*members.columns, is_core)
+
+
+def _bridges(
+    followers: DataFrame, components: DataFrame, sets: DataFrame, texts: DataFrame, rule: Similarity
+) -> DataFrame:
+    """The links between groups that share a bucket but were not joined through its leader.
+
+    Signatures gather such members into neighbourhoods. Full sets are then compared once within a
+    neighbourhood, however many bands brought its members together.
+    """
+    members = _where_groups_mix(_with_component(followers, components), "bucket")
+    members = look_up(members, sets.select("id", "n_shingles", "sketch"), "id", "inner")
     tiles = deal_into_tiles(materialise(members, "mixed"), ["bucket"], ["id"], rule.block_rows)
-    return tiles.mapInArrow(partial(_plausible_pairs, rule=rule), "left_id long, right_id long")
+    plausible = tiles.mapInArrow(partial(_plausible_links, rule=rule), _LINKS).distinct()
+
+    neighbours = materialise(connected_components(plausible).toDF("id", "area"), "neighbourhoods")
+    members = _where_groups_mix(_with_component(neighbours, components), "area")
+    members = materialise(look_up(members, texts, "id", "inner"), "neighbours")
+    weight = F.greatest(F.length("text") / _BYTES_PER_ROW, F.lit(1))
+    tiles = deal_into_tiles(members, ["area"], ["id"], rule.block_rows, weight)
+    return tiles.mapInArrow(partial(_exact_links, rule=rule), _LINKS)
 
 
 def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,13 +227,14 @@ def _link_sets(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     members = materialise(members, "members")
     texts = look_up(texts, members.select("id").distinct(), "id", "left_semi")
     texts = materialise(texts.distinct(), "candidates")
+    texts = texts.where(has_words()).withColumn("text", F.col("text").cast("binary"))
 
     followers = members.where("id != leader")
     stars = followers.select(F.col("leader").alias("left_id"), F.col("id").alias("right_id"))
     links = materialise(_verify(stars, texts, similarity), "links")
     components = materialise(connected_components(links), "components")
-    rest = _pairs_across_groups(_with_component(followers, components), sets, similarity)
-    bridges, n_bridges = materialise_counted(_verify(rest, texts, similarity), "bridges")
+    bridges = _bridges(followers.drop("leader"), components, sets, texts, similarity)
+    bridges, n_bridges = materialise_counted(bridges, "bridges")
     return connected_components(links.union(bridges)) if n_bridges else components
 
 
@@ -206,7 +255,7 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_key")
     sets = materialise(sets.agg(F.min("doc_id").alias("id"), *same_for_all), "sets")
 
-    texts = docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary"))
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
     labels = _with_component(sets.select("set_key", "id"), _link_sets(sets, texts, similarity))
     component = F.coalesce("component", "doc_id")
     return look_up(signed, labels, "set_key").select(

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.staging import staged
-from claimloom.llm.tiles import deal_into_tiles, read_tiles
-from claimloom.operators.components import connected_components, spanning_links, unite
+from claimloom.llm.tiles import deal_into_tiles, read_tiles, spanning_forest
+from claimloom.operators.components import connected_components
 from claimloom.operators.frames import join_summary, look_up
 from claimloom.sources.scratch import materialise
 
@@ -103,10 +103,7 @@ def _join_tiles(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterato
             counts = [block["id"], block["digest"], n_links, pa.nulls(len(block), pa.int64())]
             yield pa.record_batch(counts, names).filter(n_links > 0)
 
-        ids, roots = np.concatenate([left["id"], right["id"]]), np.arange(len(left) + len(right))
-        left_ends, right_ends = np.nonzero(close)
-        unite(roots, left_ends, right_ends + len(left))
-        least, other = spanning_links(ids, roots).values()
+        least, other = spanning_forest(left, right, close).columns
         nothing = pa.nulls(len(least), pa.int64())
         yield pa.record_batch([least, nothing, nothing, other], names)
 

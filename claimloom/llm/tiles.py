@@ -2,26 +2,33 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimloom.llm.words import runs
+from claimloom.operators.components import spanning_links, unite
 from claimloom.operators.frames import join_summary
 
 
 def deal_into_tiles(
-    rows: DataFrame, group: Sequence[str], identity: Sequence[str], block_rows: int
+    rows: DataFrame,
+    group: Sequence[str],
+    identity: Sequence[str],
+    block_rows: int,
+    weight: Column | int = 1,
 ) -> DataFrame:
     """Arrange for each row marked ``core`` to meet every other row of its group exactly once.
 
     Core rows and the others are hashed into separate blocks of about ``block_rows``. A tile is two
-    blocks of which at least one is core. Read the result with :func:`read_tiles`.
+    blocks of which at least one is core. A large row may have the ``weight`` of several. Read the
+    result with :func:`read_tiles`.
     """
     core = F.col("core")
     sizes = rows.groupBy(*group).agg(
-        F.ceil(F.count_if(core) / block_rows).alias("n_core"),
-        F.ceil(F.count_if(~core) / block_rows).alias("n_other"),
+        F.ceil(F.sum(core.cast("int") * weight) / block_rows).alias("n_core"),
+        F.ceil(F.sum((~core).cast("int") * weight) / block_rows).alias("n_other"),
     )
     n_core, n_other, lot = F.col("n_core"), F.col("n_other"), F.xxhash64(*identity)
     block = F.when(core, F.pmod(lot, n_core)).otherwise(n_core + F.pmod(lot, n_other))
@@ -55,3 +62,13 @@ def read_tiles(
             parts.append(batch.slice(first, count))
     if parts:
         yield _sides(parts)
+
+
+def spanning_forest(
+    left: pa.RecordBatch, right: pa.RecordBatch, linked: np.ndarray
+) -> pa.RecordBatch:
+    """A spanning forest of a tile's matrix of links: fewer rows than the tile has members."""
+    ids, roots = np.concatenate([left["id"], right["id"]]), np.arange(len(left) + len(right))
+    rows, columns = np.nonzero(linked)
+    unite(roots, rows, columns + len(left))
+    return pa.record_batch(spanning_links(ids, roots))

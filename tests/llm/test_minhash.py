@@ -14,7 +14,7 @@ from tests.llm.corpus import bag, by_id, documents, edited, prose, with_clashes
 
 
 def test_two_permutations_give_all_coordinates_and_estimate_jaccard():
-    hasher, base = CirculantMinHash(coordinates=512, seed=3), prose(1, 3000)
+    hasher, base = CirculantMinHash.drawn(coordinates=512, seed=3), prose(1, 3000)
     texts = [base, edited(base, 1, 150)]
     sets = list(shingle_sets([text.encode() for text in texts], 5))
     signatures, size = hasher.signatures(sets), len(hasher.first)
