@@ -84,7 +84,11 @@ def numbered(rows: DataFrame, count: str, name: str) -> DataFrame:
     firsts = F.sequence(F.lit(0).cast("long"), F.col(count) - 1, F.lit(_NUMBERS_PER_ROW))
     shares = rows.where(F.col(count) > 0).withColumn(name, F.explode(firsts))
     last = F.least(F.col(name) + _NUMBERS_PER_ROW, F.col(count)) - 1
-    return shares.repartition(*shares.columns).withColumn(name, F.explode(F.sequence(name, last)))
+    # Rows that are about to multiply look too small, so their partitions must not be coalesced.
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = shares.where(F.col(count) > 1).repartition(n_tasks, *shares.columns)
+    several = dealt.withColumn(name, F.explode(F.sequence(name, last)))
+    return several.union(shares.where(F.col(count) == 1))
 
 
 def div(dividend: Column, divisor: Column | int) -> Column:

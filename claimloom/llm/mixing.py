@@ -21,7 +21,7 @@ from claimloom.llm.documents import (
     split_words,
 )
 from claimloom.operators.frames import compute_once, look_up
-from claimloom.sources.scratch import materialise
+from claimloom.sources.scratch import concurrently, materialise
 
 _SHUFFLE_TURNS = 48
 _ROW = ["row_key", "copy"]
@@ -129,6 +129,8 @@ def _draw_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """
     holders = sources.select("source_no", "n_slots", "slots_before", "all_slots")
     tickets = numbered(holders, "n_slots", "n").withColumn("ticket", F.expr("slots_before + n"))
+    # Stored, so that the joins go by the tickets' true size and not by that of the sources.
+    tickets = materialise(tickets, "tickets")
     drawn = F.pmod(F.xxhash64(F.lit(recipe.seed), "ticket"), F.col("all_slots"))
     shard = div(F.col("ticket"), recipe.shard_blocks)
     draws = tickets.select(shard.alias("shard"), drawn.alias("ticket"))
@@ -155,10 +157,15 @@ def _fill_slots(sources: DataFrame, recipe: Recipe) -> DataFrame:
     slots = look_up(numbered(_draw_counts(sources, recipe), "n_taken", "n"), quotas, "source_no")
     length, size, seed = recipe.block_tokens, F.col("source_size"), F.lit(recipe.seed)
     slot, n_blocks = F.col("first_slot") + F.col("n"), div(size + length - 1, length)
-    slots = slots.withColumns({"epoch": div(slot, n_blocks), "index": slot % n_blocks})
-
-    epoch, index, n_full = F.col("epoch"), F.col("index"), div(size, length)
-    shuffled = permute(index, n_full, F.xxhash64(seed, "source_no", epoch))
+    slots = compute_once(
+        slots,
+        epoch=div(slot, n_blocks),
+        index=slot % n_blocks,
+        n_full=div(size, length),
+        key=F.xxhash64(seed, "source_no", div(slot, n_blocks)),
+    )
+    epoch, index, n_full = F.col("epoch"), F.col("index"), F.col("n_full")
+    shuffled = permute(index, n_full, F.col("key"))
     still_wanted = F.least(size, F.col("quota") - epoch * size) - index * length
     identity = ["source_no", "epoch", "index"]
     interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(*identity, seed), *identity)
@@ -188,7 +195,11 @@ class Mixture:
         sized = sized_rows(docs, size, "source")
         self._docs, self._recipe = docs, recipe
         self.sources = materialise(_plan_sources(sized, recipe), "sources")
-        self._layout = materialise(_lay_out(sized, self.sources, recipe), "layout")
+        self._layout, self._slots = concurrently(
+            docs.sparkSession,
+            lambda: materialise(_lay_out(sized, self.sources, recipe), "layout"),
+            lambda: materialise(_fill_slots(self.sources, recipe), "slots"),
+        )
 
     def spans(self) -> DataFrame:
         """The tokens ``start`` to ``start + length`` of a document that a slot holds.
@@ -199,7 +210,7 @@ class Mixture:
         end = offset + F.col("size")
         blocks = F.explode(F.sequence(div(offset, length), div(end - 1, length)))
         contents = self._layout.where("size > 0").withColumn("block", blocks)
-        joined = contents.join(_fill_slots(self.sources, self._recipe), ["source_no", "block"])
+        joined = contents.join(self._slots, ["source_no", "block"])
         block_start = F.col("block") * length
         first = F.greatest(offset, block_start)
         return joined.select(
