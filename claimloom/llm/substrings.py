@@ -7,7 +7,7 @@ The stretches of a document go to the shards of their anchors' owners: a copy tr
 of its original, and text whose anchors occur once stays behind. Hashes only steer. Whether a window
 repeats is decided in the index, on the words themselves.
 
-A crowded owner is split over several shards. What is still unmatched in those goes round again,
+A crowded owner is split over several shards. What is still unmatched in those is routed again,
 now with whole windows as anchors, until the rest fits.
 """
 

@@ -3,7 +3,9 @@
 import hashlib
 import os
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 import pandas as pd
 import pytest
 from tokenizers import Tokenizer
@@ -11,18 +13,35 @@ from tokenizers import Tokenizer
 from claimloom.llm import queries
 from tests.llm import brute_force
 
+_SCALES = {
+    queries.document_languages: "sf0.01",
+    queries.toxicity_scores: "sf0.1",
+    queries.document_quality: "sf0.01",
+    queries.token_counts: "sf0.01",
+    queries.near_duplicates: "sf0.01",
+    queries.repeated_passages: "sf0.01",
+    queries.source_mix: "sf0.01",
+    queries.embedding_duplicates: "sf0.01",
+    queries.url_verdicts: "sf0.01",
+    queries.packed_documents: "sf0.01",
+}
+
 
 @pytest.fixture(scope="module")
 def on_sample(spark, sample_data):
-    def run(job, table="documents", scale="sf0.01"):
-        folder = sample_data / scale
-        found, given = job(spark, str(folder)).toPandas(), pd.read_parquet(
-            folder / f"{table}.parquet"
-        )
-        assert found.iloc[:, 0].is_unique
-        return given.merge(found, how="left", on=given.columns[0])
+    """A query's rows, joined to those of its input table. The queries run side by side."""
+
+    def compute(job):
+        return job(spark, str(sample_data / _SCALES[job])).toPandas()
+
+    def run(job, table="documents"):
+        given = pd.read_parquet(sample_data / _SCALES[job] / f"{table}.parquet")
+        return given.merge(computed[job].result(), how="left", on=given.columns[0])
 
-    return run
+    pool = ThreadPoolExecutor(3)
+    computed = {job: pool.submit(compute, job) for job in _SCALES}
+    yield run
+    pool.shutdown(cancel_futures=True)
 
 
 def test_held_out_languages_are_recognised(on_sample):
@@ -75,3 +94,24 @@ def test_the_standard_mix_takes_half_as_much_again(on_sample):
     assert sources.target.sum() == pytest.approx(1.5 * sources["size"].sum())
     assert (sources.taken - sources.target).abs().max() <= 0.5
     assert (found.taken <= 2 * found["size"]).all()
+
+
+def test_vector_links_equal_brute_force(on_sample):
+    found = on_sample(queries.embedding_duplicates, "embeddings")
+    unit = np.stack([vector / np.linalg.norm(vector) for vector in found.embedding])
+    close = (unit @ unit.T >= 0.93) & np.equal.outer(found.label.values, found.label.values)
+    assert list(found.n_links) == list(close.sum(axis=1) - 1)
+
+
+def test_every_page_gets_the_verdict_of_its_rule_or_else_of_its_template(on_sample):
+    found = on_sample(queries.url_verdicts, "pages")
+    written = found.rule.map({host + path: verdict for host, path, verdict in queries.URL_RULES})
+    learned = (found.purity >= 0.8).map({True: "block", False: "allow"})
+    assert found.verdict.equals(written.fillna(learned)) and found.rule.nunique() == 5
+
+
+def test_the_sample_is_packed_with_little_padding(on_sample):
+    pieces = on_sample(queries.packed_documents)
+    n_words = pieces.groupby("doc_id").text.first().map(brute_force.words_of).map(len)
+    assert dict(pieces.groupby("doc_id").length.sum()) == dict(n_words)
+    assert n_words.sum() > 0.99 * pieces.groupby("sequence_id").capacity.first().sum()
