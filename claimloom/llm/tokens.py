@@ -8,6 +8,7 @@ true one too, and that chunk takes over from it. Where two chunks share none, th
 again with a wider overlap, in the end into a single chunk.
 """
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import partial
@@ -17,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from claimloom.llm.documents import other_columns, with_text_fields
 from claimloom.llm.words import row_chunks
@@ -28,6 +30,10 @@ _WIDENING = 8
 # How far the split pattern may look past the end of a pre-token, as for "'ll".
 _LOOKAHEAD = 4
 
+_WORD_END = re.compile(r" (?<=\S )")
+_WORDS_REMEMBERED = 1_000_000
+_LONGEST_REMEMBERED = 32
+
 _BOUNDARIES = pa.map_(pa.int64(), pa.int64())
 
 
@@ -39,6 +45,36 @@ def load_tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
+def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
+    """Whether every space after a word is sure to start a pre-token, as under byte-level BPE."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    return (
+        isinstance(tokenizer.pre_tokenizer, ByteLevel)
+        and tokenizer.pre_tokenizer.use_regex
+        and tokenizer.normalizer is None
+        and not any(token.rstrip or " " in token.content for token in added)
+    )
+
+
+def _count_by_words(texts: list[str], tokenizer: Tokenizer, known: dict[str, int]) -> list[int]:
+    """Add up the counts of the words, encoding only those that are not ``known`` yet."""
+    firsts, rests = zip(*((first, rest) for first, *rest in map(_WORD_END.split, texts)))
+    if len(known) > _WORDS_REMEMBERED:
+        known.clear()
+    new = [word for word in set().union(*rests) if word not in known]
+    counts = _count_whole([*firsts, *(f" {word}" for word in new)], tokenizer)
+    known.update(zip(new, counts[len(texts) :]))
+    totals = [count + sum(map(known.get, rest)) for count, rest in zip(counts, rests)]
+    for word in new:
+        if len(word) > _LONGEST_REMEMBERED:
+            del known[word]
+    return totals
+
+
+def _count_whole(texts: list[str], tokenizer: Tokenizer) -> list[int]:
+    return [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+
+
 def _cut(batches: Iterator[pa.RecordBatch], stride: int, reach: int) -> Iterator[pa.RecordBatch]:
     """Chunks that reach past the seams, which lie ``stride`` characters apart, on both sides."""
     for rows, texts in row_chunks(batches):
@@ -130,13 +166,18 @@ def count_tokens(
     """
     # A vocabulary has a fixed size. Executors get it from here and need no copy of the file.
     shared = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    # A worker keeps its copy of a broadcast value between tasks, so the word counts live there.
+    known = docs.sparkSession.sparkContext.broadcast({})
+    by_words = _splits_before_spaces(shared.value)
 
-    def count_whole(texts: list[bytes]) -> dict[str, list[int]]:
-        encode = partial(shared.value.encode, add_special_tokens=False)
-        return {"n_tokens": [len(encode(text.decode(errors="replace"))) for text in texts]}
+    def count_short(raw: list[bytes]) -> dict[str, list[int]]:
+        texts = [text.decode(errors="replace") for text in raw]
+        if by_words:
+            return {"n_tokens": _count_by_words(texts, shared.value, known.value)}
+        return {"n_tokens": _count_whole(texts, shared.value)}
 
     is_long = F.zeroifnull(F.octet_length("text")) > chunk_chars
-    short = with_text_fields(docs.where(~is_long), count_whole, "n_tokens long")
+    short = with_text_fields(docs.where(~is_long), count_short, "n_tokens long")
     numbered = F.monotonically_increasing_id().alias("row_no"), F.struct("*").alias("row")
     long, n_long = materialise_counted(docs.where(is_long).select(*numbered), "long-texts")
     if not n_long:

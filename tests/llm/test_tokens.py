@@ -22,6 +22,7 @@ def _path(name: str = "byte_bpe_50k.json") -> str:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_spliced_counts_equal_encoding_the_whole_text(name):
     texts = ["".join(random.Random(n).choices(_TRICKY, k=40 * n)) for n in range(1, 30)]
+    texts += ["".join(random.Random(n).choices(_TRICKY, k=12)) for n in range(2000)]
     texts += [prose(1, 20_000), *(prose(2, 200)[:size] for size in (200, 201, 232, 233, 400))]
     texts += ["ab" * 1500, f"{prose(3, 50)}{' ' * 700}x", "語" * 900 + " end", "<|endoftext|>" * 99]
     whole = Tokenizer.from_file(_path(name)).encode_batch(texts, add_special_tokens=False)
