@@ -33,9 +33,8 @@ def _seed_topics(sample: pa.Table, k: int) -> pa.Table:
     sample = sample.sort_by([("id", "ascending"), ("term", "ascending")])
     post = sample["id"].combine_chunks().dictionary_encode().indices.to_numpy()
     vocabulary, term = np.unique(sample["term"].to_numpy(), return_inverse=True)
-    value, firsts = sample["value"].to_numpy() / _WEIGHT_SCALE, np.unique(
-        post, return_index=True
-    )[1]
+    value = sample["value"].to_numpy() / _WEIGHT_SCALE
+    _, firsts = np.unique(post, return_index=True)
 
     def run(seed: int) -> tuple[float, np.ndarray]:
         topics, moved = np.random.default_rng(seed).permutation(len(firsts)) % k, 1.0

@@ -82,7 +82,7 @@ WHERE head.token_start < tail.token_start AND head.entity_id <> tail.entity_id
 """
 
 COOCCURRENCE_PAIRS = f"""
-SELECT * EXCLUDE (head_type, tail_type, words, head_length, tail_length) FROM ({_PAIRS})
+SELECT * EXCLUDE (head_type, tail_type, words, sentence, head_length, tail_length) FROM ({_PAIRS})
 """
 
 RELATION_PATTERNS = f"""

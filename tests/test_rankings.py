@@ -77,9 +77,8 @@ def test_a_run_inserts_and_updates_only_the_edges_that_it_has_claims_for(store):
 
 
 def test_every_problem_of_a_claim_is_named_and_counted(store):
-    entities, bronze = table("entities", [{}, {}, {"subreddit": "chess"}]), table(
-        "bronze_posts", [{}, {}]
-    )
+    entities = table("entities", [{}, {}, {"subreddit": "chess"}])
+    bronze = table("bronze_posts", [{}, {}])
     claims = table(
         "claims", [{}, {"head_entity_id": 3, "tail_entity_id": 9}, {"tail_entity_id": 1}]
     )
