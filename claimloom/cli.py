@@ -72,7 +72,7 @@ def _graph_job(spark: SparkSession, args: Arguments) -> GraphRefresh:
         picture_model=args.picture_model and pkgutil.resolve_name(args.picture_model),
         archive_id=args.archive_id,
     )
-    options = RunOptions(args.alias_recall, searchable=not args.no_indexes)
+    options = RunOptions(args.alias_recall, not args.no_indexes, args.batches)
     return GraphRefresh(inputs, args.output, _cleaning_rules(args), args.community, options)
 
 
@@ -219,6 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--model-url", help="the model's chat-completions endpoint")
         job.add_argument("--tasks", type=int, default=8, help="tasks that call the model at a time")
         job.add_argument("--alias-recall", type=float, default=1.0, help="below 1, use hashing")
+        job.add_argument("--batches", type=int, default=1, help="commits per step of a graph load")
         job.add_argument("--no-indexes", action="store_true", help="leave out what only ask needs")
 
     job = command(ask, run="a run's output folder", community="where to look", question="in words")

@@ -61,17 +61,16 @@ def json_record(text: Column, fields: dict[str, str]) -> Column:
     and the marks are taken out of the result.
     """
     quoted = F.regexp_replace(text, _UP_TO_NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2"')
-
-    def unmarked(record: Column) -> Column:
-        values = [
-            F.regexp_replace(record[name], f'"?{_NUMBER_MARK}([^"]*+)"?', "$1").alias(name)
-            if sql_type == "string"
-            else record[name].alias(name)
-            for name, sql_type in {**fields, _END: "string"}.items()
-        ]
-        return F.when(record.isNotNull(), F.struct(values))
-
-    exact = bind(json_object(quoted, fields), unmarked)
+    marked = f'"?{_NUMBER_MARK}([^"]*+)"?'
+    values = [
+        f"regexp_replace(r.{name}, '{marked}', '$1') AS {name}"
+        if sql_type == "string"
+        else f"r.{name} AS {name}"
+        for name, sql_type in {**fields, _END: "string"}.items()
+    ]
+    # One SQL fragment, because building it column by column takes hundreds of calls to the JVM.
+    unmark = F.expr(f"r -> if(r IS NULL, NULL, struct({', '.join(values)}))")
+    exact = F.call_function("transform", F.array(json_object(quoted, fields)), unmark)[0]
     return F.when(text.rlike(_HAS_FRACTION), exact).otherwise(json_object(text, fields))
 
 

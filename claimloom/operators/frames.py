@@ -85,6 +85,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def stack(frames: Sequence[DataFrame]) -> DataFrame:
+    """Stack frames of one shape by position, in halves, which is quicker to plan for many."""
+    half = len(frames) // 2
+    return stack(frames[:half]).union(stack(frames[half:])) if half else frames[0]
+
+
 def combine_counts(keys: Sequence[str], *tallies: DataFrame) -> DataFrame:
     """Put per-key counts from several frames side by side. A missing count is 0."""
     stacked = union_all(tallies)

@@ -182,7 +182,8 @@ class GraphRefresh(GraphRun):
         )
 
     def _update_graph(self, touched: Scope, scopes: dict[str, Scope]) -> Version:
-        load_graph(self._graph_tables(touched, scopes[POST.table]), self.graph, scopes=scopes)
+        tables = self._graph_tables(touched, scopes[POST.table])
+        load_graph(tables, self.graph, self.options.graph_batches, scopes)
         return self.graph.version()
 
     def _report(self, scopes: dict[str, Scope]) -> Version:

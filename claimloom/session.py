@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing a hundred community folders takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.session.timeZone": "UTC",
 }
 

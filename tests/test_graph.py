@@ -47,7 +47,7 @@ def _random_claims() -> list[dict]:
 
 def test_a_stopped_load_resumes_and_later_loads_write_only_what_changed(store):
     with pytest.raises(graph.DanglingEdges, match="tail_canonical_id"):
-        graph.load_graph(_graph_tables(tail=3), store, batch_rows=2)
+        graph.load_graph(_graph_tables(tail=3), store, batches=2)
     assert not store.has(graph.CLAIM.table)
 
     resumed = graph.load_graph(_graph_tables(), store)
