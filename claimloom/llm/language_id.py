@@ -167,7 +167,8 @@ def identify_languages(
     ``lang_pred`` is the language of the nearest centroid, the alphabetically first on a tie, and
     ``score`` the cosine to it. A text is ``rejected``, as probably in none of the languages, if
     that is below ``least_closeness`` times the cosine typical of its size. A null text, or one
-    without a letter, is ``und``, scores 0 and is rejected. Every row stays, repeated ones too.
+    without a letter, is ``und``, scores 0 and is rejected. Every row stays, repeated ones too, and
+    no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(profiles))
 

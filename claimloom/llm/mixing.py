@@ -185,8 +185,8 @@ class Mixture:
     ``size`` names a column of token counts; by default the words of ``text`` are counted. Each
     source gives its target, rounded to a token. A null source is a source. A null or empty text has
     size 0 and is never taken, and a long one spans many blocks. Repeated rows and null ids are
-    mixed like any others. The plan depends on neither row order nor partitioning. No rows give no
-    rows.
+    mixed like any others. The plan depends on neither row order nor partitioning. Other columns
+    pass through :meth:`documents` unchanged. No rows give no rows.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe, size: str | None = None) -> None:

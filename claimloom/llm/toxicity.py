@@ -268,7 +268,8 @@ def score_toxicity(
     """Add, or replace, ``score`` and ``predicted``, which is 1 from ``threshold`` on.
 
     The score depends on the whole ``text`` alone, however long. A null or empty one gets the score
-    of a text without any sign of toxicity. Every row stays, repeated ones too.
+    of a text without any sign of toxicity. Every row stays, repeated ones too, and no rows give no
+    rows.
     """
     scored = with_text_fields(docs, lambda texts: {"score": model.scores(texts)}, "score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
