@@ -52,7 +52,7 @@ def test_held_out_languages_are_recognised(on_sample):
 
 
 def test_held_out_toxic_documents_are_caught_and_others_spared(on_sample):
-    found = on_sample(queries.toxicity_scores, "labels", "sf0.1").query("held_out")
+    found = on_sample(queries.toxicity_scores, "labels").query("held_out")
     assert found.predicted[found.toxic == 1].mean() >= 0.9
     assert found.predicted[found.toxic == 0].mean() <= 0.005
 
