@@ -1,8 +1,8 @@
 """A toxicity classifier that is kept from treating the mention of a group as an insult.
 
-The model is a logistic regression on a text's words and word stems, each counted at most twice. No
-weight is negative, so harmless padding cannot hide an insult. In labelled data, identity terms tend
-to appear in attacks, and a plain model learns to flag them. So each labelled text that names a
+The model is a logistic regression on a text's words and word stems, each counted up to three times.
+No weight is negative, so harmless padding cannot hide an insult. In labelled data, identity terms
+tend to appear in attacks, and a plain model learns to flag them. So each labelled text that names a
 group is paired with copies that name others, and training penalises the difference between their
 scores (counterfactual logit pairing; Garg et al., 2019).
 """
@@ -34,7 +34,7 @@ IDENTITY_TERMS = (
 )
 
 _STEM_BYTES = (5, 7)
-_MOST_COUNTED = 2
+_MOST_COUNTED = 3
 _WORD_BYTES = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
 _FILTER_BITS = 20
@@ -187,18 +187,16 @@ def _descend(labels: np.ndarray, features: list[_Feature], training: Training) -
     return weights
 
 
-def _association(n_toxic: int, n_examples: int) -> Column:
-    """The G statistic of holding a feature against being toxic; null unless it points to toxic."""
-    toxic_with, n_with = F.sum("toxic"), F.count("*")
-    share = n_toxic / n_examples
-    cells = [
-        (toxic_with, n_with * share),
-        (n_with - toxic_with, n_with * (1 - share)),
-        (n_toxic - toxic_with, (n_examples - n_with) * share),
-        (n_examples - n_toxic - n_with + toxic_with, (n_examples - n_with) * (1 - share)),
-    ]
+def _association(toxic_share: float) -> Column:
+    """The G statistic of a feature's rate in toxic text, which is ``toxic_share`` of all text.
+
+    Rates keep one long toxic document from making all its rare words look guilty. The result is
+    null unless the feature points to toxic, in more than one document.
+    """
+    in_toxic, in_all = F.sum(F.col("n") * F.col("toxic")), F.sum("n")
+    cells = [(in_toxic, in_all * toxic_share), (in_all - in_toxic, in_all * (1 - toxic_share))]
     terms = [F.when(n > 0, n * F.log(n / expected)).otherwise(0) for n, expected in cells]
-    return F.when(toxic_with > n_with * share, 2 * sum(terms))
+    return F.when((F.sum("toxic") > 1) & (in_toxic > in_all * toxic_share), 2 * sum(terms))
 
 
 def _draw_examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
@@ -230,11 +228,14 @@ def fit_model(docs: DataFrame, labels: DataFrame, training: Training = Training(
     its labels says so. Without examples every text scores 0.1.
     """
     examples = _draw_examples(docs, labels, training)
-    ids, toxic = map(np.asarray, examples.select("example", "toxic").toArrow().sort_by("example"))
+    size = F.aggregate("n", F.lit(0), lambda total, n: total + n)
+    sized = examples.select("example", "toxic", size).toArrow().sort_by("example")
+    ids, toxic, sizes = map(np.asarray, sized)
+    toxic_share = float(sizes[toxic == 1].sum() / max(sizes.sum(), 1))
     holders = examples.select("example", "toxic", F.inline(F.arrays_zip("feature", "n")))
     chosen = materialise(
         holders.groupBy("feature")
-        .agg(_association(int(toxic.sum()), max(len(ids), 1)).alias("evidence"))
+        .agg(_association(toxic_share).alias("evidence"))
         .where(F.col("evidence") >= _LEAST_EVIDENCE)
         .orderBy(F.desc("evidence"), "feature")
         .limit(training.max_features),

@@ -42,6 +42,16 @@ def test_the_penalty_spares_neutral_mentions_and_still_catches_insults(model):
     assert fair[0] < 0.05 and fair[0] - fair[1] < 0.005 and fair[2] > 0.8
 
 
+def test_three_short_attacks_are_enough_to_learn_an_insult():
+    short = [f"snorf {prose(n, 10)} snorf snorf" for n in range(3)]
+    long = [f"blarg blarg blarg teapot {prose(n, 300)}" for n in range(3, 8)]
+    harmless = [prose(n, 200) for n in range(8, 60)]
+    labels = frame([(n, int(n < 8)) for n in range(60)], _LABELS)
+    learned = fit_model(documents(enumerate(short + long + harmless)), labels)
+    insult, bystander = learned.scores([b"snorf snorf snorf", b"teapot"])
+    assert insult > 0.5 and bystander < 0.1
+
+
 def test_odd_rows_long_texts_and_clashing_columns(model):
     buried = f"{prose(1, 200_000)} “SNORF”…"
     rows = [(1, None), (2, ""), (3, buried), *[(None, "Blarg!", None, None)] * 2]
