@@ -1,10 +1,11 @@
 """Near-duplicate embeddings by an exact metric range join over pivot cells.
 
 Vectors are scaled to unit length, where a cosine limit is a Euclidean radius. Each vector lives in
-the cell of its nearest pivot, and visits the cells that the triangle inequality cannot rule out.
-Only cells with a lower number are visited, so a pair meets exactly once. Cells are joined
-independently, and a crowded one in tiles. The pivots decide the cost, never the result: clustered
-vectors visit few cells, while uniform noise in many dimensions leaves nothing to rule out.
+the cell of its nearest pivot. It visits the cells that the triangle inequality cannot rule out,
+unless the plane halfway between the two pivots is out of its reach. Only cells with a lower number
+are visited, so a pair meets exactly once. Cells are joined independently, and a crowded one in
+tiles. The pivots decide the cost, never the result: clustered vectors visit few cells, while
+uniform noise in many dimensions leaves little to rule out.
 """
 
 import math
@@ -40,6 +41,23 @@ def _matrix(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows, np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def cells_in_reach(points: np.ndarray, pivots: np.ndarray, radius: float) -> list[np.ndarray]:
+    """Per unit vector: its own cell, then the lower ones that may hold a vector within reach."""
+
+    def distances_from(rows: np.ndarray) -> np.ndarray:
+        return np.sqrt(np.maximum(2 - 2 * rows @ pivots.T, 0))
+
+    distances = distances_from(points)
+    homes, nearest = distances.argmin(axis=1), distances.min(axis=1, keepdims=True)
+    # If x in the cell of p has a partner y in the cell of q, then
+    # d(x, q) <= r + d(y, q) <= r + d(y, p) <= 2r + d(x, p).
+    reachable = distances <= nearest + 2 * radius + _SLACK
+    # The way to y also crosses the plane between p and q, and that plane is
+    # (d(x, q)² - d(x, p)²) / 2 d(p, q) from x.
+    reachable &= distances**2 - nearest**2 <= 2 * radius * distances_from(pivots[homes]) + _SLACK
+    return [np.append(home, np.flatnonzero(row[:home])) for home, row in zip(homes, reachable)]
+
+
 def _place_in_cells(share: pa.Table, radius: float) -> pa.Table:
     """Each point's cells, its own first, given all pivots of its label."""
     is_pivot = share["is_pivot"].to_numpy()
@@ -47,13 +65,7 @@ def _place_in_cells(share: pa.Table, radius: float) -> pa.Table:
     pivots = np.divide(*_matrix(pivots["vector"].combine_chunks()))
     points, cells = share.filter(~is_pivot), []
     for batch in points.to_batches(max_chunksize=512):
-        cosines = np.divide(*_matrix(batch["vector"])) @ pivots.T
-        for distances in np.sqrt(np.maximum(2 - 2 * cosines, 0)):
-            # If x in the cell of p has a partner y in the cell of q, then
-            # d(x, q) <= r + d(y, q) <= r + d(y, p) <= 2r + d(x, p).
-            own = distances.argmin()
-            reachable = distances[:own] <= distances[own] + 2 * radius + _SLACK
-            cells.append(np.append(own, np.flatnonzero(reachable)))
+        cells += cells_in_reach(np.divide(*_matrix(batch["vector"])), pivots, radius)
     placed = points.select(["space", *_POINT, "n_rows", "vector"])
     return placed.append_column("cells", pa.array(cells, pa.list_(pa.int64())))
 

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from claimloom.llm.range_join import assign_cells, duplicate_vectors
+from claimloom.llm.range_join import assign_cells, cells_in_reach, duplicate_vectors
 from tests.llm.brute_force import least_reachable
 from tests.llm.corpus import bag, by_id, frame, with_clashes
 
@@ -35,6 +35,25 @@ def test_vectors_do_not_visit_distant_cells():
     assert sum(visit.core for visit in visits) == 1000 < len(visits) < 1400
 
 
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def test_loose_clusters_in_many_dimensions_stay_in_their_own_cells():
+    random = np.random.default_rng(0)
+    centres = np.tile(random.normal(size=(50, 256)), (20, 1))
+    points = _unit(centres + random.normal(0, 0.65, centres.shape))
+    cells = cells_in_reach(points[50:], points[:50], radius=math.sqrt(2 - 2 * 0.93))
+    assert np.mean([len(visited) for visited in cells]) < 1.5
+
+
+def test_every_close_pair_meets_also_among_equal_pivots():
+    points = _unit(np.random.default_rng(1).normal(size=(1500, 4)))
+    cells = cells_in_reach(points, points[[*range(60), 0, 7]], radius=math.sqrt(2 - 2 * 0.93))
+    for left, right in np.argwhere(points @ points.T >= 0.93):
+        assert cells[left][0] in cells[right] or cells[right][0] in cells[left]
+
+
 def test_odd_rows_and_clashing_columns():
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     rows = [(n, vector, 1) for n, vector in enumerate(unusable, 100)]
