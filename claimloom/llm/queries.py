@@ -80,10 +80,10 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict. The pages that a written rule fits are the labels for the others."""
+    """Every page's verdict: its written rule's, or its template's, learned from weak labels."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     ruled = urls.apply_rules(Tables(spark, data_dir)["pages"].select("page_id", "url"), rules)
-    templates = urls.learn_templates(ruled.withColumn("bad", F.col("verdict") == "block"))
+    templates = urls.learn_templates(urls.with_weak_labels(ruled))
     return urls.apply_templates(ruled, templates).drop("url")
 
 

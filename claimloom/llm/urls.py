@@ -6,7 +6,9 @@ shares of bad pages cannot be told apart are merged too, which pools the evidenc
 template is blocked if its smoothed share of bad pages is high.
 """
 
+import re
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +24,12 @@ _TALLIES = ["n_urls", "n_labelled", "n_bad"]
 _PARENT = ["host", "template"]
 _RATE_BANDS = 10
 
+# English words that give away gambling, pill and adult spam in an address.
+SPAM_WORDS = (
+    "bets betting casino casinos cialis escort escorts gambling jackpot pills poker porn roulette "
+    "viagra xxx"
+).split()
+
 
 @dataclass(frozen=True)
 class TreeRules:
@@ -151,6 +159,18 @@ def apply_rules(pages: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
+def with_weak_labels(ruled: DataFrame, spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """Add, or replace, ``bad`` after :func:`apply_rules`, for a crawl that nobody has reviewed.
+
+    A written verdict is taken as the label. Another page is bad if its host or path holds one of
+    ``spam_words`` as a whole word, in any case, and else unlabelled. Such a hint blocks nothing by
+    itself: it takes several under one template to outweigh the prior.
+    """
+    pattern = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(map(re.escape, spam_words))})(?!\p{{L}})"
+    hinted = F.concat("host", "path").rlike(pattern) if spam_words else F.lit(False)
+    return ruled.withColumn("bad", F.coalesce(F.col("verdict") == "block", F.when(hinted, True)))
+
+
 def apply_templates(
     ruled: DataFrame, templates: DataFrame, rules: TreeRules = TreeRules()
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """URL rules and path templates. All hosts are made up."""
 
 from claimloom.llm.queries import URL_RULES
-from claimloom.llm.urls import apply_rules, apply_templates, learn_templates
+from claimloom.llm.urls import apply_rules, apply_templates, learn_templates, with_weak_labels
 from tests.llm.corpus import bag, by_id, frame, with_clashes
 
 _RULES = "host string, path string, verdict string"
@@ -56,6 +56,19 @@ def test_templates_carry_labels_to_unlabelled_pages_of_the_same_kind():
     assert judged["http://s.test/de/ad/77"].purity == (9 + 0.4) / (9 + 2)
 
 
+def test_spam_words_block_a_template_only_where_they_pile_up():
+    expected = [(f"http://Casino-7.test/play/{n}", True, "block") for n in range(9)]
+    expected += [(f"http://casino-7.test/help/{n}", False, "allow") for n in range(9)]
+    expected += [(f"http://news.test/{n}/oil-spills", None, "allow") for n in range(9)]
+    expected += [(f"http://news.test/user/pills-{name}", True, "block") for name in "abcdefghi"]
+    expected += [("http://news.test/user/unsuspected", None, "block")]
+    expected += [("http://news.test/casino-closes", True, "allow"), (None, None, "allow")]
+    pages = with_clashes(frame([row[:1] for row in expected], "url string"))
+    labelled = with_weak_labels(apply_rules(pages, frame([("test", "/help/", "allow")], _RULES)))
+    judged = apply_templates(labelled, learn_templates(labelled))
+    assert bag(judged, "url", "bad", "verdict") == bag(expected)
+
+
 def test_odd_rows_and_clashing_columns():
     deep = "http://h.test" + "/0a1b2c3d4e" * 20_000
     pages = frame([(None, None), ("", True), *[(deep, True)] * 9], _PAGES)
