@@ -10,8 +10,9 @@ import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
-from claimloom.llm import queries
+from claimloom.llm import queries, queries_sql
 from tests.llm import brute_force
+from tests.support.compare import assert_same_rows, run_sql
 
 _SCALES = {
     queries.document_languages: "sf0.01",
@@ -28,20 +29,38 @@ _SCALES = {
 
 
 @pytest.fixture(scope="module")
-def on_sample(spark, sample_data):
-    """A query's rows, joined to those of its input table. The queries run side by side."""
+def computed(spark, sample_data):
+    """The future rows of each query. The queries run side by side."""
 
     def compute(job):
-        return job(spark, str(sample_data / _SCALES[job])).toPandas()
+        return job(spark, str(sample_data / _SCALES[job])).toArrow()
+
+    pool = ThreadPoolExecutor(3)
+    yield {job: pool.submit(compute, job) for job in _SCALES}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def on_sample(computed, sample_data):
+    """A query's rows, joined to those of its input table."""
 
     def run(job, table="documents"):
         given = pd.read_parquet(sample_data / _SCALES[job] / f"{table}.parquet")
-        return given.merge(computed[job].result(), how="left", on=given.columns[0])
+        return given.merge(computed[job].result().to_pandas(), how="left", on=given.columns[0])
 
-    pool = ThreadPoolExecutor(3)
-    computed = {job: pool.submit(compute, job) for job in _SCALES}
-    yield run
-    pool.shutdown(cancel_futures=True)
+    return run
+
+
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        pytest.param(queries.embedding_duplicates, queries_sql.EMBEDDING_DUPLICATES, id="vectors"),
+        pytest.param(queries.near_duplicates, queries_sql.NEAR_DUPLICATES, id="texts"),
+        pytest.param(queries.repeated_passages, queries_sql.REPEATED_PASSAGES, id="passages"),
+    ],
+)
+def test_duplicates_match_their_sql(computed, sample_data, job, statement):
+    assert_same_rows(computed[job].result(), run_sql(statement, str(sample_data / _SCALES[job])))
 
 
 def test_held_out_languages_are_recognised(on_sample):
