@@ -165,7 +165,8 @@ def history(spark: SparkSession, args: Arguments) -> Outcome:
 
 def compact(spark: SparkSession, args: Arguments) -> Outcome:
     """Rewrite a table that many small commits have scattered."""
-    return Store(spark, args.store).compact(args.table)
+    store = Store(spark, args.store)
+    return store.compact(args.table, store.rewrite(args.table, keep_full=True))
 
 
 def query(spark: SparkSession, args: Arguments) -> Outcome:

@@ -48,6 +48,11 @@ class Folder:
         """The bytes in a file, or in all files of a subfolder."""
         return self._files.getContentSummary(self._new_path(self._root, name)).getLength()
 
+    def mean_file_size(self, name: str) -> float:
+        """The average bytes per file of a subfolder."""
+        content = self._files.getContentSummary(self._new_path(self._root, name))
+        return content.getLength() / max(content.getFileCount(), 1)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._new_path(self._root, name))

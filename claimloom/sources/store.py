@@ -259,10 +259,20 @@ class Store:
         sizes = F.count("*").alias("n_files"), F.sum("file_bytes").alias("n_bytes")
         return files.groupBy(table.partition_by).agg(*sizes)
 
-    def rewrite(self, name: str, target_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+    def rewrite(
+        self, name: str, target_bytes: int = TARGET_FILE_BYTES, keep_full: bool = False
+    ) -> Compaction:
         """Write a table's rows anew, in its order, in as few files per partition as the target
-        allows. Readers see nothing of it before :meth:`compact`."""
+        allows. Readers see nothing of it before :meth:`compact`.
+
+        With ``keep_full``, appended parts whose files average half the target are left alone. A
+        routine compaction then costs as much as the small files, however long the table's history.
+        """
         table = self.version().tables[name]
+        if keep_full and not table.upserts:
+            size_in = Folder(self.spark.sparkContext, f"{self.root}/{name}").mean_file_size
+            small = [p for p in table.parts if size_in(f"part={p['id']}") < target_bytes / 2]
+            table = replace(table, parts=small)
         partition = F.xxhash64(F.lit(0), *table.partition_by).alias("_partition")
         n_wanted = F.greatest(F.least(F.ceil(F.col("n_bytes") / target_bytes), "n_files"), F.lit(1))
         plan = self.files(name, table.parts).select(partition, n_wanted.alias("_n_files"))

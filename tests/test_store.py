@@ -158,6 +158,22 @@ def test_compaction_keeps_the_order_and_the_rows_appended_meanwhile(store):
     assert tuples(store.appended("t", after=2, up_to=5), "id") == [(3,), (6,)]
 
 
+def test_routine_compaction_leaves_full_parts_alone(spark, store):
+    def compact() -> int:
+        return store.compact("t", store.rewrite("t", 10_000, keep_full=True)).written["t"]
+
+    store.commit({"t": Append(spark.range(20_000, numPartitions=1))})
+    full = set(store.read("t").inputFiles())
+    assert compact() == 0
+    for first in (20_000, 20_002):
+        store.commit({"t": Append(spark.range(first, first + 2))})
+    assert compact() == 4
+    files = set(store.read("t").inputFiles())
+    assert full < files and len(files) == 2
+    assert sorted(store.read("t").toArrow()["id"].to_pylist()) == list(range(20_004))
+    assert store.appended("t", after=1, up_to=5).count() == 4
+
+
 def test_a_file_that_another_application_made_first_is_not_replaced(spark, tmp_path):
     (tmp_path / "1.json").write_text("theirs")
     assert not Folder(spark.sparkContext, str(tmp_path)).create_text("1.json", "ours")
