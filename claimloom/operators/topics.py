@@ -78,9 +78,8 @@ def _nearest_topics(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame
     product = F.col("value") * F.col("weight")
     cosines = F.array([F.sum(F.when(F.col("topic") == n, product).otherwise(0)) for n in range(k)])
     nearest = (F.array_position(cosines, F.array_max(cosines)) - 1).cast("int")
-    return join_summary(
-        vectors, centres, _TERM, "left"
-    ).groupBy(POST_KEY).agg(nearest.alias("topic"))
+    weighted = join_summary(vectors, centres, _TERM, "left")
+    return weighted.groupBy(POST_KEY).agg(nearest.alias("topic"))
 
 
 def assign_topics(
