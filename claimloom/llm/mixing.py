@@ -70,9 +70,8 @@ def _plan_sources(sized: DataFrame, recipe: Recipe) -> DataFrame:
     """Each source's target. The windows here see one row per source."""
     everything = Window.partitionBy(F.lit(0))
     sources = sized.groupBy("source").agg(
-        F.sum(
-            F.col("size") * F.col("n_copies")
-        ).alias("source_size"), F.sum("n_copies").alias("n_rows")
+        F.sum(F.col("size") * F.col("n_copies")).alias("source_size"),
+        F.sum("n_copies").alias("n_rows"),
     )
     number = F.row_number().over(everything.orderBy(F.asc_nulls_last("source"))) - 1
     weights = F.lit([float(weight) for weight in recipe.weights])
