@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,18 @@ from claimloom.sources.scratch import materialise
 _WORD = r"[^\x20\x09-\x0D]+"
 _NUMBERS_PER_ROW = 4096
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """Send Python 2 MB of rows at a time, unless the session has a limit of its own.
+
+    Spark's default batch of 10,000 documents is copied several times outside the executor's heap.
+    The limit stays on the session, because plans run later. It changes no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 2 << 20)
+
 
 def count_words(text: str = "text") -> Column:
     """The number of runs of anything but ASCII white space; 0 for null."""
@@ -67,6 +79,7 @@ def with_text_fields(
 
     Only the text crosses into Python, and only once, however the new columns are filtered.
     """
+    limit_text_batches(docs.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_schema(fields)
 

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.llm.documents import div, other_columns
+from claimloom.llm.documents import div, limit_text_batches, other_columns
 from claimloom.llm.fm_index import FMIndex
 from claimloom.llm.staging import staged
 from claimloom.llm.words import Words, row_chunks, runs, scramble, unroll, window_hashes
@@ -156,6 +156,7 @@ def repeated_spans(
     ``xxhash64``; it tells apart, and orders, different texts under one id. An index holds about
     ``shard_words`` words, which bounds a task's memory and never changes the result.
     """
+    limit_text_batches(docs.sparkSession)
     fragments = docs.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.xxhash64("text").alias("digest"),
