@@ -18,6 +18,7 @@ from claimloom.plans.ingest import POSTS
 from claimloom.plans.pictures import IMAGE_TABLE_KEYS, image_tables
 from claimloom.plans.silver import silver_changes
 from claimloom.schemas import BY_COMMUNITY, POST_KEY, empty_table
+from claimloom.session import measured_broadcasts
 from claimloom.sources.scratch import concurrently, materialise, materialise_counted, scratch_scope
 from claimloom.sources.store import Replace, Upsert, Version
 
@@ -66,7 +67,7 @@ class GraphRefresh(GraphRun):
     def _take_in(self) -> None:
         """Append new input to bronze and, if anything is new, open a refresh that says what."""
         after = self._intake()["version"]
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), measured_broadcasts(self.spark):
             up_to = self._fill_bronze().number
             arrived = self.bronze.appended(POSTS, after, up_to)
             entities = self._input("entities"), self.gold.read(gold.ENTITIES)
@@ -88,7 +89,7 @@ class GraphRefresh(GraphRun):
         """Do the unfinished stages of the open refresh. Return whether there was one."""
         if self.journal.has_applied("checks", self._step):
             return False
-        with scratch_scope(self.spark):
+        with scratch_scope(self.spark), measured_broadcasts(self.spark):
             posts = self.journal.read(_ARRIVED_POSTS)
             communities = posts.select("subreddit").union(self.journal.read(_REGROUPED))
             touched, arrived = concurrently(
