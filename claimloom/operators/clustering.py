@@ -18,12 +18,7 @@ from claimloom.operators.components import connected_components, spanning_links,
 from claimloom.operators.frames import count_by, join_summary, join_vectors, look_up, union_all
 from claimloom.operators.similarity import close_pairs_in
 from claimloom.operators.tiles import MAX_BLOCK_ROWS, Columns, SelfTiles, Tile
-from claimloom.operators.vector_hashing import (
-    BUCKET_KEY,
-    BUCKET_ROWS,
-    HashTables,
-    hash_into_buckets,
-)
+from claimloom.operators.vector_hashing import BUCKET_ROWS, HashTables, hash_into_buckets
 from claimloom.schemas import BY_COMMUNITY
 from claimloom.sources.scratch import materialise, materialise_measured
 
@@ -101,9 +96,8 @@ def vector_groups(
     def hashed_links(size: int) -> DataFrame:
         tables = HashTables.sized_for(size, threshold, recall, min(BUCKET_ROWS, max_block_rows))
         of_class = look_up(vectors, sizes.where(F.col("size") == size), BY_COMMUNITY, "left_semi")
-        hashed = hash_into_buckets(of_class, tables).drop("buckets")
-        buckets = SelfTiles(hashed, [*BY_COMMUNITY, *BUCKET_KEY], max_block_rows)
-        return buckets.map(hashed, forest, _LINKS)
+        buckets, rows = hash_into_buckets(of_class, tables, threshold, BY_COMMUNITY, max_block_rows)
+        return buckets.map(rows, forest, _LINKS)
 
     links = union_all(map(hashed_links, classes or [1]))
     return _with_groups(members, links).where("group_id < id")

@@ -20,10 +20,10 @@ from claimloom.functions.vectors import (
 from claimloom.operators.ranking import top_k
 from claimloom.operators.tiles import MAX_BLOCK_ROWS, Columns, SelfTiles, Tile, map_two_sided_tiles
 from claimloom.operators.vector_hashing import (
-    BUCKET_KEY,
     BUCKET_ROWS,
     HashTables,
     hash_into_buckets,
+    new_pairs_in,
 )
 from claimloom.schemas import BY_COMMUNITY
 
@@ -82,19 +82,15 @@ def similar_pairs_by_hashing(
     def list_new_pairs(tile: Tile) -> Iterator[Columns]:
         ids = tile["id"].to_numpy()
         community = tile["subreddit"].dictionary_encode().indices.to_numpy()
-        buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), -1)
-        earlier_tables = buckets.T[: tile["table"][0].as_py()]
-        for a, b, cosines in close_pairs_in(tile, threshold, next(iter(earlier_tables), None)):
-            for earlier in earlier_tables:
-                unmet = earlier[a] != earlier[b]
-                a, b, cosines = a[unmet], b[unmet], cosines[unmet]
+        vectors = unit_rows(tile["vector"])
+        for a, b, cosines in new_pairs_in(tile, vectors, lowest_cosine(threshold)):
             same_community = community[a] == community[b]
             yield {**_pair_columns(ids, a, b, cosines), "same_community": same_community}
 
     usable = points.select("subreddit", "id", "vector").where(is_usable("vector", dimensions))
-    bucketed = hash_into_buckets(usable, tables)
+    tiles, bucketed = hash_into_buckets(usable, tables, threshold)
     schema = "left_id long, right_id long, same_community boolean, similarity double"
-    return SelfTiles(bucketed, BUCKET_KEY).map(bucketed, list_new_pairs, schema)
+    return tiles.map(bucketed, list_new_pairs, schema)
 
 
 def _best_of_each_row(

@@ -2,18 +2,25 @@
 
 A digit of a hash says which of a few random directions, or of their opposites, is nearest to the
 vector. That needs several times fewer tables than one bit per direction does (Andoni et al., 2015),
-and every table is one more copy of the vectors in a shuffle.
+and every table is one more row per vector in a shuffle.
+
+That row holds a sketch of two bits per value. A whole vector follows only to the buckets where its
+sketch came close to one that it had not met before.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.vectors import packed, unit_rows
+from claimloom.functions.vectors import lowest_cosine, packed, unit_rows
+from claimloom.operators.frames import join_vectors
+from claimloom.operators.tiles import MAX_BLOCK_ROWS, Columns, SelfTiles, Tile
 from claimloom.sources.scratch import materialise
 
 BUCKET_KEY = ["table", "bucket"]
@@ -23,6 +30,11 @@ BUCKET_ROWS = 2_048
 _MAX_DIRECTIONS = 64
 _TRIALS = 20_000
 _SEED = 20_250_301
+# Sketches may fall short of the threshold by this many standard errors: a pair right at the
+# threshold is then overlooked about once in a billion times.
+_SKETCH_MARGIN = 6
+# The four values, of two bits each, that every possible byte of a sketch stands for.
+_SKETCH_VALUES = ((np.arange(256)[:, None] >> np.arange(6, -1, -2) & 3) - 1.5).astype(np.float32)
 
 
 def _digits(projections: np.ndarray) -> np.ndarray:
@@ -65,15 +77,95 @@ class HashTables:
         return digits @ (2 * self.n_directions) ** np.arange(self.n_digits)
 
 
-def hash_into_buckets(usable: DataFrame, tables: HashTables) -> DataFrame:
-    """Each usable vector once per ``table``, with its ``bucket`` there and all its ``buckets``."""
+@cache
+def _rotation(dimensions: int) -> np.ndarray:
+    """A random rotation into a space whose sketches fill whole bytes."""
+    shape = (4 * math.ceil(dimensions / 4), dimensions)
+    return np.linalg.qr(np.random.default_rng([_SEED, *shape]).normal(size=shape))[0].T
+
+
+def _sketch(column: pa.Array) -> pa.Array:
+    """Each vector as a scale and two bits per rotated value.
+
+    The scale leaves an error at right angles to the vector, and the rotation points it anywhere.
+    So the product of two sketches estimates the cosine of any two vectors (Gao and Long, 2024).
+    """
+    vectors = unit_rows(column)
+    turned = vectors @ _rotation(vectors.shape[1])
+    levels = np.clip(np.floor(turned * math.sqrt(turned.shape[1])) + 2, 0, 3)
+    scales = (1 / np.einsum("ij,ij->i", levels - 1.5, turned)).astype("<f4")
+    codes = (levels.reshape(len(levels), -1, 4) @ [64, 16, 4, 1]).astype(np.uint8)
+    rows = np.hstack([scales[:, None].view(np.uint8), codes])
+    return pa.array([row.tobytes() for row in rows], pa.binary())
+
+
+def _sketched_rows(sketches: pa.Array) -> np.ndarray:
+    rows = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), -1)
+    values = _SKETCH_VALUES.take(rows[:, 4:], axis=0).reshape(len(rows), -1)
+    return values * rows[:, :4].copy().view("<f4")
+
+
+def new_pairs_in(
+    tile: Tile, vectors: np.ndarray, at_least: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Positions and products of a bucket's close pairs that met in no earlier table."""
+
+    def products(rows: slice, columns: slice) -> np.ndarray:
+        return vectors[rows] @ vectors[columns].T
+
+    shape = (len(tile), tile["table"][0].as_py())
+    earlier_tables = tile["earlier_buckets"].flatten().to_numpy().reshape(shape).T
+    for a, b, scores in tile.pairs(products, at_least, next(iter(earlier_tables), None)):
+        for earlier in earlier_tables:
+            unmet = earlier[a] != earlier[b]
+            a, b, scores = a[unmet], b[unmet], scores[unmet]
+        yield a, b, scores
+
+
+def _screen(tile: Tile, threshold: float) -> Iterator[Columns]:
+    """The points of a bucket whose sketches leave room for a new pair at the ``threshold``."""
+    sketches, cosine = _sketched_rows(tile["sketch"]), lowest_cosine(threshold)
+    error = max(np.einsum("ij,ij->i", sketches, sketches).max() - 1, 1e-4)
+    variance = (2 * error * max(1 - cosine**2, 0) + error**2) / (sketches.shape[1] - 1)
+    is_wanted = np.zeros(len(tile), bool)
+    for a, b, _ in new_pairs_in(tile, sketches, cosine - _SKETCH_MARGIN * math.sqrt(variance)):
+        is_wanted[a] = is_wanted[b] = True
+    yield {name: tile[name].filter(is_wanted) for name in ("id", "table")}
+
+
+def hash_into_buckets(
+    usable: DataFrame,
+    tables: HashTables,
+    threshold: float,
+    scope: Sequence[str] = (),
+    max_block_rows: int = MAX_BLOCK_ROWS,
+) -> tuple[SelfTiles, DataFrame]:
+    """Tiles for the buckets of each ``scope``, and the vectors that are worth comparing in them.
+
+    A vector has a row for every ``table`` in which it may first meet a similar one, with its
+    ``bucket`` there and its ``earlier_buckets``.
+    """
 
     def hash_vectors(column: pa.Array) -> pa.Array:
         vectors = unit_rows(column)
         buckets = [tables.buckets_in(table, vectors) for table in range(tables.n_tables)]
         return pa.array(list(np.column_stack(buckets).astype(np.int32)))
 
-    buckets = F.arrow_udf(hash_vectors, "array<int>")("vector")
-    hashed = usable.withColumns({"buckets": buckets, "vector": packed("vector")})
-    placed = F.posexplode("buckets").alias(*BUCKET_KEY)
-    return materialise(hashed, "hashed-vectors").select("*", placed)
+    def in_every_table(rows: DataFrame) -> DataFrame:
+        placed = rows.select("*", F.posexplode("buckets").alias(*BUCKET_KEY))
+        earlier = F.slice("buckets", 1, F.col("table"))
+        return placed.withColumn("earlier_buckets", earlier).drop("buckets")
+
+    derived = {
+        "buckets": F.arrow_udf(hash_vectors, "array<int>")("vector"),
+        "sketch": F.arrow_udf(_sketch, "binary")("vector"),
+        "vector": packed("vector"),
+    }
+    hashed = materialise(usable.withColumns(derived), "hashed-vectors")
+    sketches = in_every_table(hashed.select(*scope, "id", "sketch", "buckets"))
+    tiles = SelfTiles(sketches, [*scope, *BUCKET_KEY], max_block_rows)
+    schema = f"id {dict(usable.dtypes)['id']}, table int"
+    wanted = tiles.map(sketches, partial(_screen, threshold=threshold), schema)
+    wanted = wanted.groupBy("id").agg(F.collect_set("table").alias("tables"))
+    vectors = in_every_table(join_vectors(hashed.drop("sketch"), wanted, "id"))
+    return tiles, vectors.where(F.array_contains("tables", F.col("table"))).drop("tables")
