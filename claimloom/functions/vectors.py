@@ -69,9 +69,11 @@ def _as_matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def packed(name: str) -> Column:
-    """Usable vectors as bytes, which Spark stores and moves faster than arrays."""
+    """Usable vectors, packed or not, as bytes, which Spark stores and moves faster than arrays."""
 
     def pack(vectors: pa.Array) -> pa.Array:
+        if not pa.types.is_list(vectors.type):
+            return vectors
         rows = vectors.to_numpy(zero_copy_only=False)
         return pa.array([_as_bytes(row) for row in rows], pa.binary())
 

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.functions.vectors import fingerprint, is_usable
+from claimloom.functions.vectors import fingerprint, is_usable, packed
 from claimloom.operators.components import connected_components, spanning_links, unite
 from claimloom.operators.frames import count_by, join_summary, join_vectors, look_up, union_all
 from claimloom.operators.similarity import close_pairs_in
@@ -43,9 +43,10 @@ def _distinct_vectors(
     usable = points.where(is_usable("vector", dimensions))
     digests = usable.select("subreddit", "id", fingerprint("vector").alias("digest"))
     distinct, members = _collapse(materialise(digests, "digests"), ["subreddit", "digest"])
+    vectors = usable.select("id", packed("vector").alias("vector"))
     return (
         SelfTiles(distinct, BY_COMMUNITY, max_block_rows),
-        join_vectors(points.select("id", "vector"), distinct.drop("digest"), "id"),
+        join_vectors(vectors, distinct.drop("digest"), "id"),
         members.select("id", "representative"),
     )
 

@@ -44,7 +44,8 @@ def build_post_nodes(silver: DataFrame, text_vectors: DataFrame) -> DataFrame:
     vectors = text_vectors.where(F.col("kind") == "post").select(
         "subreddit", F.col("text_id").alias("id"), "embedding"
     )
-    return silver.join(vectors, POST_KEY, "left")
+    # The optimiser counts an array as one value, and would broadcast hundreds of megabytes.
+    return silver.join(vectors.hint("merge"), POST_KEY, "left")
 
 
 def with_canonical_ends(claims: DataFrame, canonical: DataFrame, how: str = "inner") -> DataFrame:

@@ -16,7 +16,7 @@ from claimloom.functions.pictures import (
     perceptual_hash,
     urls_in,
 )
-from claimloom.functions.vectors import cosine, is_usable
+from claimloom.functions.vectors import cosine, is_usable, packed
 from claimloom.operators.clustering import hamming_groups
 from claimloom.operators.entities import entity_points
 from claimloom.operators.frames import count_by, join_vectors, look_up
@@ -237,14 +237,21 @@ def depictions(
     threshold: float = MATCH_SIMILARITY,
 ) -> DataFrame:
     """For every canonical entity, the indexed pictures that match the name of its group best."""
+
+    def usable(points: DataFrame) -> DataFrame:
+        kept = points.where(is_usable("vector", PICTURE_DIMENSIONS))
+        return kept.withColumn("vector", packed("vector"))
+
     namers = canonical.where(F.col("entity_id") == F.col("name_entity_id"))
-    names = join_vectors(entities, namers.select("entity_id", "canonical_id"), "entity_id").select(
-        "subreddit", F.col("canonical_id").alias("id"), F.col("clip_embedding").alias("vector")
+    namers = namers.select(F.col("entity_id").alias("id"), "canonical_id")
+    names = join_vectors(usable(entity_points(entities, "clip_embedding")), namers, "id").select(
+        "subreddit", F.col("canonical_id").alias("id"), "vector"
     )
     pictures = images.select(
         "subreddit", F.col("image_id").alias("id"), F.col("embedding").alias("vector")
     )
-    matches = _best_pictures(names, pictures, k, threshold).withColumnsRenamed(
+    candidates = nearest(names, usable(pictures), BY_COMMUNITY, k, None, threshold)
+    matches = best_matches(candidates, BY_COMMUNITY, k, "image_rank").withColumnsRenamed(
         {"left_id": "canonical_id", "right_id": "image_id", "similarity": "clip_similarity"}
     )
     return look_up(matches, images.select("image_id", "phash"), "image_id", "inner").select(

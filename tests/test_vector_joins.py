@@ -35,3 +35,11 @@ def test_the_vectors_of_mined_names_are_not_broadcast(spark, entities):
 def test_the_filter_before_a_shuffle_keeps_every_match_and_little_else(spark):
     kept = possibly_among(spark.range(100_000), spark.range(0, 100_000, 10), ["id"])
     assert kept.where("id % 10 = 0").count() == 10_000 and kept.count() < 10_500
+
+
+def test_the_vectors_of_posts_are_not_broadcast(spark, entities):
+    vectors = entities.selectExpr("*", "string(entity_id) text_id", "'post' kind")
+    posts = spark.range(60).selectExpr("'baking' subreddit", "string(id) id")
+    nodes = graph.build_post_nodes(posts, vectors)
+    assert columns_into("BroadcastExchange", nodes) == []
+    assert tuple(nodes.selectExpr("count(*)", "count(embedding)").first()) == (60, 50)
