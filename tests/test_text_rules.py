@@ -15,6 +15,7 @@ from claimloom.operators.lexicon import Lexicon
 from claimloom.operators.opinion import with_sentiment, with_stance
 from claimloom.operators.phrases import mine_phrases
 from claimloom.operators.silver import detect_languages
+from tests.support.plans import columns_into
 from tests.support.rows import RULES, WORD_LISTS, frame, mapping, table, tuples
 
 # Texts are made up from pieces that the rules treat specially, so most are deliberately garbled.
@@ -126,3 +127,18 @@ def test_phrases_need_three_posts_and_never_cross_a_sentence_end(any_lexicon):
         ("salt", 3, 2),
         ("salt and rye", 3, 2),
     ]
+
+
+def test_phrases_are_shuffled_once_and_without_their_authors(lexicon):
+    posts = [("s", "p", "ann", "Rye")]
+    silver = frame("subreddit string, id string, author_hash string, body string", posts)
+    shuffles = columns_into("Exchange", mine_phrases(silver, lexicon))
+    assert ["author_hash" in columns for columns in shuffles if "phrase" in columns] == [False]
+
+
+def test_an_author_who_is_spread_over_tasks_counts_once(any_lexicon):
+    authors = ["bot"] * 40 + [None] * 20 + ["ann", "ann", "bob"]
+    posts = [("s", f"p{n}", author, "Rye. Rye") for n, author in enumerate(authors)]
+    silver = frame("subreddit string, id string, author_hash string, body string", posts)
+    found = mine_phrases(silver, any_lexicon, task_characters=100)
+    assert tuples(found) == [("s", "rye", 1, 63, 126, 3)]
