@@ -11,9 +11,10 @@ from claimloom.functions.privacy import USER_NAME, author_hash, hide_mentions, u
 from claimloom.functions.text import normalise, post_text, tokens
 from claimloom.functions.times import is_plausible_time
 from claimloom.operators.bronze import current_posts, is_identifiable, with_flair
-from claimloom.operators.frames import compute_once, count_by, look_up, union_all
+from claimloom.operators.frames import compute_once, count_by, join_summary, look_up, union_all
 from claimloom.operators.lexicon import Lexicon
 from claimloom.schemas import POST_KEY, SILVER
+from claimloom.sources.scratch import materialise
 
 # What the forum puts in place of a text that its author or a moderator took down.
 REMOVAL_MARKS = ["[deleted]", "[removed]"]
@@ -169,19 +170,31 @@ def check_expectations(bronze: DataFrame, lexicon: Lexicon, rules: CleaningRules
 
 
 def leaked_names(silver: DataFrame, bronze: DataFrame, salt: str) -> DataFrame:
-    """Silver posts whose text still spells out a known user name. No name is in the output."""
-    known = bronze.select(user_name(F.col("author")).alias("word")).distinct()
+    """Silver posts whose text still spells out a known user name. No name is in the output.
+
+    There are too many users to broadcast and too many words to shuffle. So the distinct words are
+    matched first, by their hashes, and only the occurrences of those that match are compared.
+    """
+    posts = materialise(silver.select(*POST_KEY, "author_hash", "body_raw"), "audited-posts")
+    known = bronze.select(user_name(F.col("author")).alias("word")).distinct().hint("merge")
     runs = F.regexp_extract_all("body_raw", F.lit(USER_NAME), 0)
-    words = silver.select(*POST_KEY, "author_hash", F.explode(runs).alias("word"))
-    leaks = look_up(words.withColumn("word", F.lower("word")), known, "word", "left_semi")
-    is_author = author_hash(F.col("word")).eqNullSafe(F.col("author_hash"))
+    word_hash = F.xxhash64("word").alias("word_hash")
+    words = posts.select(*POST_KEY, F.explode(runs).alias("word"))
+    words = words.withColumn("word", F.lower("word")).select("*", word_hash)
+    vocabulary = words.select("word_hash").distinct()
+    suspects = vocabulary.join(known.select(word_hash), "word_hash", "left_semi")
+    suspect_words = join_summary(words, suspects, ["word_hash"], "left_semi")
+    leaks = look_up(suspect_words, known, "word", "left_semi")
+    authors = posts.select(*POST_KEY, "author_hash").distinct().withColumn("is_author", F.lit(True))
     return (
-        count_by(leaks, [*POST_KEY, "author_hash", "word"], "n_leaks")
+        count_by(leaks, [*POST_KEY, "word"], "n_leaks")
         .transform(with_salt, salt)
+        .select(*POST_KEY, "n_leaks", author_hash(F.col("word")).alias("author_hash"))
+        .join(authors, [*POST_KEY, "author_hash"], "left")
         .groupBy(POST_KEY)
         .agg(
             F.sum("n_leaks").alias("n_leaks"),
             F.count("*").alias("n_names"),
-            F.bool_or(is_author).alias("names_own_author"),
+            F.bool_or(F.isnotnull("is_author")).alias("names_own_author"),
         )
     )
