@@ -1,16 +1,24 @@
 """Topics within each community, learned from the words of its posts.
 
-Spherical k-means for all communities at once. The centres are a table of ``(subreddit, topic, term,
-weight)`` that keeps every term, and each step is two joins over all posts. Only the first guess
-comes from a bounded sample, clustered in one task per community, which saves most of the steps.
+Spherical k-means for all communities at once, on all posts and with centres that keep every term.
+Only the first guess comes from a bounded sample, clustered in one task per community, which saves
+most of the steps.
+
+A community whose words are counted to fit in a task takes many steps there, on one shuffle of its
+posts. For a larger one the centres are a table of ``(subreddit, topic, term, weight)``, and each
+step is two joins. Both ways take the same steps and stop together.
 """
 
+from collections.abc import Iterator
+from itertools import count, islice, repeat
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimloom.operators.frames import count_by, join_summary, look_up
+from claimloom.operators.frames import count_by, join_summary, look_up, union_all
 from claimloom.operators.lexicon import Lexicon
 from claimloom.operators.phrases import with_terms
 from claimloom.operators.ranking import top_k
@@ -18,6 +26,8 @@ from claimloom.schemas import BY_COMMUNITY, POST_KEY
 from claimloom.sources.scratch import materialise, materialise_measured
 
 SEED_POSTS = 5_000
+# The most pairs of a post and a term that one task clusters: 24 MB for each array over them.
+TASK_ENTRIES = 3_000_000
 
 _TERM = ["subreddit", "term"]
 _TOPIC = ["subreddit", "topic"]
@@ -26,6 +36,12 @@ _RESTARTS = 3
 _TOLERANCE = 0.005
 # Whole-number weights make sums independent of order.
 _WEIGHT_SCALE = 1_000_000
+# A word that one post alone uses cannot tie posts together, so it barely counts.
+_LONE_WORD_RARITY = 0.01
+_STEPS_PER_SHUFFLE = 16
+
+# Step after step: each post's topic, and the number of posts that changed theirs.
+_Steps = Iterator[tuple[DataFrame, int]]
 
 
 def _seed_topics(sample: pa.Table, k: int) -> pa.Table:
@@ -62,8 +78,8 @@ def _tf_idf(posts: DataFrame) -> DataFrame:
     entries = posts.select(*POST_KEY, F.explode("terms").alias("term"))
     sizes = count_by(posts, BY_COMMUNITY, "size")
     terms = look_up(count_by(entries, _TERM, "n_posts"), sizes, BY_COMMUNITY, "inner")
-    # A word that one post alone uses cannot tie posts together, so it barely counts.
-    rarity = F.when(F.col("n_posts") > 1, F.log1p(F.col("size") / F.col("n_posts"))).otherwise(0.01)
+    shared = F.log1p(F.col("size") / F.col("n_posts"))
+    rarity = F.when(F.col("n_posts") > 1, shared).otherwise(_LONE_WORD_RARITY)
     weighted = look_up(entries, terms.select(*_TERM, rarity.alias("value")), _TERM, "inner")
     return _unit_length(weighted, POST_KEY, "value")
 
@@ -82,29 +98,106 @@ def _nearest_topics(vectors: DataFrame, centres: DataFrame, k: int) -> DataFrame
     return weighted.groupBy(POST_KEY).agg(nearest.alias("topic"))
 
 
-def assign_topics(
-    silver: DataFrame, lexicon: Lexicon, k: int = 8, seed_posts: int = SEED_POSTS
-) -> DataFrame:
-    """``(subreddit, id, flair, topic)`` per post; ``topic`` is below ``k`` and ignores flair."""
-    posts = with_terms(silver.select(*POST_KEY, "flair", "body"), lexicon).select(
-        *POST_KEY, "flair", F.transform("terms", lambda term: F.xxhash64(term)).alias("terms")
-    )
-    posts = materialise(posts, "post-terms")
+def _steps_by_joins(posts: DataFrame, k: int, seed_posts: int) -> _Steps:
     vectors = materialise(_tf_idf(posts), "post-vectors")
     worded = posts.where(F.size("terms") > 0).select(POST_KEY)
-    sample = vectors.join(top_k(worded, BY_COMMUNITY, [F.xxhash64("id")], seed_posts), POST_KEY)
+    drawn = top_k(worded, BY_COMMUNITY, [F.xxhash64("id")], seed_posts)
+    sample = join_summary(vectors, drawn, POST_KEY)
     topics = sample.groupBy("subreddit").applyInArrow(
         lambda rows: _seed_topics(rows, k), "subreddit string, id string, topic int"
     )
-    topics, moved = materialise(topics, "topics"), 1.0
-    while moved and moved > _TOLERANCE:
+    topics = materialise(topics, "topics")
+    while True:
         nearest = _nearest_topics(vectors, topic_centres(vectors, topics), k)
         earlier = topics.select(*POST_KEY, F.col("topic").alias("earlier"))
-        share_moved = F.avg((~F.col("topic").eqNullSafe(F.col("earlier"))).cast("int"))
-        topics, moved = materialise_measured(
-            nearest.join(earlier, POST_KEY, "left"), "topics", share_moved
+        moved = F.count_if(~F.col("topic").eqNullSafe(F.col("earlier")))
+        topics, n_moved = materialise_measured(
+            nearest.join(earlier, POST_KEY, "left"), "topics", moved
         )
-    placed = posts.join(topics, POST_KEY, "left")
+        yield topics, n_moved
+
+
+def _scaled(values: np.ndarray, lengths: np.ndarray | float) -> np.ndarray:
+    return np.floor(values / lengths * _WEIGHT_SCALE + 0.5)
+
+
+def _walk(posts: pa.Table, k: int, seed_posts: int) -> Iterator[np.ndarray]:
+    """The topics of one community's worded posts, first as seeded (or -1), then after each step."""
+    terms, n_terms = pc.list_flatten(posts["terms"]), pc.list_value_length(posts["terms"])
+    post = np.repeat(np.arange(len(posts), dtype=np.int32), n_terms)
+    firsts = np.searchsorted(post, np.arange(len(posts), dtype=np.int32))
+    term = terms.combine_chunks().dictionary_encode().indices.to_numpy().astype(np.intp)
+    n_posts, size = np.bincount(term), posts["size"][0].as_py()
+    value = np.where(n_posts > 1, np.log1p(size / n_posts), _LONE_WORD_RARITY)[term]
+    value = _scaled(value, np.sqrt(np.add.reduceat(value**2, firsts))[post])
+
+    drawn = np.flatnonzero(np.isin(post, np.argsort(posts["lot"].to_numpy())[:seed_posts]))
+    sample = posts.select(POST_KEY).take(post[drawn]).append_column("term", terms.take(drawn))
+    seeded = _seed_topics(sample.append_column("value", [value[drawn]]), k)
+    topics = seeded["topic"].take(pc.index_in(posts["id"], seeded["id"])).fill_null(-1).to_numpy()
+
+    def cosines_with(is_member: np.ndarray) -> np.ndarray:
+        entries = np.flatnonzero(is_member[post])
+        sums = np.bincount(term[entries], value[entries], len(n_posts))
+        return np.add.reduceat(_scaled(sums, np.linalg.norm(sums) or 1.0)[term] * value, firsts)
+
+    earlier = None
+    while not np.array_equal(earlier, topics):
+        yield topics
+        earlier, topics = topics, np.argmax([cosines_with(topics == n) for n in range(k)], axis=0)
+    yield from repeat(topics)
+
+
+def _steps_in_tasks(posts: DataFrame, k: int, seed_posts: int, n_steps: int) -> _Steps:
+    worded = posts.where(F.size("terms") > 0).select(*POST_KEY, "terms", "size")
+    worded = worded.withColumn("lot", F.xxhash64("id"))
+
+    def paths_from(first: int) -> DataFrame:
+        def follow(rows: pa.Table) -> pa.Table:
+            steps = islice(_walk(rows, k, seed_posts), first, first + n_steps + 1)
+            topics = np.column_stack([step.astype(np.int32) for step in steps])
+            starts = np.arange(len(rows) + 1, dtype=np.int32) * topics.shape[1]
+            paths = pa.ListArray.from_arrays(starts, topics.ravel())
+            return rows.select(POST_KEY).append_column("path", paths)
+
+        schema = "subreddit string, id string, path array<int>"
+        return worded.groupBy("subreddit").applyInArrow(follow, schema)
+
+    path = F.col("path")
+    moves = F.array([F.count_if(path[n] != path[n + 1]) for n in range(n_steps)])
+    for first in count(0, n_steps):
+        paths, moved = materialise_measured(paths_from(first), "topic-paths", moves)
+        for step, n_moved in enumerate(moved, 1):
+            yield paths.select(*POST_KEY, path[step].alias("topic")), n_moved
+
+
+def assign_topics(
+    silver: DataFrame,
+    lexicon: Lexicon,
+    k: int = 8,
+    seed_posts: int = SEED_POSTS,
+    task_entries: int = TASK_ENTRIES,
+) -> DataFrame:
+    """``(subreddit, id, flair, topic)`` per post; ``topic`` is below ``k`` and ignores flair."""
+    posts = with_terms(silver.select(*POST_KEY, "flair", "body"), lexicon).select(
+        *POST_KEY, "flair", F.transform("terms", lambda term: F.xxhash64(term)).alias("terms")
+    )
+    posts = materialise(posts, "post-terms")
+    sizes = posts.groupBy("subreddit").agg(
+        F.count("*").alias("size"),
+        F.count_if(F.size("terms") > 0).alias("n_worded"),
+        (F.sum(F.size("terms")) > task_entries).alias("is_large"),
+    )
+    totals = F.array(F.zeroifnull(F.sum("n_worded")), F.count_if("is_large"))
+    sizes, (n_worded, n_large) = materialise_measured(sizes, "community-sizes", totals)
+    small = look_up(posts, sizes.where("NOT is_large"), BY_COMMUNITY, "inner")
+    ways = [_steps_in_tasks(small, k, seed_posts, _STEPS_PER_SHUFFLE)]
+    if n_large:
+        large = look_up(posts, sizes.where("is_large"), BY_COMMUNITY, "left_semi")
+        ways.append(_steps_by_joins(large, k, seed_posts))
+    last = next(step for step in zip(*ways) if sum(n for _, n in step) <= _TOLERANCE * n_worded)
+    topics = union_all(rows for rows, _ in last)
+    placed = posts.join(topics.hint("merge"), POST_KEY, "left")
     return placed.select(*POST_KEY, "flair", F.zeroifnull("topic").alias("topic"))
 
 
