@@ -1,9 +1,14 @@
 """Topics are the same whether a community is clustered in a task or by joins."""
 
+from pathlib import Path
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from claimloom.operators import topics
+from claimloom.plans.discovery import SAMPLE, TOPICS, write_discovery_sample, write_topics
+from claimloom.sources.scratch import scratch_path, scratch_scope
 from tests.support.rows import frame, tuples
 
 
@@ -25,3 +30,12 @@ def test_tasks_and_joins_take_the_same_steps(silver, lexicon, monkeypatch):
     monkeypatch.setattr(topics, "_STEPS_PER_SHUFFLE", 1)
     for task_entries in (0, 400):
         assert tuples(topics.assign_topics(silver, lexicon, 3, 40, task_entries)) == in_tasks
+
+
+def test_sampling_by_topic_writes_no_row_per_word(spark, silver, lexicon, store):
+    with scratch_scope(spark):
+        write_topics(silver, lexicon, store)
+        write_discovery_sample(silver, store, topics=store.read(TOPICS))
+        scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+        assert max(pq.read_table(table).num_rows for table in scratch.iterdir()) == 330
+    assert store.read(SAMPLE).count() == 330
